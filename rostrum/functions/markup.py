@@ -11,6 +11,7 @@ import re
 from collections.abc import Container
 from html import unescape
 from html.entities import html5
+from itertools import pairwise, zip_longest
 from xml.etree.ElementTree import Element, SubElement
 
 
@@ -30,6 +31,7 @@ BLOCKS = HEADINGS | _tags(
 TABLE_SECTIONS = _tags("tbody tfoot thead")
 TABLE_FRAME = TABLE_SECTIONS | _tags("table tr")
 TABLE_PARTS = TABLE_SECTIONS | _tags("caption col colgroup td th tr")
+TABLE_PARENTS = {"td": "tr", "th": "tr", "tr": "tbody", "col": "colgroup"}
 CELLS = _tags("applet caption marquee object td template th")
 SCOPE = CELLS | _tags("body table")
 STRUCTURAL = BLOCKS | TABLE_PARTS | SCOPE | _tags("button select")
@@ -54,31 +56,49 @@ END_SCOPES = {
 # As in browsers, elements nested deeper than this become siblings. None is lost.
 MAX_DEPTH = 512
 
-_INSIDE_TAG = r"""((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+)"""
-_TOKEN = re.compile(
-    rf"""((?:[^<]++|<(?![a-z!?]|/.))*+)
-    (?: <(script|style|title|textarea|xmp|iframe|noembed|noframes)(?=[\s/>]){_INSIDE_TAG}>
-        (.*?)(?:</\2(?=[\s/>])[^>]*>?|\Z)
-      | <(/?)([a-z][^\s/>]*+){_INSIDE_TAG}(>?)
-      | <!--(?:-?>|.*?(?:--!?>|\Z))
-      | <[^>]*>?
-      | \Z
-    )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
-)
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_ENTITY = re.compile(r"&(#\w+;?|[A-Za-z0-9]+[;=]?)")
+# How many unclosed formatting elements are carried into the next block. This affects no text.
+MAX_CARRIED = 32
+
+_RAW_TEXT = ("script", "style", "title", "textarea", "xmp", "iframe", "noembed", "noframes")
+_INSIDE_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
+_RAW_ELEMENT = "|".join(rf"{tag}(?=[\s/>]){_INSIDE_TAG}>.*?(?=</{tag}[\s/>]|\Z)" for tag in _RAW_TEXT)
+_FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE
+_COMMENT = r"!--(?:-?>|.*?(?:--!?>|\Z))|(?:[!?]|/(?=.))[^>]*>?"
+_MARKUP = re.compile(rf"<(/[a-z]++>|{_RAW_ELEMENT}|/?[a-z][^\s/>]*+{_INSIDE_TAG}>?|{_COMMENT})", _FLAGS)
+_TAG = re.compile(rf"(/?)([a-z][^\s/>]*+)({_INSIDE_TAG})>(.*)", _FLAGS)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
+_ENTITY = re.compile(r"&(#\w+;?|[a-z0-9]+[;=]?)", _FLAGS)
+
+_NOT_SIMPLY_CLOSED = FORMATTING | CELLS | _tags("head body")
+_NOT_SIMPLY_FILLED = TABLE_FRAME | _tags("head pre")
+
 
+class _Tag:
+    """One piece of markup. Its ``name`` is empty for a comment, a doctype or a tag that was cut off."""
 
-def _attributes(source: str) -> dict[str, str]:
-    found: dict[str, str] = {}
-    for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(source):
-        value = double_quoted or single_quoted or bare
-        if "&" in value:
+    def __init__(self, markup: str):
+        match = _TAG.match(markup)
+        closing, name, source, content = match.groups() if match else ("", "", "", "")
+        self.name, self.closing, self.self_closing = name.lower(), bool(closing), source.endswith("/")
+        self.childless = self.name in VOID or self.name in _RAW_TEXT
+        self.content = unescape(content) if self.name in ("title", "textarea") else content
+        self.attributes: dict[str, str] = {}
+        for key, *values in _ATTRIBUTE.findall(source):
             # Unlike in text, "&copy=1" and "&notes" are left alone here: they are usually part of a url.
-            value = _ENTITY.sub(lambda m: unescape(m[0]) if m[1][0] == "#" or m[1] in html5 else m[0], value)
-        found.setdefault(name.lower(), value)
-    return found
+            value = _ENTITY.sub(lambda m: unescape(m[0]) if m[1][0] == "#" or m[1] in html5 else m[0], "".join(values))
+            self.attributes.setdefault(key.lower(), value)
+
+
+class _SeenTags(dict):
+    """The pages of a site repeat the same tags, so each short one is taken apart only once."""
+
+    def __missing__(self, markup: str) -> _Tag:
+        if len(self) > 10_000:
+            self.clear()
+        return self.setdefault(markup, _Tag(markup)) if len(markup) < 500 else _Tag(markup)
+
+
+_SEEN_TAGS = _SeenTags()
 
 
 class _TreeBuilder:
@@ -89,65 +109,71 @@ class _TreeBuilder:
         self.open = [self.frame["head"]]
         # Formatting elements that have had no end tag yet, in one list for the body and one per open cell.
         self.formatting: list[list[Element]] = [[]]
+        self.has_paragraphs = False
 
     def text(self, text: str) -> None:
-        current = self.open[-1]
-        between_tags = (current.tag == "head" or current.tag in TABLE_FRAME) and not text.strip(" \t\n\f")
-        if between_tags:
-            parent, place = current, len(current)
-        else:
-            if current.tag == "head":
-                self.open = [self.frame["body"]]
-            elif current.tag == "pre" and current.text is None and not len(current):
+        parent = self.open[-1]
+        place = len(parent)
+        if parent.tag in _NOT_SIMPLY_FILLED or self.formatting[-1]:
+            if parent.tag == "pre" and not parent.text and not place:
                 text = text.removeprefix("\n")
-            self._reopen_formatting()
-            parent, place = self._insertion_point()
+            if text.strip(" \t\n\f") or parent.tag not in _NOT_SIMPLY_FILLED:
+                if parent.tag == "head":
+                    self.open[:] = [self.frame["body"]]
+                self._reopen_formatting()
+                parent, place = self._insertion_point()
         if place:
             parent[place - 1].tail = (parent[place - 1].tail or "") + text
         else:
             parent.text = (parent.text or "") + text
 
-    def start(self, tag: str, source: str, raw_text: str | None = None) -> None:
-        attributes = _attributes(source) if source else {}
-        if self.open[0].tag == "head" and tag not in METADATA and tag not in ("html", "head"):
-            self.open = [self.frame["body"]]
-        if tag in self.frame:
-            self.frame[tag].attrib = attributes | self.frame[tag].attrib
+    def start(self, tag: _Tag) -> None:
+        name = tag.name
+        if self.open[0].tag == "head" and name not in METADATA and name not in ("html", "head"):
+            self.open[:] = [self.frame["body"]]
+        if name in self.frame:
+            self.frame[name].attrib = tag.attributes | self.frame[name].attrib
             return
-        if tag in IMPLIED_ENDS:
-            self._close(*IMPLIED_ENDS[tag])
-        if tag in BLOCKS:
-            self._close(("p",), END_SCOPES["p"])
-            if tag in HEADINGS and self.open[-1].tag in HEADINGS or tag == "table" and self.open[-1].tag in TABLE_FRAME:
-                self.end(tag)
-        elif tag in TABLE_PARTS:
-            if not self._enter_table(tag):
+        if name in IMPLIED_ENDS:
+            self._close(*IMPLIED_ENDS[name])
+        if name in BLOCKS:
+            if self.has_paragraphs:
+                self._close(("p",), END_SCOPES["p"])
+            self.has_paragraphs |= name == "p"
+            current = self.open[-1].tag
+            if (name in HEADINGS and current in HEADINGS) or (name == "table" and current in TABLE_FRAME):
+                self.end(name)
+        elif name in TABLE_PARTS:
+            if not self._enter_table(name):
                 return
-        elif tag not in METADATA and self.formatting[-1]:
-            if tag == "a":
+        elif self.formatting[-1] and name not in METADATA:
+            if name == "a":
                 self._end_formatting("a")
             self._reopen_formatting()
-        element = self._insert(tag, attributes)
-        self_closed = source.endswith("/") and any(outer.tag in ("svg", "math") for outer in self.open)
-        if tag in VOID or raw_text is not None or self_closed:
-            element.text = raw_text
+        element = self._insert(name, tag.attributes)
+        if tag.childless or (tag.self_closing and self._depth_of(("svg", "math"), ())):
+            element.text = tag.content
             self._pop_to(len(self.open) - 1)
-        elif tag in FORMATTING:
+        elif name in FORMATTING:
             pending = self.formatting[-1]
-            twins = [other for other in pending if other.tag == tag and other.attrib == attributes]
+            twins = [other for other in pending if other.tag == name and other.attrib == tag.attributes]
             if len(twins) == 3:
                 pending.remove(twins[0])
             pending.append(element)
+            del pending[:-MAX_CARRIED]
 
-    def end(self, tag: str) -> None:
-        if tag in FORMATTING:
-            self._end_formatting(tag)
-        elif tag == "br":
-            self.start("br", "")
-        elif tag not in self.frame:
-            closed = self._close(HEADINGS if tag in HEADINGS else (tag,), END_SCOPES.get(tag, STRUCTURAL))
-            if tag == "p" and not closed and self.open[0].tag == "body":
-                self.start("p", "", raw_text="")
+    def end(self, name: str) -> None:
+        if self.open[-1].tag == name and name not in _NOT_SIMPLY_CLOSED:
+            self.open.pop()
+        elif name in FORMATTING:
+            self._end_formatting(name)
+        elif name == "br":
+            self.start(_Tag("br>"))
+        elif name not in self.frame:
+            closed = self._close(HEADINGS if name in HEADINGS else (name,), END_SCOPES.get(name, STRUCTURAL))
+            if name == "p" and not closed and self.open[0].tag == "body":
+                self._insert("p", {})
+                self.open.pop()
 
     def _insertion_point(self) -> tuple[Element, int]:
         """Where content goes: at the end of the current element, or before the table if it lies outside any cell."""
@@ -158,27 +184,28 @@ class _TreeBuilder:
                 return parent, len(parent) - 1
         return current, len(current)
 
-    def _insert(self, tag: str, attributes: dict[str, str]) -> Element:
+    def _insert(self, name: str, attributes: dict[str, str]) -> Element:
         if len(self.open) >= MAX_DEPTH:
             self._pop_to(MAX_DEPTH - 1)
-        element = Element(tag, attributes)
-        if self.open[-1].tag in TABLE_FRAME and tag not in TABLE_PARTS and tag not in METADATA:
+        element = Element(name, attributes)
+        if self.open[-1].tag in TABLE_FRAME and name not in TABLE_PARTS and name not in METADATA:
             parent, place = self._insertion_point()
             parent.insert(place, element)
-        elif tag != "template":
+        else:
             self.open[-1].append(element)
-        self.open.append(element)
-        if tag in CELLS:
+        # What a template holds is not part of the page.
+        self.open.append(Element(name) if name == "template" else element)
+        if name in CELLS:
             self.formatting.append([])
         return element
 
-    def _depth_of(self, tags: Container[str], shields: Container[str]) -> int:
-        """The depth of the innermost open element with one of ``tags``, or 0 if there is none within reach."""
+    def _depth_of(self, names: Container[str], shields: Container[str]) -> int:
+        """The depth of the innermost open element with one of ``names``, or 0 if there is none within reach."""
         for depth in range(len(self.open) - 1, 0, -1):
-            tag = self.open[depth].tag
-            if tag in tags:
+            name = self.open[depth].tag
+            if name in names:
                 return depth
-            if tag in shields:
+            if name in shields:
                 break
         return 0
 
@@ -187,15 +214,15 @@ class _TreeBuilder:
             if self.open.pop().tag in CELLS:
                 self.formatting.pop()
 
-    def _close(self, tags: Container[str], shields: Container[str]) -> bool:
-        depth = self._depth_of(tags, shields)
+    def _close(self, names: Container[str], shields: Container[str]) -> bool:
+        depth = self._depth_of(names, shields)
         if depth:
             self._pop_to(depth)
         return depth > 0
 
-    def _enter_table(self, tag: str) -> bool:
+    def _enter_table(self, name: str) -> bool:
         """Make the proper parent of a table part current, adding it if the page left it out."""
-        implied = {"td": "tr", "th": "tr", "tr": "tbody", "col": "colgroup"}.get(tag, "table")
+        implied = TABLE_PARENTS.get(name, "table")
         if depth := self._depth_of(TABLE_SECTIONS if implied == "tbody" else (implied,), ("table",)):
             self._pop_to(depth + 1)
         elif implied != "table" and self._enter_table(implied):
@@ -210,36 +237,37 @@ class _TreeBuilder:
             if element not in self.open:
                 pending[place] = self._insert(element.tag, element.attrib)
 
-    def _end_formatting(self, tag: str) -> None:
-        """End a formatting element. Blocks still open inside it move out of it and keep their text so far formatted."""
+    def _end_formatting(self, name: str) -> None:
+        """End a formatting element. Blocks still open inside it move out, their text so far staying formatted."""
         pending = self.formatting[-1]
-        element = next((other for other in reversed(pending) if other.tag == tag), None)
-        if element is None or element in self.open and not self._depth_of((tag,), SCOPE):
+        alike = [other for other in pending if other.tag == name]
+        if not alike or (alike[-1] in self.open and not self._depth_of((name,), SCOPE)):
             return
+        element = alike[-1]
         pending.remove(element)
-        if element in self.open:
-            depth = self.open.index(element)
-            chain, self.open = self.open[depth:], self.open[:depth]
-            for parent, block in zip(chain, chain[1:]):
-                if block.tag in STRUCTURAL and block in parent:
-                    parent.remove(block)
-                    wrapper = Element(tag, element.attrib)
-                    wrapper.text, wrapper[:] = block.text, block[:]
-                    self._insert(block.tag, block.attrib).append(wrapper)
+        if element is self.open[-1]:
+            self.open.pop()
+        elif element in self.open:
+            chain = self.open[self.open.index(element) :]
+            del self.open[-len(chain) :]
+            blocks = {block: parent for parent, block in pairwise(chain) if block.tag in STRUCTURAL and block in parent}
+            for block, parent in blocks.items():
+                parent.remove(block)
+            for block in blocks:
+                wrapper = SubElement(self._insert(block.tag, block.attrib), name, element.attrib)
+                wrapper.text, wrapper[:] = block.text, block[:]
 
 
 def parse_html(html: str) -> Element:
     """The document node of a page; its one child is ``html``. A page that is cut off keeps what it has."""
     builder = _TreeBuilder()
-    tokens = _TOKEN.findall(html.replace("\r\n", "\n").replace("\r", "\n"))
-    for text, raw_tag, raw_source, raw_text, closing, tag, source, complete in tokens:
+    pieces = _MARKUP.split(html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
+    for text, markup in zip_longest(pieces[::2], pieces[1::2], fillvalue=""):
         if text:
-            builder.text(unescape(text.replace("\0", "")))
-        if raw_tag:
-            raw_tag = raw_tag.lower()
-            builder.start(raw_tag, raw_source, unescape(raw_text) if raw_tag in ("title", "textarea") else raw_text)
-        elif complete and closing:
-            builder.end(tag.lower())
-        elif complete:
-            builder.start(tag.lower(), source)
+            builder.text(unescape(text))
+        tag = _SEEN_TAGS[markup]
+        if tag.closing:
+            builder.end(tag.name)
+        elif tag.name:
+            builder.start(tag)
     return builder.document

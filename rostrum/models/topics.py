@@ -5,8 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,9 +57,13 @@ class TopicModel:
             .groupBy(*STATEMENT_KEY)
             .agg(F.flatten(F.collect_list(F.array_repeat("word", _damped_count()))).alias("words"))
         )
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
-        weigher = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="counts", outputCol="features")
-        vectors = weigher.transform(counter.transform(bags.sortWithinPartitions(*STATEMENT_KEY)))
+        # Seeding the centres measures plain distances, so the vectors need unit length although the fit uses angles.
+        stages = [
+            CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts"),
+            ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="counts", outputCol="weights"),
+            Normalizer(inputCol="weights", outputCol="features"),
+        ]
+        vectors = PipelineModel(stages).transform(bags.sortWithinPartitions(*STATEMENT_KEY))
         centres = KMeans(k=n_topics, distanceMeasure="cosine", seed=seed).fit(vectors).clusterCenters()
         table = list(zip(vocabulary, idf.tolist(), np.array(centres).T.tolist()))
         return cls(spark.createDataFrame(table, _MODEL_SCHEMA))

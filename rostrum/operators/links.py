@@ -86,16 +86,19 @@ def scrape_funnel(sites: DataFrame, fetches: DataFrame, fields: Fields = STATEME
     return planned.join(per_listing, "site_id", "left").join(per_link, "site_id", "left").fillna(0)
 
 
-def _with_targets(links: DataFrame) -> DataFrame:
+def with_targets(links: DataFrame) -> DataFrame:
     """Replace each ``href`` by the ``target`` it leads to from the page at ``url``."""
-    merged = links.withColumn("href", trim_space("href")).withColumn("href", merge_link(F.col("url"), F.col("href")))
-    return merged.withColumn("target", computed_once(remove_dot_segments(F.col("href")))).drop("href")
+    href, target = F.col("href"), F.col("target")
+    merged = links.withColumn("href", trim_space(href)).withColumn("target", merge_link(F.col("url"), href))
+    # A link without a path of its own takes the page's path exactly as it is.
+    resolved = F.when(href.rlike("^[^?#]"), remove_dot_segments(target)).otherwise(target)
+    return merged.withColumn("target", computed_once(resolved)).drop("href")
 
 
 def page_links(fetches: DataFrame) -> DataFrame:
     """One row per page and web address it links to, with ``n_links`` and whether that address was ``fetched``."""
     hrefs = with_matches(current_pages(fetches), {"hrefs": ALL_LINKS}).select("url", F.explode("hrefs").alias("href"))
-    targets = _with_targets(hrefs).where(is_web_url(F.col("target")))
+    targets = with_targets(hrefs).where(is_web_url(F.col("target")))
     counted = targets.groupBy("url", "target").agg(F.count("*").alias("n_links"))
     fetched = fetches.select(F.col("url").alias("target")).distinct().withColumn("fetched", F.lit(True))
     return lookup(counted, fetched, ["target"]).fillna({"fetched": False})
@@ -162,7 +165,7 @@ def click_depths(sites: DataFrame, fetches: DataFrame) -> DataFrame:
     urls = current_pages(fetches).select("url")
     parsed = with_matches(current_pages(fetches), {"hrefs": ALL_LINKS, "next": NEXT_LINKS})
     hrefs = parsed.select("url", F.get(F.array_compact("next"), 0).alias("next"), F.explode("hrefs").alias("href"))
-    targets = _with_targets(hrefs.withColumn("next", F.col("next").eqNullSafe(F.col("href"))))
+    targets = with_targets(hrefs.withColumn("next", F.col("next").eqNullSafe(F.col("href"))))
     links = targets.where(F.col("target") != F.col("url")).groupBy("url", "target").agg(F.max("next").alias("next"))
     edges = materialize(lookup(links, urls.toDF("target"), ["target"], "left_semi").withColumnRenamed("url", "node"))
 

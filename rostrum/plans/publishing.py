@@ -10,6 +10,7 @@ from rostrum.operators.reshape import explode_recycled
 from rostrum.operators.skew import number_rows
 from rostrum.plans.inputs import read_catalog, stored_releases
 from rostrum.schema import CODE_COLUMNS, DEFAULT_VERSION, PUBLISHED_COLUMNS, STATEMENT_KEY
+from rostrum.sources.filesystem import write_table
 from rostrum.sources.release_store import ReleaseStore
 from rostrum.sources.tables import read_table
 from rostrum.sources.workspace import materialize, output_folder, write_tables
@@ -41,7 +42,7 @@ def extend_release_from_pages(
 ) -> DataFrame:
     """Scrape the queued urls that a release lacks, publish old and new rows together, and return the new ones.
 
-    Writes the new version under ``releases`` and the urls that gave no record to ``rescrape``.
+    Writes the new version under ``releases`` and the urls that gave no record to ``rescrape/<version>``.
     """
     folder = output_folder(spark, output_dir, "extend_release_from_pages")
     store = ReleaseStore(spark, (folder / "releases").path)
@@ -55,7 +56,7 @@ def extend_release_from_pages(
     # The old rows are already split by country and go straight from scan to file. Only the new ones are shuffled.
     rows = base.unionByName(added.hint("rebalance", "file_name"), allowMissingColumns=True)
     store.publish(rows, version, clustered=True)
-    write_tables(folder, rescrape=scraped.where(F.col("status") != "ok").select(*queue.columns, "status"))
+    write_table(scraped.where(F.col("status") != "ok").select(*queue.columns, "status"), folder / "rescrape" / version)
     stored = store.read(version, extra_columns={"record_no": "int"})
     return stored.where(F.col("record_no").isNotNull()).select("file_name", "record_no", *PUBLISHED_COLUMNS)
 
@@ -70,7 +71,7 @@ def upsert_release(
     """Publish a release in which each statement's latest usable delivery replaces or joins the old statements.
 
     Returns the new version's rows with their ``origin``. Writes it under ``releases``, and the unusable
-    deliveries to ``quarantine`` with the reason.
+    deliveries to ``quarantine/<version>`` with the reason.
     """
     folder = output_folder(spark, output_dir, "upsert_release")
     store = ReleaseStore(spark, (folder / "releases").path)
@@ -80,7 +81,7 @@ def upsert_release(
     records = explode_recycled(deliveries.newest_usable(delivered), deliveries.DELIVERED_LISTS)
     new_rows = materialize(statements.as_new_rows(records, read_table(spark, data_dir, "country_codes"), base))
     store.publish(statements.replace_statements(base, new_rows), version)
-    write_tables(folder, quarantine=deliveries.unusable(delivered))
+    write_table(deliveries.unusable(delivered), folder / "quarantine" / version)
 
     stored = store.read(version, extra_columns={"origin": "string"})
     numbered = number_rows(stored, STATEMENT_KEY, "row_id", "para_no")

@@ -21,6 +21,11 @@ def version_folder(root: Folder, version: str) -> Folder:
     return root / folders[version]
 
 
+def _file_name(partition: str) -> str:
+    """The file name that a partition folder stands for. Spark gives the empty name a folder of its own."""
+    return unquote(partition.removeprefix("file_name=").removeprefix("__HIVE_DEFAULT_PARTITION__"))
+
+
 class ReleaseStore:
     """Immutable releases under one root folder.
 
@@ -46,14 +51,10 @@ class ReleaseStore:
         folder = version_folder(self.root, version)
         columns = {**STORED_COLUMNS, **(extra_columns or {})}
         reader = self.spark.read.schema(ddl(columns)).option("basePath", folder.path)
-        if files is None:
-            rows = reader.parquet(folder.path)
-        else:
-            # Naming the folders spares Spark from listing the files of all other countries.
-            present = [name for name in folder.children() if unquote(name.removeprefix("file_name=")) in files]
-            paths = [f"{folder.path}/{name}" for name in present] or [folder.path]
-            rows = reader.parquet(*paths).where(F.col("file_name").isin(list(files)))
-        return rows.select(*columns)
+        # Naming the selected folders spares Spark from listing the files of all other countries.
+        selected = [f"{folder.path}/{name}" for name in folder.children() if _file_name(name) in files] if files else []
+        rows = reader.parquet(*(selected or [folder.path])).fillna({"file_name": ""}).select(*columns)
+        return rows if files is None else rows.where(F.col("file_name").isin(list(files)))
 
     def read_all(self) -> DataFrame:
         """Every published version, stacked, with a ``version`` column."""
