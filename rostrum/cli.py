@@ -27,21 +27,29 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+    """Offer each parameter of a job that can be typed on a command line as an option."""
+    for name, parameter in inspect.signature(job).parameters.items():
+        flag, default = f"--{name.replace('_', '-')}", parameter.default
+        if isinstance(default, tuple):
+            command.add_argument(flag, nargs="+", default=default, help="default: %(default)s")
+        elif isinstance(default, (str, int, float)):
+            read = json.loads if isinstance(default, bool) else type(default)
+            command.add_argument(flag, type=read, default=default, help="default: %(default)s")
+        elif default is None and name != "output_dir":
+            command.add_argument(flag)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rostrum", description="Run a job over a folder of Parquet tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--output-dir", help="write the result and any side tables here instead of showing it")
-        for option, parameter in inspect.signature(job).parameters.items():
-            flag, default = f"--{option.replace('_', '-')}", parameter.default
-            if isinstance(default, tuple):
-                command.add_argument(flag, nargs="+", default=default, help="default: %(default)s")
-            elif isinstance(default, (str, int, float)):
-                read = json.loads if isinstance(default, bool) else type(default)
-                command.add_argument(flag, type=read, default=default, help="default: %(default)s")
+        _add_options(command, job)
     return parser
 
 

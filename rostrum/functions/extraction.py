@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -18,6 +20,18 @@ from rostrum.schema import ddl
 cloudpickle.register_pickle_by_value(markup)
 cloudpickle.register_pickle_by_value(selectors)
 
+# An id or class attribute with a character reference in it, which may spell any name.
+_ESCAPED_NAME = r"""(?i)(?:id|class)\s*+=\s*+(?:"[^"&]*+|'[^'&]*+|[^\s>&=]*+)&"""
+
+
+def could_match(html: Column | str, selector: Selector) -> Column:
+    """A cheap test inside the JVM that is true for every page on which ``selector`` finds anything.
+
+    A page can match only if it spells out all the ids and classes that the selector names.
+    """
+    spelt = (F.contains(html, F.lit(name)) for step in selector.steps for name in step.ids + step.classes)
+    return reduce(and_, spelt, F.lit(True)) | F.regexp_like(html, F.lit(_ESCAPED_NAME))
+
 
 def select_from_html(
     html: Column | str, fields: Mapping[str, Selector], overrides: Mapping[str, str] | None = None

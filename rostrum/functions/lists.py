@@ -15,6 +15,11 @@ def length(items: Column | str) -> Column:
     return F.coalesce(F.array_size(items), F.lit(0))
 
 
+def present(items: Column | str) -> Column:
+    """The non-null elements; an empty list for a null one."""
+    return F.coalesce(F.array_compact(items), F.array())
+
+
 def all_filled(lists: Iterable[str]) -> Column:
     """Whether every list has an element."""
     return reduce(and_, (length(items) > 0 for items in lists))

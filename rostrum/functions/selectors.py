@@ -7,6 +7,7 @@ XPath: ``/`` and ``//`` steps on a tag or ``*``, each with an optional ``[@id=".
 from __future__ import annotations
 
 import re
+from collections.abc import Collection, Iterable
 from typing import NamedTuple
 from xml.etree.ElementTree import Element
 
@@ -31,19 +32,22 @@ class Step(NamedTuple):
     classes: tuple[str, ...] = ()
     position: int = 0
 
-    def matches_below(self, element: Element) -> list[Element]:
-        if self.any_depth and self.position:
-            among_children = self._replace(any_depth=False)
-            return [match for parent in element.iter() for match in among_children.matches_below(parent)]
-        if self.any_depth:
-            found = [other for other in element.iter(self.tag) if other is not element]
-        else:
-            found = [child for child in element if self.tag in ("*", child.tag)]
+    def matches_below(self, elements: Iterable[Element]) -> Collection[Element]:
+        """Where the step leads from any of ``elements``, each match once."""
+        if self.any_depth and not self.position:
+            return self._qualified({match for top in elements for match in top.iter(self.tag) if match is not top})
+        parents = {parent for top in elements for parent in top.iter()} if self.any_depth else elements
+        if not self.position:
+            return self._qualified([child for parent in parents for child in parent.findall(self.tag)])
+        families = (self._qualified(parent.findall(self.tag)) for parent in parents)
+        return [children[self.position - 1] for children in families if len(children) >= self.position]
+
+    def _qualified(self, elements: Collection[Element]) -> Collection[Element]:
         for name in self.ids:
-            found = [other for other in found if other.get("id") == name]
+            elements = [element for element in elements if element.get("id") == name]
         for name in self.classes:
-            found = [other for other in found if name in other.get("class", "").split()]
-        return found[self.position - 1 : self.position] if self.position else found
+            elements = [element for element in elements if name in element.get("class", "").split()]
+        return elements
 
 
 class Selector(NamedTuple):
@@ -60,9 +64,9 @@ class Selector(NamedTuple):
 
     def values(self, document: Element) -> list[str | None]:
         """One value per matching element, in document order. Text is untrimmed; a missing attribute is ``None``."""
-        found = {document}
+        found = [document]
         for step in self.steps:
-            found = {match for element in found for match in step.matches_below(element)}
+            found = step.matches_below(found)
         ordered = filter(found.__contains__, document.iter(self.steps[-1].tag)) if len(found) > 1 else found
         if self.attribute:
             return [element.get(self.attribute) for element in ordered]

@@ -11,7 +11,8 @@ ASCII_SPACE = " \t\n\f\r"
 WORD_CHARACTER = r"[\p{L}\p{M}\p{Nd}]"
 WORD = WORD_CHARACTER + "+"
 
-UNSPACED_CHARACTER = r"[぀-ヿ㐀-鿿]"
+# Kana and Chinese characters.
+UNSPACED_CHARACTER = r"[\u3040-\u30ff\u3400-\u9fff]"
 
 
 def trim_space(text: Column | str) -> Column:
@@ -24,6 +25,11 @@ def tidy_label(label: Column | str) -> Column:
     return F.nullif(F.lower(F.trim(label)), F.lit(""))
 
 
+def total_length(text: Column | str) -> Column:
+    """The code points of a group's texts, added up. Null texts count 0."""
+    return F.coalesce(F.sum(F.length(text)), F.lit(0))
+
+
 def words_as_written(text: Column | str) -> Column:
     """The maximal runs of letters, marks and digits, in order."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)
@@ -32,9 +38,11 @@ def words_as_written(text: Column | str) -> Column:
 def words(text: Column | str) -> Column:
     """The lower-cased words of a text, in order; null for a null text.
 
-    Words are cut out before they are lower-cased, because a Greek sigma's lower case depends on what follows it.
+    Lower-casing the whole text is quicker than doing so word by word. The two differ only for a capital sigma,
+    whose lower case depends on what follows it.
     """
-    return F.array_remove(F.split(F.lower(F.array_join(words_as_written(text), " ")), " "), "")
+    word_by_word = F.lower(F.array_join(words_as_written(text), " "))
+    return words_as_written(F.when(F.contains(text, F.lit("Σ")), word_by_word).otherwise(F.lower(text)))
 
 
 def may_contain_word(text: Column | str, word: str) -> Column:
@@ -45,7 +53,8 @@ def may_contain_word(text: Column | str, word: str) -> Column:
 def terms(text: Column | str) -> Column:
     """Features for learning: words, but overlapping character pairs for Chinese and Japanese, which have no spaces."""
     pairs = F.regexp_extract_all(text, F.lit(f"(?=({UNSPACED_CHARACTER}{{2}}))"), 1)
-    return F.concat(words(F.regexp_replace(text, UNSPACED_CHARACTER + "+", " ")), pairs)
+    mixed = F.concat(words(F.regexp_replace(text, UNSPACED_CHARACTER + "+", " ")), pairs)
+    return F.when(F.regexp_like(text, F.lit(UNSPACED_CHARACTER)), mixed).otherwise(words(text))
 
 
 def escape_regex(text: Column | str) -> Column:

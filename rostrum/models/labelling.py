@@ -28,16 +28,20 @@ class Labelling(NamedTuple):
 def split_statements(rows: DataFrame, label: str, group: str) -> DataFrame:
     """One row per statement with the ``label`` and ``group`` of its first row, and its ``role``.
 
-    The role is ``train``, ``test`` or ``unlabelled``.
+    The role is ``train``, ``test`` or ``unlabelled``. The first row's id serves as the ``statement_id``.
     """
     first = F.min_by(F.struct(tidy_label(label).alias("label"), F.col(group).alias("group"), "date"), "row_id")
-    statements = rows.where(F.col("url").isNotNull()).groupBy(*STATEMENT_KEY).agg(first.alias("first"))
+    statements = (
+        rows.where(F.col("url").isNotNull())
+        .groupBy(*STATEMENT_KEY)
+        .agg(F.min("row_id").alias("statement_id"), first.alias("first"))
+    )
     role = (
         F.when(F.col("first.label").isNull(), "unlabelled")
         .when(F.dayofmonth("first.date") % HELD_OUT_DAYS == 0, "test")
         .otherwise("train")
     )
-    return statements.select(*STATEMENT_KEY, role.alias("role"), "first.label", "first.group")
+    return statements.select(*STATEMENT_KEY, "statement_id", role.alias("role"), "first.label", "first.group")
 
 
 def _learn_and_predict(statements: DataFrame, rows: DataFrame, model_folder: Folder) -> DataFrame:
@@ -65,7 +69,8 @@ def _judge(predictions: DataFrame) -> Labelling:
 def propose_types(rows: DataFrame, model_folder: Folder) -> Labelling:
     """Learn the kinds of statement per language. A language without examples gets the commonest kind overall."""
     statements = materialize(split_statements(rows.withColumn("language", tidy_label("language")), "type", "language"))
-    predictions = _learn_and_predict(statements, rows, model_folder).withColumn("usual", _usual_label(statements).scalar())
+    usual = _usual_label(statements).scalar()
+    predictions = _learn_and_predict(statements, rows, model_folder).withColumn("usual", usual)
     return _judge(predictions.withColumn("predicted", F.coalesce("predicted", "usual")))
 
 

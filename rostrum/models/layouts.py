@@ -34,7 +34,7 @@ def propose_selectors(html: Column | str) -> Column:
     A candidate starts at the nearest ancestor with an id. It is a CSS child path, alone or with one of the
     element's classes, or an XPath with positions.
     """
-    entry = pa.struct({"syntax": pa.string(), "selector": pa.string(), "tag": pa.string(), "texts": pa.list_(pa.string())})
+    entry = pa.struct({**dict.fromkeys(["syntax", "selector", "tag"], pa.string()), "texts": pa.list_(pa.string())})
 
     def candidates(page: str | None) -> list[tuple]:
         found = defaultdict(list)
@@ -110,7 +110,8 @@ def suggest_selectors(queue: DataFrame, sites: DataFrame, fetches: DataFrame, mi
     ``n_pages`` counts the failing pages it matches on and ``coverage`` is their share of the pages that fail in
     the same way. Fields whose best candidate stays below ``min_confidence`` get no suggestion.
     """
-    wanted = queue.select("site_id", "url").distinct().join(sites.select("site_id", *SITE_SELECTORS.values()), "site_id")
+    own_selectors = sites.select("site_id", *SITE_SELECTORS.values())
+    wanted = queue.select("site_id", "url").distinct().join(own_selectors, "site_id")
     pages = wanted.join(current_pages(fetches).select("url", "html"), "url")
     works = F.array_size("missing") == 0
     profiles, n_examples = materialize_counting(_profile_candidates(pages), works & (F.col("label") > 0))
@@ -118,7 +119,8 @@ def suggest_selectors(queue: DataFrame, sites: DataFrame, fetches: DataFrame, mi
         return sites.sparkSession.createDataFrame([], _SUGGESTION_SCHEMA)
 
     vectors = profiles.withColumn("features", array_to_vector("features"))
-    model = LogisticRegression(family="multinomial", weightCol="n_pages", regParam=0.001, maxIter=30).fit(vectors.where(works))
+    classifier = LogisticRegression(family="multinomial", weightCol="n_pages", regParam=0.001, maxIter=30)
+    model = classifier.fit(vectors.where(works))
     scored = model.transform(vectors.where(~works)).withColumn("field", F.explode("missing"))
     number = F.array_position(F.lit(list(STATEMENT_FIELDS)), F.col("field")).cast("int")
     syntax = F.element_at(F.lit([selector.syntax for selector in STATEMENT_FIELDS.values()]), number)
@@ -133,4 +135,5 @@ def suggest_selectors(queue: DataFrame, sites: DataFrame, fetches: DataFrame, mi
     # Exactly one candidate leads each page's list, so the leads of a cohort add up to its pages.
     cohorts = profiles.groupBy("site_id", "missing").agg(F.sum("n_led").alias("cohort_pages"))
     coverage = (F.col("n_pages") / F.col("cohort_pages")).alias("coverage")
-    return best.join(cohorts, ["site_id", "missing"]).select("site_id", "field", "selector", "confidence", "n_pages", coverage)
+    suggestions = best.join(cohorts, ["site_id", "missing"])
+    return suggestions.select("site_id", "field", "selector", "confidence", "n_pages", coverage)

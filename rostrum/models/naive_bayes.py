@@ -17,11 +17,13 @@ from rostrum.schema import STATEMENT_KEY
 from rostrum.sources.filesystem import Folder
 from rostrum.sources.workspace import materialize, write_tables
 
+CLASS = ("group", "label")
 
-def _terms_of(statements: DataFrame, rows: DataFrame) -> DataFrame:
-    """One row per statement and ``term``. A term counts once per fragment, which tempers repetition."""
+
+def _terms_of(statements: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of each statement, once per ``term``. A term counts once per fragment, which tempers repetition."""
     fragments = lookup(rows.select(*STATEMENT_KEY, "text"), statements, STATEMENT_KEY, "inner")
-    return fragments.withColumn("term", F.explode(F.array_distinct(terms("text")))).drop("text")
+    return fragments.select(*columns, F.explode(F.array_distinct(terms("text"))).alias("term"))
 
 
 def commonest(label: str, weight: Column) -> Column:
@@ -44,14 +46,13 @@ class NaiveBayes:
     @classmethod
     def fit(cls, statements: DataFrame, rows: DataFrame, smoothing: float = 0.5, min_uses: int = 3) -> NaiveBayes:
         """Learn from ``statements``, which have a ``group`` and a ``label``, and their texts in ``rows``."""
-        labelled = statements.select(*STATEMENT_KEY, "group", "label")
-        counts = materialize(_terms_of(labelled, rows).groupBy("term", "group", "label").count())
+        counts = materialize(_terms_of(statements, rows, *CLASS).groupBy("term", *CLASS).count())
         totals = counts.groupBy("term", "group").agg(F.sum("count").alias("total"))
         vocabulary = totals.where(F.col("total") >= min_uses)
         known = lookup(counts, vocabulary, ["term", "group"], "left_semi")
 
-        classes = labelled.groupBy("group", "label").agg(F.count("*").alias("n_statements"))
-        classes = lookup(classes, known.groupBy("group", "label").agg(F.sum("count").alias("n_uses")), ["group", "label"])
+        classes = statements.groupBy(*CLASS).agg(F.count("*").alias("n_statements"))
+        classes = lookup(classes, known.groupBy(*CLASS).agg(F.sum("count").alias("n_uses")), CLASS)
         classes = lookup(classes, vocabulary.groupBy("group").agg(F.count("*").alias("n_terms")), ["group"])
         log_unseen = -F.log(F.coalesce("n_uses", F.lit(0)) / smoothing + F.coalesce("n_terms", F.lit(1)))
         return cls(
@@ -69,22 +70,25 @@ class NaiveBayes:
         return cls(*(folder.spark.read.parquet((folder / name).path) for name in ("classes", "weights")))
 
     def predict(self, statements: DataFrame, rows: DataFrame) -> DataFrame:
-        """Add to ``statements`` the ``predicted`` label of their ``group``, or null if the group is unknown."""
+        """Add the ``predicted`` label to ``statements``, which have a ``group`` and a unique ``statement_id``.
+
+        It is null for a group that the model does not know.
+        """
         # A row without a label counts a statement's known terms, each of which every class pays the floor for.
         counters = self.weights.select("group", "term").distinct().withColumn("lift", F.lit(1.0))
         weights = self.weights.unionByName(counters, allowMissingColumns=True)
-        grouped = statements.select(*STATEMENT_KEY, "group")
-        evidence = lookup(_terms_of(grouped, rows), weights, ["term", "group"], "inner")
-        candidates = lookup(grouped, self.classes, ["group"], "inner")
+        evidence = lookup(_terms_of(statements, rows, "statement_id", "group"), weights, ["term", "group"], "inner")
+        candidates = lookup(statements.select("statement_id", "group"), self.classes, ["group"], "inner")
         sums = (
             evidence.unionByName(candidates, allowMissingColumns=True)
-            .groupBy(*STATEMENT_KEY, "label")
+            .groupBy("statement_id", "label")
             .agg(*(F.sum(name).alias(name) for name in ("lift", "n_statements", "log_unseen")))
             .fillna({"lift": 0.0})
         )
         # A statement has one row per class by now, however long it is.
-        n_known = F.max(F.when(F.col("label").isNull(), F.col("lift")).otherwise(0)).over(Window.partitionBy(*STATEMENT_KEY))
+        counted = F.when(F.col("label").isNull(), F.col("lift")).otherwise(0)
+        n_known = F.max(counted).over(Window.partitionBy("statement_id"))
         score = F.log("n_statements") + n_known * F.col("log_unseen") + F.col("lift")
         scored = sums.withColumn("score", score).where(F.col("score").isNotNull())
-        best = scored.groupBy(*STATEMENT_KEY).agg(commonest("label", F.col("score")).alias("predicted"))
-        return statements.join(best, list(STATEMENT_KEY), "left")
+        best = scored.groupBy("statement_id").agg(commonest("label", F.col("score")).alias("predicted"))
+        return statements.join(best, "statement_id", "left")

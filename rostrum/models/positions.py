@@ -24,6 +24,9 @@ SPEAKER = [*SCALE, "executive"]
 # A scale is solved from a square matrix with a row per executive, which this keeps below 10 MB.
 MAX_EXECUTIVES = 1_000
 
+# Statements are dealt into this many random groups, whose disagreement gives the standard error.
+N_FOLDS = 32
+
 # The normal quantile of a 95% interval.
 _Z = 1.959964
 
@@ -72,45 +75,63 @@ def _speakers(credited: DataFrame, min_statements: int) -> DataFrame:
     return speakers
 
 
+def _word_profiles(counts: DataFrame, min_uses: int) -> DataFrame:
+    """Per scale and word that several executives share, the parallel lists ``executives`` and ``counts``."""
+    totals = counts.groupBy("term", *SPEAKER).agg(F.sum("count").alias("count"))
+    by_word = totals.groupBy("term", *SCALE).agg(
+        F.collect_list(F.struct("executive", "count")).alias("uses"), F.sum("count").alias("total")
+    )
+    shared = by_word.where((F.array_size("uses") > 1) & (F.col("total") >= min_uses))
+    lists = F.col("uses.executive").alias("executives"), F.col("uses.count").alias("counts")
+    return shared.select(*SCALE, "term", *lists).sortWithinPartitions(*SCALE)
+
+
+def _with_standard_errors(placed: DataFrame, profiles: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add the ``std_error`` of each position, from how far the folds of an executive's statements stray from it.
+
+    A handful of statements says little about their own scatter, so the scatter per word is pooled over the scale.
+    """
+    # A word's score is the mean position of its users over the inertia; a position is the mean score of its words.
+    uses = profiles.select(*SCALE, "term", F.inline(F.arrays_zip("executives", "counts")).alias("executive", "count"))
+    mean_position = F.sum(F.col("count") * F.col("position") / F.col("inertia")) / F.sum("count")
+    scores = materialize(uses.join(placed, SPEAKER).groupBy("term", *SCALE).agg(mean_position.alias("score")))
+    folds = (
+        counts.join(scores, ["term", *SCALE])
+        .groupBy(*SPEAKER, "fold")
+        .agg(F.sum(F.col("count") * F.col("score")).alias("score"), F.sum("count").alias("n"))
+    )
+    residual = F.col("score") - F.col("n") * F.col("position")
+    described = [*SPEAKER, "median_date", "n_statements", "position"]
+    speakers = (
+        folds.join(placed, SPEAKER)
+        .groupBy(*described)
+        .agg(F.sum(residual**2 / F.col("n")).alias("scatter"), F.count("*").alias("n_folds"), F.sum("n").alias("n"))
+    )
+    scale = Window.partitionBy(*SCALE)
+    per_word = F.try_divide(F.sum("scatter").over(scale), F.sum(F.col("n_folds") - 1).over(scale))
+    return speakers.select(*described, F.sqrt(per_word / F.col("n")).alias("std_error"))
+
+
 def executive_positions(rows: DataFrame, min_statements: int = 3, min_uses: int = 5) -> DataFrame:
     """One row per file, language and executive, with a ``position``, its standard error and a 95% interval.
 
     Executives with fewer than ``min_statements`` cannot be placed. Words take part if at least two executives use
     them, ``min_uses`` times in all. The standard error treats statements as the independent units and the word
-    scores as given. ``median_date`` puts the executives in order of time.
+    scores as given. ``median_date`` puts the executives in order of time. The texts are read once.
     """
     labels = [tidy_label(name).alias(name) for name in ("language", "executive")]
-    credited = rows.select("file_name", *labels, "url", "date", "text").dropna(subset=[*SPEAKER, "url", "text"])
+    credited = rows.select("file_name", *labels, "url", "date", "text").dropna(subset=[*SPEAKER, "url"])
     speakers = _speakers(credited, min_statements)
-    spoken = lookup(credited, speakers, SPEAKER, "left_semi").withColumn("term", F.explode(terms("text")))
-
-    counts = spoken.groupBy("term", *SPEAKER).count()
-    by_word = counts.groupBy("term", *SCALE).agg(
-        F.collect_list(F.struct("executive", "count")).alias("uses"), F.sum("count").alias("total")
-    )
-    shared = by_word.where((F.array_size("uses") > 1) & (F.col("total") >= min_uses))
-    profiles = shared.select(*SCALE, "term", F.col("uses.executive").alias("executives"), F.col("uses.count").alias("counts"))
-    profiles = materialize(profiles.sortWithinPartitions(*SCALE))
+    fold = F.pmod(F.xxhash64("url"), F.lit(N_FOLDS)).alias("fold")
+    spoken = lookup(credited, speakers, SPEAKER, "left_semi").select(*SPEAKER, fold, "text")
+    counts = materialize(spoken.withColumn("term", F.explode(terms("text"))).groupBy("term", *SPEAKER, "fold").count())
+    profiles = materialize(_word_profiles(counts, min_uses))
 
     in_time = Window.partitionBy(*SCALE).orderBy(F.asc_nulls_last("median_date"), "executive")
     direction = F.when(F.first("position").over(in_time) > 0, -1).otherwise(1)
-    placed = _leading_axis(_overlaps(profiles)).join(speakers, SPEAKER)
-    placed = materialize(placed.withColumn("position", direction * F.col("position")))
+    axes = _leading_axis(_overlaps(profiles)).join(speakers, SPEAKER)
+    placed = materialize(axes.withColumn("position", direction * F.col("position")))
 
-    # A word's score is the mean position of its users; a position is the mean score of its words over the inertia.
-    uses = profiles.select(*SCALE, "term", F.inline(F.arrays_zip("executives", "counts")).alias("executive", "count"))
-    mean_position = F.sum(F.col("count") * F.col("position") / F.col("inertia")) / F.sum("count")
-    scores = uses.join(placed, SPEAKER).groupBy("term", *SCALE).agg(mean_position.alias("score"))
-    statements = (
-        lookup(spoken, scores, ["term", *SCALE], "inner")
-        .groupBy(*SPEAKER, "url")
-        .agg(F.sum("score").alias("score"), F.count("*").alias("n"))
-    )
-    residual = F.col("score") - F.col("n") * F.col("position")
-    estimates = (
-        statements.join(placed, SPEAKER)
-        .groupBy(*SPEAKER, "median_date", "n_statements", "position")
-        .agg((F.sqrt(F.sum(residual * residual)) / F.sum("n")).alias("std_error"))
-    )
     margin = _Z * F.col("std_error")
-    return estimates.withColumns({"lower": F.col("position") - margin, "upper": F.col("position") + margin})
+    interval = {"lower": F.col("position") - margin, "upper": F.col("position") + margin}
+    return _with_standard_errors(placed, profiles, counts).withColumns(interval)

@@ -16,6 +16,7 @@ from rostrum.functions.text import words
 from rostrum.operators.skew import top_per_key
 from rostrum.schema import STATEMENT_KEY
 from rostrum.sources.filesystem import Folder, write_table
+from rostrum.sources.workspace import materialize
 
 _MODEL_SCHEMA = "word string, idf double, centres array<double>"
 
@@ -63,7 +64,7 @@ class TopicModel:
             ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="counts", outputCol="weights"),
             Normalizer(inputCol="weights", outputCol="features"),
         ]
-        vectors = PipelineModel(stages).transform(bags.sortWithinPartitions(*STATEMENT_KEY))
+        vectors = materialize(PipelineModel(stages).transform(bags).select("features"))
         centres = KMeans(k=n_topics, distanceMeasure="cosine", seed=seed).fit(vectors).clusterCenters()
         table = list(zip(vocabulary, idf.tolist(), np.array(centres).T.tolist()))
         return cls(spark.createDataFrame(table, _MODEL_SCHEMA))

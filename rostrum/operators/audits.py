@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.functions.text import fingerprint
+from rostrum.functions.text import fingerprint, tidy_label
 from rostrum.operators.catalog import Catalog
+from rostrum.operators.pages import GONE_STATUSES, latest_fetches, redirected, succeeded
 from rostrum.operators.skew import lookup, number_rows
 from rostrum.operators.statements import checked_code_book
 from rostrum.schema import CODE_COLUMNS, PUBLISHED_COLUMNS, STATEMENT_KEY
@@ -113,7 +116,7 @@ def catalog_agreement(rows: DataFrame, catalog: Catalog) -> DataFrame:
     released = rows.groupBy("version", "file_name", language).agg(F.count("*").alias("n_rows"))
     versions = released.agg(F.collect_set("version")).scalar()
     pairs = catalog.entries.select("file_name", language).distinct().withColumn("versions", versions)
-    expected = pairs.select(F.explode("versions").alias("version"), "file_name", "language", F.lit(True).alias("listed"))
+    expected = pairs.withColumn("version", F.explode("versions")).withColumn("listed", F.lit(True)).drop("versions")
     both = released.join(expected, ["version", "file_name", "language"], "full").fillna({"n_rows": 0, "listed": False})
     files = both.groupBy("version", "file_name").agg(
         F.bool_or("listed").alias("file_listed"), F.sum("n_rows").alias("file_rows")
@@ -150,6 +153,46 @@ def code_disagreements(rows: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
+def spelling_variants(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """In one release's rows, each ``value`` that differs only in case or padding from its file's ``usual`` one.
+
+    The usual spelling is the one with the most rows, or the first of those in code point order.
+    """
+    label = ["file_name", "column_name", "label"]
+    combinations = rows.groupBy("file_name", *columns).count()
+    spellings = (
+        combinations.unpivot(["file_name", "count"], list(columns), "column_name", "value")
+        .withColumn("label", tidy_label("value"))
+        .dropna(subset="label")
+        .groupBy(*label, "value")
+        .agg(F.sum("count").alias("n_rows"))
+    )
+    usual = spellings.groupBy(*label).agg(F.min_by("value", F.struct(-F.col("n_rows"), "value")).alias("usual"))
+    variants = lookup(spellings, usual, label).where(F.col("value") != F.col("usual"))
+    return variants.select("file_name", "column_name", "value", "usual", "n_rows")
+
+
+def source_states(rows: DataFrame, fetches: DataFrame) -> DataFrame:
+    """For each statement in one release's rows, the ``state`` of its url at the latest fetch.
+
+    It is ``live``, ``moved`` (see ``moved_to``), ``gone``, ``failing`` for any other answer, or ``unchecked``.
+    """
+    statements = rows.select(*STATEMENT_KEY).dropna().distinct()
+    state = (
+        F.when(F.col("fetch_id").isNull(), "unchecked")
+        .when(succeeded(), "live")
+        .when(redirected(), "moved")
+        .when(F.col("status").isin(*GONE_STATUSES), "gone")
+        .otherwise("failing")
+    )
+    return statements.join(latest_fetches(fetches), "url", "left").select(
+        *STATEMENT_KEY,
+        state.alias("state"),
+        F.col("fetched_at").alias("checked_at"),
+        F.when(redirected(), F.col("redirect_to")).alias("moved_to"),
+    )
+
+
 def unreleased_urls(queue: DataFrame, rows: DataFrame, deliveries: DataFrame, version: str) -> DataFrame:
     """The queued urls that ``version`` lacks, and whether another version or a contributor already has them.
 

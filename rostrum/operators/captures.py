@@ -36,7 +36,8 @@ def column_lists(captures: DataFrame, columns: Fields = RANKING_COLUMNS) -> Data
 
     Pages are parsed where they are read and copies are dropped afterwards, so the HTML is never shuffled.
     """
-    readable = captures.select(*CAPTURE_KEY, "has_next", "failed", F.when(~F.col("failed"), F.col("html")).alias("html"))
+    html = F.when(~F.col("failed"), F.col("html")).alias("html")
+    readable = captures.select(*CAPTURE_KEY, "has_next", "failed", html)
     return with_matches(readable, columns).drop("error").distinct()
 
 
@@ -65,7 +66,8 @@ def session_progress(captures: DataFrame) -> DataFrame:
     The walk is ``waiting`` at a number without a capture, ``failed`` at a failed one, and ``finished`` after a
     page without a next one. ``n_kept`` counts the pages it kept and ``n_unused`` the session's other captures.
     """
-    pages = captures.select("session_id", F.col("page_no").cast("bigint"), "captured_at", "has_next", "failed").distinct()
+    flags = captures.select(*CAPTURE_KEY, "captured_at", "has_next", "failed")
+    pages = flags.withColumn("page_no", F.col("page_no").cast("bigint")).distinct()
     # Each place a walk can stand, from 0 before the first page, gets its own capture and the flag of the next one.
     page_no, place = F.col("page_no"), F.col("place")
     places = (

@@ -8,23 +8,32 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rostrum.functions.lists import present
+
 
 def normalize_keys(entries: DataFrame) -> DataFrame:
     """Lower-case the language, code and name of catalog rows, as all lookups compare them."""
     return entries.withColumns({name: F.lower(name) for name in ("language", "abbr", "name_in_dataset")})
 
 
+def _is_code(alias: Column) -> Column:
+    return F.length(alias) == 2
+
+
 def expand_aliases(entries: DataFrame, aliases: DataFrame) -> DataFrame:
     """The catalog rows, and a copy of each per alias of its file. Two characters replace the code, others the name."""
-    listed = F.coalesce(F.array_compact("aliases"), F.array())
     # The leading null stands for the row itself.
-    copies = entries.join(aliases, "file_name", "left").withColumn("alias", F.explode(F.array_prepend(listed, None)))
-    size = F.length("alias")
-    return copies.select(
-        "file_name",
-        "language",
-        F.when(size == 2, F.col("alias")).otherwise(F.col("abbr")).alias("abbr"),
-        F.when(size != 2, F.col("alias")).otherwise(F.col("name_in_dataset")).alias("name_in_dataset"),
+    variants = F.explode(F.array_prepend(present("aliases"), None))
+    alias = F.col("alias")
+    return (
+        entries.join(aliases, "file_name", "left")
+        .withColumn("alias", variants)
+        .select(
+            "file_name",
+            "language",
+            F.when(_is_code(alias), alias).otherwise(F.col("abbr")).alias("abbr"),
+            F.when(~_is_code(alias), alias).otherwise(F.col("name_in_dataset")).alias("name_in_dataset"),
+        )
     )
 
 
@@ -57,21 +66,24 @@ class Catalog:
 
     def valid_values(self) -> DataFrame:
         """Each accepted ``value`` and its ``field``: ``name``, ``abbr`` or ``language``."""
-        return self._values("name", "abbr").select("field", "value").distinct()
+        return self._values().select("field", "value").distinct()
 
     def terms(self) -> DataFrame:
         """The lookup index: each ``value`` of the ``field`` country or language, with the rows it selects.
 
-        A row is given by its ``file_name`` and ``language``. The index may hold repeats.
+        A row is given by its ``file_name`` and ``language``.
         """
-        return self._values("country", "country")
+        side = F.when(F.col("field") == "language", "language").otherwise("country")
+        return self._values().withColumn("field", side)
 
     def select_files(self, countries: Collection[str] = (), languages: Collection[str] = ()) -> list[str]:
-        """The files having a row that matches both lists of lower-case values; an empty list matches every row.
+        """The files having a row that matches each of the lists of lower-case values that is given.
 
         Unknown values raise a ``ValueError`` that names them all, countries being checked first. Only the
         catalog rows that match a given value are fetched.
         """
+        if not countries and not languages:
+            return []
         sides = {"country": countries, "language": languages}
         hits = self.terms().where(F.col("value").isin([*countries, *languages])).collect()
         matches = []
@@ -82,19 +94,27 @@ class Catalog:
                 raise ValueError(f"Unknown {side} values: {unknown}. See country_dictionary() for the accepted ones")
             if values:
                 matches.append({(hit.file_name, hit.language) for hit in found})
-        return sorted({file_name for file_name, _ in set.intersection(*matches)}) if matches else []
+        return sorted({file_name for file_name, _ in set.intersection(*matches)})
 
     def spellings(self, languages: Collection[str]) -> list[str]:
         """The given lower-case languages together with their other spellings."""
         related = (pair for pair in self.respellings.items() if set(pair) & set(languages))
         return sorted(set(languages).union(*related))
 
-    def _values(self, name_field: str, abbr_field: str) -> DataFrame:
-        rows = self.dictionary()
+    def _values(self) -> DataFrame:
+        """One row per catalog row and lower-case ``value`` that selects it, with the value's ``field``."""
+        rows = self.entries.join(self.aliases, "file_name", "left")
+        aliases = present("aliases")
         if self.unlisted_aliases is not None:
-            rows = rows.unionByName(normalize_keys(expand_aliases(self.entries, self.unlisted_aliases)))
-        language = F.col("language")
-        values = [(name_field, F.col("name_in_dataset")), (abbr_field, F.col("abbr")), ("language", language)]
-        values += [("language", F.when(language == listed, usual)) for listed, usual in self.respellings.items()]
-        pairs = F.array(*(F.struct(F.lit(side).alias("field"), value.alias("value")) for side, value in values))
-        return rows.select(F.inline(pairs), "file_name", "language").where(F.col("value").isNotNull())
+            rows = rows.join(self.unlisted_aliases.withColumnRenamed("aliases", "unlisted"), "file_name", "left")
+            aliases = F.concat(aliases, present("unlisted"))
+
+        def term(kind: Column | str, value: Column | str) -> Column:
+            return F.struct(F.lit(kind).alias("field"), F.lower(value).alias("value"))
+
+        language = F.lower("language")
+        own = [term("name", "name_in_dataset"), term("abbr", "abbr"), term("language", "language")]
+        own += [term("language", F.when(language == listed, usual)) for listed, usual in self.respellings.items()]
+        aliased = F.transform(aliases, lambda alias: term(F.when(_is_code(alias), "abbr").otherwise("name"), alias))
+        values = rows.select(F.inline(F.concat(F.array(*own), aliased)), "file_name", language.alias("language"))
+        return values.where(F.col("value").isNotNull())

@@ -7,23 +7,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rostrum.functions.text import tidy_label
+from rostrum.functions.text import tidy_label, total_length
 from rostrum.operators.skew import lookup
 from rostrum.operators.statements import checked_code_book
 from rostrum.schema import CODE_COLUMNS
 
 
-def _characters() -> Column:
-    return F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("n_chars")
-
-
 def by_country_and_year(rows: DataFrame) -> DataFrame:
     """Statements, paragraphs and characters per country and calendar year."""
     return rows.groupBy("country", F.year("date").alias("year")).agg(
-        F.count_distinct("url").alias("n_statements"), F.count("*").alias("n_paragraphs"), _characters()
+        F.count_distinct("url").alias("n_statements"),
+        F.count("*").alias("n_paragraphs"),
+        total_length("text").alias("n_chars"),
     )
 
 
@@ -55,8 +53,9 @@ def year_panel(rows: DataFrame, codes: DataFrame) -> DataFrame:
 def silences(rows: DataFrame, longer_than_days: int = 90) -> DataFrame:
     """The long gaps between neighbouring dates of each file, ranked from the longest."""
     dates = rows.where(F.col("date").isNotNull()).select("file_name", F.col("date").alias("date_before")).distinct()
+    in_order = Window.partitionBy("file_name").orderBy("date_before")
     gaps = (
-        dates.withColumn("date_after", F.lead("date_before").over(Window.partitionBy("file_name").orderBy("date_before")))
+        dates.withColumn("date_after", F.lead("date_before").over(in_order))
         .withColumn("gap_days", F.datediff("date_after", "date_before"))
         .where(F.col("gap_days") > longer_than_days)
     )
@@ -68,7 +67,9 @@ def by_file_and_kind(rows: DataFrame) -> DataFrame:
     """Rows, statements and characters per file and kind of statement, with subtotals and a grand total."""
     kind = F.coalesce(tidy_label("type"), F.lit("unknown")).alias("kind")
     # Fragments are merged first, so the cube multiplies statements rather than rows.
-    statements = rows.groupBy("file_name", kind, "url").agg(F.count("*").alias("n_rows"), _characters())
+    statements = rows.groupBy("file_name", kind, "url").agg(
+        F.count("*").alias("n_rows"), total_length("text").alias("n_chars")
+    )
     cube = statements.cube("file_name", "kind").agg(
         F.get(F.lit(["cell", "file", "kind", "all"]), F.grouping_id().cast("int")).alias("level"),
         F.sum("n_rows").alias("n_rows"),

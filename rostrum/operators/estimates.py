@@ -50,7 +50,8 @@ def length_quantiles(rows: DataFrame) -> DataFrame:
         F.max("length").alias("max_length"),
         F.percentile_approx("length", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
     )
-    return files.withColumns({name: F.col("quantiles")[index] for index, name in enumerate(QUANTILES)}).drop("quantiles")
+    named = {name: F.col("quantiles")[index] for index, name in enumerate(QUANTILES)}
+    return files.withColumns(named).drop("quantiles")
 
 
 def frequent_words(rows: DataFrame, min_share: float = 0.005) -> DataFrame:

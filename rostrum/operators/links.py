@@ -10,9 +10,9 @@ from rostrum.functions.selectors import Selector, css
 from rostrum.functions.text import trim_space
 from rostrum.functions.urls import is_web_url, merge_link, prefix_link, remove_dot_segments
 from rostrum.operators import graph
-from rostrum.operators.pages import FETCH_ORDER, current_pages
-from rostrum.operators.scraping import STATEMENT_FIELDS, Fields, scrape_pages, with_matches
-from rostrum.operators.skew import latest_per_key, lookup
+from rostrum.operators.pages import current_pages, latest_fetches, redirected
+from rostrum.operators.scraping import STATEMENT_FIELDS, Fields, current_matches, scrape_pages, with_matches
+from rostrum.operators.skew import lookup
 from rostrum.sources.workspace import materialize
 
 # Where the usual listing layout keeps its links.
@@ -20,8 +20,6 @@ STATEMENT_LINKS = css("#default .image_container a", attribute="href")
 NEXT_LINKS = css("li.next a", attribute="href")
 ALL_LINKS = css("a", attribute="href")
 
-REDIRECT_STATUSES = (301, 302, 303, 307, 308)
-
 PAGES_PER_RANGE = 10_000
 
 
@@ -45,8 +43,7 @@ def listing_pages(sites: DataFrame) -> DataFrame:
 def _listings_with_hrefs(sites: DataFrame, fetches: DataFrame, selector: Selector) -> DataFrame:
     """The listing pages that were fetched, with their ``hrefs``. A page that two sites share is parsed once."""
     listings = listing_pages(sites)
-    hrefs = with_matches(current_pages(fetches, listings), {"hrefs": selector}).select("url", "hrefs")
-    return lookup(listings, hrefs, ["url"], "inner")
+    return lookup(listings, current_matches(fetches, selector, "hrefs", listings), ["url"], "inner")
 
 
 def _links_of(listings: DataFrame) -> DataFrame:
@@ -65,6 +62,14 @@ def distinct_links(links: DataFrame) -> DataFrame:
     return links.select("site_id", "url").where(F.col("url").isNotNull()).distinct()
 
 
+def queue_gaps(queue: DataFrame, sites: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The urls on which a site's queue and listing pages disagree. The ``gap`` is ``not_queued`` or ``not_listed``."""
+    listed = listing_links(sites, fetches).select("site_id", "url", F.lit(True).alias("listed"))
+    queued = queue.select("site_id", "url", F.lit(False).alias("listed"))
+    gap = F.when(F.bool_and("listed"), "not_queued").when(~F.bool_or("listed"), "not_listed")
+    return listed.unionByName(queued).groupBy("site_id", "url").agg(gap.alias("gap")).dropna()
+
+
 def scrape_funnel(sites: DataFrame, fetches: DataFrame, fields: Fields = STATEMENT_FIELDS) -> DataFrame:
     """Per site, how much is left after each step from listing urls to records."""
     listings = materialize(_listings_with_hrefs(sites, fetches, STATEMENT_LINKS).drop("url"))
@@ -97,7 +102,7 @@ def with_targets(links: DataFrame) -> DataFrame:
 
 def page_links(fetches: DataFrame) -> DataFrame:
     """One row per page and web address it links to, with ``n_links`` and whether that address was ``fetched``."""
-    hrefs = with_matches(current_pages(fetches), {"hrefs": ALL_LINKS}).select("url", F.explode("hrefs").alias("href"))
+    hrefs = current_matches(fetches, ALL_LINKS, "hrefs").select("url", F.explode("hrefs").alias("href"))
     targets = with_targets(hrefs).where(is_web_url(F.col("target")))
     counted = targets.groupBy("url", "target").agg(F.count("*").alias("n_links"))
     fetched = fetches.select(F.col("url").alias("target")).distinct().withColumn("fetched", F.lit(True))
@@ -120,7 +125,7 @@ def next_link_walks(sites: DataFrame, fetches: DataFrame, selector: Selector = N
     pages under it, and once for all sites where a link is absolute. A walk that meets a relative link outside its
     base has no step to take there, and is picked up again in a further leg.
     """
-    parsed = with_matches(current_pages(fetches), {"hrefs": selector})
+    parsed = current_matches(fetches, selector, "hrefs")
     pages = materialize(parsed.select("url", F.get(F.array_compact("hrefs"), 0).alias("href")))
     linked = pages.where(F.col("href").isNotNull())
     next_url = prefix_link(F.col("link_base"), F.col("href"))
@@ -146,11 +151,12 @@ def next_link_walks(sites: DataFrame, fetches: DataFrame, selector: Selector = N
 
 def redirect_ends(fetches: DataFrame) -> DataFrame:
     """For each url whose latest fetch redirects, where the chain ends: ``resolved``, ``unfetched`` or in a ``loop``."""
-    latest = latest_per_key(fetches.select("url", *FETCH_ORDER, "status", "redirect_to"), ["url"], FETCH_ORDER)
-    moved = latest.where(F.col("status").isin(*REDIRECT_STATUSES) & F.col("redirect_to").isNotNull())
-    ends = graph.follow_to_end(moved.select(F.col("url").alias("node"), F.col("redirect_to").alias("target")))
+    latest = latest_fetches(fetches)
+    ends = graph.follow_to_end(latest.where(redirected()).select("url", "redirect_to").toDF("node", "target"))
     finals = latest.select(F.col("url").alias("target"), "fetch_id", "status")
-    outcome = F.when(F.col("target").isNull(), "loop").when(F.col("fetch_id").isNull(), "unfetched").otherwise("resolved")
+    outcome = (
+        F.when(F.col("target").isNull(), "loop").when(F.col("fetch_id").isNull(), "unfetched").otherwise("resolved")
+    )
     return lookup(ends, finals, ["target"]).select(
         F.col("node").alias("url"),
         outcome.alias("outcome"),

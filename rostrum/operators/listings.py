@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.functions.lists import computed_once, length
+from rostrum.functions.lists import computed_once, length, present
 from rostrum.operators.catalog import Catalog
 from rostrum.operators.skew import latest_per_key, lookup
 from rostrum.schema import FULL_FILE
@@ -92,7 +92,8 @@ def listing_problems(listings: DataFrame) -> DataFrame:
     """The listings that give no release, with the ``problem``: ``unreadable`` or ``empty``."""
     has_release = F.exists("elements", lambda element: F.coalesce(element.startswith("{"), F.lit(False)))
     problem = F.when(F.col("elements").isNull(), "unreadable").when(~has_release, "empty").alias("problem")
-    return parse_listings(listings).select("listing_id", "repo", "fetched_at", problem).dropna(subset="problem").distinct()
+    judged = parse_listings(listings).select("listing_id", "repo", "fetched_at", problem)
+    return judged.dropna(subset="problem").distinct()
 
 
 def listed_versions(listings: DataFrame, repo: str) -> DataFrame:
@@ -121,7 +122,8 @@ def release_lifetimes(listings: DataFrame) -> DataFrame:
     poll = F.struct(*POLL_ORDER)
     sightings = (
         _with_releases(readable)
-        .select("repo", *POLL_ORDER, "release_no", F.col("release.id").alias("release_id"), "release.name", "release.draft")
+        .select("repo", *POLL_ORDER, "release_no", "release.id", "release.name", "release.draft")
+        .withColumnRenamed("id", "release_id")
         .where(F.col("release_id").isNotNull())
         .groupBy("release_id", "repo", *POLL_ORDER)
         .agg(F.min_by(F.struct("name", "draft"), "release_no").alias("release"))
@@ -153,7 +155,7 @@ def check_assets(listings: DataFrame, catalog: Catalog) -> DataFrame:
     expected = catalog.entries.agg(F.sort_array(F.transform(files, lambda name: F.concat(name, F.lit(".parquet")))))
     names = F.transform("release.assets", lambda asset: F.from_json(asset, "name string")["name"])
     releases = _with_releases(current_listings(listings)).withColumns(
-        {"expected": expected.scalar(), "present": F.coalesce(F.array_compact(names), F.array())}
+        {"expected": expected.scalar(), "present": present(names)}
     )
     missing = F.array_except("expected", "present")
     return releases.select(

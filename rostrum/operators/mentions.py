@@ -8,17 +8,14 @@ from pyspark.sql import functions as F
 from rostrum.functions.text import WORD, WORD_CHARACTER, escape_regex, words_as_written
 from rostrum.operators import graph
 from rostrum.operators.catalog import Catalog, expand_aliases
+from rostrum.operators.skew import fits_broadcast
 
 
-def find_mentions(rows: DataFrame, catalog: Catalog) -> DataFrame:
-    """One row per text and name it holds of another catalogued country, whose file is ``mentioned_file``.
-
-    Names are matched in exact case as whole words; two-letter codes are left out. A text is joined to the names
-    whose first word it has, and only those are searched for, so the cost does not grow with the catalog.
-    """
+def _names(catalog: Catalog) -> DataFrame:
+    """Each ``name`` of a ``mentioned_file``, with its ``first_word`` and a ``pattern`` that finds it as whole words."""
     name = F.col("name_in_dataset")
     pattern = F.concat(F.lit(f"(?<!{WORD_CHARACTER})"), escape_regex(name), F.lit(f"(?!{WORD_CHARACTER})"))
-    names = (
+    return (
         expand_aliases(catalog.entries, catalog.aliases)
         .where(F.length(name) > 2)
         .select(
@@ -29,9 +26,21 @@ def find_mentions(rows: DataFrame, catalog: Catalog) -> DataFrame:
         )
         .distinct()
     )
+
+
+def find_mentions(rows: DataFrame, catalog: Catalog) -> DataFrame:
+    """One row per text and name it holds of another catalogued country, whose file is ``mentioned_file``.
+
+    Names are matched in exact case as whole words; two-letter codes are left out. A text is joined to the names
+    whose first word it has, and only those are searched for, so the cost does not grow with the catalog.
+    """
+    names = _names(catalog)
     # Every text offers the empty word, which is the first word of a name made of symbols only.
-    offered = F.array_append(F.array_distinct(words_as_written("text")), "")
-    candidates = rows.withColumn("first_word", F.explode(offered)).join(names, "first_word")
+    offers = rows.withColumn("first_word", F.explode(F.array_append(F.array_distinct(words_as_written("text")), "")))
+    if fits_broadcast(names):
+        candidates = offers.join(F.broadcast(names), "first_word")
+    else:
+        candidates = offers.select("row_id", "first_word").join(names, "first_word").join(rows, "row_id")
     is_named = (F.col("name") == F.col("first_word")) | F.regexp_like("text", "pattern")
     found = candidates.where((F.col("mentioned_file") != F.col("file_name")) & is_named)
     return found.select(*(column for column in rows.columns if column != "text"), "mentioned_file", "name")
@@ -39,15 +48,20 @@ def find_mentions(rows: DataFrame, catalog: Catalog) -> DataFrame:
 
 def yearly_mentions(rows: DataFrame, catalog: Catalog) -> DataFrame:
     """Per speaking file, mentioned file and year, the rows and the statements that hold a mention."""
-    mentions = find_mentions(rows.dropna(subset=["url", "date", "text"]), catalog)
-    once_per_row = mentions.select("row_id", "file_name", "mentioned_file", F.year("date").alias("year"), "url").distinct()
-    return once_per_row.groupBy("file_name", "mentioned_file", "year").agg(
-        F.count("*").alias("n_rows"), F.count_distinct("url").alias("n_statements")
+    group = ["file_name", "mentioned_file", "year"]
+    return (
+        find_mentions(rows.dropna(subset=["url", "date", "text"]), catalog)
+        .withColumn("year", F.year("date"))
+        .select("row_id", *group, "url")
+        .distinct()
+        .groupBy(*group)
+        .agg(F.count("*").alias("n_rows"), F.count_distinct("url").alias("n_statements"))
     )
 
 
 def attention_rank(rows: DataFrame, catalog: Catalog) -> DataFrame:
     """The PageRank ``score`` of each catalogued file, edges being weighted by the statements that hold a mention."""
     mentions = find_mentions(rows.dropna(subset=["url", "text"]), catalog)
-    edges = mentions.groupBy("file_name", "mentioned_file").agg(F.count_distinct("url")).toDF("node", "target", "weight")
-    return graph.page_rank(catalog.files().toDF("node"), edges).toDF("file_name", "score")
+    edges = mentions.groupBy("file_name", "mentioned_file").agg(F.count_distinct("url"))
+    scores = graph.page_rank(catalog.files().toDF("node"), edges.toDF("node", "target", "weight"))
+    return scores.withColumnRenamed("node", "file_name")

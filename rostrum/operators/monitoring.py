@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostrum.functions.dates import utc_day
+from rostrum.functions.extraction import could_match
 from rostrum.functions.lists import all_filled
 from rostrum.functions.selectors import Selector, css
 from rostrum.functions.text import fingerprint
@@ -25,7 +26,7 @@ def daily_selector_health(
 
     ``alert`` marks the day on which the share of complete pages fell below one half.
     """
-    pages = fetches.where(succeeded()).select(
+    pages = fetches.where(succeeded() & could_match("html", marker)).select(
         "fetch_id", host_of("url").alias("host"), utc_day("fetched_at").alias("day"), "html"
     )
     matched = with_matches(pages.where(F.col("host").isNotNull()), {**fields, "marker": marker})
@@ -45,7 +46,8 @@ def daily_selector_health(
 
 def revisions(fetches: DataFrame, content: Selector = STATEMENT_FIELDS["text"]) -> DataFrame:
     """One row per url and run of fetches with the same ``content``, with the time span in which it held."""
-    matched = with_matches(fetches.where(succeeded()).select("url", *FETCH_ORDER, "html"), {"content": content})
+    pages = fetches.where(succeeded() & could_match("html", content)).select("url", *FETCH_ORDER, "html")
+    matched = with_matches(pages, {"content": content})
     seen = matched.select(
         "url", *FETCH_ORDER, F.array_size("content").alias("n_paragraphs"), fingerprint("content").alias("wording")
     )

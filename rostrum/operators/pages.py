@@ -12,12 +12,25 @@ from rostrum.operators.skew import latest_per_key, lookup, minute_block, previou
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
+REDIRECT_STATUSES = (301, 302, 303, 307, 308)
+GONE_STATUSES = (404, 410)
+
 
 def succeeded() -> Column:
     """Whether a fetch brought a page."""
     return F.col("status") == 200
 
 
+def redirected() -> Column:
+    """Whether a fetch was sent on to another url."""
+    return F.col("status").isin(*REDIRECT_STATUSES) & F.col("redirect_to").isNotNull()
+
+
+def latest_fetches(fetches: DataFrame) -> DataFrame:
+    """Each url's latest fetch of any status, without its HTML."""
+    return latest_per_key(fetches.drop("html"), ["url"], FETCH_ORDER)
+
+
 def current_pages(fetches: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """The ``fetch_id``, ``fetched_at`` and ``html`` of each url's page, or only for the urls in ``wanted``.
 
@@ -27,6 +40,12 @@ def current_pages(fetches: DataFrame, wanted: DataFrame | None = None) -> DataFr
     return pages if wanted is None else pages.join(wanted.select("url").distinct(), "url", "left_semi")
 
 
+def attempted_urls(fetches: DataFrame) -> DataFrame:
+    """Like :func:`current_pages`, but a url whose fetches all failed has a row too, with nulls."""
+    page = F.max(F.when(succeeded(), F.struct(*FETCH_ORDER, "html")))
+    return fetches.groupBy("url").agg(page.alias("page")).select("url", "page.*")
+
+
 def with_pages(entries: DataFrame, fetches: DataFrame) -> DataFrame:
     """Give every row the page of its ``url``, or nulls, and ``n_attempts``, the url's fetches of any status."""
     attempts = fetches.groupBy("url").agg(F.count_distinct("fetch_id").alias("n_attempts"))

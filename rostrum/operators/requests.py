@@ -1,104 +1,142 @@
-"""The loader's checks and lookups applied to a whole table of calls."""
+"""The loader's checks and lookups applied to a whole table of calls.
+
+Calls are joined to the catalog where they are read. Repeated log rows then fall together in the aggregation that
+each function needs anyway, so no separate pass removes them.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rostrum.functions.lists import present
+from rostrum.functions.text import total_length, trim_space
 from rostrum.operators.catalog import Catalog, asset_path
 from rostrum.operators.skew import lookup
 from rostrum.schema import DEFAULT_VERSION, FULL_FILE
+from rostrum.sources.workspace import materialize
+
+TERM = ["field", "value"]
+
+# Almost any short text is one edit away from some code, so codes are not suggested for misspellings.
+MAX_CODE_LENGTH = 3
+
+
+def normalize_calls(requests: DataFrame) -> DataFrame:
+    """Fill in the loader's defaults, and lower-case both lists without their null elements."""
+    lists = {name: F.transform(present(name), F.lower) for name in ("countries", "languages")}
+    return requests.withColumns(lists).fillna({"version": DEFAULT_VERSION, "full_release": False, "use_cache": True})
 
 
-def _version() -> Column:
-    return F.coalesce("version", F.lit(DEFAULT_VERSION)).alias("version")
+def _named_values(requests: DataFrame) -> DataFrame:
+    """One row per call and ``value`` it names, with the ``field`` and the ``place``; a null value if it names none."""
+    values = F.posexplode_outer(F.concat("countries", "languages")).alias("place", "value")
+    field = F.when(F.col("place") < F.array_size("countries"), "country").otherwise("language")
+    return normalize_calls(requests).select("*", values).withColumn("field", field)
 
 
-def _named_values() -> Column:
-    """The non-null countries and languages of a call, lower-cased and in order, each with its field."""
+def _unknown(requests: DataFrame, catalog: Catalog) -> DataFrame:
+    return _named_values(requests).where(F.col("value").isNotNull()).join(catalog.terms(), TERM, "left_anti")
 
-    def side(field: str, values: str) -> Column:
-        listed = F.coalesce(F.array_compact(values), F.array())
-        return F.transform(listed, lambda value: F.struct(F.lit(field).alias("field"), F.lower(value).alias("value")))
 
-    return F.concat(side("country", "countries"), side("language", "languages"))
+def _language_is_accepted() -> Column:
+    """Whether a call's list of languages lets the catalog row beside it through."""
+    return (F.array_size("languages") == 0) | F.array_contains("languages", F.col("language"))
 
 
-def resolve_requests(requests: DataFrame, catalog: Catalog) -> DataFrame:
-    """One row per call with its ``verdict``, the ``invalid_values`` behind it, and the ``files`` its lists match.
+def call_verdicts(requests: DataFrame, catalog: Catalog) -> DataFrame:
+    """One row per call with its ``version`` and ``verdict``.
 
     The verdict is the first failure among ``no_selector``, ``bad_country``, ``bad_language`` and ``no_match``, or
-    ``ok``. Unknown values match no file. After copies are dropped, every step is keyed by ``request_id``, so the
-    calls are shuffled only once as long as the catalog is small enough for Spark to broadcast.
+    else ``ok``.
     """
-    call = ["request_id", "requested_at", "caller", "version", "full"]
-    values = requests.dropDuplicates(["request_id"]).select(
-        "request_id",
-        "requested_at",
-        "caller",
-        _version(),
-        F.coalesce("full_release", F.lit(False)).alias("full"),
-        F.posexplode_outer(_named_values()).alias("place", "term"),
-    )
-    matched = values.select(*call, "place", "term.*").join(catalog.terms().distinct(), ["field", "value"], "left")
-
-    def unknown(field: str) -> Column:
-        misses = F.when((F.col("field") == field) & F.col("file_name").isNull(), F.struct("place", "value"))
-        return F.sort_array(F.collect_list(misses))["value"]
-
-    def selected(field: str) -> Column:
-        return F.collect_set(F.when((F.col("field") == field) & F.col("file_name").isNotNull(), catalog_row))
-
-    catalog_row = F.struct("file_name", "language")
-    calls = matched.groupBy(*call).agg(
-        (F.count_if(F.col("field") == "country") > 0).alias("has_countries"),
-        (F.count_if(F.col("field") == "language") > 0).alias("has_languages"),
-        unknown("country").alias("bad_countries"),
-        unknown("language").alias("bad_languages"),
-        selected("country").alias("by_country"),
-        selected("language").alias("by_language"),
-    )
-
-    full, has_countries, has_languages = F.col("full"), F.col("has_countries"), F.col("has_languages")
-    rows = (
-        F.when(has_countries & has_languages, F.array_intersect("by_country", "by_language"))
-        .when(has_countries, F.col("by_country"))
-        .otherwise(F.col("by_language"))
-    )
-    bad_country, bad_language = F.array_size("bad_countries") > 0, F.array_size("bad_languages") > 0
+    matched = _named_values(requests).join(catalog.terms().drop("file_name").distinct(), TERM, "left")
+    full, is_country = F.col("full_release"), F.col("field") == "country"
+    named, unknown = F.col("value").isNotNull(), F.col("language").isNull()
+    selects_a_file = full | (F.array_size("countries") == 0) | (is_country & _language_is_accepted())
     verdict = (
-        F.when(~(full | has_countries | has_languages), "no_selector")
-        .when(bad_country, "bad_country")
-        .when(bad_language, "bad_language")
-        .when(~full & (F.array_size("files") == 0), "no_match")
+        F.when(~F.bool_or(full | named), "no_selector")
+        .when(F.bool_or(named & unknown & is_country), "bad_country")
+        .when(F.bool_or(named & unknown), "bad_language")
+        .when(~F.bool_or(selects_a_file), "no_match")
         .otherwise("ok")
     )
-    invalid = F.when(bad_country, F.col("bad_countries")).when(bad_language, F.col("bad_languages"))
-    resolved = calls.withColumn("files", F.array_distinct(rows["file_name"]))
-    return resolved.select(*call, verdict.alias("verdict"), invalid.alias("invalid_values"), "files")
+    return matched.groupBy("request_id", "version").agg(verdict.alias("verdict"))
 
 
-def requested_files(requests: DataFrame, catalog: Catalog, base: str = "releases") -> DataFrame:
-    """One row per call and distinct file that it would fetch, with the file's ``path`` under ``base``."""
-    files = F.when(F.col("full"), F.array(F.lit(FULL_FILE))).otherwise(F.col("files"))
+def explained_verdicts(requests: DataFrame, catalog: Catalog) -> DataFrame:
+    """Like :func:`call_verdicts`, adding the ``invalid_values`` of the failing list in their order, or null."""
+    misses = F.sort_array(F.collect_set(F.struct("place", *TERM)))
+    failures = _unknown(requests, catalog).groupBy("request_id", "version").agg(misses.alias("misses"))
+    of_first_list = F.filter("misses", lambda miss: miss["field"] == F.col("misses")[0]["field"])
+    invalid = failures.select("request_id", "version", of_first_list["value"].alias("invalid_values"))
+    return call_verdicts(requests, catalog).join(invalid, ["request_id", "version"], "left")
+
+
+def selected_files(requests: DataFrame, catalog: Catalog) -> DataFrame:
+    """One row per call and distinct ``file_name`` that it selects; a single null stands for the full release.
+
+    Nothing is validated here: an unknown value just selects no file.
+    """
+    full, by_country = F.col("full_release"), F.array_size("countries") > 0
+    leading = F.when(by_country, F.col("countries")).otherwise(F.col("languages"))
     return (
-        resolve_requests(requests, catalog)
-        .select("request_id", "requested_at", "caller", "version", F.explode(files).alias("file_name"))
-        .withColumn("path", asset_path(base, F.col("version"), F.col("file_name")))
+        normalize_calls(requests)
+        .withColumn("value", F.explode_outer(F.when(~full, leading)))
+        .withColumn("field", F.when(by_country, "country").otherwise("language"))
+        .join(catalog.terms(), TERM, "left")
+        .where(full | (F.col("file_name").isNotNull() & _language_is_accepted()))
+        .select("request_id", "requested_at", "caller", "version", "file_name")
+        .distinct()
     )
 
 
+def requested_files(requests: DataFrame, catalog: Catalog, base: str = "releases") -> DataFrame:
+    """One row per call and distinct file that it would fetch, with the file's ``path`` under ``base``."""
+    files = selected_files(requests, catalog).fillna({"file_name": FULL_FILE})
+    return files.withColumn("path", asset_path(base, F.col("version"), F.col("file_name")))
+
+
 def unknown_values(requests: DataFrame, catalog: Catalog) -> DataFrame:
     """Each unknown country and language of each call, with the number of calls that make the same mistake."""
-    values = requests.select("request_id", F.inline(_named_values()))
-    unknown = values.join(catalog.terms(), ["field", "value"], "left_anti").distinct()
-    frequency = unknown.groupBy("field", "value").agg(F.count("*").alias("n_requests"))
-    return lookup(unknown, frequency, ["field", "value"]).select("request_id", "field", "value", "n_requests")
+    unknown = _unknown(requests, catalog).select("request_id", *TERM).distinct()
+    return lookup(unknown, unknown.groupBy(*TERM).agg(F.count("*").alias("n_requests")), TERM)
+
+
+def _with_one_deletion(text: Column) -> Column:
+    """A text and every way of leaving one character out of it. Texts that are one edit apart share one of these."""
+
+    def without(place: Column) -> Column:
+        return F.concat(F.left(text, place), F.substr(text, place + 2))
+
+    return F.array_distinct(F.transform(F.sequence(F.lit(0), F.length(text)), without))
+
+
+def suggested_corrections(requests: DataFrame, catalog: Catalog) -> DataFrame:
+    """Each unknown value with its ``n_requests``, and as a ``suggestion`` the accepted value it was likely meant as.
+
+    That is the value without its padding or else, except for codes, the first one that is a single edit away.
+    Near values are found by an equality join on their deletions, not by comparing every pair.
+    """
+    mistakes = materialize(
+        _unknown(requests, catalog).groupBy(*TERM).agg(F.count_distinct("request_id").alias("n_requests"))
+    )
+    typed, meant = trim_space("value"), F.col("suggestion")
+    accepted = catalog.terms().select("field", F.col("value").alias("suggestion")).distinct()
+    within_reach = mistakes.where(F.length(typed) <= accepted.agg(F.max(F.length(meant)) + 1).scalar())
+    near = within_reach.withColumn("shared", F.explode(_with_one_deletion(typed))).join(
+        accepted.withColumn("shared", F.explode(_with_one_deletion(meant))), ["field", "shared"]
+    )
+    distance = F.levenshtein(typed, meant)
+    plausible = near.where(distance <= F.when(F.length(meant) > MAX_CODE_LENGTH, 1).otherwise(0))
+    best = plausible.groupBy(*TERM).agg(F.min_by(meant, F.struct(distance, meant)).alias("suggestion"))
+    return mistakes.join(best, TERM, "left")
 
 
 def unknown_versions(requests: DataFrame, versions: DataFrame) -> DataFrame:
     """The calls whose version, as exact text, is not in the ``version`` column of ``versions``."""
-    return lookup(requests.select("request_id", _version()), versions, ["version"], "left_anti").distinct()
+    calls = normalize_calls(requests).select("request_id", "version")
+    return lookup(calls, versions, ["version"], "left_anti").distinct()
 
 
 def serve_requests(requests: DataFrame, catalog: Catalog, rows: DataFrame) -> DataFrame:
@@ -107,24 +145,17 @@ def serve_requests(requests: DataFrame, catalog: Catalog, rows: DataFrame) -> Da
     A call that delivers nothing has a ``reason`` instead: its verdict, or ``no_rows``. The corpus is scanned once
     and reduced to one total per file, however many calls there are.
     """
+    call, counts = ["request_id", "version"], ("n_files", "n_rows", "n_chars")
+    totals = [F.sum(name).alias(name) for name in counts]
     per_file = rows.groupBy("version", "file_name").agg(
-        F.count("*").alias("n_rows"), F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("n_chars")
+        F.lit(1).alias("n_files"), F.count("*").alias("n_rows"), total_length("text").alias("n_chars")
     )
-    totals = [F.sum(name).alias(name) for name in ("n_files", "n_rows", "n_chars")]
     # The subtotal of a version has a null file_name, which is what a call for the full release looks up.
-    sizes = (
-        per_file.withColumn("n_files", F.lit(1))
-        .groupingSets([["version", "file_name"], ["version"]], "version", "file_name")
-        .agg(*totals)
-    )
+    sizes = per_file.groupingSets([["version", "file_name"], ["version"]], "version", "file_name").agg(*totals)
+    sized = lookup(selected_files(requests, catalog), materialize(sizes), ["version", "file_name"], "inner")
+    delivered = sized.groupBy(*call).agg(*totals)
+
     valid = F.col("verdict") == "ok"
-    wanted = resolve_requests(requests, catalog).select(
-        "request_id", "version", "verdict", F.explode_outer(F.when(~F.col("full"), F.col("files"))).alias("file_name")
-    )
-    delivered = lookup(wanted, sizes, ["version", "file_name"]).groupBy("request_id", "version", "verdict").agg(*totals)
-    return delivered.select(
-        "request_id",
-        "version",
-        *(F.when(valid, F.col(name)).alias(name) for name in ("n_files", "n_rows", "n_chars")),
-        F.when(~valid, F.col("verdict")).when(F.col("n_rows").isNull(), "no_rows").alias("reason"),
-    )
+    reason = F.when(~valid, F.col("verdict")).when(F.col("n_rows").isNull(), "no_rows")
+    outcomes = call_verdicts(requests, catalog).join(delivered, call, "left")
+    return outcomes.select(*call, *(F.when(valid, F.col(name)).alias(name) for name in counts), reason.alias("reason"))

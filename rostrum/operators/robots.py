@@ -41,32 +41,33 @@ def _directives(robots_files: DataFrame) -> DataFrame:
     return grouped.where(F.col("applies") & ~names_agent).select("host", "field", "value")
 
 
-def _wildcard_regex(pattern: Column) -> Column:
-    """A rule's ``*`` and final ``$`` as a regular expression.
+def _rule_regex(pattern: Column) -> Column:
+    """A rule's path, with its ``*`` and final ``$``, as a regular expression.
 
     Each piece between two stars is matched at its first occurrence and never retried, so many stars stay cheap.
     """
     escaped = F.regexp_replace(pattern, r"[\p{Punct}&&[^*]]", r"\\$0")
     anchored = F.regexp_replace(escaped, r"\\\$\z", r"\\z")
-    return F.concat(F.lit("(?s)^"), F.regexp_replace(anchored, r"\*([^*]*)", "(?>.*?$1)"))
+    return F.regexp_replace(anchored, r"\*+([^*]*)", "(?>.*?$1)")
 
 
 def host_policies(robots_files: DataFrame) -> DataFrame:
-    """Per host with a ``*`` group: its ``rules``, the decisive ones first, and its ``crawl_delay`` or null."""
+    """Per host with a ``*`` group: its ``crawl_delay`` or null, and all its rules as one regex, the ``refusal``.
+
+    The regex tries the rules in order of precedence: the longest first, and Allow before Disallow. An Allow rule
+    matches no character and a Disallow rule the path's leading slash, so only refused paths give a match.
+    """
     field, value = F.col("field"), F.col("value")
-    rule = F.struct(
-        F.octet_length(value).alias("length"),
-        (field == "allow").alias("allow"),
-        F.regexp_replace(value, r"(?s)\*.*|\$\z", "").alias("prefix"),
-        F.when(value.rlike(r"\*|\$\z"), _wildcard_regex(value)).alias("regex"),
-    )
-    is_delay = field == "crawl-delay"
+    allows, is_delay = field == "allow", field == "crawl-delay"
+    branch = F.format_string("(?=%s)%s", _rule_regex(value), F.when(allows, "").otherwise("/"))
+    rule = F.when(~is_delay & (value != ""), F.struct(F.octet_length(value), allows, branch.alias("branch")))
+    branches = F.sort_array(F.collect_list(rule), asc=False)["branch"]
     seconds = F.when(is_delay & value.rlike(r"^[0-9]+(\.[0-9]+)?\z"), value.try_cast("double"))
     return (
         _directives(robots_files)
         .groupBy("host")
         .agg(
-            F.sort_array(F.collect_list(F.when(~is_delay & (value != ""), rule)), asc=False).alias("rules"),
+            F.format_string("(?s)^(?:%s)", F.array_join(branches, "|")).alias("refusal"),
             F.max(seconds).alias("crawl_delay"),
         )
     )
@@ -77,17 +78,13 @@ def with_permissions(rows: DataFrame, robots_files: DataFrame, url: str = "url")
 
     All three are null for a url without a host. Without a file or a matching rule, a url is allowed.
     """
-    target, has_host = F.col("_target"), F.col("host").isNotNull()
-
-    def matches(rule: Column) -> Column:
-        return target.startswith(rule["prefix"]) & F.coalesce(F.regexp_like(target, rule["regex"]), F.lit(True))
-
-    located = rows.withColumns({"host": host_of(url), "_target": request_target(url)})
-    decisive = F.get(F.filter("rules", matches), 0)
-    return lookup(located, host_policies(robots_files), ["host"]).select(
+    # Spark compiles a regex anew whenever it differs from the row before. A merge join keeps a host's urls together.
+    policies = host_policies(robots_files).hint("merge")
+    has_host = F.col("host").isNotNull()
+    return lookup(rows.withColumn("host", host_of(url)), policies, ["host"]).select(
         *rows.columns,
         "host",
-        F.when(has_host, F.coalesce(decisive["allow"], F.lit(True))).alias("allowed"),
+        F.when(has_host, F.regexp_substr(request_target(url), "refusal").isNull()).alias("allowed"),
         F.when(has_host, F.coalesce("crawl_delay", F.lit(DEFAULT_DELAY_SECONDS))).alias("crawl_delay"),
     )
 
@@ -114,6 +111,7 @@ def delay_breaches(fetches: DataFrame, robots_files: DataFrame) -> DataFrame:
     )
     spaced = previous_value(instants, ["host"], ["micros"], minute_block("micros"), "micros", "previous")
     gap = (F.col("micros") - F.col("previous")) / MICROS_PER_SECOND
+    n_simultaneous = F.when(F.col("delay_s") > 0, F.col("n") - 1).otherwise(0)
     delays = host_policies(robots_files).select("host", F.col("crawl_delay").alias("delay_s"))
     return (
         lookup(spaced, delays, ["host"])
@@ -121,9 +119,7 @@ def delay_breaches(fetches: DataFrame, robots_files: DataFrame) -> DataFrame:
         .groupBy("host", "delay_s")
         .agg(
             F.sum("n").alias("n_fetches"),
-            (F.count_if(gap < F.col("delay_s")) + F.sum(F.when(F.col("delay_s") > 0, F.col("n") - 1).otherwise(0))).alias(
-                "n_breaches"
-            ),
+            (F.count_if(gap < F.col("delay_s")) + F.sum(n_simultaneous)).alias("n_breaches"),
             F.min(F.when(F.col("n") > 1, 0.0).otherwise(gap)).alias("min_gap_s"),
         )
     )

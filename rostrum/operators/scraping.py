@@ -7,10 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.functions.extraction import select_from_html
+from rostrum.functions.extraction import could_match, select_from_html
 from rostrum.functions.lists import all_filled, record_count
 from rostrum.functions.selectors import SUPPORTED, Selector, css, xpath
-from rostrum.operators.pages import current_pages
+from rostrum.operators.pages import attempted_urls, current_pages
 from rostrum.operators.reshape import explode_recycled
 from rostrum.operators.skew import lookup, number_rows
 
@@ -37,8 +37,17 @@ def with_matches(pages: DataFrame, fields: Fields, overrides: Mapping[str, str]
 def explode_matches(pages: DataFrame, selector: Selector, name: str, position: str) -> DataFrame:
     """One row per page and matching element: its value in ``name`` and its place, from 1, in ``position``."""
     others = [column for column in pages.columns if column != "html"]
-    matches = with_matches(pages, {name: selector}).select(*others, F.posexplode(name).alias(position, name))
-    return matches.withColumn(position, F.col(position) + 1)
+    matched = with_matches(pages.where(could_match("html", selector)), {name: selector})
+    return matched.select(*others, F.posexplode(name).alias(position, name)).withColumn(position, F.col(position) + 1)
+
+
+def current_matches(fetches: DataFrame, selector: Selector, name: str, wanted: DataFrame | None = None) -> DataFrame:
+    """Each ``url`` that has a page, or each such url in ``wanted``, with the page's list of matches in ``name``.
+
+    Pages that cannot match lose their HTML where they are read, so it is neither shuffled nor parsed.
+    """
+    thinned = fetches.withColumn("html", F.when(could_match("html", selector), F.col("html")))
+    return with_matches(current_pages(thinned, wanted), {name: selector}).select("url", name)
 
 
 def scrape_pages(
@@ -59,16 +68,24 @@ def scrape_pages(
     return matched.withColumn("n_records", record_count(fields)).withColumn("status", status).drop("_blank")
 
 
-def scrape_entries(entries: DataFrame, fetches: DataFrame, fields: Fields = STATEMENT_FIELDS) -> DataFrame:
-    """Give every row the outcome of scraping its ``url``. A page is parsed once, however many rows name it.
+def scrape_urls(urls: DataFrame, fetches: DataFrame, fields: Fields = STATEMENT_FIELDS) -> DataFrame:
+    """Give every row the outcome of scraping its ``url``, for a table in which no url comes twice.
 
     Rows without a page have the status ``no_url``, ``not_fetched`` or ``fetch_failed``.
     """
-    scraped = scrape_pages(current_pages(fetches, entries).drop("fetched_at"), fields)
-    attempted = fetches.select("url").distinct().join(scraped, "url", "left").fillna({"status": "fetch_failed"})
-    absent = F.when(F.col("url").isNull(), "no_url").otherwise("not_fetched")
-    outcomes = lookup(entries, attempted, ["url"])
-    return outcomes.withColumn("status", F.coalesce("status", absent)).fillna({"n_records": 0})
+    pages = attempted_urls(fetches).select("url", "fetch_id", "html", F.lit(True).alias("_attempted"))
+    status = (
+        F.when(F.col("url").isNull(), "no_url")
+        .when(F.col("_attempted").isNull(), "not_fetched")
+        .when(F.col("fetch_id").isNull(), "fetch_failed")
+        .otherwise(F.col("status"))
+    )
+    return scrape_pages(urls.join(pages, "url", "left"), fields).withColumn("status", status).drop("_attempted")
+
+
+def scrape_entries(entries: DataFrame, fetches: DataFrame, fields: Fields = STATEMENT_FIELDS) -> DataFrame:
+    """Like :func:`scrape_urls`, for a table that may repeat urls. A page is parsed once, however many rows name it."""
+    return lookup(entries, scrape_urls(entries.select("url").distinct(), fetches, fields), ["url"])
 
 
 def to_records(scraped: DataFrame, fields: Fields = STATEMENT_FIELDS) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rostrum.functions.dates import MICROS_PER_MINUTE
@@ -17,18 +17,40 @@ from rostrum.sources.workspace import materialize
 # Ids are unique, so a block of this many consecutive ids holds at most this many rows.
 IDS_PER_BLOCK = 65_536
 
+MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+
+# A generous allowance for what a hash table adds to each row.
+_BYTES_PER_ENTRY = 96
+
+# The working columns that name a block during a scan.
+_BLOCK = ("_prefix", "_key", "_number")
+
+
+def fits_broadcast(keys: DataFrame) -> bool:
+    """Measure a table of strings, and say whether a copy for every executor stays within ``MAX_BROADCAST_BYTES``."""
+    size = F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_ENTRY)
+    return (keys.agg(size).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def sort_prefix(*keys: Column | str) -> Column:
+    """A hash to put before keys that Spark only sorts to bring equal ones together.
+
+    Its sorter is quick when rows differ in their first eight bytes, and urls never do.
+    """
+    return F.xxhash64(*keys)
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add to ``rows`` the other columns of ``table``, matching on ``keys``; null matches null.
 
     Adaptive execution splits a hot key only when both sides are shuffled for the join itself, which is not the
     case when ``table`` was just aggregated by those keys. Joining on a derived key makes it so. Spark still
-    broadcasts ``table`` if it finds it small, and the leading hash sorts much faster than urls do.
+    broadcasts ``table`` if it finds it small.
     """
-    digest, key = F.xxhash64(*keys), F.struct(*keys)
+    prefix, key = sort_prefix(*keys), F.struct(*keys)
     values = [name for name in table.columns if name not in keys]
-    keyed = table.select(digest.alias("_digest"), key.alias("_key"), *values)
-    return rows.join(keyed, (digest == F.col("_digest")) & (key == F.col("_key")), how).drop("_digest", "_key")
+    keyed = table.select(prefix.alias("_prefix"), key.alias("_key"), *values)
+    return rows.join(keyed, (prefix == F.col("_prefix")) & (key == F.col("_key")), how).drop("_prefix", "_key")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -61,6 +83,10 @@ def with_range_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     return materialize(rows.repartitionByRange(*keys, *order).withColumn(name, F.spark_partition_id()))
 
 
+def _within_block(order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*_BLOCK).orderBy(*order)
+
+
 def _scan(
     rows: DataFrame,
     keys: Sequence[str],
@@ -69,23 +95,27 @@ def _scan(
     summary: Column,
     across: Callable[[str], Column],
 ) -> DataFrame:
-    """Add ``_inside``, a window over the row's own ``_block``, and ``_before``, what earlier blocks add up to."""
-    blocked = rows.withColumn("_block", F.struct(F.struct(*keys).alias("key"), block.alias("number")))
-    earlier = Window.partitionBy("_block.key").orderBy("_block.number").rowsBetween(Window.unboundedPreceding, -1)
+    """Add ``_inside``, a window over the row's own block, and ``_before``, what the key's earlier blocks come to.
+
+    ``summary`` reduces a block to one value, and ``across`` combines the summaries of several blocks.
+    """
+    key = F.struct(*keys)
+    blocked = rows.withColumns(dict(zip(_BLOCK, (sort_prefix(key), key, block))))
+    earlier = Window.partitionBy("_prefix", "_key").orderBy("_number").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        blocked.groupBy("_block")
+        blocked.groupBy(*_BLOCK)
         .agg(summary.alias("_summary"))
-        .select("_block", across("_summary").over(earlier).alias("_before"))
+        .select(*_BLOCK, across("_summary").over(earlier).alias("_before"))
         .where(F.col("_before").isNotNull())
     )
-    return blocked.withColumn("_inside", inside).join(carried, "_block", "left").drop("_block")
+    return blocked.withColumn("_inside", inside).join(carried, list(_BLOCK), "left").drop(*_BLOCK)
 
 
 def running_sum(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, value: Column, name: str
 ) -> DataFrame:
     """Add the sum of ``value`` over the key's rows up to this one. ``block`` must not decrease along ``order``."""
-    so_far = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = _within_block(order).rowsBetween(Window.unboundedPreceding, 0)
     scanned = _scan(rows, keys, block, F.sum(value).over(so_far), F.sum(value), F.sum)
     return scanned.withColumn(name, F.col("_inside") + F.coalesce("_before", F.lit(0))).drop("_inside", "_before")
 
@@ -103,7 +133,7 @@ def previous_value(
     def last_known(column: str) -> Column:
         return F.last(column, ignorenulls=True)
 
-    earlier = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _within_block(order).rowsBetween(Window.unboundedPreceding, -1)
     last_of_block = F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order)))
     scanned = _scan(rows, keys, block, last_known(value).over(earlier), last_of_block, last_known)
     return scanned.withColumn(name, F.coalesce("_inside", "_before")).drop("_inside", "_before")

@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostrum.functions.dates import parse_date
-from rostrum.operators.skew import id_block, lookup, top_per_key
+from rostrum.operators.skew import fits_broadcast, id_block, lookup, top_per_key
 from rostrum.schema import CODE_COLUMNS, PUBLISHED_COLUMNS, STATEMENT_KEY, STORED_COLUMNS, require_columns
+from rostrum.sources.workspace import materialize, materialize_counting
 
 METADATA = ("date", "title", "executive", "type", "language")
 
+# The most ids that are spelt out in a filter. More than that are only joined.
+MAX_FILTER_VALUES = 100
+
 
 def conform(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Give records the 16 published columns, after the columns in ``keep``.
@@ -56,20 +62,37 @@ def as_new_rows(records: DataFrame, codes: DataFrame, release: DataFrame) -> Dat
     """Shape records for storage beside those of ``release``, keeping ``record_no``.
 
     Their ``row_id`` values lie above the release's and rise with ``record_no`` within each statement. A statement
-    comes from one page, so it fits a task; sorting first makes a repeated task hand out the same ids.
+    comes from one page, so it fits a task. The result is stored, so the ids stay the same if a task is repeated.
     """
     shaped = conform(with_country_codes(records, codes), keep=["file_name", "record_no"])
-    first_id = release.agg(F.coalesce(F.max("row_id") + 1, F.lit(1))).first()[0]
-    ordered = shaped.repartition(*STATEMENT_KEY).sortWithinPartitions(*STATEMENT_KEY, "record_no")
-    return ordered.withColumn("row_id", F.monotonically_increasing_id() + first_id).select(*STORED_COLUMNS, "record_no")
+    first_id = release.agg(F.coalesce(F.max("row_id") + 1, F.lit(1))).scalar()
+    ordered = shaped.repartition(*STATEMENT_KEY).sortWithinPartitions("url", "file_name", "record_no")
+    numbered = ordered.withColumn("row_id", F.monotonically_increasing_id() + first_id)
+    return materialize(numbered.select(*STORED_COLUMNS, "record_no"))
+
+
+def _by_file(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance", "file_name")
+
+
+def append_statements(release: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Stack a stored release and new rows, each task holding few files. Only the new rows are shuffled."""
+    return release.unionByName(_by_file(new_rows), allowMissingColumns=True)
 
 
 def replace_statements(release: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Merge whole statements into a release. Each row's ``origin`` is ``kept``, ``updated`` or ``inserted``."""
+    """Merge whole statements into a stored release. Each row's ``origin`` is ``kept``, ``updated`` or ``inserted``.
+
+    Each task of the result holds few files. The release is shuffled only if the new keys are too many to broadcast.
+    """
+    keys = new_rows.select(*STATEMENT_KEY).distinct()
+    if fits_broadcast(keys):
+        kept = release.join(F.broadcast(keys), list(STATEMENT_KEY), "left_anti")
+    else:
+        kept = _by_file(lookup(release, keys, STATEMENT_KEY, "left_anti"))
     known = release.select(*STATEMENT_KEY).distinct().withColumn("origin", F.lit("updated"))
     incoming = lookup(new_rows.select(*STORED_COLUMNS), known, STATEMENT_KEY).fillna({"origin": "inserted"})
-    kept = lookup(release, new_rows.select(*STATEMENT_KEY).distinct(), STATEMENT_KEY, "left_anti")
-    return kept.select(*STORED_COLUMNS, F.lit("kept").alias("origin")).unionByName(incoming)
+    return append_statements(kept.select(*STORED_COLUMNS, F.lit("kept").alias("origin")), incoming)
 
 
 def _joined_in_order(text: str) -> Column:
@@ -110,11 +133,15 @@ def whole_statements(rows: DataFrame) -> DataFrame:
 def preview(rows: DataFrame, n: int = 5) -> DataFrame:
     """The first and last ``n`` rows of each version, in file order, with their ``side`` and ``place``.
 
-    Only ids are sorted; the few chosen rows are then fetched whole.
+    Only ids are sorted. The chosen ones become a filter on the scan, which then skips nearly all texts.
     """
     ids = rows.select("version", "file_name", "row_id")
     order = ["file_name", "row_id"]
     heads = top_per_key(ids, ["version"], order, n, "place").withColumn("side", F.lit("head"))
     last = top_per_key(ids, ["version"], list(map(F.desc, order)), n, "place").drop("place")
     tails = top_per_key(last, ["version"], order, n, "place").withColumn("side", F.lit("tail"))
-    return heads.unionByName(tails).select("side", "place", "row_id").join(rows, "row_id")
+    chosen, n_chosen = materialize_counting(heads.unionByName(tails).select("side", "place", "row_id"))
+    if n_chosen <= MAX_FILTER_VALUES:
+        # Parquet is given each equality, whereas of a long ``isin`` list it would only get the range.
+        rows = rows.where(reduce(or_, (F.col("row_id") == row.row_id for row in chosen.collect()), F.lit(False)))
+    return chosen.join(rows, "row_id")

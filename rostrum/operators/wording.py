@@ -28,7 +28,8 @@ def _best_score_first() -> Column:
 def _count_words(rows: DataFrame, keys: Sequence[str], wanted: Sequence[str]) -> DataFrame:
     """Per key, ``n_words`` and one column ``uses_<i>`` per wanted word. Words are counted in place, not exploded."""
     found = F.filter("words", lambda word: word.isin(list(wanted)))
-    hits = rows.select(*keys, words("text").alias("words")).select(*keys, length("words").alias("n"), found.alias("hits"))
+    worded = rows.select(*keys, words("text").alias("words"))
+    hits = worded.select(*keys, length("words").alias("n"), found.alias("hits"))
     uses = (
         F.sum(length("hits") - length(F.array_remove("hits", word))).alias(f"uses_{index}")
         for index, word in enumerate(wanted)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rostrum.operators import audits, coverage, estimates, statements
@@ -43,6 +45,21 @@ def country_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.code_disagreements(rows, read_table(spark, data_dir, "country_codes"))
 
 
+def label_spelling_variants(
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str] = ("country", "executive", "type", "language"),
+    version: str = DEFAULT_VERSION,
+) -> DataFrame:
+    """Stray spellings of names and categories, which would split a group in two, each with its usual spelling."""
+    return audits.spelling_variants(read_version(spark, data_dir, version), columns)
+
+
+def source_link_status(spark: SparkSession, data_dir: str, version: str = DEFAULT_VERSION) -> DataFrame:
+    """Whether the page that each statement cites as its source is still there, has moved or is gone."""
+    return audits.source_states(read_version(spark, data_dir, version), read_table(spark, data_dir, "fetched_pages"))
+
+
 def coverage_gaps(
     spark: SparkSession, data_dir: str, version: str = DEFAULT_VERSION, longer_than_days: int = 90
 ) -> DataFrame:

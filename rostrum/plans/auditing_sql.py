@@ -23,7 +23,8 @@ SELECT file_name, url,
        CASE WHEN a.n IS NULL THEN 'added' WHEN b.n IS NULL THEN 'removed'
             WHEN a.texts IS DISTINCT FROM b.texts THEN 'text_changed' ELSE 'metadata_changed' END AS change,
        coalesce(a.n, 0) AS n_old_rows, coalesce(b.n, 0) AS n_new_rows
-FROM (FROM statements WHERE version = '0.10') a FULL JOIN (FROM statements WHERE version = '1.0.0') b USING (file_name, url)
+FROM (FROM statements WHERE version = '0.10') a
+FULL JOIN (FROM statements WHERE version = '1.0.0') b USING (file_name, url)
 WHERE a.content IS DISTINCT FROM b.content"""
 
 RELEASE_COLUMN_PROFILE = "\nUNION ALL\n".join(
@@ -47,14 +48,16 @@ WHERE n > 1 OR (problem = 'year' AND n > 0)"""
 
 CATALOG_RELEASE_AUDIT = """
 WITH released AS (
-    SELECT version, file_name, coalesce(lower(language), '') AS language, count(*) AS n FROM statement_rows GROUP BY ALL),
+    SELECT version, file_name, coalesce(lower(language), '') AS language, count(*) AS n
+    FROM statement_rows GROUP BY ALL),
 listed AS (SELECT DISTINCT file_name, lower(language) AS language, true AS is_listed FROM country_catalog),
 pairs AS (
     SELECT version, file_name, language FROM released
     UNION SELECT version, file_name, language FROM (SELECT DISTINCT version FROM released), listed)
 SELECT version, file_name, language, coalesce(n, 0) AS n_rows,
        CASE WHEN file_name NOT IN (SELECT file_name FROM listed) THEN 'file_not_catalogued'
-            WHEN file_name NOT IN (SELECT file_name FROM released r WHERE r.version = p.version) THEN 'file_not_released'
+            WHEN file_name NOT IN (SELECT file_name FROM released r WHERE r.version = p.version)
+            THEN 'file_not_released'
             WHEN is_listed IS NULL THEN 'language_not_catalogued'
             WHEN n IS NULL THEN 'language_not_released' ELSE 'ok' END AS finding
 FROM pairs p LEFT JOIN released USING (version, file_name, language) LEFT JOIN listed USING (file_name, language)"""
@@ -80,3 +83,22 @@ SELECT url, min(queue_id) AS first_queue_id, count(*) AS n_entries,
        EXISTS (FROM statement_rows s WHERE s.url = q.url) AS in_other_release,
        EXISTS (FROM scrape_deliveries d WHERE d.url = q.url AND error IS NULL) AS delivered
 FROM link_queue q ANTI JOIN release USING (url) WHERE url IS NOT NULL GROUP BY url"""
+
+LABEL_SPELLING_VARIANTS = f"""WITH {RELEASE},
+cells AS (
+    SELECT file_name, unnest(['country', 'executive', 'type', 'language']) AS column_name,
+           unnest([country, executive, type, language]) AS value
+    FROM release),
+spellings AS (SELECT *, count(*) AS n_rows FROM cells WHERE trim(value, ' ') <> '' GROUP BY ALL)
+SELECT file_name, column_name, value, first(value) OVER same_label AS usual, n_rows FROM spellings
+WINDOW same_label AS (PARTITION BY file_name, column_name, lower(trim(value, ' ')) ORDER BY n_rows DESC, value)
+QUALIFY value <> usual"""
+
+SOURCE_LINK_STATUS = f"""WITH {RELEASE},
+latest AS (FROM fetched_pages QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) = 1)
+SELECT DISTINCT file_name, url,
+       CASE WHEN fetch_id IS NULL THEN 'unchecked' WHEN status = 200 THEN 'live'
+            WHEN status IN (301, 302, 303, 307, 308) AND redirect_to IS NOT NULL THEN 'moved'
+            WHEN status IN (404, 410) THEN 'gone' ELSE 'failing' END AS state,
+       fetched_at AS checked_at, if(state = 'moved', redirect_to, NULL) AS moved_to
+FROM release LEFT JOIN latest USING (url) WHERE url IS NOT NULL"""

@@ -19,6 +19,12 @@ def harvest_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.listing_links(read_table(spark, data_dir, "crawl_sites"), read_table(spark, data_dir, "fetched_pages"))
 
 
+def queue_listing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links that the hand-kept queue has missed, and the queued urls that no listing page links to."""
+    queue, sites = read_table(spark, data_dir, "link_queue"), read_table(spark, data_dir, "crawl_sites")
+    return links.queue_gaps(queue, sites, read_table(spark, data_dir, "fetched_pages"))
+
+
 def trial_batch(spark: SparkSession, data_dir: str, first: int = 1, last: int = 5) -> DataFrame:
     """A few links from each site's queue, to try the selectors on before a full scrape."""
     queue = read_table(spark, data_dir, "link_queue").where(F.col("site_id").isNotNull())

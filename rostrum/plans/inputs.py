@@ -5,11 +5,13 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from rostrum.corpus import Corpus
 from rostrum.operators.catalog import Catalog
-from rostrum.sources.release_store import ReleaseStore
-from rostrum.sources.tables import read_table, table_folder
+from rostrum.schema import DEFAULT_VERSION
+from rostrum.sources.release_store import ReleaseStore, lies_by_file
+from rostrum.sources.tables import is_small, read_table, table_folder
 from rostrum.sources.workspace import scratch_folder
 
 
@@ -18,24 +20,34 @@ def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
     return Catalog(read_table(spark, data_dir, "country_catalog"), read_table(spark, data_dir, "country_aliases"))
 
 
-def stored_releases(spark: SparkSession, data_dir: str) -> ReleaseStore:
-    """The versions in ``statement_rows`` as a release store.
+def publish_statement_rows(store: ReleaseStore, data_dir: str, version: str | None = None) -> None:
+    """Publish one version of the ``statement_rows`` table, or all, unless the store has it already.
 
-    They are published on first use and then shared by the jobs of this application, until the table changes.
+    A large table that is stored in order of version and file goes from scan to file without a shuffle.
+    """
+    if version in store.versions():
+        return
+    rows = read_table(store.spark, data_dir, "statement_rows")
+    if version is not None:
+        rows = rows.where(F.col("version") == version)
+    store.publish_missing(rows, clustered=not is_small(store.spark, data_dir, "statement_rows") and lies_by_file(rows))
+
+
+def stored_releases(spark: SparkSession, data_dir: str, version: str | None = None) -> ReleaseStore:
+    """A temporary release store with one version of ``statement_rows``, or all, for jobs that are given no store.
+
+    It lasts as long as the application, whose jobs share it until the table changes.
     """
     table = table_folder(spark, data_dir, "statement_rows")
     identity = hashlib.sha256(f"{table.uri} {table.size_in_bytes()} {table.modified_at()}".encode()).hexdigest()
-    root = scratch_folder(spark, f"releases-{identity[:24]}")
-    if not root.exists():
-        fresh = ReleaseStore(spark, scratch_folder(spark).path)
-        fresh.publish_missing(read_table(spark, data_dir, "statement_rows"))
-        try:
-            fresh.root.move_to(root)
-        except FileExistsError:
-            return fresh
-    return ReleaseStore(spark, root.path)
-
-
-def open_corpus(spark: SparkSession, data_dir: str) -> Corpus:
-    """A loader over the stored releases and the catalog of ``data_dir``."""
-    return Corpus(stored_releases(spark, data_dir), read_catalog(spark, data_dir))
+    store = ReleaseStore(spark, scratch_folder(spark, f"releases-{identity[:24]}").path)
+    publish_statement_rows(store, data_dir, version)
+    return store
+
+
+def open_corpus(
+    spark: SparkSession, data_dir: str, releases_dir: str | None, version: str | None = DEFAULT_VERSION
+) -> Corpus:
+    """A loader with the catalog of ``data_dir``, over the store at ``releases_dir`` or else a temporary one."""
+    store = ReleaseStore(spark, releases_dir) if releases_dir else stored_releases(spark, data_dir, version)
+    return Corpus(store, read_catalog(spark, data_dir))

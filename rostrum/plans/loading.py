@@ -1,4 +1,8 @@
-"""Loading selections from the corpus, one call at a time or a whole table of calls."""
+"""Loading selections from the corpus, one call at a time or a whole table of calls.
+
+The loads read the published store at ``releases_dir``. Without one they first publish what they need from the
+``statement_rows`` table to a temporary store.
+"""
 
 from __future__ import annotations
 
@@ -12,23 +16,26 @@ from rostrum.sources.tables import read_table
 from rostrum.sources.workspace import materialize, output_folder, write_tables
 
 
-def load_full_release(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_full_release(spark: SparkSession, data_dir: str, releases_dir: str | None = None) -> DataFrame:
     """Every row of the default release, files that the catalog lacks included."""
-    return open_corpus(spark, data_dir).lazy_load(full=True)
+    return open_corpus(spark, data_dir, releases_dir).lazy_load(full=True)
 
 
 def load_by_country(
     spark: SparkSession,
     data_dir: str,
     countries: Values = ("xv", "UPV", "Great Ardwyn", "MONTCLAVE", "zrv", "SÃO VIREL"),
+    releases_dir: str | None = None,
 ) -> DataFrame:
     """The files of countries given by name, code or alias, each file once."""
-    return open_corpus(spark, data_dir).lazy_load(country=countries)
+    return open_corpus(spark, data_dir, releases_dir).lazy_load(country=countries)
 
 
-def load_by_language(spark: SparkSession, data_dir: str, languages: Values = ("ENGLISH", "german")) -> DataFrame:
+def load_by_language(
+    spark: SparkSession, data_dir: str, languages: Values = ("ENGLISH", "german"), releases_dir: str | None = None
+) -> DataFrame:
     """The whole of every file that the catalog lists under one of the languages."""
-    return open_corpus(spark, data_dir).lazy_load(language=languages)
+    return open_corpus(spark, data_dir, releases_dir).lazy_load(language=languages)
 
 
 def load_by_country_and_language(
@@ -36,29 +43,41 @@ def load_by_country_and_language(
     data_dir: str,
     countries: Values = ("XT", "Montclave", "hlm"),
     languages: Values = ("Hindi", "FRENCH"),
+    releases_dir: str | None = None,
 ) -> DataFrame:
     """The files that match both one of the countries and one of the languages."""
-    return open_corpus(spark, data_dir).lazy_load(country=countries, language=languages)
+    return open_corpus(spark, data_dir, releases_dir).lazy_load(country=countries, language=languages)
 
 
-def load_exact_language(spark: SparkSession, data_dir: str, languages: Values = ("hindi", "Spanish")) -> DataFrame:
+def load_exact_language(
+    spark: SparkSession, data_dir: str, languages: Values = ("hindi", "Spanish"), releases_dir: str | None = None
+) -> DataFrame:
     """Only the rows written in the languages, without the other half of bilingual files."""
-    return open_corpus(spark, data_dir).lazy_load(language=languages, exact_language=True)
+    return open_corpus(spark, data_dir, releases_dir).lazy_load(language=languages, exact_language=True)
 
 
 def load_pinned_version(
-    spark: SparkSession, data_dir: str, countries: Values = ("Velmora", "Teshkara", "NTV"), version: str = "0.10"
+    spark: SparkSession,
+    data_dir: str,
+    countries: Values = ("Velmora", "Teshkara", "NTV"),
+    version: str = "0.10",
+    releases_dir: str | None = None,
 ) -> DataFrame:
     """Countries as they stood in an older release, to reproduce a study that used it."""
-    rows = open_corpus(spark, data_dir).lazy_load(country=countries, version=version)
+    every_version = open_corpus(spark, data_dir, releases_dir, version=None)
+    rows = every_version.lazy_load(country=countries, version=version)
     return rows.select("row_id", F.lit(version).alias("version"), *rows.drop("row_id").columns)
 
 
 def load_cached_selection(
-    spark: SparkSession, data_dir: str, languages: Values = ("Spanish",), cache: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    languages: Values = ("Spanish",),
+    cache: bool = True,
+    releases_dir: str | None = None,
 ) -> DataFrame:
     """Load a selection once, summarize it by file, executive and type, and release it again."""
-    corpus = open_corpus(spark, data_dir)
+    corpus = open_corpus(spark, data_dir, releases_dir)
     try:
         rows = corpus.load(language=languages, cache=cache)
         return materialize(coverage.value_counts(rows, ["file_name", "executive", "type"]))
@@ -67,10 +86,13 @@ def load_cached_selection(
 
 
 def country_year_coverage(
-    spark: SparkSession, data_dir: str, countries: Values = ("XV", "Great Ardwyn", "Montclave")
+    spark: SparkSession,
+    data_dir: str,
+    countries: Values = ("XV", "Great Ardwyn", "Montclave"),
+    releases_dir: str | None = None,
 ) -> DataFrame:
     """Load some countries and count their statements, paragraphs and characters per year."""
-    return coverage.by_country_and_year(open_corpus(spark, data_dir).lazy_load(country=countries))
+    return coverage.by_country_and_year(open_corpus(spark, data_dir, releases_dir).lazy_load(country=countries))
 
 
 def country_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +107,7 @@ def catalog_valid_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict that the loader's argument checks give each logged call."""
-    calls = requests.resolve_requests(read_table(spark, data_dir, "load_requests"), read_catalog(spark, data_dir))
+    calls = requests.explained_verdicts(read_table(spark, data_dir, "load_requests"), read_catalog(spark, data_dir))
     return calls.select("request_id", "verdict", F.array_join("invalid_values", "|").alias("invalid_values"))
 
 
@@ -100,6 +122,11 @@ def invalid_request_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.unknown_values(read_table(spark, data_dir, "load_requests"), read_catalog(spark, data_dir))
 
 
+def suggest_request_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each unknown value that callers asked for, the accepted value they probably meant, if there is one."""
+    return requests.suggested_corrections(read_table(spark, data_dir, "load_requests"), read_catalog(spark, data_dir))
+
+
 def serve_load_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How many files, rows and characters each logged call delivers.
 

@@ -85,6 +85,17 @@ known AS (
     SELECT 'country' AS field, unnest(names) AS value FROM catalog UNION SELECT 'language', language FROM catalog)
 SELECT *, count(*) OVER (PARTITION BY field, value) AS n_requests FROM asked ANTI JOIN known USING (field, value)"""
 
+SUGGEST_REQUEST_CORRECTIONS = rf"""
+WITH mistakes AS (
+    SELECT DISTINCT field, value, n_requests, trim(value, E' \t\n\f\r') AS typed FROM ({INVALID_REQUEST_VALUES})),
+accepted AS (SELECT if(field = 'language', field, 'country') AS side, value AS meant FROM ({CATALOG_VALID_VALUES}))
+SELECT field, value, n_requests, first(meant ORDER BY meant <> typed, meant) AS suggestion
+FROM mistakes LEFT JOIN accepted ON side = field AND (meant = typed OR length(meant) > 3 AND list_bool_or([
+    left(typed, i) = left(meant, i)
+    AND (typed[i + 2:] IN (meant[i + 1:], meant[i + 2:]) OR typed[i + 1:] = meant[i + 2:])
+    FOR i IN range(length(meant) + 1)]))
+GROUP BY ALL"""
+
 SERVE_LOAD_REQUESTS = f"""WITH {_VERDICTS},
 files AS (SELECT version, file_name, count(*) AS n, sum(length(text)) AS chars FROM statement_rows GROUP BY ALL)
 SELECT request_id, version, count(*) AS n_files, sum(n)::BIGINT AS n_rows, coalesce(sum(chars), 0)::BIGINT AS n_chars

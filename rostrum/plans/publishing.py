@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rostrum.functions.text import total_length
 from rostrum.operators import audits, deliveries, scraping, statements
 from rostrum.operators.reshape import explode_recycled
 from rostrum.operators.skew import number_rows
-from rostrum.plans.inputs import read_catalog, stored_releases
-from rostrum.schema import CODE_COLUMNS, DEFAULT_VERSION, PUBLISHED_COLUMNS, STATEMENT_KEY
-from rostrum.sources.filesystem import write_table
+from rostrum.plans.inputs import publish_statement_rows, read_catalog, stored_releases
+from rostrum.schema import CODE_COLUMNS, DEFAULT_VERSION, FULL_FILE, PUBLISHED_COLUMNS, STATEMENT_KEY
+from rostrum.sources.filesystem import Folder, write_table
+from rostrum.sources.mirror import SUFFIX, FlatMirror
 from rostrum.sources.release_store import ReleaseStore
-from rostrum.sources.tables import read_table
+from rostrum.sources.tables import read_table, read_version
 from rostrum.sources.workspace import materialize, output_folder, write_tables
 
 NEXT_VERSION = "1.1.0"
@@ -24,13 +26,50 @@ def publish_release(spark: SparkSession, data_dir: str, output_dir: str | None =
     Versions that are already there stay as they are, so a stopped run is completed by running it again.
     """
     store = ReleaseStore(spark, (output_folder(spark, output_dir, "publish_release") / "releases").path)
-    store.publish_missing(read_table(spark, data_dir, "statement_rows"))
+    publish_statement_rows(store, data_dir)
     return audits.manifest(store.read_all())
 
 
+def export_flat_release(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, version: str = DEFAULT_VERSION
+) -> DataFrame:
+    """Write a release under ``mirror`` as it is distributed, and return the size of each asset as read back.
+
+    The assets are one ``<file_name>.parquet`` per country and ``full.parquet`` with all of their rows.
+    """
+    mirror = FlatMirror(spark, (output_folder(spark, output_dir, "export_flat_release") / "mirror").path)
+    mirror.publish(read_version(spark, data_dir, version), version)
+    countries = mirror.statement_rows(version).select("file_name", "text")
+    full = mirror.read(version).select(F.lit(mirror.full_file).alias("file_name"), "text")
+    assets = countries.unionByName(full).groupBy(F.concat("file_name", F.lit(SUFFIX)).alias("asset"))
+    return assets.agg(F.count("*").alias("n_rows"), total_length("text").alias("n_chars"))
+
+
+def import_flat_mirror(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    version: str = DEFAULT_VERSION,
+    full_file: str = FULL_FILE,
+) -> DataFrame:
+    """Publish a downloaded release under ``releases``, ready to be loaded and extended, and return its manifest.
+
+    Here ``data_dir`` is the mirror: it holds ``<version>/<country file>.parquet``, and perhaps a ``full_file``.
+    """
+    store = ReleaseStore(spark, (output_folder(spark, output_dir, "import_flat_mirror") / "releases").path)
+    store.publish(FlatMirror(spark, data_dir, full_file).statement_rows(version), version, clustered=True)
+    return audits.manifest(store.read(version).withColumn("version", F.lit(version)))
+
+
 def _base_release(store: ReleaseStore, data_dir: str, version: str) -> DataFrame:
     """The release to build on: from the store that is being published to if it is there, else from the inputs."""
-    return (store if version in store.versions() else stored_releases(store.spark, data_dir)).read(version)
+    return (store if version in store.versions() else stored_releases(store.spark, data_dir, version)).read(version)
+
+
+def _set_aside(rejects: DataFrame, target: Folder) -> None:
+    """Store what a new version leaves out, ahead of the version itself. A restarted job finds it there already."""
+    if not target.exists():
+        write_table(rejects, target)
 
 
 def extend_release_from_pages(
@@ -46,17 +85,16 @@ def extend_release_from_pages(
     """
     folder = output_folder(spark, output_dir, "extend_release_from_pages")
     store = ReleaseStore(spark, (folder / "releases").path)
+    store.require_unpublished(version)
     base = _base_release(store, data_dir, base_version)
 
     queue, sites = read_table(spark, data_dir, "link_queue"), read_table(spark, data_dir, "crawl_sites")
     wanted = statements.urls_to_add(queue, sites, base)
-    scraped = materialize(scraping.scrape_entries(wanted, read_table(spark, data_dir, "fetched_pages")))
-    added = statements.as_new_rows(scraping.to_records(scraped), read_table(spark, data_dir, "country_codes"), base)
+    scraped = materialize(scraping.scrape_urls(wanted, read_table(spark, data_dir, "fetched_pages")))
+    _set_aside(scraped.where(F.col("status") != "ok").select(*queue.columns, "status"), folder / "rescrape" / version)
 
-    # The old rows are already split by country and go straight from scan to file. Only the new ones are shuffled.
-    rows = base.unionByName(added.hint("rebalance", "file_name"), allowMissingColumns=True)
-    store.publish(rows, version, clustered=True)
-    write_table(scraped.where(F.col("status") != "ok").select(*queue.columns, "status"), folder / "rescrape" / version)
+    added = statements.as_new_rows(scraping.to_records(scraped), read_table(spark, data_dir, "country_codes"), base)
+    store.publish(statements.append_statements(base, added), version, clustered=True)
     stored = store.read(version, extra_columns={"record_no": "int"})
     return stored.where(F.col("record_no").isNotNull()).select("file_name", "record_no", *PUBLISHED_COLUMNS)
 
@@ -75,13 +113,14 @@ def upsert_release(
     """
     folder = output_folder(spark, output_dir, "upsert_release")
     store = ReleaseStore(spark, (folder / "releases").path)
+    store.require_unpublished(version)
     base = _base_release(store, data_dir, base_version)
 
     delivered = read_table(spark, data_dir, "scrape_deliveries")
+    _set_aside(deliveries.unusable(delivered), folder / "quarantine" / version)
     records = explode_recycled(deliveries.newest_usable(delivered), deliveries.DELIVERED_LISTS)
-    new_rows = materialize(statements.as_new_rows(records, read_table(spark, data_dir, "country_codes"), base))
-    store.publish(statements.replace_statements(base, new_rows), version)
-    write_table(deliveries.unusable(delivered), folder / "quarantine" / version)
+    new_rows = statements.as_new_rows(records, read_table(spark, data_dir, "country_codes"), base)
+    store.publish(statements.replace_statements(base, new_rows), version, clustered=True)
 
     stored = store.read(version, extra_columns={"origin": "string"})
     numbered = number_rows(stored, STATEMENT_KEY, "row_id", "para_no")
@@ -90,7 +129,8 @@ def upsert_release(
 
 def accept_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every delivery a verdict. Writes the accepted ones to ``staging`` and all others to ``quarantine``."""
-    judged = materialize(deliveries.triage(read_table(spark, data_dir, "scrape_deliveries"), read_catalog(spark, data_dir)))
+    delivered = read_table(spark, data_dir, "scrape_deliveries")
+    judged = materialize(deliveries.triage(delivered, read_catalog(spark, data_dir)))
     accepted = F.col("verdict") == "accepted"
     folder = output_folder(spark, output_dir, "accept_deliveries")
     stored = write_tables(folder, staging=judged.where(accepted), quarantine=judged.where(~accepted))

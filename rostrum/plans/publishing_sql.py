@@ -21,6 +21,11 @@ SELECT version, if(grouping(file_name) = 0, 'file', 'full') AS scope, coalesce(f
        min(date) AS first_date, max(date) AS last_date
 FROM statement_rows s GROUP BY GROUPING SETS ((version, s.file_name), (version))"""
 
+EXPORT_FLAT_RELEASE = f"""WITH {RELEASE}
+SELECT coalesce(file_name, 'full') || '.parquet' AS asset, count(*) AS n_rows,
+       coalesce(sum(length(text)), 0)::BIGINT AS n_chars
+FROM release GROUP BY ROLLUP (file_name)"""
+
 UPSERT_RELEASE = f"""WITH {RELEASE}, {_DATED_RECORDS},
 incoming AS (FROM dated SEMI JOIN newest USING (delivery_id) LEFT JOIN country_codes USING (country))
 SELECT file_name, record_no AS para_no,

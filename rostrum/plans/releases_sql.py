@@ -10,7 +10,8 @@ readable AS (
            row_number() OVER (PARTITION BY repo ORDER BY fetched_at DESC, listing_id DESC) AS age
     FROM polls WHERE json_type(items) = 'ARRAY'),
 elements AS (
-    SELECT *, unnest(items -> '$[*]') AS item, generate_subscripts(items -> '$[*]', 1)::INT AS release_no FROM readable),
+    SELECT *, unnest(items -> '$[*]') AS item, generate_subscripts(items -> '$[*]', 1)::INT AS release_no
+    FROM readable),
 releases AS (
     SELECT *, coalesce(item ->> 'name', '') AS release_name, coalesce(item ->> 'tag_name', '') AS tag_name,
            if(json_type(item, '$.id') IN ('BIGINT', 'UBIGINT'), try_cast(item ->> 'id' AS BIGINT), NULL) AS release_id,
@@ -42,7 +43,9 @@ SELECT repo, release_id, arg_min(release_name, age) AS release_name, count(*) AS
 FROM sightings GROUP BY repo, release_id"""
 
 RELEASE_ASSET_CHECK = f"""WITH {_RELEASES},
-wanted AS (SELECT list_sort(list_distinct(list(file_name || '.parquet') || ['full.parquet'])) AS expected FROM country_catalog),
+wanted AS (
+    SELECT list_sort(list_distinct(list(file_name || '.parquet') || ['full.parquet'])) AS expected
+    FROM country_catalog),
 compared AS (
     SELECT *, list_distinct(coalesce(item ->> '$.assets[*].name', [])) AS present,
            [name FOR name IN expected IF NOT list_contains(present, name)] AS absent

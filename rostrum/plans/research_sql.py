@@ -50,7 +50,8 @@ sources AS (
     FROM release WHERE executive IS NOT NULL AND date IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY file_name, date ORDER BY row_id DESC) = 1)
 SELECT r.row_id, r.file_name, r.date, s.executive, s.row_id AS source_row_id, (r.date - s.date)::INT AS days_since
-FROM (FROM release WHERE executive IS NULL) r ASOF LEFT JOIN sources s ON r.file_name = s.file_name AND r.date >= s.date"""
+FROM (FROM release WHERE executive IS NULL) r
+ASOF LEFT JOIN sources s ON r.file_name = s.file_name AND r.date >= s.date"""
 
 KEYWORD_TRENDS = f"""WITH {_WORDED},
 counted AS (
@@ -89,7 +90,8 @@ phrase_words AS (
     FROM (SELECT unnest(['energy prices', 'border security treaty', 'flood harvest']) AS phrase)),
 uses AS (
     SELECT file_name, url, word, count(*) AS f, count(*) OVER (PARTITION BY word) AS d
-    FROM (SELECT file_name, url, unnest(words) AS word FROM worded WHERE url IS NOT NULL) GROUP BY file_name, url, word),
+    FROM (SELECT file_name, url, unnest(words) AS word FROM worded WHERE url IS NOT NULL)
+    GROUP BY file_name, url, word),
 scored AS (
     SELECT phrase, file_name, url,
            sum(ln(1 + (n - d + 0.5) / (d + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * size / mean_size))) AS score

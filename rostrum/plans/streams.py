@@ -8,8 +8,8 @@ from rostrum.plans.inputs import read_catalog
 from rostrum.sources.workspace import output_folder
 from rostrum.streaming.contributions import DeliveryStaging, FileDemand, PaginationProgress
 from rostrum.streaming.fetches import FetchHealth, PageStore, QueueFulfilment, RecordScraper
+from rostrum.streaming.job import StreamJob
 from rostrum.streaming.replay import replay_table
-from rostrum.streaming.sink import StreamJob
 
 
 def _replay(job: StreamJob, data_dir: str, *tables: str) -> DataFrame:

@@ -30,7 +30,8 @@ walks AS (
     FROM walks w JOIN captures c ON c.session_id = w.session_id AND page_no = n_kept + 1 WHERE goes_on AND NOT failed),
 ends AS (FROM walks QUALIFY n_kept = max(n_kept) OVER (PARTITION BY session_id))
 SELECT session_id,
-       CASE WHEN NOT goes_on THEN 'finished' WHEN bool_or(page_no = n_kept + 1) THEN 'failed' ELSE 'waiting' END AS state,
+       CASE WHEN NOT goes_on THEN 'finished' WHEN bool_or(page_no = n_kept + 1) THEN 'failed'
+            ELSE 'waiting' END AS state,
        n_kept, (count(*) - n_kept)::INT AS n_unused, last_kept_at
 FROM ends JOIN captures USING (session_id) GROUP BY session_id, goes_on, n_kept, last_kept_at"""
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Mapping, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from rostrum.operators.catalog import Catalog
 from rostrum.sources.tables import SCHEMAS
@@ -70,12 +73,18 @@ RESPELLINGS = {"portugese": "portuguese"}
 
 def default_catalog(spark: SparkSession) -> Catalog:
     """The built-in catalog. Lookups also accept every two-letter code and either spelling of Portuguese."""
-    lines = [line.split(",") for line in COUNTRY_FILES.splitlines()]
-    entries = [(file, language, abbr, name) for file, language, abbr, _, name in lines]
-    short_codes = {file: [code] for file, _, _, code, _ in lines}
+    files, languages, codes, short_codes, names = zip(*(line.split(",") for line in COUNTRY_FILES.splitlines()))
+
+    # Spark knows the size of a table that comes through Arrow, so joins can broadcast it from the start.
+    def table(**columns: Sequence) -> DataFrame:
+        return spark.createDataFrame(pa.table(columns))
+
+    def alias_table(aliases: Mapping[str, list[str]]) -> DataFrame:
+        return table(file_name=list(aliases), aliases=list(aliases.values()))
+
     return Catalog(
-        entries=spark.createDataFrame(entries, SCHEMAS["country_catalog"]),
-        aliases=spark.createDataFrame(list(LISTED_ALIASES.items()), SCHEMAS["country_aliases"]),
-        unlisted_aliases=spark.createDataFrame(list(short_codes.items()), SCHEMAS["country_aliases"]),
+        entries=table(file_name=files, language=languages, abbr=codes, name_in_dataset=names),
+        aliases=alias_table(LISTED_ALIASES),
+        unlisted_aliases=alias_table({file: [code] for file, code in zip(files, short_codes)}),
         respellings=RESPELLINGS,
     )

@@ -1,20 +1,46 @@
-"""Flat copies of downloaded releases: ``<root>/<version>/<country file>.parquet``."""
+"""Releases in the flat layout they are distributed in: ``<root>/<version>/<country file>.parquet``.
+
+Such a file, or folder of part files, holds the 16 published columns only. Its name and the order of its rows
+stand in for ``file_name`` and ``row_id``.
+"""
 
 from __future__ import annotations
 
 import posixpath
+import re
 from collections.abc import Collection, Iterable
+from urllib.parse import quote, unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostrum.schema import FULL_FILE, PUBLISHED_COLUMNS, SchemaMismatch, ddl, require_exact_columns
+from rostrum.functions.text import total_length
+from rostrum.schema import (
+    FULL_FILE,
+    PUBLISHED_COLUMNS,
+    STORED_COLUMNS,
+    SchemaMismatch,
+    ddl,
+    require_columns,
+    require_exact_columns,
+)
 from rostrum.sources.filesystem import Folder
 from rostrum.sources.release_store import version_folder
 from rostrum.sources.workspace import concurrently
 
 SUFFIX = ".parquet"
 
+# The range of row ids that is set aside for each Parquet file.
+IDS_PER_PART = 2**32
+
+# The scheme and authority of a URI, which Spark spells in several ways.
+_ORIGIN = "^[^:/]+:(//[^/]*)?"
+
+
+def _file_name(entry: str) -> str:
+    return unquote(entry.removesuffix(SUFFIX))
+
 
 def stack_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     """Read Parquet files as one table, each once, provided they agree in column names, order and types.
@@ -32,6 +58,17 @@ def stack_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     return spark.read.schema(files[0].schema).parquet(*distinct)
 
 
+def write_country_files(rows: DataFrame, folder: Folder) -> None:
+    """Write the rows of each ``file_name``, without that column, to ``<file_name>.parquet`` in ``folder``."""
+    with folder.staging() as staged:
+        rows.write.partitionBy("file_name").parquet(staged.path)
+        for partition in staged.children():
+            name = partition.removeprefix("file_name=")
+            if name.startswith(("_", ".")):
+                raise ValueError("A file name must not be empty or start with '_' or '.'")
+            (staged / partition).move_to(folder / f"{name}{SUFFIX}")
+
+
 class FlatMirror:
     """Releases as they are distributed. A ``Corpus`` can load from one instead of from a ``ReleaseStore``.
 
@@ -43,31 +80,64 @@ class FlatMirror:
         self.root = Folder(spark, root)
         self.full_file = full_file
 
-    def files(self, version: str) -> list[str]:
-        """The names of a version's files, without their suffix, in code point order."""
-        names = version_folder(self.root, version).children()
-        return sorted(name.removesuffix(SUFFIX) for name in names if name.endswith(SUFFIX))
+    def country_files(self, version: str) -> list[str]:
+        """The names of a version's country files, without their suffix, in code point order."""
+        return [name for name in self._paths(version) if name != self.full_file]
 
     def read(self, version: str, files: Collection[str] | None = None) -> DataFrame:
         """Scan a version lazily, or only some of its country files. Files it lacks add nothing."""
-        present = self.files(version)
+        present = self._paths(version)
         if files is None:
             files = [self.full_file] if self.full_file in present else present
-        folder = version_folder(self.root, version)
-        paths = [f"{folder.path}/{name}{SUFFIX}" for name in present if name in files]
+        paths = [path for name, path in present.items() if name in files]
         return stack_files(self.spark, paths) if paths else self.spark.createDataFrame([], ddl(PUBLISHED_COLUMNS))
 
+    def statement_rows(self, version: str) -> DataFrame:
+        """A version's rows with the ``file_name`` and ``row_id`` that a ``ReleaseStore`` and the analyses need.
+
+        An id is made from the row's place in its Parquet file, so this takes no shuffle and always gives the same.
+        """
+        names = self.country_files(version)
+        if not names:
+            return self.spark.createDataFrame([], ddl(STORED_COLUMNS))
+        rows = self.read(version, names)
+        depth = re.sub(_ORIGIN, "", version_folder(self.root, version).uri).count("/") + 1
+        # Shorter first, so that part-99999 comes before part-100000.
+        paths = sorted((re.sub(_ORIGIN, "", uri) for uri in rows.inputFiles()), key=lambda path: (len(path), path))
+        parts = {
+            "path": paths,
+            "file_name": [_file_name(unquote(path.split("/")[depth])) for path in paths],
+            "first_id": [number * IDS_PER_PART for number in range(len(paths))],
+        }
+        path = F.regexp_replace("_metadata.file_path", _ORIGIN, "").alias("path")
+        return (
+            rows.select("*", path, "_metadata.row_index")
+            .join(self.spark.createDataFrame(pa.table(parts)), "path", "left")
+            .select((F.col("first_id") + F.col("row_index")).alias("row_id"), "file_name", *rows.columns)
+        )
+
+    def publish(self, rows: DataFrame, version: str) -> None:
+        """Write a version's country files, in ``row_id`` order, and its full file. All appear or none."""
+        require_columns(rows, STORED_COLUMNS, "the rows to publish")
+        target = self.root / quote(version, safe="")
+        if target.exists():
+            raise FileExistsError(f"Version {version!r} is already published under {self.root.path}")
+        with self.root.staging() as staged:
+            write_country_files(rows.orderBy("file_name", "row_id").select("file_name", *PUBLISHED_COLUMNS), staged)
+            paths = [f"{staged.path}/{name}" for name in staged.children()]
+            everything = self.spark.read.schema(ddl(PUBLISHED_COLUMNS)).parquet(*paths)
+            everything.write.parquet(f"{staged.path}/{self.full_file}{SUFFIX}")
+            staged.move_to(target)
+
     def check(self, version: str) -> DataFrame:
         """One row that says whether a version's country files can be stacked: their size, or the first misfit."""
-        files = [name for name in self.files(version) if name != self.full_file]
+        files = self.country_files(version)
         try:
-            sizes = self.read(version, files).agg(
-                F.count("*").alias("n_rows"), F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("n_chars")
-            )
+            sizes = self.read(version, files).agg(F.count("*").alias("n_rows"), total_length("text").alias("n_chars"))
             bad_file = bad_column = None
         except SchemaMismatch as misfit:
-            sizes = self.spark.createDataFrame([(None, None)], "n_rows bigint, n_chars bigint")
-            bad_file, bad_column = posixpath.basename(misfit.source).removesuffix(SUFFIX), misfit.column
+            sizes = self.spark.sql("SELECT bigint(NULL) AS n_rows, bigint(NULL) AS n_chars")
+            bad_file, bad_column = _file_name(posixpath.basename(misfit.source)), misfit.column
         return sizes.select(
             F.lit(bad_file is None).alias("accepted"),
             F.lit(len(files)).cast("bigint").alias("n_files"),
@@ -75,3 +145,8 @@ class FlatMirror:
             F.lit(bad_file).cast("string").alias("bad_file"),
             F.lit(bad_column).cast("string").alias("bad_column"),
         )
+
+    def _paths(self, version: str) -> dict[str, str]:
+        folder = version_folder(self.root, version)
+        entries = (entry for entry in folder.children() if entry.endswith(SUFFIX))
+        return dict(sorted((_file_name(entry), f"{folder.path}/{entry}") for entry in entries))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager, suppress
 from functools import reduce
 from urllib.parse import unquote
 
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from rostrum.schema import STORED_COLUMNS, ddl, require_columns
 from rostrum.sources.filesystem import Folder
 
+_LAYOUT = ("version", "file_name")
+
 
 def version_folder(root: Folder, version: str) -> Folder:
     """The folder of a version, compared as exact text. An unknown version is refused with a list of the known."""
@@ -21,9 +24,16 @@ def version_folder(root: Folder, version: str) -> Folder:
     return root / folders[version]
 
 
-def _file_name(partition: str) -> str:
-    """The file name that a partition folder stands for. Spark gives the empty name a folder of its own."""
-    return unquote(partition.removeprefix("file_name=").removeprefix("__HIVE_DEFAULT_PARTITION__"))
+def partition_value(folder_name: str) -> str:
+    """The value that a ``column=value`` folder stands for. Spark gives the empty text a name of its own."""
+    return unquote(folder_name.partition("=")[2].removeprefix("__HIVE_DEFAULT_PARTITION__"))
+
+
+def lies_by_file(rows: DataFrame) -> bool:
+    """Whether each task of a scan meets only few versions and files, so that it can write them as they come."""
+    pieces = rows.select(F.spark_partition_id().alias("task"), *_LAYOUT).distinct()
+    fewest_possible = F.count_distinct("task") + F.count_distinct(*_LAYOUT)
+    return pieces.agg(F.count("*") <= 2 * fewest_possible).first()[0]
 
 
 class ReleaseStore:
@@ -52,8 +62,9 @@ class ReleaseStore:
         columns = {**STORED_COLUMNS, **(extra_columns or {})}
         reader = self.spark.read.schema(ddl(columns)).option("basePath", folder.path)
         # Naming the selected folders spares Spark from listing the files of all other countries.
-        selected = [f"{folder.path}/{name}" for name in folder.children() if _file_name(name) in files] if files else []
-        rows = reader.parquet(*(selected or [folder.path])).fillna({"file_name": ""}).select(*columns)
+        selected = [name for name in folder.children() if partition_value(name) in files] if files else []
+        paths = [f"{folder.path}/{name}" for name in selected] or [folder.path]
+        rows = reader.parquet(*paths).fillna({"file_name": ""}).select(*columns)
         return rows if files is None else rows.where(F.col("file_name").isin(list(files)))
 
     def read_all(self) -> DataFrame:
@@ -63,32 +74,42 @@ class ReleaseStore:
             return self.spark.createDataFrame([], ddl({**STORED_COLUMNS, "version": "string"}))
         return reduce(DataFrame.unionByName, releases)
 
+    def require_unpublished(self, version: str) -> None:
+        """Raise ``FileExistsError`` if ``version`` is taken. Long jobs ask this before they start."""
+        if version in self.versions():
+            raise FileExistsError(f"Version {version!r} is already published under {self.root.path}")
+
     def publish(self, rows: DataFrame, version: str, clustered: bool = False) -> None:
         """Publish ``rows`` as a new version. A published version is never overwritten.
 
         ``clustered`` says that each task already holds rows of few country files, as after :meth:`read`, so that
         no shuffle is needed to avoid small files.
         """
-        if version in self.versions():
-            raise FileExistsError(f"Version {version!r} is already published under {self.root.path}")
-        self._publish(rows.withColumn("version", F.lit(version)), clustered)
-        if version not in self.versions():
-            raise ValueError(f"Version {version!r} has no rows to publish")
-
-    def publish_missing(self, rows: DataFrame) -> None:
+        self.require_unpublished(version)
+        with self._staged(rows.withColumn("version", F.lit(version)), clustered) as staged:
+            if not staged:
+                raise ValueError(f"Version {version!r} has no rows to publish")
+            for name, folder in staged.items():
+                folder.move_to(self.root / name)
+
+    def publish_missing(self, rows: DataFrame, clustered: bool = False) -> None:
         """Publish, in one pass, every value of the ``version`` column that the store does not hold yet."""
-        self._publish(rows.where(~F.col("version").isin(self.versions())), clustered=False)
-
-    def _publish(self, rows: DataFrame, clustered: bool) -> None:
+        with self._staged(rows.where(~F.col("version").isin(self.versions())), clustered) as staged:
+            for name, folder in staged.items():
+                # Another run may have published the version in the meantime.
+                with suppress(FileExistsError):
+                    folder.move_to(self.root / name)
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, clustered: bool) -> Iterator[dict[str, Folder]]:
+        """Write the versions out of sight, and give each one's folder by the name it is to be published under."""
         require_columns(rows, {"version": "string", **STORED_COLUMNS}, "the rows to publish")
         if not clustered:
             # Unlike a repartition, a rebalance splits a large country over many tasks.
-            rows = rows.hint("rebalance", "version", "file_name")
-        ordered = rows.sortWithinPartitions("version", "file_name", "row_id")
+            rows = rows.hint("rebalance", *_LAYOUT)
         with self.root.staging() as staged:
-            ordered.write.partitionBy("version", "file_name").parquet(staged.path)
-            names = [name.removeprefix("version=") for name in staged.children()]
-            if any(name.startswith(("_", ".")) for name in names):
+            rows.sortWithinPartitions(*_LAYOUT, "row_id").write.partitionBy(*_LAYOUT).parquet(staged.path)
+            folders = {name.removeprefix("version="): staged / name for name in staged.children()}
+            if any(name.startswith(("_", ".")) for name in folders):
                 raise ValueError("A version must not be empty or start with '_' or '.'")
-            for name in names:
-                (staged / f"version={name}").move_to(self.root / name)
+            yield folders

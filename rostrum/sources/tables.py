@@ -39,8 +39,8 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
-# A smaller table may have too few row groups to keep the cores busy, and costs next to nothing to shuffle.
-SMALL_TABLE_BYTES = 128 * 1024 * 1024
+# A smaller table may have too few row groups to keep the cores busy.
+SMALL_TABLE_BYTES = 64 * 1024 * 1024
 
 
 def table_folder(spark: SparkSession, data_dir: str, name: str) -> Folder:
@@ -48,15 +48,19 @@ def table_folder(spark: SparkSession, data_dir: str, name: str) -> Folder:
     return Folder(spark, f"{data_dir}/{name}.parquet")
 
 
+def is_small(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a table is so small that shuffling it costs less than leaving cores idle."""
+    return table_folder(spark, data_dir, name).size_in_bytes() < SMALL_TABLE_BYTES
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read a table with its declared schema.
 
     ``spread`` is for jobs that parse or tokenize every row: it deals a small table out to all cores. A large
     table is left as the scan splits it.
     """
-    folder = table_folder(spark, data_dir, name)
-    table = spark.read.schema(SCHEMAS[name]).parquet(folder.path)
-    if spread and folder.size_in_bytes() < SMALL_TABLE_BYTES:
+    table = spark.read.schema(SCHEMAS[name]).parquet(table_folder(spark, data_dir, name).path)
+    if spread and is_small(spark, data_dir, name):
         return table.repartition(spark.sparkContext.defaultParallelism)
     return table
 

@@ -15,7 +15,8 @@ from rostrum.operators.skew import latest_per_key, lookup
 from rostrum.schema import STATEMENT_KEY
 from rostrum.sources.filesystem import Folder
 from rostrum.sources.tables import SCHEMAS
-from rostrum.streaming.sink import BatchTable, StreamJob
+from rostrum.streaming.job import StreamJob, first_arrivals
+from rostrum.streaming.sink import BatchTable
 
 
 class DeliveryStaging(StreamJob):
@@ -50,21 +51,24 @@ class PaginationProgress(StreamJob):
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self.captures = BatchTable(
-            folder / "captures", "session_id bigint, page_no int, captured_at timestamp, has_next boolean, failed boolean"
-        )
-        self.sessions = BatchTable(
-            folder / "sessions",
-            "session_id bigint, state string, n_kept int, n_unused int, last_kept_at timestamp, batch_id bigint",
-            lambda rows: latest_per_key(rows, ["session_id"], ["batch_id"]),
-        )
+        flags = "session_id bigint, page_no int, captured_at timestamp, has_next boolean, failed boolean"
+        state = "session_id bigint, state string, n_kept int, n_unused int, last_kept_at timestamp, batch_id bigint"
+        self.captures = BatchTable(folder / "captures", flags, sort_by="session_id")
+        self.sessions = BatchTable(folder / "sessions", state, self._merge)
+
+    @staticmethod
+    def _merge(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, ["session_id"], ["batch_id"])
 
     def prepare(self, captures: DataFrame) -> DataFrame:
         return captures.select(*CAPTURE_KEY, "captured_at", "has_next", "failed")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        active = self.captures.write(batch, batch_id).select("session_id").distinct()
-        progress = session_progress(lookup(self.captures.read(), active, ["session_id"], "left_semi"))
+        active = self.captures.write(batch, batch_id).select("session_id")
+        # The range lets the scan skip the parts of the log that hold only older sessions.
+        lowest, highest = active.agg(F.min("session_id"), F.max("session_id")).first()
+        logged = self.captures.read().where(F.col("session_id").between(lowest, highest))
+        progress = session_progress(lookup(logged, active.distinct(), ["session_id"], "left_semi"))
         self.sessions.write(progress.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     def result(self) -> DataFrame:
@@ -76,9 +80,10 @@ class FileDemand(StreamJob):
 
     GROUP = ("day", "version", "file_name")
 
-    def __init__(self, folder: Folder, catalog: Catalog):
+    def __init__(self, folder: Folder, catalog: Catalog, max_lateness: str | None = None):
         super().__init__(folder)
         self.catalog = catalog
+        self.max_lateness = max_lateness
         schema = "day date, version string, file_name string, caller string, n_requests bigint"
         self.by_caller = BatchTable(folder / "by_caller", schema, self._merge)
 
@@ -87,7 +92,7 @@ class FileDemand(StreamJob):
         return rows.groupBy(*cls.GROUP, "caller").agg(F.sum("n_requests").alias("n_requests"))
 
     def prepare(self, requests: DataFrame) -> DataFrame:
-        return requests.dropDuplicates(["request_id"])
+        return first_arrivals(requests, "request_id", "requested_at", self.max_lateness)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         files = requested_files(batch, self.catalog)

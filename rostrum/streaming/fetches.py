@@ -1,7 +1,7 @@
 """Live views of the fetch log.
 
-Every fetch counts once, however late or often it arrives. For that the jobs remember each ``fetch_id`` in Spark's
-state store; pages and counts live in the stored tables, not in state.
+By default every fetch counts once, however late or often it arrives. For that the jobs remember each ``fetch_id``
+in Spark's state store, or only those within a ``max_lateness``. Pages and counts live in the stored tables.
 """
 
 from __future__ import annotations
@@ -16,22 +16,25 @@ from rostrum.operators.scraping import STATEMENT_FIELDS, Fields, scrape_pages, t
 from rostrum.operators.skew import lookup
 from rostrum.schema import ddl
 from rostrum.sources.filesystem import Folder
-from rostrum.streaming.sink import BatchTable, StreamJob, kept_in_memory
+from rostrum.streaming.job import StreamJob, first_arrivals, kept_in_memory
+from rostrum.streaming.sink import BatchTable
 
 
 class RecordScraper(StreamJob):
     """Appends the records of every fetched page to ``records``, and pages that give none to ``failures``."""
 
-    def __init__(self, folder: Folder, fields: Fields = STATEMENT_FIELDS):
+    def __init__(self, folder: Folder, fields: Fields = STATEMENT_FIELDS, max_lateness: str | None = None):
         super().__init__(folder)
         self.fields = fields
+        self.max_lateness = max_lateness
         columns = {"fetch_id": "bigint", "record_no": "int", **dict.fromkeys(fields, "string"), "url": "string"}
         self.records = BatchTable(folder / "records", ddl(columns))
         self.failures = BatchTable(folder / "failures", "fetch_id bigint, url string, status string")
 
     def prepare(self, fetches: DataFrame) -> DataFrame:
-        pages = fetches.where(succeeded()).select("fetch_id", "url", "html").dropDuplicates(["fetch_id"])
-        return scrape_pages(pages, self.fields)
+        pages = fetches.where(succeeded()).select(*FETCH_ORDER, "url", "html")
+        new_pages = first_arrivals(pages, "fetch_id", "fetched_at", self.max_lateness)
+        return scrape_pages(new_pages.drop("fetched_at"), self.fields)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with kept_in_memory(batch):
@@ -45,8 +48,9 @@ class RecordScraper(StreamJob):
 class PageStore(StreamJob):
     """Keeps one row per url: its latest fetch and its latest page, by fetch time and never by arrival."""
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, max_lateness: str | None = None):
         super().__init__(folder)
+        self.max_lateness = max_lateness
         schema = (
             "url string, n_fetches bigint, latest struct<fetched_at: timestamp, fetch_id: bigint, status: int>, "
             "page struct<fetched_at: timestamp, fetch_id: bigint, html: string>"
@@ -60,7 +64,7 @@ class PageStore(StreamJob):
         )
 
     def prepare(self, fetches: DataFrame) -> DataFrame:
-        return fetches.dropDuplicates(["fetch_id"]).select(
+        return first_arrivals(fetches, "fetch_id", "fetched_at", self.max_lateness).select(
             "url",
             F.lit(1).alias("n_fetches"),
             F.struct(*FETCH_ORDER, "status").alias("latest"),
@@ -86,8 +90,9 @@ class FetchHealth(StreamJob):
 
     COUNTS = ("n_fetches", "n_ok", "n_redirected", "n_throttled", "n_failed")
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, max_lateness: str | None = None):
         super().__init__(folder)
+        self.max_lateness = max_lateness
         schema = ddl({"host": "string", "hour_start": "timestamp", **dict.fromkeys(self.COUNTS, "bigint")})
         self.hours = BatchTable(folder / "hours", schema, self._merge)
 
@@ -99,12 +104,12 @@ class FetchHealth(StreamJob):
         status = F.coalesce("status", F.lit(0))
         ok, redirected, throttled = status == 200, status.between(300, 399), status == 429
         kinds = (F.lit(True), ok, redirected, throttled, ~(ok | redirected | throttled))
-        return fetches.select(
-            "fetch_id",
-            F.coalesce(host_of("url"), F.lit("")).alias("host"),
+        outcomes = fetches.select(*FETCH_ORDER, F.coalesce(host_of("url"), F.lit("")).alias("host"), "status")
+        return first_arrivals(outcomes, "fetch_id", "fetched_at", self.max_lateness).select(
+            "host",
             utc_hour("fetched_at").alias("hour_start"),
             *(kind.cast("int").alias(name) for kind, name in zip(kinds, self.COUNTS)),
-        ).dropDuplicates(["fetch_id"])
+        )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.hours.write(batch, batch_id)
@@ -123,9 +128,10 @@ class QueueFulfilment(StreamJob):
     def __init__(self, folder: Folder, deadline_hours: int = 24):
         super().__init__(folder)
         self.deadline_micros = deadline_hours * 3_600 * MICROS_PER_SECOND
-        self.events = BatchTable(folder / "events", "url string, micros bigint, queue_id bigint, fetch_id bigint")
-        schema = "queue_id bigint, url string, served struct<wait_micros: bigint, fetch_id: bigint>"
-        self.entries = BatchTable(folder / "entries", schema, self._merge)
+        event = "url string, micros bigint, queue_id bigint, fetch_id bigint"
+        entry = "queue_id bigint, url string, served struct<wait_micros: bigint, fetch_id: bigint>"
+        self.events = BatchTable(folder / "events", event, sort_by="micros")
+        self.entries = BatchTable(folder / "entries", entry, self._merge)
 
     @staticmethod
     def _merge(rows: DataFrame) -> DataFrame:

@@ -2,33 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from rostrum.sources.filesystem import Folder, write_table
 
-_BATCH, _SNAPSHOT = "batch-", "snapshot-"
 
+class _Part(NamedTuple):
+    """A folder that holds the micro-batches ``first`` to ``last``."""
 
-@contextmanager
-def kept_in_memory(batch: DataFrame) -> Iterator[None]:
-    """Compute a micro-batch only once although it goes to several tables."""
-    batch.persist()
-    try:
-        yield
-    finally:
-        batch.unpersist()
+    first: int
+    last: int
 
 
 class BatchTable:
     """A table that grows by one atomically written folder per micro-batch, so a replayed batch changes nothing.
 
     With a ``merge`` function that reduces rows to one per key, writes are upserts: each batch stores only its own
-    merged changes, and reading merges across batches. Every ``compact_after`` batches the merged table is stored
-    as a snapshot, which later reads start from.
+    merged changes, and reading merges across batches.
+
+    Every ``compact_after`` folders of one size are combined into a larger one, in order of ``sort_by`` if given.
+    A table of n batches thus has about log n folders, and no row is rewritten more than about log n times.
     """
 
     def __init__(
@@ -36,68 +32,64 @@ class BatchTable:
         folder: Folder,
         schema: str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
-        compact_after: int = 32,
+        compact_after: int = 16,
+        sort_by: str | None = None,
     ):
+        if compact_after < 2:
+            raise ValueError(f"compact_after must be at least 2, not {compact_after}")
         self.folder = folder
         self.schema = schema
-        self.merge = merge
+        self.merge = merge or (lambda rows: rows)
         self.compact_after = compact_after
+        self.sort_by = sort_by
 
     def write(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows, unless an earlier attempt at the batch already did, and return them as stored."""
-        target = self.folder / f"{_BATCH}{batch_id:012d}"
-        if target.exists():
+        part = _Part(batch_id, batch_id)
+        if self._folder_of(part).exists():
             # Upstream state only advances when the batch is read, so a replay still has to read it.
             changes.write.format("noop").mode("append").save()
         else:
-            write_table(self.merge(changes) if self.merge else changes, target)
-            if self.merge and len(self._current_parts()) >= self.compact_after:
-                write_table(self.read(), self.folder / f"{_SNAPSHOT}{batch_id:012d}")
-        return self.folder.spark.read.schema(self.schema).parquet(target.path)
+            write_table(self.merge(changes), self._folder_of(part))
+        self._compact(batch_id)
+        return self._scan([part])
 
     def read(self) -> DataFrame:
         """The table as of the last stored batch."""
-        spark = self.folder.spark
-        paths = [f"{self.folder.path}/{name}" for name in self._current_parts()]
-        stored = spark.read.schema(self.schema).parquet(*paths) if paths else spark.createDataFrame([], self.schema)
-        return self.merge(stored).select(*stored.columns) if self.merge else stored
+        return self._merged(self._current_parts())
 
     def obsolete_paths(self) -> list[str]:
-        """The folders that a snapshot has replaced. They can be deleted once no reader is using them."""
+        """The folders that a larger one has replaced. They can be deleted once no reader is using them."""
         current = self._current_parts()
-        return [f"{self.folder.path}/{name}" for name in self.folder.children() if name not in current]
-
-    def _current_parts(self) -> list[str]:
-        names = self.folder.children()
-        snapshot = [name for name in names if name.startswith(_SNAPSHOT)][-1:]
-        covered = _BATCH + snapshot[0].removeprefix(_SNAPSHOT) if snapshot else _BATCH
-        return snapshot + [name for name in names if name.startswith(_BATCH) and name > covered]
-
-
-class StreamJob:
-    """A streaming job that keeps its tables and its progress under one folder, and resumes from there."""
-
-    def __init__(self, folder: Folder):
-        self.folder = folder
-
-    def prepare(self, *streams: DataFrame) -> DataFrame:
-        """The streaming part of the job: what each micro-batch consists of."""
-        raise NotImplementedError
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch to the job's tables. Applying it again has no effect."""
-        raise NotImplementedError
-
-    def result(self) -> DataFrame:
-        """The job's table as of the last batch."""
-        raise NotImplementedError
-
-    def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Start or resume the job. ``trigger`` takes the options of ``DataStreamWriter.trigger``."""
-        writer = self.prepare(*streams).writeStream.option("checkpointLocation", (self.folder / "progress").path)
-        return (writer.trigger(**trigger) if trigger else writer).foreachBatch(self.write_batch).start()
+        return [self._folder_of(part).path for part in self._parts() if part not in current]
+
+    def _compact(self, batch_id: int) -> None:
+        n_batches, size = batch_id + 1, 1
+        while n_batches % (size * self.compact_after) == 0:
+            size *= self.compact_after
+        combined = _Part(n_batches - size, batch_id)
+        if not self._folder_of(combined).exists():
+            rows = self._merged(part for part in self._current_parts() if part.first >= combined.first)
+            write_table(rows.orderBy(self.sort_by) if self.sort_by else rows, self._folder_of(combined))
+
+    def _folder_of(self, part: _Part) -> Folder:
+        return self.folder / f"batches-{part.first:09d}-{part.last:09d}"
+
+    def _parts(self) -> list[_Part]:
+        return [_Part(*map(int, name.split("-")[1:])) for name in self.folder.children()]
+
+    def _current_parts(self) -> list[_Part]:
+        current = []
+        for part in sorted(self._parts(), key=lambda part: (part.first, -part.last)):
+            if not current or part.first > current[-1].last:
+                current.append(part)
+        return current
+
+    def _scan(self, parts: Iterable[_Part]) -> DataFrame:
+        spark = self.folder.spark
+        paths = [self._folder_of(part).path for part in parts]
+        return spark.read.schema(self.schema).parquet(*paths) if paths else spark.createDataFrame([], self.schema)
 
-    def catch_up(self, *streams: DataFrame) -> DataFrame:
-        """Process everything that has arrived, stop, and return the result."""
-        self.start(*streams, availableNow=True).awaitTermination()
-        return self.result()
+    def _merged(self, parts: Iterable[_Part]) -> DataFrame:
+        stored = self._scan(parts)
+        return self.merge(stored).select(*stored.columns)

@@ -85,14 +85,16 @@ def _statement_rows():
     )
     # Ids far apart, some of them negative, spread every statement over several blocks.
     for index, row in enumerate(rows):
-        row.update(row_id=(index - 2) * 50_000, year_of_statement=2001, isonumber=901, gwc="UPV" if row["url"] else None)
+        row.update(row_id=(index - 2) * 50_000, year_of_statement=2001)
+        row.update(isonumber=901, gwc="UPV" if row["url"] else None)
     return rows
 
 
 def _fetched_pages():
     ok = statement_page()
     custom = "<div></div><div id=story><h2>Own</h2><p class=x>a<p class=x>b</div><time>1 mai 1999</time>"
-    hrefs = ["../a#top", " ./b\n", "//other.example/p", "?q=1&amp;copy=2", "", "mailto:x@y", "/news/./x/../a", "http://["]
+    hrefs = ["../a#top", " ./b\n", "//other.example/p", "?q=1&amp;copy=2", ""]
+    hrefs += ["mailto:x@y", "/news/./x/../a", "http://["]
     rows = _rows(
         "url fetched_at status html redirect_to",
         (f"{SITE}page-1", at(0), 200, listing_page("a", None, f"{SITE}b", "a", "bad", next_href="page-2")),
@@ -149,7 +151,7 @@ def _link_queue():
         (None, "https:///no-host", at(0)),
         *(
             (None, f"https://GOV.example{path}", at(0))
-            for path in ("", "?x", "/private/x", "/private/open/x", "/a.pdf", "/a.pdf#p", "/a.pdf?v", "/aXpdf", "/tie", "/$x")
+            for path in ("", *"?x /private/x /private/open/x /a.pdf /a.pdf#p /a.pdf?v /aXpdf /tie /$x".split())
         ),
         (None, "http://other.example/private/x", at(0)),
         (None, "http://unlisted.example:8080/", at(0)),
@@ -158,13 +160,15 @@ def _link_queue():
 
 
 def _release_listings():
-    first = {"id": 1, "name": "1.0.0", "tag_name": "v1", "draft": True, "assets": [{"name": "full.parquet"}, {"size": 1}]}
-    second = {"id": 2, "name": None, "body": 'say "hi" →', "assets": [{"name": "Velmora.parquet"}] * 2, "extra": {"id": 9}}
+    assets, miscased = [{"name": "full.parquet"}, {"size": 1}], [{"name": "Velmora.parquet"}] * 2
+    first = {"id": 1, "name": "1.0.0", "tag_name": "v1", "draft": True, "assets": assets}
+    second = {"id": 2, "name": None, "body": 'say "hi" →', "assets": miscased, "extra": {"id": 9}}
+    mixed = [None, 7, {**first, "draft": False}, {**first, "name": "0.1"}, {}]
     repo = "velmora-archive/statement-corpus"
     rows = _rows(
         "repo fetched_at releases_json latest_json",
         (repo, at(0), json.dumps([first, second]), '{"tag_name": ""}'),
-        (repo, at(1), json.dumps([None, 7, {**first, "draft": False}, {**first, "name": "0.1"}, {}]), '{"tag_name": "v1"}'),
+        (repo, at(1), json.dumps(mixed), '{"tag_name": "v1"}'),
         (repo, at(2), json.dumps([first])[:-1], '{"tag_name": "v1"}'),
         (repo, at(3), '{"message": "slow down"}', None),
         (repo, at(4), json.dumps([second]) + " trailing", None),
@@ -246,6 +250,8 @@ def _load_requests():
     return rows + rows[:6]
 
 
+BROKEN_ARTICLE = '<script>"<article><p>no"</script><article><P><b>one<br><p>t<!-- <p> -->wo &eacute;&#x41;<p><p>cut'
+
 ROBOTS_TXT = (
     "Disallow: /before-any-group\r\nUser-agent: other\r\nDisallow: /\r\nCrawl-delay: 99\r\n\r\n"
     "user-agent:* # everyone\r\nSitemap: x\r\nUser-agent: friend\r\nDISALLOW: /private/ \r\nAllow: /private/open\r\n"
@@ -283,7 +289,9 @@ def tables():
             ("unreleased", ["Great Ardwyn", "São Virel", "***", "😀😀"]),
             ("brevany", ["Brevany"]),
         ),
-        "country_codes": _rows("country isonumber gwc vdem", ("Velmora", 901, "UPV", 411), ("Teshkara",), ("Unused", 1)),
+        "country_codes": _rows(
+            "country isonumber gwc vdem", ("Velmora", 901, "UPV", 411), ("Teshkara",), ("Unused", 1)
+        ),
         "crawl_sites": _rows(
             "site_id file_name country prefix suffix first_page last_page link_base text_css title_xpath date_css",
             (1, "velmora", "Velmora", f"{SITE}page-", "", 1, 4, SITE),
@@ -293,10 +301,12 @@ def tables():
             (5, "montclave", None, "https://gone.example/", ".html", -1, None, ""),
             (6, "velmora", "Velmora", f"{SITE}page-", "", 1, 1, SITE),
         ),
-        "robots_files": _rows("host fetched_at robots_txt", ("gov.example", at(), ROBOTS_TXT), ("other.example", at(), None)),
+        "robots_files": _rows(
+            "host fetched_at robots_txt", ("gov.example", at(), ROBOTS_TXT), ("other.example", at(), None)
+        ),
         "pages": _rows(
             "page_id url html",
-            (1, "a", '<script>"<article><p>no"</script><article><P><b>one<br><p>t<!-- <p> -->wo &eacute;&#x41;<p><p>cut'),
+            (1, "a", BROKEN_ARTICLE),
             (2, None, "<article><div><p>nested</p></div><p>same</p><p>same</p></article>"),
             (3, "c", None),
         ),

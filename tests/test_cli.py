@@ -1,5 +1,7 @@
 """The command line."""
 
+import shutil
+
 import pytest
 
 from rostrum.cli import jobs, main
@@ -13,10 +15,19 @@ def test_help_describes_every_job(capsys):
 
 
 def test_options_reach_the_job_and_the_result_is_stored(spark, awkward_dir, folder, capsys):
-    main(["load_pinned_version", awkward_dir, "--countries", "XV", "XT", "--version", "0.1", "--output-dir", folder.path])
+    options = ["--countries", "XV", "XT", "--version", "0.1", "--output-dir", folder.path]
+    main(["load_pinned_version", awkward_dir, *options])
     assert [row.text for row in spark.read.parquet(capsys.readouterr().out.strip()).collect()] == ["oldest"]
 
 
 def test_without_an_output_folder_the_result_is_shown(spark, awkward_dir, capsys):
     main(["trial_batch", awkward_dir, "--first", "2", "--last", "2"])
     assert "link_no" in capsys.readouterr().out
+
+
+def test_loads_need_only_the_catalog_when_given_a_published_store(spark, awkward_dir, folder, tmp_path, capsys):
+    main(["publish_release", awkward_dir, "--output-dir", folder.path])
+    for name in ("country_catalog", "country_aliases"):
+        shutil.copy(f"{awkward_dir}/{name}.parquet", tmp_path)
+    main(["load_pinned_version", str(tmp_path), "--version", "0.1", "--releases-dir", f"{folder.path}/releases"])
+    assert "oldest" in capsys.readouterr().out

@@ -23,7 +23,7 @@ FILES = [
 
 @pytest.fixture(scope="module")
 def store(spark, tmp_path_factory):
-    rows = [{"row_id": i, "file_name": file, "language": language, "text": "x"} for i, (file, language) in enumerate(FILES)]
+    rows = [dict(row_id=i, file_name=file, language=language, text="x") for i, (file, language) in enumerate(FILES)]
     store = ReleaseStore(spark, str(tmp_path_factory.mktemp("store")))
     store.publish(table(spark, "statement_rows", *rows), "1.0.0")
     store.publish(table(spark, "statement_rows", rows[0]), "1.10")
@@ -109,7 +109,8 @@ def test_an_eager_load_is_kept_until_the_cache_is_cleared(corpus):
 
 
 def test_the_cache_flag_changes_no_summary(spark, sample_dir):
-    assert_rows(load_cached_selection(spark, sample_dir, cache=False), load_cached_selection(spark, sample_dir).collect())
+    cached = load_cached_selection(spark, sample_dir).collect()
+    assert_rows(load_cached_selection(spark, sample_dir, cache=False), cached)
 
 
 def test_a_flat_mirror_loads_like_a_store(spark, store, tmp_path):

@@ -12,7 +12,8 @@ from rostrum.plans import auditing, research
 from rostrum.sources.tables import read_version
 from tests.support import assert_rows, run_sql
 
-WORD = regex.compile(r"[\p{L}\p{M}\p{Nd}]+")
+LETTER = r"[\p{L}\p{M}\p{Nd}]"
+WORD = regex.compile(LETTER + "+")
 RELEASE = "(FROM statement_rows WHERE version = '1.0.0')"
 
 
@@ -29,7 +30,9 @@ def test_statement_counts_are_close_at_every_level(spark, data_dir):
 
 def test_sketches_merge_without_counting_a_url_twice(spark):
     rows = spark.range(600_000).selectExpr(
-        "string(id % 2) AS version", "if(id < 10, 'no urls', 'large') AS file_name", "if(id < 10, null, string(id div 2)) AS url"
+        "string(id % 2) AS version",
+        "if(id < 10, 'no urls', 'large') AS file_name",
+        "if(id < 10, null, string(id div 2)) AS url",
     )
     sketches = estimates.url_sketches(rows)
     assert sketches.agg(F.max(F.length("sketch"))).first()[0] < 17_000
@@ -52,14 +55,16 @@ def test_length_quantiles_have_a_small_rank_error(spark, data_dir):
 
 def test_frequent_words_are_all_found_and_closely_counted(spark, data_dir):
     counts = defaultdict(Counter)
-    for language, text in run_sql(data_dir, f"SELECT language, text FROM {RELEASE} WHERE language || text IS NOT NULL")[1]:
+    _, rows = run_sql(data_dir, f"SELECT language, text FROM {RELEASE} WHERE language || text IS NOT NULL")
+    for language, text in rows:
         counts[language.lower()].update(word.lower() for word in WORD.findall(text))
     found = research.approx_frequent_words(spark, data_dir).collect()
     for language, word, n_words, approx_count in found:
         assert n_words == counts[language].total()
         assert counts[language][word] >= 0.004 * n_words
         assert abs(approx_count - counts[language][word]) <= 0.001 * n_words
-    required = {(name, word) for name, words in counts.items() for word, n in words.items() if n >= 0.005 * words.total()}
+    floors = {language: 0.005 * words.total() for language, words in counts.items()}
+    required = {(name, word) for name, words in counts.items() for word, n in words.items() if n >= floors[name]}
     assert required <= {row[:2] for row in found}
 
 
@@ -71,7 +76,8 @@ def test_frequent_words_survive_a_vocabulary_far_larger_than_the_sketch(spark):
 
 
 def test_the_sample_has_the_right_size_and_weight_in_every_stratum(spark, data_dir):
-    sql = f"SELECT file_name, url, year(min(date)) // 10 * 10 FROM {RELEASE} WHERE url || date IS NOT NULL GROUP BY 1, 2"
+    sql = f"""SELECT file_name, url, year(min(date)) // 10 * 10
+              FROM {RELEASE} WHERE url || date IS NOT NULL GROUP BY 1, 2"""
     statements = set(run_sql(data_dir, sql)[1])
     sizes = Counter((file, decade) for file, _, decade in statements)
     sample = research.hand_coding_sample(spark, data_dir).collect()
@@ -97,9 +103,10 @@ def test_attention_scores_are_the_fixed_point_of_the_mention_graph(spark, data_d
                 FROM country_catalog LEFT JOIN country_aliases USING (file_name)"""
     names = [(file, name) for file, name in run_sql(data_dir, listed)[1] if len(name or "") > 2]
     urls = {file: defaultdict(set) for file, _ in names}
-    for speaker, url, text in run_sql(data_dir, f"SELECT file_name, url, text FROM {RELEASE} WHERE url || text IS NOT NULL")[1]:
+    _, rows = run_sql(data_dir, f"SELECT file_name, url, text FROM {RELEASE} WHERE url || text IS NOT NULL")
+    for speaker, url, text in rows:
         for file, name in names:
-            whole = rf"(?<![\p{{L}}\p{{M}}\p{{Nd}}]){regex.escape(name)}(?![\p{{L}}\p{{M}}\p{{Nd}}])" if name in text else None
+            whole = f"(?<!{LETTER}){regex.escape(name)}(?!{LETTER})" if name in text else None
             if whole and speaker in urls and file != speaker and regex.search(whole, text):
                 urls[speaker][file].add(url)
 

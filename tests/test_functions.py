@@ -6,6 +6,9 @@ from itertools import product
 from pyspark.sql import functions as F
 
 from rostrum.functions.dates import parse_date
+from rostrum.functions.extraction import could_match
+from rostrum.functions.markup import parse_html
+from rostrum.functions.selectors import css
 from rostrum.functions.text import fingerprint, may_contain_word, terms, words
 from rostrum.functions.urls import host_of, request_target
 from rostrum.operators.links import with_targets
@@ -27,7 +30,8 @@ def test_dates_are_read_in_four_languages_or_not_at_all(spark):
         "31 März 1900": date(1900, 3, 31),
         "7 September 2099": date(2099, 9, 7),
     }
-    unreadable = [None, "", "2021-02-29", "2020-1-6", "2020", "2020-01-06T00", "0000-01-01", "31 April 2020", "0 May 2020"]
+    unreadable = [None, "", "2020-1-6", "2020", "2020-01-06T00"]
+    unreadable += ["2021-02-29", "0000-01-01", "31 April 2020", "0 May 2020"]
     unreadable += ["2 aout 2020", "2  May 2020", "2 Jan 2020", "002 May 2020", " 2020-01-06", "２０２０-01-06"]
     check(spark, parse_date, readable | dict.fromkeys(unreadable))
 
@@ -54,7 +58,8 @@ def test_fingerprints_tell_null_from_empty_and_one_split_from_another(spark):
 
 
 def test_hosts_and_request_targets(spark):
-    hosts = {"https://A.example:81/x": "a.example:81", "http://a?q": "a", "http:///x": None, " http://a": None, None: None}
+    hosts = {"https://A.example:81/x": "a.example:81", "http://a?q": "a"}
+    hosts |= dict.fromkeys(["http:///x", " http://a", None])
     check(spark, host_of, hosts)
     check(spark, request_target, {"http://a": "/", "http://a?q#f": "/?q", "http://a//B?c=/#d": "//B?c=/"})
 
@@ -76,7 +81,8 @@ def test_links_resolve_as_in_the_examples_of_rfc_3986(spark):
         "g?y/../x": "http://a/b/c/g?y/../x",
         "http:g": "http:g",
     }
-    links = spark.createDataFrame([("http://a/b/c/d;p?q", href, href) for href in examples], "url string, href string, id string")
+    rows = [("http://a/b/c/d;p?q", href, href) for href in examples]
+    links = spark.createDataFrame(rows, "url string, href string, id string")
     assert_rows(with_targets(links).select("id", "target"), examples.items())
 
 
@@ -87,3 +93,16 @@ def test_links_resolve_like_a_step_by_step_reading_of_the_rfc(spark):
     links = spark.createDataFrame([(url, href, href) for url, href in pairs], "url string, href string, id string")
     found = with_targets(links).where(F.col("target").contains("://")).select("url", "id", "target")
     assert_rows(found, [(url, href, resolve(url, href)) for url, href in pairs])
+
+
+def test_only_pages_that_cannot_match_are_ruled_out_before_parsing(spark):
+    selector = css("#main_part .lead")
+    matching = [
+        "<div id=main_part><p class='x lead'>",
+        '<div ID = "main&#95;part"><p class=lead>',
+        "<div id=main&lowbar;part><p class=lead>",
+        "<div id=main_part><p class='x &#108;ead'>",
+    ]
+    assert all(selector.values(parse_html(html)) for html in matching)
+    hopeless = {"<div id=main_part><p class=other>a &amp; b": False, "": False, None: None}
+    check(spark, lambda html: could_match(html, selector), dict.fromkeys(matching, True) | hopeless)

@@ -45,6 +45,13 @@ def harvest_links(crawl):
     return [(site_id, *link) for site_id, site in crawl.sites.items() for link in crawl.links(site)]
 
 
+@expects("site_id url gap")
+def queue_listing_gaps(crawl):
+    listed = {(site_id, url) for site_id, site in crawl.sites.items() for url in crawl.link_targets(site)}
+    queued = {(entry["site_id"], entry["url"]) for entry in crawl.queue}
+    return [(*link, "not_queued" if link in listed else "not_listed") for link in listed ^ queued if None not in link]
+
+
 @expects("site_id url record_no text title date")
 def scrape_static_sites(crawl):
     for site_id, site in crawl.sites.items():

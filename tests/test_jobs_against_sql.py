@@ -3,6 +3,7 @@
 import pytest
 
 from rostrum.cli import jobs
+from rostrum.operators import skew, statements
 from rostrum.plans import (
     auditing_sql,
     crawling_sql,
@@ -13,11 +14,20 @@ from rostrum.plans import (
     scraping_sql,
     streams_sql,
 )
-from tests.support import assert_rows, run_sql
+from tests.support import assert_rows, final_plan, run_sql, settings
 
-SQL_MODULES = (loading_sql, publishing_sql, releases_sql, crawling_sql, scraping_sql, auditing_sql, research_sql, streams_sql)
+SQL_MODULES = (
+    auditing_sql,
+    crawling_sql,
+    loading_sql,
+    publishing_sql,
+    releases_sql,
+    research_sql,
+    scraping_sql,
+    streams_sql,
+)
 
-SQL = {name: getattr(module, name.upper()) for module in SQL_MODULES for name in jobs() if hasattr(module, name.upper())}
+SQL = {name: sql for module in SQL_MODULES for name in jobs() if (sql := getattr(module, name.upper(), None))}
 
 
 @pytest.mark.parametrize("name", SQL)
@@ -27,3 +37,13 @@ def test_job_matches_its_sql(spark, data_dir, name):
     assert rows, "an empty result would prove nothing"
     assert result.columns == columns
     assert_rows(result, rows)
+
+
+@pytest.mark.parametrize("name", ["upsert_release", "country_mentions", "serve_load_requests", "preview_head_and_tail"])
+def test_job_gives_the_same_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(statements, "MAX_FILTER_VALUES", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = jobs()[name](spark, awkward_dir)
+        assert "Broadcast" not in final_plan(result)
+        assert_rows(result, run_sql(awkward_dir, SQL[name])[1])

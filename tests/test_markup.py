@@ -89,13 +89,17 @@ def test_selectors_match_each_element_once_in_document_order(selector, expected)
     assert selector.values(PAGE) == expected
 
 
-@pytest.mark.parametrize("source", ["", "p:first-child", "a[href]", "a, b", "a + b", "> p", "p >", "a >> b", "#1", "//p"])
+@pytest.mark.parametrize(
+    "source", ["", "p:first-child", "a[href]", "a, b", "a + b", "> p", "p >", "a >> b", "#1", "//p"]
+)
 def test_unsupported_css_is_refused(source):
     with pytest.raises(ValueError, match="Unsupported css"):
         css(source)
 
 
-@pytest.mark.parametrize("source", ["", "p", "//p[0]", "//p[last()]", "//p/text()", "//p[@class='x']", "//a/..", "///a"])
+@pytest.mark.parametrize(
+    "source", ["", "p", "//p[0]", "//p[last()]", "//p/text()", "//p[@class='x']", "//a/..", "///a"]
+)
 def test_unsupported_xpath_is_refused(source):
     with pytest.raises(ValueError, match="Unsupported xpath"):
         xpath(source)

@@ -26,9 +26,14 @@ def large_dir(data_root):
     return str(data_root / "sf0.1")
 
 
+def crawl_tables(spark, data_dir):
+    return [read_table(spark, data_dir, name) for name in ("link_queue", "crawl_sites", "fetched_pages")]
+
+
 def statement_rows(spark, columns, *rows):
     defaults = ({"row_id": i, "file_name": "a", "url": f"u{i}", "language": "English"} for i in range(len(rows)))
-    return table(spark, "statement_rows", *(base | dict(zip(columns.split(), row)) for base, row in zip(defaults, rows)))
+    filled = (base | dict(zip(columns.split(), row)) for base, row in zip(defaults, rows))
+    return table(spark, "statement_rows", *filled)
 
 
 @pytest.mark.parametrize("job", [learning.classify_statement_type, learning.attribute_executive])
@@ -54,7 +59,8 @@ def test_types_are_predicted_for_odd_statements_whatever_their_held_out_label(sp
         *[("DECREE", TRAINING_DAY, "hereby ordered")] * 3,
         ("Letter", TRAINING_DAY, "", None),
     )
-    expected = [("u0", "test", "decree"), *((f"u{i}", "unlabelled", "speech") for i in (1, 2, 3)), ("u4", "unlabelled", "letter")]
+    expected = [("u0", "test", "decree"), ("u4", "unlabelled", "letter")]
+    expected += [(f"u{i}", "unlabelled", "speech") for i in (1, 2, 3)]
     assert_rows(labelling.propose_types(rows, folder).predictions.select("url", "role", "predicted"), expected)
 
 
@@ -72,7 +78,8 @@ def test_statements_are_only_credited_to_executives_of_their_own_file(spark, fol
 def test_topics_are_balanced_and_tell_much_about_the_words(spark, large_dir, folder):
     sql = """SELECT file_name, url, string_agg(text, ' ') FROM statement_rows
              WHERE version = '1.0.0' AND lower(language) = 'english' AND url || text IS NOT NULL GROUP BY ALL"""
-    bags = {row[:2]: Counter(regex.findall(r"[\p{L}\p{M}\p{Nd}]+", row[2].lower())) for row in run_sql(large_dir, sql)[1]}
+    word = regex.compile(r"[\p{L}\p{M}\p{Nd}]+")
+    bags = {row[:2]: Counter(word.findall(row[2].lower())) for row in run_sql(large_dir, sql)[1]}
     found = learning.statement_topics(spark, large_dir, folder.path).collect()
     assert {row[:2]: row.n_words for row in found} == {key: bag.total() for key, bag in bags.items() if bag}
 
@@ -81,7 +88,8 @@ def test_topics_are_balanced_and_tell_much_about_the_words(spark, large_dir, fol
         for row, topic in zip(found, topics):
             words[topic].update(bags[row[:2]])
         totals = {topic: bag.total() for topic, bag in words.items()}
-        return sum(n * math.log2(totals[topic] / n) for topic, bag in words.items() for n in bag.values()) / sum(totals.values())
+        bits = sum(n * math.log2(totals[topic] / n) for topic, bag in words.items() for n in bag.values())
+        return bits / sum(totals.values())
 
     topics = [row.topic for row in found]
     assert set(topics) == set(range(12)) and max(Counter(topics).values()) < len(topics) / 3
@@ -92,7 +100,7 @@ def test_topics_are_balanced_and_tell_much_about_the_words(spark, large_dir, fol
 def test_a_stored_topic_model_places_later_statements(spark, folder):
     earlier = statement_rows(spark, "text", *[("rain flood",), ("flood river",), ("tax budget",), ("budget debt",)] * 3)
     TopicModel.fit(word_counts(earlier), n_topics=2).save(folder)
-    later = statement_rows(spark, "text", ("Flood!",), ("river rain",), ("debt, debt",), ("unheard of",), ("...",), (None,))
+    later = statement_rows(spark, "text", *zip(["Flood!", "river rain", "debt, debt", "unheard of", "...", None]))
     placed = {row.url: row for row in TopicModel.load(folder).assign(word_counts(later)).collect()}
     assert {url: row.n_words for url, row in placed.items()} == {"u0": 1, "u1": 2, "u2": 2, "u3": 2}
     assert placed["u0"].topic == placed["u1"].topic != placed["u2"].topic
@@ -112,7 +120,8 @@ def test_planted_positions_are_recovered_with_honest_uncertainty(spark):
         for _ in range(n_statements):
             counts = draw.poisson(np.exp(slants * position))
             rows.append(("a", name, date(year, 1, 1), " ".join(f"w{word}" for word in np.repeat(range(100), counts))))
-    rows += [("alone", "solo", None, "nobody to compare with")] * 9 + [("a", None, None, "w1"), ("a", "ann", None, None)]
+    rows += [("alone", "solo", None, "nobody to compare with")] * 9
+    rows += [("a", None, None, "w1"), ("a", "ann", None, None)]
 
     found = positions.executive_positions(statement_rows(spark, "file_name executive date text", *rows)).collect()
     placed = {row.executive: row for row in found}
@@ -123,9 +132,10 @@ def test_planted_positions_are_recovered_with_honest_uncertainty(spark):
 
 
 def test_withheld_selectors_are_recovered(spark, large_dir):
-    queue, sites, fetches = (read_table(spark, large_dir, name) for name in ("link_queue", "crawl_sites", "fetched_pages"))
+    queue, sites, fetches = crawl_tables(spark, large_dir)
     withheld = sites.withColumns({column: F.lit(None).cast("string") for column in SITE_SELECTORS.values()})
-    suggested = {(row.site_id, row.field): row.selector for row in layouts.suggest_selectors(queue, withheld, fetches).collect()}
+    suggestions = layouts.suggest_selectors(queue, withheld, fetches).collect()
+    suggested = {(row.site_id, row.field): row.selector for row in suggestions}
 
     crawl, outcomes = Crawl(large_dir), defaultdict(list)
     for entry in crawl.queue:
@@ -141,7 +151,7 @@ def test_withheld_selectors_are_recovered(spark, large_dir):
 
 
 def test_no_selectors_are_suggested_without_a_working_page_to_learn_from(spark, awkward_dir):
-    queue, sites, fetches = (read_table(spark, awkward_dir, name) for name in ("link_queue", "crawl_sites", "fetched_pages"))
+    queue, sites, fetches = crawl_tables(spark, awkward_dir)
     suggestions = layouts.suggest_selectors(queue, sites, fetches)
     assert suggestions.count() > 0
     nothing = layouts.suggest_selectors(queue.where(F.col("url").endswith("odd")), sites, fetches)

@@ -53,7 +53,8 @@ def test_a_selective_load_prunes_partitions_and_columns(plan):
 
 
 @pytest.mark.parametrize(
-    "name", ["crawl_delay_breaches", "pagination_cutoff", "statement_conflicts", "coverage_gaps", "fill_missing_executives"]
+    "name",
+    ["crawl_delay_breaches", "pagination_cutoff", "statement_conflicts", "coverage_gaps", "fill_missing_executives"],
 )
 def test_jobs_on_metadata_never_read_texts_or_pages(plan, name):
     scans = re.findall(r"FileScan parquet \[(.*?)\]", plan(name))
@@ -61,7 +62,14 @@ def test_jobs_on_metadata_never_read_texts_or_pages(plan, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["robots_policy", "country_mentions", "catalog_release_audit", "release_asset_check", "validate_load_requests"]
+    "name",
+    ["robots_policy", "country_mentions", "catalog_release_audit", "release_asset_check", "validate_load_requests"],
 )
 def test_lookups_are_equality_joins_that_stay_in_the_jvm(plan, name):
     assert not re.search("Cartesian|NestedLoop|Python", plan(name))
+
+
+def test_a_preview_asks_the_scan_for_its_few_rows(plan):
+    preview = plan("preview_head_and_tail")
+    assert shuffles(preview) == 0
+    assert re.search(r"PushedFilters: \[(IsNotNull\(row_id\), )?Or\(", preview)

@@ -11,7 +11,8 @@ LISTS = {"xs": "x", "ys": "y"}
 
 
 def lists(spark, *rows):
-    return spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "id int, xs array<string>, ys array<string>")
+    numbered = [(i, *row) for i, row in enumerate(rows)]
+    return spark.createDataFrame(numbered, "id int, xs array<string>, ys array<string>")
 
 
 def test_a_strict_union_keeps_repeats_and_refuses_to_widen(spark):
@@ -46,7 +47,8 @@ def test_slices_count_from_one_and_include_both_ends(spark, first, last):
     rows = spark.range(0, 300_000, 100).selectExpr("id", "id % 200 AS key")
     whole = [(100 * (place - 1), place) for place in range(first, last + 1)]
     assert_rows(slice_rows(rows, "id", first, last).drop("key"), whole)
-    per_key = [(key + 200 * (place - 1), key, place) for key in (0, 100) for place in range(first, min(last, 1_500) + 1)]
+    places = range(first, min(last, 1_500) + 1)
+    per_key = [(key + 200 * (place - 1), key, place) for key in (0, 100) for place in places]
     assert_rows(slice_rows(rows, "id", first, last, keys=["key"]), per_key)
 
 

@@ -1,5 +1,7 @@
 """What jobs store beside their result, and how they behave when they are run again."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,7 +67,8 @@ def test_an_extended_release_holds_old_and_new_rows_and_leaves_its_base_alone(sp
 
 def test_merging_the_same_deliveries_again_changes_no_statement(spark, run, stored, folder):
     first = run(publishing.upsert_release).collect()
-    reasons = {3: "failed", 4: "misaligned", 7: "no_url", 9: "unknown_file", 10: "empty_field", 11: "empty_field", 12: "failed"}
+    reasons = {3: "failed", 4: "misaligned", 7: "no_url", 9: "unknown_file"}
+    reasons |= {10: "empty_field", 11: "empty_field", 12: "failed"}
     assert_rows(stored("quarantine/1.1.0").select("delivery_id", "reason"), reasons.items())
     with pytest.raises(FileExistsError):
         run(publishing.upsert_release)
@@ -75,6 +78,14 @@ def test_merging_the_same_deliveries_again_changes_no_statement(spark, run, stor
     assert audits.changed_statements(store.read("1.1.0"), store.read("1.2.0")).isEmpty()
 
 
+@pytest.mark.parametrize("job", [publishing.upsert_release, publishing.extend_release_from_pages])
+def test_a_job_stopped_while_publishing_shows_nothing_and_can_be_run_again(spark, awkward_dir, run, folder, job):
+    with patch.object(ReleaseStore, "publish", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        run(job)
+    assert ReleaseStore(spark, (folder / "releases").path).versions() == []
+    assert_rows(run(job), job(spark, awkward_dir).collect())
+
+
 def test_the_static_scraper_stores_records_failures_and_permissions(run, stored):
     records = run(scraping_jobs.scrape_static_sites).collect()
     assert_rows(stored("records"), records)
@@ -118,7 +129,8 @@ def test_an_unsupported_selector_is_refused_before_any_page_is_read(spark):
 
 
 def test_fields_and_their_selectors_are_parameters(spark, awkward_dir):
-    records = scraping_jobs.scrape_records(spark, awkward_dir, {"heading": css("#story h2"), "style": css("p.x", "class")})
+    fields = {"heading": css("#story h2"), "style": css("p.x", "class")}
+    records = scraping_jobs.scrape_records(spark, awkward_dir, fields)
     assert_rows(records.select("record_no", "heading", "style").distinct(), [(1, "Own", "x"), (2, "Own", "x")])
 
 

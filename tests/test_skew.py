@@ -42,7 +42,8 @@ def test_values_are_carried_across_blocks_that_have_none(spark, rows):
 def test_a_single_key_is_numbered_by_many_tasks(spark):
     with settings(spark, TINY_PARTITIONS):
         numbered = skew.number_rows(spark.range(0, 4_000_000, 50).withColumn("key", F.lit(1)), ["key"], "id", "n")
-        tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("n").alias("top")).collect()
+        per_task = numbered.groupBy(F.spark_partition_id())
+        tasks = per_task.agg(F.count("*").alias("rows"), F.max("n").alias("top")).collect()
     assert max(task.top for task in tasks) == 80_000
     assert max(task.rows for task in tasks) < 80_000 / 3
 

@@ -2,16 +2,22 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import quote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rostrum import FlatMirror, Folder, ReleaseStore, SchemaMismatch
+from rostrum.plans import publishing
 from rostrum.plans.inputs import stored_releases
 from rostrum.sources.filesystem import write_table
 from rostrum.sources.mirror import stack_files
+from rostrum.sources.release_store import lies_by_file
+from rostrum.sources.tables import read_version
 from rostrum.sources.workspace import materialize, shared_root
 from tests import awkward_tables
 from tests.support import assert_rows, settings, table
@@ -20,7 +26,8 @@ from tests.support import assert_rows, settings, table
 @pytest.fixture
 def rows(spark):
     cells = [("0.1", "a"), ("0.10", "a"), ("0.10", "007"), ("0.10", ""), ("2/β*", "x=y/z%20*")]
-    return table(spark, "statement_rows", *({"row_id": i, "version": v, "file_name": f} for i, (v, f) in enumerate(cells)))
+    numbered = ({"row_id": i, "version": version, "file_name": name} for i, (version, name) in enumerate(cells))
+    return table(spark, "statement_rows", *numbered)
 
 
 @pytest.fixture
@@ -110,6 +117,33 @@ def test_one_odd_file_condemns_a_mirror(spark, folder, columns, bad_column):
         mirror.read("1")
 
 
+def test_a_release_survives_export_and_import(spark, data_dir, tmp_path):
+    folder = f"{tmp_path}/a 100% odd folder"
+    publishing.export_flat_release(spark, data_dir, folder)
+    with pytest.raises(FileExistsError):
+        publishing.export_flat_release(spark, data_dir, folder)
+    publishing.import_flat_mirror(spark, f"{folder}/mirror", folder)
+
+    original, imported = read_version(spark, data_dir), ReleaseStore(spark, f"{folder}/releases").read("1.0.0")
+    in_order = [rows.orderBy("file_name", "row_id").drop("row_id").collect() for rows in (original, imported)]
+    assert in_order[0] == in_order[1]
+    assert imported.select("row_id").distinct().count() == original.count()
+
+
+def test_downloaded_files_get_their_names_and_keep_their_row_order(spark, tmp_path):
+    (tmp_path / "1").mkdir()
+    for name, texts in {"são virel": list("zyx"), "b": ["w"], "full": list("wxyz")}.items():
+        pq.write_table(pa.table({"text": texts}), tmp_path / "1" / f"{quote(name)}.parquet", row_group_size=2)
+    rows = FlatMirror(spark, f"file://{tmp_path}").statement_rows("1").orderBy("file_name", "row_id").collect()
+    assert [row[1:] for row in rows] == [("b", "w"), *(("são virel", text) for text in "zyx")]
+
+
+def test_only_a_table_in_file_order_is_published_without_a_shuffle(spark):
+    ids = spark.range(8_000, numPartitions=8).withColumn("version", F.lit("1"))
+    assert lies_by_file(ids.withColumn("file_name", F.expr("id div 200")))
+    assert not lies_by_file(ids.withColumn("file_name", F.expr("id % 40")))
+
+
 def test_stored_releases_follow_a_changed_table(spark, tmp_path):
     for n_rows in (1, 2):
         rows = [{"row_id": i, "version": "1", "file_name": "a"} for i in range(n_rows)]

@@ -1,17 +1,19 @@
 """Streaming jobs give the same tables whatever the batches are, and across stops and replays."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from rostrum.cli import jobs
 from rostrum.plans.inputs import read_catalog
-from rostrum.sources.tables import read_table
+from rostrum.sources.tables import SCHEMAS, read_table
 from rostrum.streaming.contributions import DeliveryStaging, FileDemand, PaginationProgress
 from rostrum.streaming.fetches import FetchHealth, PageStore, QueueFulfilment, RecordScraper
 from rostrum.streaming.replay import replay_table
 from rostrum.streaming.sink import BatchTable
-from tests.support import assert_rows
+from tests.support import assert_rows, at, table
 
 STREAMS = {
     "stream_scrape_records": (RecordScraper, ["fetched_pages"]),
@@ -67,6 +69,25 @@ def test_compaction_keeps_the_merged_table_and_frees_old_batches(spark, folder):
     assert not any(path in file for path in obsolete for file in totals.read().inputFiles())
 
 
+def test_compaction_leaves_large_folders_alone(spark, folder):
+    log = BatchTable(folder, "id bigint", compact_after=2, sort_by="id")
+    for batch_id in range(7):
+        log.write(spark.range(batch_id, batch_id + 1), batch_id)
+    assert_rows(log.read(), zip(range(7)))
+    in_use = {Path(file).parent.name for file in log.read().inputFiles()}
+    assert in_use == {f"batches-{first:09d}-{last:09d}" for first, last in [(0, 3), (4, 5), (6, 6)]}
+
+
+@pytest.mark.parametrize("max_lateness, n_counted", [(None, 4), ("2 days", 3)])
+def test_only_a_lateness_bound_drops_late_fetches(spark, folder, max_lateness, n_counted):
+    source, health = (folder / "log").path, FetchHealth(folder, max_lateness)
+    for days in ([0] * 30_000, [9], [9, 8, 1, 0]):
+        fetches = ({"fetch_id": day, "url": "http://a", "fetched_at": at(day * 86_400)} for day in days)
+        table(spark, "fetched_pages", *fetches).write.mode("append").parquet(source)
+        hours = health.catch_up(spark.readStream.schema(SCHEMAS["fetched_pages"]).parquet(source))
+    assert hours.agg(F.sum("n_fetches")).first()[0] == n_counted
+
+
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward_dir, folder, tmp_path):
     fetches = read_table(spark, awkward_dir, "fetched_pages")
     fetches.repartition(6).write.parquet(str(tmp_path / "fetched_pages.parquet"))
