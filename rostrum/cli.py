@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from rostrum.functions.selectors import Selector, css, xpath
 from rostrum.plans import auditing, crawling, learning, loading, publishing, releases, research, scraping, streams
 from rostrum.session import build_session
 from rostrum.sources.filesystem import Folder, write_table
@@ -27,6 +28,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _selectors(text: str) -> dict[str, Selector]:
+    """Read a JSON object of field names and selectors. One that starts with a slash is an XPath, any other CSS."""
+    return {name: (xpath if source.startswith("/") else css)(source) for name, source in json.loads(text).items()}
+
+
 def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     """Offer each parameter of a job that can be typed on a command line as an option."""
     for name, parameter in inspect.signature(job).parameters.items():
@@ -36,6 +42,9 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
         elif isinstance(default, (str, int, float)):
             read = json.loads if isinstance(default, bool) else type(default)
             command.add_argument(flag, type=read, default=default, help="default: %(default)s")
+        elif isinstance(default, dict):
+            sources = json.dumps({field: selector.source for field, selector in default.items()})
+            command.add_argument(flag, type=_selectors, default=sources, help="default: %(default)s")
         elif default is None and name != "output_dir":
             command.add_argument(flag)
 

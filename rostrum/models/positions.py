@@ -3,6 +3,9 @@
 The scale is the direction along which their vocabularies differ most; it closely approximates the Poisson scaling
 model (Lowe, "Understanding Wordscores", 2008). Each file and language has its own scale, with mean 0 and variance
 1 over its words, so positions compare within one scale only. The earliest executive is put on the negative side.
+
+The best documented executives, normally all of them, are the anchors from which each word gets a score. Every
+executive's position is then the mean score of their words.
 """
 
 from __future__ import annotations
@@ -15,15 +18,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostrum.functions.text import terms, tidy_label
-from rostrum.operators.skew import lookup
-from rostrum.sources.workspace import materialize
+from rostrum.operators.skew import lookup, top_per_key
+from rostrum.sources.workspace import concurrently, materialize
 
 SCALE = ["file_name", "language"]
 SPEAKER = [*SCALE, "executive"]
 
-# A scale is solved from a square matrix with a row per executive, which this keeps below 10 MB.
-MAX_EXECUTIVES = 1_000
-
 # Statements are dealt into this many random groups, whose disagreement gives the standard error.
 N_FOLDS = 32
 
@@ -31,8 +31,19 @@ N_FOLDS = 32
 _Z = 1.959964
 
 
+def _word_profiles(counts: DataFrame, min_uses: int) -> DataFrame:
+    """Per scale and word that several executives share, the parallel lists ``executives`` and ``counts``."""
+    totals = counts.groupBy("term", *SPEAKER).agg(F.sum("count").alias("count"))
+    by_word = totals.groupBy("term", *SCALE).agg(
+        F.collect_list(F.struct("executive", "count")).alias("uses"), F.sum("count").alias("total")
+    )
+    shared = by_word.where((F.array_size("uses") > 1) & (F.col("total") >= min_uses))
+    lists = F.col("uses.executive").alias("executives"), F.col("uses.count").alias("counts")
+    return shared.select(*SCALE, "term", *lists).sortWithinPartitions(*SCALE)
+
+
 def _overlaps(profiles: DataFrame) -> DataFrame:
-    """Per scale, the executive-by-executive matrix ``N diag(1 / word totals) N'``, summed over batches of words."""
+    """Per scale, the anchor-by-anchor matrix ``N diag(1 / word totals) N'``, summed over batches of words."""
 
     def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -49,7 +60,7 @@ def _overlaps(profiles: DataFrame) -> DataFrame:
 
 
 def _leading_axis(overlaps: DataFrame) -> DataFrame:
-    """Each executive's ``position``, and the ``inertia`` (eigenvalue) of the scale."""
+    """Each anchor's ``position``, and the ``inertia`` (eigenvalue) of the scale."""
 
     def solve(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
         matrix = cells.pivot(index="executive", columns="other", values="overlap").fillna(0.0)
@@ -64,74 +75,67 @@ def _leading_axis(overlaps: DataFrame) -> DataFrame:
     return overlaps.groupBy(*SCALE).applyInPandas(solve, schema).where(F.col("inertia") > 1e-12)
 
 
-def _speakers(credited: DataFrame, min_statements: int) -> DataFrame:
-    speakers = credited.groupBy(*SPEAKER).agg(
-        F.count_distinct("url").alias("n_statements"),
-        F.date_from_unix_date(F.median(F.unix_date("date")).cast("int")).alias("median_date"),
-    )
-    speakers = materialize(speakers.where(F.col("n_statements") >= min_statements))
-    if crowded := speakers.groupBy(*SCALE).count().where(F.col("count") > MAX_EXECUTIVES).take(1):
-        raise ValueError(f"{crowded[0].file_name} has over {MAX_EXECUTIVES} executives; raise min_statements")
-    return speakers
-
-
-def _word_profiles(counts: DataFrame, min_uses: int) -> DataFrame:
-    """Per scale and word that several executives share, the parallel lists ``executives`` and ``counts``."""
-    totals = counts.groupBy("term", *SPEAKER).agg(F.sum("count").alias("count"))
-    by_word = totals.groupBy("term", *SCALE).agg(
-        F.collect_list(F.struct("executive", "count")).alias("uses"), F.sum("count").alias("total")
-    )
-    shared = by_word.where((F.array_size("uses") > 1) & (F.col("total") >= min_uses))
-    lists = F.col("uses.executive").alias("executives"), F.col("uses.count").alias("counts")
-    return shared.select(*SCALE, "term", *lists).sortWithinPartitions(*SCALE)
+def _word_scores(counts: DataFrame, anchors: DataFrame, min_uses: int) -> DataFrame:
+    """The ``score`` of each scale's words: the mean position of the anchors who use it, over the inertia."""
+    profiles = materialize(_word_profiles(lookup(counts, anchors, SPEAKER, "left_semi"), min_uses))
+    in_time = Window.partitionBy(*SCALE).orderBy(F.asc_nulls_last("median_date"), "executive")
+    direction = F.when(F.first("position").over(in_time) > 0, -1).otherwise(1)
+    pull = (direction * F.col("position") / F.col("inertia")).alias("pull")
+    pulls = _leading_axis(_overlaps(profiles)).join(anchors, SPEAKER).select(*SPEAKER, pull)
 
+    uses = profiles.select(*SCALE, "term", F.inline(F.arrays_zip("executives", "counts")).alias("executive", "count"))
+    score = F.sum(F.col("count") * F.col("pull")) / F.sum("count")
+    return lookup(uses, pulls, SPEAKER, "inner").groupBy("term", *SCALE).agg(score.alias("score"))
 
-def _with_standard_errors(placed: DataFrame, profiles: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add the ``std_error`` of each position, from how far the folds of an executive's statements stray from it.
 
-    A handful of statements says little about their own scatter, so the scatter per word is pooled over the scale.
-    """
-    # A word's score is the mean position of its users over the inertia; a position is the mean score of its words.
-    uses = profiles.select(*SCALE, "term", F.inline(F.arrays_zip("executives", "counts")).alias("executive", "count"))
-    mean_position = F.sum(F.col("count") * F.col("position") / F.col("inertia")) / F.sum("count")
-    scores = materialize(uses.join(placed, SPEAKER).groupBy("term", *SCALE).agg(mean_position.alias("score")))
+def _mean_scores(counts: DataFrame, scores: DataFrame) -> DataFrame:
+    """Each executive's ``position``, with the ``n_words`` and ``n_folds`` behind it and the folds' ``scatter``."""
     folds = (
         counts.join(scores, ["term", *SCALE])
         .groupBy(*SPEAKER, "fold")
-        .agg(F.sum(F.col("count") * F.col("score")).alias("score"), F.sum("count").alias("n"))
+        .agg(F.sum(F.col("count") * F.col("score")).alias("total"), F.sum("count").alias("n"))
     )
-    residual = F.col("score") - F.col("n") * F.col("position")
-    described = [*SPEAKER, "median_date", "n_statements", "position"]
-    speakers = (
-        folds.join(placed, SPEAKER)
-        .groupBy(*described)
-        .agg(F.sum(residual**2 / F.col("n")).alias("scatter"), F.count("*").alias("n_folds"), F.sum("n").alias("n"))
+    total, n = F.col("total"), F.col("n")
+    scatter = F.greatest(F.sum(total**2 / n) - F.sum(total) ** 2 / F.sum(n), F.lit(0.0))
+    return folds.groupBy(*SPEAKER).agg(
+        (F.sum(total) / F.sum(n)).alias("position"),
+        F.sum(n).alias("n_words"),
+        F.count("*").alias("n_folds"),
+        scatter.alias("scatter"),
     )
-    scale = Window.partitionBy(*SCALE)
-    per_word = F.try_divide(F.sum("scatter").over(scale), F.sum(F.col("n_folds") - 1).over(scale))
-    return speakers.select(*described, F.sqrt(per_word / F.col("n")).alias("std_error"))
 
 
-def executive_positions(rows: DataFrame, min_statements: int = 3, min_uses: int = 5) -> DataFrame:
+def _with_intervals(placed: DataFrame) -> DataFrame:
+    """Replace the scatter by a ``std_error`` and the bounds ``lower`` and ``upper``.
+
+    A handful of statements says little about their own scatter, so the scatter per word is pooled over the scale.
+    """
+    pooled = placed.groupBy(*SCALE).agg(F.try_divide(F.sum("scatter"), F.sum(F.col("n_folds") - 1)).alias("pooled"))
+    position, error = F.col("position"), F.sqrt(F.col("pooled") / F.col("n_words"))
+    bounds = {"std_error": error, "lower": position - _Z * error, "upper": position + _Z * error}
+    return lookup(placed, pooled, SCALE).withColumns(bounds).drop("scatter", "pooled", "n_folds")
+
+
+def executive_positions(
+    rows: DataFrame, min_statements: int = 3, min_uses: int = 5, max_anchors: int = 200
+) -> DataFrame:
     """One row per file, language and executive, with a ``position``, its standard error and a 95% interval.
 
-    Executives with fewer than ``min_statements`` cannot be placed. Words take part if at least two executives use
+    Executives with fewer than ``min_statements`` cannot be placed. Words take part if at least two anchors use
     them, ``min_uses`` times in all. The standard error treats statements as the independent units and the word
     scores as given. ``median_date`` puts the executives in order of time. The texts are read once.
     """
     labels = [tidy_label(name).alias(name) for name in ("language", "executive")]
     credited = rows.select("file_name", *labels, "url", "date", "text").dropna(subset=[*SPEAKER, "url"])
-    speakers = _speakers(credited, min_statements)
+    speakers = credited.groupBy(*SPEAKER).agg(
+        F.date_from_unix_date(F.median(F.unix_date("date")).cast("int")).alias("median_date"),
+        F.count_distinct("url").alias("n_statements"),
+    )
     fold = F.pmod(F.xxhash64("url"), F.lit(N_FOLDS)).alias("fold")
-    spoken = lookup(credited, speakers, SPEAKER, "left_semi").select(*SPEAKER, fold, "text")
-    counts = materialize(spoken.withColumn("term", F.explode(terms("text"))).groupBy("term", *SPEAKER, "fold").count())
-    profiles = materialize(_word_profiles(counts, min_uses))
-
-    in_time = Window.partitionBy(*SCALE).orderBy(F.asc_nulls_last("median_date"), "executive")
-    direction = F.when(F.first("position").over(in_time) > 0, -1).otherwise(1)
-    axes = _leading_axis(_overlaps(profiles)).join(speakers, SPEAKER)
-    placed = materialize(axes.withColumn("position", direction * F.col("position")))
+    spoken = credited.select(*SPEAKER, fold, "text").withColumn("term", F.explode(terms("text")))
+    tables = [speakers.where(F.col("n_statements") >= min_statements), spoken.groupBy("term", *SPEAKER, "fold").count()]
+    speakers, counts = concurrently(rows.sparkSession, materialize, tables)
 
-    margin = _Z * F.col("std_error")
-    interval = {"lower": F.col("position") - margin, "upper": F.col("position") + margin}
-    return _with_standard_errors(placed, profiles, counts).withColumns(interval)
+    anchors = top_per_key(speakers, SCALE, [F.desc("n_statements"), "executive"], max_anchors, "place")
+    scores = materialize(_word_scores(counts, anchors, min_uses))
+    return _with_intervals(materialize(speakers.join(_mean_scores(counts, scores), SPEAKER)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostrum.functions.dates import parse_date
+from rostrum.operators.reshape import explode_recycled
 from rostrum.operators.skew import fits_broadcast, id_block, lookup, top_per_key
 from rostrum.schema import CODE_COLUMNS, PUBLISHED_COLUMNS, STATEMENT_KEY, STORED_COLUMNS, require_columns
-from rostrum.sources.workspace import materialize, materialize_counting
+from rostrum.sources.workspace import materialize_counting
 
 METADATA = ("date", "title", "executive", "type", "language")
 
@@ -58,17 +59,15 @@ def urls_to_add(queue: DataFrame, sites: DataFrame, release: DataFrame) -> DataF
     return first.join(release.select("url").distinct(), "url", "left_anti")
 
 
-def as_new_rows(records: DataFrame, codes: DataFrame, release: DataFrame) -> DataFrame:
-    """Shape records for storage beside those of ``release``, keeping ``record_no``.
+def as_new_rows(pages: DataFrame, lists: Mapping[str, str], codes: DataFrame, release: DataFrame) -> DataFrame:
+    """Turn the ``lists`` of scraped pages into rows to store beside those of ``release``, keeping ``record_no``.
 
-    Their ``row_id`` values lie above the release's and rise with ``record_no`` within each statement. A statement
-    comes from one page, so it fits a task. The result is stored, so the ids stay the same if a task is repeated.
+    Their ``row_id`` values lie above the release's and rise with ``record_no`` within each page. Ids are handed out
+    in reading order, so ``pages`` must be a stored table: a repeated task then hands out the same ones.
     """
-    shaped = conform(with_country_codes(records, codes), keep=["file_name", "record_no"])
     first_id = release.agg(F.coalesce(F.max("row_id") + 1, F.lit(1))).scalar()
-    ordered = shaped.repartition(*STATEMENT_KEY).sortWithinPartitions("url", "file_name", "record_no")
-    numbered = ordered.withColumn("row_id", F.monotonically_increasing_id() + first_id)
-    return materialize(numbered.select(*STORED_COLUMNS, "record_no"))
+    records = explode_recycled(pages, lists).withColumn("row_id", F.monotonically_increasing_id() + first_id)
+    return conform(with_country_codes(records, codes), keep=["row_id", "file_name", "record_no"])
 
 
 def _by_file(rows: DataFrame) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -38,9 +36,8 @@ def stored_releases(spark: SparkSession, data_dir: str, version: str | None = No
 
     It lasts as long as the application, whose jobs share it until the table changes.
     """
-    table = table_folder(spark, data_dir, "statement_rows")
-    identity = hashlib.sha256(f"{table.uri} {table.size_in_bytes()} {table.modified_at()}".encode()).hexdigest()
-    store = ReleaseStore(spark, scratch_folder(spark, f"releases-{identity[:24]}").path)
+    stamp = table_folder(spark, data_dir, "statement_rows").stamp()
+    store = ReleaseStore(spark, scratch_folder(spark, f"releases-{stamp}").path)
     publish_statement_rows(store, data_dir, version)
     return store
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rostrum.functions.text import total_length
 from rostrum.operators import audits, deliveries, scraping, statements
-from rostrum.operators.reshape import explode_recycled
 from rostrum.operators.skew import number_rows
 from rostrum.plans.inputs import publish_statement_rows, read_catalog, stored_releases
 from rostrum.schema import CODE_COLUMNS, DEFAULT_VERSION, FULL_FILE, PUBLISHED_COLUMNS, STATEMENT_KEY
@@ -93,7 +92,8 @@ def extend_release_from_pages(
     scraped = materialize(scraping.scrape_urls(wanted, read_table(spark, data_dir, "fetched_pages")))
     _set_aside(scraped.where(F.col("status") != "ok").select(*queue.columns, "status"), folder / "rescrape" / version)
 
-    added = statements.as_new_rows(scraping.to_records(scraped), read_table(spark, data_dir, "country_codes"), base)
+    lists = {name: name for name in scraping.STATEMENT_FIELDS}
+    added = statements.as_new_rows(scraped, lists, read_table(spark, data_dir, "country_codes"), base)
     store.publish(statements.append_statements(base, added), version, clustered=True)
     stored = store.read(version, extra_columns={"record_no": "int"})
     return stored.where(F.col("record_no").isNotNull()).select("file_name", "record_no", *PUBLISHED_COLUMNS)
@@ -118,8 +118,8 @@ def upsert_release(
 
     delivered = read_table(spark, data_dir, "scrape_deliveries")
     _set_aside(deliveries.unusable(delivered), folder / "quarantine" / version)
-    records = explode_recycled(deliveries.newest_usable(delivered), deliveries.DELIVERED_LISTS)
-    new_rows = statements.as_new_rows(records, read_table(spark, data_dir, "country_codes"), base)
+    newest, codes = materialize(deliveries.newest_usable(delivered)), read_table(spark, data_dir, "country_codes")
+    new_rows = statements.as_new_rows(newest, deliveries.DELIVERED_LISTS, codes, base)
     store.publish(statements.replace_statements(base, new_rows), version, clustered=True)
 
     stored = store.read(version, extra_columns={"origin": "string"})

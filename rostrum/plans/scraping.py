@@ -66,14 +66,18 @@ def scrape_with_site_rules(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def scrape_static_sites(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, fields: Fields = STATEMENT_FIELDS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    fields: Fields = STATEMENT_FIELDS,
+    link_selector: str = links.STATEMENT_LINKS.source,
 ) -> DataFrame:
     """Go from sites to records: listing pages, the links on them, and the statement pages behind those.
 
     Writes the ``records``, the links that gave none to ``rescrape``, and each site's robots ``permissions``.
     """
     sites, fetches = read_table(spark, data_dir, "crawl_sites"), read_table(spark, data_dir, "fetched_pages")
-    targets = materialize(links.distinct_links(links.listing_links(sites, fetches)))
+    targets = materialize(links.distinct_links(links.listing_links(sites, fetches, css(link_selector, "href"))))
     scraped = materialize(scraping.scrape_entries(targets, fetches, fields))
     robots_files = read_table(spark, data_dir, "robots_files")
     stored = write_tables(

@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from rostrum.operators.catalog import Catalog
-from rostrum.sources.tables import SCHEMAS
 
 # The country files of the distributed dataset: file, language, three-letter code, two-letter code and name.
 # Repeated lines and the spelling "Portugese" are as distributed.

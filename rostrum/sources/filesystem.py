@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -16,18 +19,26 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _path(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _fs(self) -> JavaObject:
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
     @property
     def name(self) -> str:
+        """The last part of the path."""
         return posixpath.basename(self.path)
 
     @property
     def parent(self) -> Folder:
+        """The folder that holds this one."""
         return Folder(self.spark, self._fs.makeQualified(self._path).getParent().toString())
 
     @property
@@ -36,6 +47,7 @@ class Folder:
         return self._fs.makeQualified(self._path).toString()
 
     def exists(self) -> bool:
+        """Whether anything lies at the path."""
         return self._fs.exists(self._path)
 
     def children(self) -> list[str]:
@@ -50,10 +62,13 @@ class Folder:
         return len(self._fs.globStatus((self / "[^_.]*")._path) or ())
 
     def size_in_bytes(self) -> int:
+        """The size of all files below the folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def modified_at(self) -> int:
-        return self._fs.getFileStatus(self._path).getModificationTime()
+    def stamp(self) -> str:
+        """A short text that changes when files are added, removed or rewritten, and differs between folders."""
+        modified_at = self._fs.getFileStatus(self._path).getModificationTime()
+        return hashlib.sha256(f"{self.uri} {self.size_in_bytes()} {modified_at}".encode()).hexdigest()[:24]
 
     def create_temporary(self) -> None:
         """Create the folder, to be removed when the application ends. An existing folder is left alone."""

@@ -15,6 +15,7 @@ from rostrum.operators.skew import latest_per_key, lookup
 from rostrum.schema import STATEMENT_KEY
 from rostrum.sources.filesystem import Folder
 from rostrum.sources.tables import SCHEMAS
+from rostrum.sources.workspace import concurrently
 from rostrum.streaming.job import StreamJob, first_arrivals
 from rostrum.streaming.sink import BatchTable
 
@@ -34,8 +35,7 @@ class DeliveryStaging(StreamJob):
         return deliveries
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.staged.write(batch, batch_id)
-        self.quarantine.write(batch, batch_id)
+        concurrently(self.folder.spark, lambda table: table.write(batch, batch_id), [self.staged, self.quarantine])
 
     def result(self) -> DataFrame:
         records = explode_recycled(self.staged.read(), DELIVERED_LISTS)

@@ -15,14 +15,17 @@ _BYTES_PER_PIECE = 8 * 1024 * 1024
 def replay_table(spark: SparkSession, data_dir: str, name: str, job_folder: Folder, batches: int = 3) -> DataFrame:
     """Stream a table with its declared schema in about ``batches`` micro-batches.
 
-    Spark's file source hands over whole files. A table of enough files is read where it lies; one with too few
-    is first dealt into more under ``job_folder``, once, so that a restarted job finds the same files again.
+    Spark's file source hands over whole files. A table of enough files is read where it lies. One with too few is
+    first dealt into more under ``job_folder``, where a restarted job finds them again. If such a table has changed
+    since, all of it is replayed, which is safe because the jobs ignore rows that they have seen.
     """
     source = table_folder(spark, data_dir, name)
+    path = source.path
     if source.file_count() < batches:
-        pieces = batches * math.ceil(source.size_in_bytes() / (batches * _BYTES_PER_PIECE))
-        source = job_folder / f"replay_{name}"
+        n_pieces = batches * max(1, math.ceil(source.size_in_bytes() / (batches * _BYTES_PER_PIECE)))
+        copies = job_folder / f"replay_{name}"
+        source, path = copies / source.stamp(), copies.path
         if not source.exists():
-            write_table(read_table(spark, data_dir, name).repartition(max(pieces, batches)), source)
-    files_per_batch = max(1, source.file_count() // batches)
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(source.path)
+            write_table(read_table(spark, data_dir, name).repartition(n_pieces), source)
+    options = {"maxFilesPerTrigger": max(1, source.file_count() // batches), "recursiveFileLookup": True}
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)

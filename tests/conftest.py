@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with an odd offset exposes any result that depends on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

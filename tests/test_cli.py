@@ -31,3 +31,10 @@ def test_loads_need_only_the_catalog_when_given_a_published_store(spark, awkward
         shutil.copy(f"{awkward_dir}/{name}.parquet", tmp_path)
     main(["load_pinned_version", str(tmp_path), "--version", "0.1", "--releases-dir", f"{folder.path}/releases"])
     assert "oldest" in capsys.readouterr().out
+
+
+def test_selectors_can_be_given_as_an_option(spark, awkward_dir, capsys):
+    main(["scrape_records", awkward_dir, "--fields", '{"heading": "//h2", "day": "time"}'])
+    assert "Own|1 mai 1999" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main(["scrape_records", awkward_dir, "--fields", '{"text": "p + p"}'])

@@ -112,7 +112,8 @@ def test_topics_cope_with_fewer_statements_than_topics(spark, statements):
     assert [row.topic for row in TopicModel.fit(counts).assign(counts).collect()] == [0] * len(statements)
 
 
-def test_planted_positions_are_recovered_with_honest_uncertainty(spark):
+@pytest.mark.parametrize("options", [{}, {"max_anchors": 3}])
+def test_planted_positions_are_recovered_with_honest_uncertainty(spark, options):
     draw = np.random.default_rng(0)
     planted = {"ann": (-1.5, 60), "bo": (1.2, 60), "cy": (-0.4, 60), "di": (0.6, 60), "ed": (0.1, 5), "rare": (0.0, 2)}
     slants, rows = draw.normal(0, 0.4, 100), []
@@ -123,8 +124,8 @@ def test_planted_positions_are_recovered_with_honest_uncertainty(spark):
     rows += [("alone", "solo", None, "nobody to compare with")] * 9
     rows += [("a", None, None, "w1"), ("a", "ann", None, None)]
 
-    found = positions.executive_positions(statement_rows(spark, "file_name executive date text", *rows)).collect()
-    placed = {row.executive: row for row in found}
+    found = positions.executive_positions(statement_rows(spark, "file_name executive date text", *rows), **options)
+    placed = {row.executive: row for row in found.collect()}
     assert sorted(placed) == ["ann", "bo", "cy", "di", "ed"]
     assert np.corrcoef([(row.position, planted[name][0]) for name, row in placed.items()], rowvar=False)[0, 1] > 0.995
     assert placed["ann"].upper < placed["cy"].lower < placed["cy"].upper < placed["di"].lower

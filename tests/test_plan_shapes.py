@@ -5,7 +5,9 @@ import re
 import pytest
 
 from rostrum.cli import jobs
-from tests.support import final_plan
+from rostrum.operators.scraping import scrape_urls
+from rostrum.sources.tables import read_table
+from tests.support import assert_rows, final_plan, settings
 
 
 @pytest.fixture
@@ -73,3 +75,13 @@ def test_a_preview_asks_the_scan_for_its_few_rows(plan):
     preview = plan("preview_head_and_tail")
     assert shuffles(preview) == 0
     assert re.search(r"PushedFilters: \[(IsNotNull\(row_id\), )?Or\(", preview)
+
+
+def test_pages_are_not_shuffled_when_the_fetch_log_is_bucketed_by_url(spark, sample_dir, folder):
+    queue, fetches = (read_table(spark, sample_dir, name) for name in ("link_queue", "fetched_pages"))
+    fetches.write.bucketBy(8, "url").saveAsTable("bucketed_fetches", path=folder.path)
+    urls = queue.select("url").distinct()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plain, bucketed = scrape_urls(urls, fetches), scrape_urls(urls, spark.table("bucketed_fetches"))
+        assert (shuffles(final_plan(plain)), shuffles(final_plan(bucketed))) == (2, 1)
+    assert_rows(bucketed, plain.collect())

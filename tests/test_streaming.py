@@ -13,6 +13,7 @@ from rostrum.streaming.contributions import DeliveryStaging, FileDemand, Paginat
 from rostrum.streaming.fetches import FetchHealth, PageStore, QueueFulfilment, RecordScraper
 from rostrum.streaming.replay import replay_table
 from rostrum.streaming.sink import BatchTable
+from tests import awkward_tables
 from tests.support import assert_rows, at, table
 
 STREAMS = {
@@ -38,7 +39,7 @@ def test_a_job_stopped_after_a_write_resumes_to_the_same_result(spark, awkward_d
                 raise RuntimeError("stopped before Spark could record the batch")
 
     def streams():
-        return [replay_table(spark, awkward_dir, table, folder, batches=5) for table in tables]
+        return [replay_table(spark, awkward_dir, source, folder, batches=5) for source in tables]
 
     with pytest.raises(StreamingQueryException, match="stopped before"):
         Stopping(*arguments).catch_up(*streams())
@@ -88,6 +89,15 @@ def test_only_a_lateness_bound_drops_late_fetches(spark, folder, max_lateness, n
     assert hours.agg(F.sum("n_fetches")).first()[0] == n_counted
 
 
+@pytest.mark.parametrize("name", ["stream_fetch_health", "stream_queue_fulfilment"])
+def test_a_resumed_job_picks_up_rows_that_were_added_to_its_table(spark, awkward_dir, folder, tmp_path, name):
+    whole = awkward_tables.tables()
+    for content in ({key: rows[::2] for key, rows in whole.items()}, whole):
+        awkward_tables.write(tmp_path, content)
+        result = jobs()[name](spark, str(tmp_path), folder.path)
+    assert_rows(result, jobs()[name](spark, awkward_dir).collect())
+
+
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward_dir, folder, tmp_path):
     fetches = read_table(spark, awkward_dir, "fetched_pages")
     fetches.repartition(6).write.parquet(str(tmp_path / "fetched_pages.parquet"))
