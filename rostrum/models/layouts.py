@@ -22,7 +22,7 @@ from rostrum.functions.markup import FORMATTING, HEADINGS, METADATA, STRUCTURAL,
 from rostrum.functions.selectors import NAME
 from rostrum.operators.pages import current_pages
 from rostrum.operators.scraping import SITE_SELECTORS, STATEMENT_FIELDS, with_matches
-from rostrum.operators.skew import top_per_key
+from rostrum.operators.skew import lookup, top_per_key
 from rostrum.sources.workspace import materialize_counting
 
 _SUGGESTION_SCHEMA = "site_id bigint, field string, selector string, confidence double, n_pages bigint, coverage double"
@@ -63,7 +63,7 @@ def propose_selectors(html: Column | str) -> Column:
 
 
 def _profile_candidates(pages: DataFrame) -> DataFrame:
-    """One row per site, set of ``missing`` fields and candidate, with ``features`` and the ``label`` it earned.
+    """One row per site, set of ``missing`` fields and candidate, with its statistics and the ``label`` it earned.
 
     The label is the 1-based number of the field whose matches the candidate reproduces, or 0.
     """
@@ -85,23 +85,32 @@ def _profile_candidates(pages: DataFrame) -> DataFrame:
 
     cohort = ["site_id", "missing"]
     sightings = parsed.select("site_id", missing.alias("missing"), F.posexplode(F.transform("candidates", describe)))
-    profiles = (
+    votes = F.array(*(F.count_if(F.col("label") == label) for label in range(len(STATEMENT_FIELDS) + 1)))
+    return (
         sightings.select(*cohort, "pos", "col.*")
         .groupBy(*cohort, "syntax", "selector")
         .agg(
             F.count("*").alias("n_pages"),
             F.count_if(F.col("pos") == 0).alias("n_led"),
             F.count_distinct(F.xxhash64("first_text")).alias("n_wordings"),
+            F.min(F.xxhash64("first_text")).alias("some_wording"),
             F.avg(F.log("n_matches")).alias("repetition"),
             F.avg(F.log("n_chars")).alias("bulk"),
             F.avg(F.col("is_heading").cast("int")).alias("heading_share"),
             F.avg(parse_date("first_text").isNotNull().cast("int")).alias("date_share"),
-            F.mode("label", deterministic=True).cast("double").alias("label"),
+            (F.array_position(votes, F.array_max(votes)) - 1).cast("double").alias("label"),
         )
     )
+
+
+def _with_features(profiles: DataFrame) -> DataFrame:
+    """Add the vector of ``features`` that the classifier sees."""
+    candidate = ["syntax", "selector"]
+    # A single page cannot show that a footer never changes, but other sites with the same footer can.
+    elsewhere = profiles.groupBy(*candidate).agg((F.count_distinct("some_wording") / F.count("*")).alias("novelty"))
     variety = (F.col("n_wordings") - 0.5) / F.col("n_pages")
-    features = F.array(variety, "repetition", "bulk", "heading_share", "date_share")
-    return profiles.withColumn("features", features)
+    features = F.array(variety, "novelty", "repetition", "bulk", "heading_share", "date_share")
+    return lookup(profiles, elsewhere, candidate).withColumn("features", array_to_vector(features))
 
 
 def suggest_selectors(queue: DataFrame, sites: DataFrame, fetches: DataFrame, min_confidence: float = 0.5) -> DataFrame:
@@ -118,7 +127,7 @@ def suggest_selectors(queue: DataFrame, sites: DataFrame, fetches: DataFrame, mi
     if not n_examples:
         return sites.sparkSession.createDataFrame([], _SUGGESTION_SCHEMA)
 
-    vectors = profiles.withColumn("features", array_to_vector("features"))
+    vectors = _with_features(profiles)
     classifier = LogisticRegression(family="multinomial", weightCol="n_pages", regParam=0.001, maxIter=30)
     model = classifier.fit(vectors.where(works))
     scored = model.transform(vectors.where(~works)).withColumn("field", F.explode("missing"))

@@ -26,6 +26,26 @@ def _terms_of(statements: DataFrame, rows: DataFrame, *columns: str) -> DataFram
     return fragments.select(*columns, F.explode(F.array_distinct(terms("text"))).alias("term"))
 
 
+def _telling_terms(counts: DataFrame, statements: DataFrame, min_uses: int) -> DataFrame:
+    """Each ``term`` and ``group`` for which a rate per label fits better than one rate for all labels.
+
+    The Bayesian information criterion decides. Most terms fail it, and would only add noise to a prediction.
+    """
+    count, total = F.col("count"), F.col("total")
+    class_sizes = counts.groupBy(*CLASS).agg(F.sum(count).alias("class_size"))
+    group_sizes = counts.groupBy("group").agg(F.sum(count).alias("group_size"))
+    penalty = (F.count_distinct("label") - 1) * F.log(F.count("*")) / 2
+    groups = lookup(statements.groupBy("group").agg(penalty.alias("penalty")), group_sizes, ["group"])
+    fits = (
+        lookup(counts, class_sizes, CLASS)
+        .groupBy("term", "group")
+        .agg(F.sum(count * F.log(count / F.col("class_size"))).alias("apart"), F.sum(count).alias("total"))
+    )
+    gain = F.col("apart") - total * F.log(total / F.col("group_size"))
+    telling = lookup(fits, groups, ["group"]).where((total >= min_uses) & (gain > F.col("penalty")))
+    return telling.select("term", "group")
+
+
 def commonest(label: str, weight: Column) -> Column:
     """The label with the greatest weight; ties go to the first label."""
     return F.min_by(label, F.struct(-weight, label))
@@ -47,13 +67,12 @@ class NaiveBayes:
     def fit(cls, statements: DataFrame, rows: DataFrame, smoothing: float = 0.5, min_uses: int = 3) -> NaiveBayes:
         """Learn from ``statements``, which have a ``group`` and a ``label``, and their texts in ``rows``."""
         counts = materialize(_terms_of(statements, rows, *CLASS).groupBy("term", *CLASS).count())
-        totals = counts.groupBy("term", "group").agg(F.sum("count").alias("total"))
-        vocabulary = totals.where(F.col("total") >= min_uses)
-        known = lookup(counts, vocabulary, ["term", "group"], "left_semi")
+        vocabulary = _telling_terms(counts, statements, min_uses)
+        known = materialize(lookup(counts, vocabulary, ["term", "group"], "left_semi"))
 
         classes = statements.groupBy(*CLASS).agg(F.count("*").alias("n_statements"))
         classes = lookup(classes, known.groupBy(*CLASS).agg(F.sum("count").alias("n_uses")), CLASS)
-        classes = lookup(classes, vocabulary.groupBy("group").agg(F.count("*").alias("n_terms")), ["group"])
+        classes = lookup(classes, known.groupBy("group").agg(F.count_distinct("term").alias("n_terms")), ["group"])
         log_unseen = -F.log(F.coalesce("n_uses", F.lit(0)) / smoothing + F.coalesce("n_terms", F.lit(1)))
         return cls(
             classes.select("group", "label", "n_statements", log_unseen.alias("log_unseen")),

@@ -1,10 +1,15 @@
-"""Topics of statements: spherical k-means on TF-IDF vectors."""
+"""Topics of statements: spherical k-means on TF-IDF vectors.
+
+K-means on its own tends to give two subjects one centre and waste another on a few odd statements. It is therefore
+run with more clusters than there are topics, and the most alike clusters are merged.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
@@ -18,6 +23,8 @@ from rostrum.schema import STATEMENT_KEY
 from rostrum.sources.filesystem import Folder, write_table
 from rostrum.sources.workspace import materialize
 
+CLUSTERS_PER_TOPIC = 4
+
 _MODEL_SCHEMA = "word string, idf double, centres array<double>"
 
 
@@ -31,6 +38,37 @@ def _damped_count() -> Column:
     return (F.floor(F.log2("count")) + 1).cast("int")
 
 
+def _unit_vectors(counts: DataFrame, vocabulary: list[str], idf: np.ndarray) -> DataFrame:
+    """The TF-IDF ``features`` of each statement that has a word of the ``vocabulary``."""
+    listed = counts.sparkSession.createDataFrame(pa.table({"word": vocabulary}))
+    bags = (
+        counts.join(F.broadcast(listed), "word")
+        .groupBy(*STATEMENT_KEY)
+        .agg(F.flatten(F.collect_list(F.array_repeat("word", _damped_count()))).alias("words"))
+    )
+    # Seeding the centres measures plain distances, so the vectors need unit length although the fit uses angles.
+    stages = [
+        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts"),
+        ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="counts", outputCol="weights"),
+        Normalizer(inputCol="weights", outputCol="features"),
+    ]
+    return PipelineModel(stages).transform(bags).select("features")
+
+
+def _merged_centres(sums: np.ndarray, n_topics: int) -> np.ndarray:
+    """Merge clusters, given as centre times size, each time the two whose sum loses the least of their lengths."""
+    while len(sums) > n_topics:
+        products = sums @ sums.T
+        squares = products.diagonal()
+        lengths = np.sqrt(squares)
+        loss = np.add.outer(lengths, lengths) - np.sqrt(np.add.outer(squares, squares) + 2 * products)
+        np.fill_diagonal(loss, np.inf)
+        kept, absorbed = np.unravel_index(loss.argmin(), loss.shape)
+        sums[kept] += sums[absorbed]
+        sums = np.delete(sums, absorbed, axis=0)
+    return sums / np.linalg.norm(sums, axis=1, keepdims=True)
+
+
 @dataclass(frozen=True)
 class TopicModel:
     """A fitted model: per ``word``, its ``idf`` and its coordinate in each topic's centre."""
@@ -52,22 +90,11 @@ class TopicModel:
         if not vocabulary:
             return cls(spark.createDataFrame([], _MODEL_SCHEMA))
 
-        listed = spark.createDataFrame([(word,) for word in vocabulary], "word string")
-        bags = (
-            counts.join(F.broadcast(listed), "word")
-            .groupBy(*STATEMENT_KEY)
-            .agg(F.flatten(F.collect_list(F.array_repeat("word", _damped_count()))).alias("words"))
-        )
-        # Seeding the centres measures plain distances, so the vectors need unit length although the fit uses angles.
-        stages = [
-            CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts"),
-            ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="counts", outputCol="weights"),
-            Normalizer(inputCol="weights", outputCol="features"),
-        ]
-        vectors = materialize(PipelineModel(stages).transform(bags).select("features"))
-        centres = KMeans(k=n_topics, distanceMeasure="cosine", seed=seed).fit(vectors).clusterCenters()
-        table = list(zip(vocabulary, idf.tolist(), np.array(centres).T.tolist()))
-        return cls(spark.createDataFrame(table, _MODEL_SCHEMA))
+        k_means = KMeans(k=CLUSTERS_PER_TOPIC * n_topics, distanceMeasure="cosine", seed=seed)
+        clusters = k_means.fit(materialize(_unit_vectors(counts, vocabulary, idf)))
+        sums = [centre * size for centre, size in zip(clusters.clusterCenters(), clusters.summary.clusterSizes) if size]
+        centres = _merged_centres(np.array(sums), n_topics)
+        return cls(spark.createDataFrame(pa.table({"word": vocabulary, "idf": idf, "centres": centres.T.tolist()})))
 
     def save(self, folder: Folder) -> None:
         """Write the model as one table."""

@@ -42,7 +42,7 @@ def test_held_out_accuracy_is_well_above_the_baseline(spark, large_dir, folder,
     report = spark.read.parquet((folder / "accuracy").path).first()
     assert report.n_test == len(held_out) > 1_000
     assert report.accuracy == pytest.approx(sum(row.label == row.predicted for row in held_out) / len(held_out))
-    assert report.accuracy > report.baseline_accuracy + 0.25
+    assert report.accuracy > report.baseline_accuracy + 0.35
 
 
 @pytest.mark.parametrize("held_out_label", ["decree", "never seen"])
@@ -97,6 +97,17 @@ def test_topics_are_balanced_and_tell_much_about_the_words(spark, large_dir, fol
     assert spark.read.parquet((folder / "leading_words").path).count() == 120
 
 
+def test_every_planted_subject_gets_a_topic_of_its_own(spark):
+    draw, subjects = random.Random(0), [number % 12 for number in range(1_200)]
+    shared = [f"common{word}" for word in range(300)]
+    own = [[f"s{subject}w{word}" for word in range(20)] for subject in range(12)]
+    written = (" ".join(draw.choices(shared, k=30) + draw.choices(own[subject], k=10)) for subject in subjects)
+    counts = word_counts(statement_rows(spark, "text", *zip(written)))
+    found = Counter((subjects[int(row.url[1:])], row.topic) for row in TopicModel.fit(counts).assign(counts).collect())
+    matches = [pair for pair, n in found.items() if n >= 90]
+    assert len(matches) == len({topic for _, topic in matches}) == 12
+
+
 def test_a_stored_topic_model_places_later_statements(spark, folder):
     earlier = statement_rows(spark, "text", *[("rain flood",), ("flood river",), ("tax budget",), ("budget debt",)] * 3)
     TopicModel.fit(word_counts(earlier), n_topics=2).save(folder)
@@ -149,6 +160,7 @@ def test_withheld_selectors_are_recovered(spark, large_dir):
     assert {field: sum(hits) / len(hits) for field, hits in outcomes.items()} == pytest.approx(
         dict.fromkeys(STATEMENT_FIELDS, 1), abs=0.1
     )
+    assert not [selector for selector in suggested.values() if "footer" in selector]
 
 
 def test_no_selectors_are_suggested_without_a_working_page_to_learn_from(spark, awkward_dir):
