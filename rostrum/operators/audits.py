@@ -43,22 +43,30 @@ def manifest(rows: DataFrame) -> DataFrame:
 def changed_statements(old: DataFrame, new: DataFrame) -> DataFrame:
     """The statements that differ between the rows of two releases, and how.
 
-    Fragments are paired by their place in the statement and compared by digest, so no text is shuffled and no
-    statement is gathered in one task.
+    Only digests of the fragments are shuffled, and no statement is gathered in one task. Each digest is hashed with
+    its place in the statement, and a statement's hashes from both releases are XOR-ed: all cancel out if it is
+    unchanged, and otherwise with a chance of about one in 2**128.
     """
     metadata = [name for name in PUBLISHED_COLUMNS if name not in ("url", "text")]
+    digests = fingerprint("text").alias("text"), fingerprint(*metadata).alias("metadata")
 
-    def fragments(rows: DataFrame, side: str) -> DataFrame:
-        digests = F.struct(fingerprint("text").alias("text"), fingerprint(*metadata).alias("metadata"))
-        narrow = rows.where(F.col("url").isNotNull()).select(*STATEMENT_KEY, "row_id", digests.alias(side))
-        return number_rows(narrow, STATEMENT_KEY, "row_id", "place").drop("row_id")
-
-    pairs = fragments(old, "old").join(fragments(new, "new"), ["place", *STATEMENT_KEY], "full")
-    statements = pairs.groupBy(*STATEMENT_KEY).agg(
-        F.count("old").alias("n_old_rows"),
-        F.count("new").alias("n_new_rows"),
-        F.bool_and(F.col("old.text").eqNullSafe(F.col("new.text"))).alias("same_text"),
-        F.bool_and(F.col("old.metadata").eqNullSafe(F.col("new.metadata"))).alias("same_metadata"),
+    def fragments(rows: DataFrame, is_new: bool) -> DataFrame:
+        return rows.dropna(subset="url").select(*STATEMENT_KEY, F.lit(is_new).alias("is_new"), "row_id", *digests)
+
+    def cancels_out(digest: str) -> Column:
+        low, high = (F.bit_xor(F.xxhash64(F.lit(seed), "place", digest)) for seed in (0, 1))
+        return (low == 0) & (high == 0)
+
+    both = fragments(old, False).unionByName(fragments(new, True))
+    statements = (
+        number_rows(both, [*STATEMENT_KEY, "is_new"], "row_id", "place")
+        .groupBy(*STATEMENT_KEY)
+        .agg(
+            F.count_if(~F.col("is_new")).alias("n_old_rows"),
+            F.count_if("is_new").alias("n_new_rows"),
+            cancels_out("text").alias("same_text"),
+            cancels_out("metadata").alias("same_metadata"),
+        )
     )
     change = (
         F.when(F.col("n_old_rows") == 0, "added")

@@ -13,7 +13,7 @@ from rostrum.functions.text import fingerprint
 from rostrum.functions.urls import host_of
 from rostrum.operators.pages import FETCH_ORDER, succeeded
 from rostrum.operators.scraping import STATEMENT_FIELDS, Fields, with_matches
-from rostrum.operators.skew import previous_value, running_sum, with_range_blocks
+from rostrum.operators.skew import previous_value, running_count, with_range_blocks
 
 # What marks a page as a statement rather than a listing or an error page.
 STATEMENT_MARKER = css("#content_inner", attribute="id")
@@ -56,7 +56,7 @@ def revisions(fetches: DataFrame, content: Selector = STATEMENT_FIELDS["text"])
     block = F.col("block")
     compared = previous_value(seen, ["url"], FETCH_ORDER, block, "wording", "previous")
     marked = compared.withColumn("opens", ~F.col("wording").eqNullSafe(F.col("previous")))
-    numbered = running_sum(marked, ["url"], FETCH_ORDER, block, F.col("opens").cast("int"), "revision_no")
+    numbered = running_count(marked, ["url"], FETCH_ORDER, block, F.col("opens"), "revision_no")
 
     # The fetch that opens a revision is also sent to the revision before, which it closes.
     closes = F.col("closes")

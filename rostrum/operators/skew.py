@@ -6,7 +6,7 @@ run the window inside each block, and carry only one summary per block across th
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,15 +15,21 @@ from rostrum.functions.dates import MICROS_PER_MINUTE
 from rostrum.sources.workspace import materialize
 
 # Ids are unique, so a block of this many consecutive ids holds at most this many rows.
-IDS_PER_BLOCK = 65_536
+IDS_PER_BLOCK = 2**16
+
+# Sparse ids give nearly as many blocks as rows, so blocks are in turn scanned in spans. This is both the most
+# blocks that a span can hold and the most spans that 64-bit ids can give.
+BLOCKS_PER_SPAN = 2**24
 
 MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 
 # A generous allowance for what a hash table adds to each row.
 _BYTES_PER_ENTRY = 96
 
-# The working columns that name a block during a scan.
-_BLOCK = ("_prefix", "_key", "_number")
+# The working columns that name a key, one of its blocks and one of its spans during a scan.
+_KEY = ("_prefix", "_key")
+_BLOCK = (*_KEY, "_block")
+_SPAN = (*_KEY, "_span")
 
 
 def fits_broadcast(keys: DataFrame) -> bool:
@@ -83,57 +89,58 @@ def with_range_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     return materialize(rows.repartitionByRange(*keys, *order).withColumn(name, F.spark_partition_id()))
 
 
-def _within_block(order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*_BLOCK).orderBy(*order)
+def _in_blocks(rows: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:
+    key = F.struct(*keys)
+    return rows.withColumns(dict(zip(_BLOCK, (sort_prefix(key), key, block))))
 
 
-def _scan(
-    rows: DataFrame,
-    keys: Sequence[str],
-    block: Column,
-    inside: Column,
-    summary: Column,
-    across: Callable[[str], Column],
-) -> DataFrame:
-    """Add ``_inside``, a window over the row's own block, and ``_before``, what the key's earlier blocks come to.
+def _earlier(group: Sequence[str], *order: str) -> WindowSpec:
+    """The rows of the same group that come before this one."""
+    return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
-    ``summary`` reduces a block to one value, and ``across`` combines the summaries of several blocks.
-    """
-    key = F.struct(*keys)
-    blocked = rows.withColumns(dict(zip(_BLOCK, (sort_prefix(key), key, block))))
-    earlier = Window.partitionBy("_prefix", "_key").orderBy("_number").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        blocked.groupBy(*_BLOCK)
-        .agg(summary.alias("_summary"))
-        .select(*_BLOCK, across("_summary").over(earlier).alias("_before"))
-        .where(F.col("_before").isNotNull())
-    )
-    return blocked.withColumn("_inside", inside).join(carried, list(_BLOCK), "left").drop(*_BLOCK)
-
-
-def running_sum(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, value: Column, name: str
+
+def _with_carry(rows: DataFrame, group: Sequence[str], summaries: DataFrame, carry: Column) -> DataFrame:
+    """Give each row the ``_carry`` worked out for its group among ``summaries``; null for a key's first group."""
+    carried = summaries.select(*group, carry.alias("_carry")).where(F.col("_carry").isNotNull())
+    return rows.join(carried, list(group), "left")
+
+
+def _plus_carry(name: str) -> Column:
+    return F.coalesce(F.col(name) + F.col("_carry"), name, "_carry")
+
+
+def _sums_before(totals: DataFrame) -> DataFrame:
+    """Add to the ``total`` of each block the sum over the key's blocks ``before`` it, or null if there are none."""
+    spanned = totals.withColumn("_span", F.expr(f"_block div {BLOCKS_PER_SPAN}")).repartition(*_SPAN)
+    summed = spanned.withColumn("before", F.sum("total").over(_earlier(_SPAN, "_block")))
+    spans = spanned.groupBy(*_SPAN).agg(F.sum("total").alias("total"))
+    carried = _with_carry(summed, _SPAN, spans, F.sum("total").over(_earlier(_KEY, "_span")))
+    return carried.withColumn("before", _plus_carry("before"))
+
+
+def running_count(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, condition: Column, name: str
 ) -> DataFrame:
-    """Add the sum of ``value`` over the key's rows up to this one. ``block`` must not decrease along ``order``."""
-    so_far = _within_block(order).rowsBetween(Window.unboundedPreceding, 0)
-    scanned = _scan(rows, keys, block, F.sum(value).over(so_far), F.sum(value), F.sum)
-    return scanned.withColumn(name, F.col("_inside") + F.coalesce("_before", F.lit(0))).drop("_inside", "_before")
+    """Add how many of the key's rows up to this one meet ``condition``. ``block`` must not decrease along ``order``."""
+    blocked = _in_blocks(rows, keys, block)
+    so_far = Window.partitionBy(*_BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    counted = blocked.withColumn(name, F.count_if(condition).over(so_far))
+    blocks = _sums_before(blocked.groupBy(*_BLOCK).agg(F.count_if(condition).alias("total")))
+    return _with_carry(counted, _BLOCK, blocks, F.col("before")).select(*rows.columns, _plus_carry(name).alias(name))
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], unique_id: str, name: str) -> DataFrame:
     """Add each row's position, from 1, among the rows of its key in order of ``unique_id``."""
-    return running_sum(rows, keys, [unique_id], id_block(unique_id), F.lit(1), name)
+    return running_count(rows, keys, [unique_id], id_block(unique_id), F.lit(True), name)
 
 
 def previous_value(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, value: str, name: str
 ) -> DataFrame:
     """Add the last non-null ``value`` among the key's earlier rows. ``block`` must not decrease along ``order``."""
-
-    def last_known(column: str) -> Column:
-        return F.last(column, ignorenulls=True)
-
-    earlier = _within_block(order).rowsBetween(Window.unboundedPreceding, -1)
+    blocked = _in_blocks(rows, keys, block)
+    shifted = blocked.withColumn(name, F.last(value, ignorenulls=True).over(_earlier(_BLOCK, *order)))
     last_of_block = F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order)))
-    scanned = _scan(rows, keys, block, last_known(value).over(earlier), last_of_block, last_known)
-    return scanned.withColumn(name, F.coalesce("_inside", "_before")).drop("_inside", "_before")
+    blocks = blocked.groupBy(*_BLOCK).agg(last_of_block.alias("last"))
+    carried = _with_carry(shifted, _BLOCK, blocks, F.last("last", ignorenulls=True).over(_earlier(_KEY, "_block")))
+    return carried.select(*rows.columns, F.coalesce(name, "_carry").alias(name))

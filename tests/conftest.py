@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # Any join that would pair all rows with all rows fails its test.
+        "spark.sql.crossJoin.enabled": "false",
         # A zone with an odd offset exposes any result that depends on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

@@ -23,7 +23,9 @@ def rows(spark):
     )
 
 
-def test_numbering_across_blocks_equals_one_window(rows):
+@pytest.mark.parametrize("id_spacing", [1, 2**25, 2**43])
+def test_numbering_across_blocks_equals_one_window(rows, id_spacing):
+    rows = rows.withColumn("id", F.col("id") * id_spacing)
     expected = rows.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy("id")))
     assert_rows(skew.number_rows(rows, ["key"], "id", "n"), expected.collect())
 
