@@ -87,6 +87,13 @@ def _nearest(reached: DataFrame) -> DataFrame:
     return nearest.select("best.source", "node", "best.distance")
 
 
+def _improvements(reached: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows of ``reached`` that are nearer, or as near from a lower source, than all known for their node."""
+    earlier = known.select(F.col("node").alias("known_node"), F.struct("distance", "source").alias("known"))
+    beaten = (F.col("node") == F.col("known_node")) & (F.col("known") <= F.struct("distance", "source"))
+    return reached.join(earlier, beaten, "left_anti")
+
+
 def nearest_starts(starts: DataFrame, edges: DataFrame, chains: DataFrame) -> DataFrame:
     """For each reachable ``node``, its ``distance`` from the nearest start and the lowest ``source`` that near.
 
@@ -94,23 +101,23 @@ def nearest_starts(starts: DataFrame, edges: DataFrame, chains: DataFrame) -> Da
     of the edges per node as likely to lie on a long path. Shortcuts along those change no result, only the
     number of passes. Each pass starts from the nodes that the one before improved.
     """
-    frontier = materialize(_nearest(_at_start(starts)))
+    spark = starts.sparkSession
+    frontier, jumps = concurrently(spark, materialize, [_nearest(_at_start(starts)), _unit_length(chains)])
     found, routes = [frontier], [_unit_length(edges)]
-    jumps, n_chained = materialize_counting(_unit_length(chains))
-    jump_length = 1
+    doubling = True
     while True:
         known = reduce(DataFrame.unionByName, found)
-        earlier = known.select(F.col("node").alias("known_node"), F.struct("distance", "source").alias("known"))
-        beaten = (F.col("node") == F.col("known_node")) & (F.col("known") <= F.struct("distance", "source"))
         reached = _nearest(_advance(frontier, reduce(DataFrame.unionByName, routes)))
-        work = [reached.join(earlier, beaten, "left_anti")] + ([_doubled(jumps)] if jump_length < n_chained else [])
-        (frontier, n_improved), *longer = concurrently(starts.sparkSession, materialize_counting, work)
+        work = [_improvements(reached, known)] + ([_doubled(jumps)] if doubling else [])
+        (frontier, n_improved), *longer = concurrently(spark, materialize_counting, work)
         if not n_improved:
             return _nearest(known)
         found.append(frontier)
-        for jumps, n_jumps in longer:
+        if doubling:
+            jumps, n_jumps = longer[0]
+            # Only a path with more jumps than a jump is long has room for one of twice the length.
+            doubling = n_jumps > 2 ** len(routes)
             routes.append(jumps)
-            jump_length = 2 * jump_length if n_jumps else n_chained
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:

@@ -166,21 +166,40 @@ def redirect_ends(fetches: DataFrame) -> DataFrame:
     )
 
 
+def _links_between_pages(fetches: DataFrame, urls: DataFrame) -> DataFrame:
+    """One row per ``node`` and other page it links to, with the link's ``place`` and whether it is the ``next`` one."""
+    parsed = with_matches(current_pages(fetches), {"hrefs": ALL_LINKS, "next": NEXT_LINKS})
+    next_href = F.get(F.array_compact("next"), 0).alias("next")
+    hrefs = parsed.select("url", next_href, F.posexplode("hrefs").alias("place", "href"))
+    links = (
+        with_targets(hrefs.withColumn("next", F.col("next").eqNullSafe(F.col("href"))))
+        .where(F.col("target") != F.col("url"))
+        .groupBy(F.col("url").alias("node"), "target")
+        .agg(F.min("place").alias("place"), F.max("next").alias("next"))
+    )
+    return lookup(links, urls.toDF("target"), ["target"], "left_semi")
+
+
+def _likely_chains(links: DataFrame) -> DataFrame:
+    """The link of each page that is most likely to lie on a long path.
+
+    That is its next link, or else one to the same url with a higher number in it, or else one to a rarely linked page.
+    """
+    node, target = F.col("node"), F.col("target")
+    same_series = F.regexp_replace(node, "[0-9]+", "") == F.regexp_replace(target, "[0-9]+", "")
+    own_number, number = (F.struct(F.length(url).alias("length"), url.alias("url")) for url in (node, target))
+    merit = F.struct("next", F.when(same_series & (number > own_number), number), -F.col("count"), -F.col("place"))
+    counted = lookup(links, links.groupBy("target").count(), ["target"])
+    return counted.groupBy("node").agg(F.max_by(target, merit).alias("target"))
+
+
 def click_depths(sites: DataFrame, fetches: DataFrame) -> DataFrame:
     """For each page, the fewest clicks from any site's first listing page and that site; nulls if there is no way."""
     urls = current_pages(fetches).select("url")
-    parsed = with_matches(current_pages(fetches), {"hrefs": ALL_LINKS, "next": NEXT_LINKS})
-    hrefs = parsed.select("url", F.get(F.array_compact("next"), 0).alias("next"), F.explode("hrefs").alias("href"))
-    targets = with_targets(hrefs.withColumn("next", F.col("next").eqNullSafe(F.col("href"))))
-    links = targets.where(F.col("target") != F.col("url")).groupBy("url", "target").agg(F.max("next").alias("next"))
-    edges = materialize(lookup(links, urls.toDF("target"), ["target"], "left_semi").withColumnRenamed("url", "node"))
-
-    # A long path runs along next links, or along pages that offer only one way on.
-    choices = edges.groupBy("node").agg(F.max(F.struct("next", "target")).alias("choice"), F.count("*").alias("n"))
-    chains = choices.where(F.col("choice.next") | (F.col("n") == 1)).select("node", "choice.target")
+    links = materialize(_links_between_pages(fetches, urls))
     first_pages = sites.select("site_id", _listing_url("first_page").alias("url"))
     starts = lookup(first_pages, urls, ["url"], "left_semi").toDF("source", "node")
-    reached = graph.nearest_starts(starts, edges, chains).select(
+    reached = graph.nearest_starts(starts, links, _likely_chains(links)).select(
         F.col("node").alias("url"), F.col("distance").cast("int").alias("depth"), F.col("source").alias("site_id")
     )
     return urls.join(reached, "url", "left")

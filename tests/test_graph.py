@@ -1,12 +1,14 @@
 """The iterative graph jobs against step-by-step Python on seeded random graphs."""
 
 import random
+from itertools import zip_longest
 
 import numpy as np
 import pytest
 
 from rostrum.operators import graph
-from tests.support import assert_rows
+from rostrum.operators.links import click_depths
+from tests.support import assert_rows, at, table
 
 EDGES = "node int, target int"
 STARTS = "source int, node int"
@@ -67,6 +69,19 @@ def test_shortcuts_save_passes_but_change_no_distance(spark, passes):
     assert len(passes) < 40
 
 
+@pytest.mark.parametrize("name_of", [str, lambda number: "x" * number], ids=["numbered", "named"])
+def test_long_archives_without_next_links_take_few_passes(spark, passes, name_of):
+    urls = ["http://a/0", *(f"http://a/{name_of(number)}" for number in range(1, 120))]
+    pages = (
+        {"fetch_id": number, "url": url, "fetched_at": at(), "status": 200, "html": f"<a href=/0></a><a href={later}>"}
+        for number, (url, later) in enumerate(zip_longest(urls, urls[1:]))
+    )
+    sites = table(spark, "crawl_sites", {"site_id": 1, "prefix": "http://a/", "first_page": 0, "suffix": ""})
+    depths = click_depths(sites, table(spark, "fetched_pages", *pages))
+    assert_rows(depths, [(url, depth, 1) for depth, url in enumerate(urls)])
+    assert len(passes) < 20
+
+
 @pytest.mark.parametrize("direct_solve_nodes", [graph.DIRECT_SOLVE_NODES, 0])
 def test_page_rank_is_the_fixed_point(spark, monkeypatch, direct_solve_nodes):
     monkeypatch.setattr(graph, "DIRECT_SOLVE_NODES", direct_solve_nodes)
