@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from rostrum.functions.dates import parse_date
 from rostrum.functions.markup import FORMATTING, HEADINGS, METADATA, STRUCTURAL, parse_html
 from rostrum.functions.selectors import NAME
-from rostrum.operators.pages import current_pages
+from rostrum.operators.pages import narrowed_to, pages_of
 from rostrum.operators.scraping import SITE_SELECTORS, STATEMENT_FIELDS, with_matches
 from rostrum.operators.skew import lookup, top_per_key
 from rostrum.sources.workspace import materialize_counting
@@ -120,8 +120,7 @@ def suggest_selectors(queue: DataFrame, sites: DataFrame, fetches: DataFrame, mi
     the same way. Fields whose best candidate stays below ``min_confidence`` get no suggestion.
     """
     own_selectors = sites.select("site_id", *SITE_SELECTORS.values())
-    wanted = queue.select("site_id", "url").distinct().join(own_selectors, "site_id")
-    pages = wanted.join(current_pages(fetches).select("url", "html"), "url")
+    pages = pages_of(queue.select("site_id", "url").join(own_selectors, "site_id"), narrowed_to(fetches, queue))
     works = F.array_size("missing") == 0
     profiles, n_examples = materialize_counting(_profile_candidates(pages), works & (F.col("label") > 0))
     if not n_examples:

@@ -10,7 +10,7 @@ from rostrum.functions.selectors import Selector, css
 from rostrum.functions.text import trim_space
 from rostrum.functions.urls import is_web_url, merge_link, prefix_link, remove_dot_segments
 from rostrum.operators import graph
-from rostrum.operators.pages import current_pages, latest_fetches, redirected
+from rostrum.operators.pages import current_pages, latest_fetches, pages_of, redirected
 from rostrum.operators.scraping import STATEMENT_FIELDS, Fields, current_matches, scrape_pages, with_matches
 from rostrum.operators.skew import lookup
 from rostrum.sources.workspace import materialize
@@ -42,7 +42,8 @@ def listing_pages(sites: DataFrame) -> DataFrame:
 
 def _listings_with_hrefs(sites: DataFrame, fetches: DataFrame, selector: Selector) -> DataFrame:
     """The listing pages that were fetched, with their ``hrefs``. A page that two sites share is parsed once."""
-    listings = listing_pages(sites)
+    # Spark takes the expanded ranges to be as small as the sites, so it has to be kept from broadcasting them.
+    listings = listing_pages(sites).hint("merge")
     return lookup(listings, current_matches(fetches, selector, "hrefs", listings), ["url"], "inner")
 
 
@@ -74,7 +75,7 @@ def scrape_funnel(sites: DataFrame, fetches: DataFrame, fields: Fields = STATEME
     """Per site, how much is left after each step from listing urls to records."""
     listings = materialize(_listings_with_hrefs(sites, fetches, STATEMENT_LINKS).drop("url"))
     links = distinct_links(_links_of(listings))
-    yields = scrape_pages(current_pages(fetches, links), fields).select("url", "n_records")
+    yields = scrape_pages(pages_of(links.select("url"), fetches), fields).select("url", "n_records")
     per_listing = listings.groupBy("site_id").agg(F.count("*").alias("n_listing_pages"))
     per_link = (
         lookup(links, yields, ["url"])

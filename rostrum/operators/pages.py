@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.operators.skew import latest_per_key, lookup, minute_block, previous_value
+from rostrum.operators.skew import fits_broadcast, latest_per_key, lookup, minute_block, previous_value
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
@@ -31,13 +31,27 @@ def latest_fetches(fetches: DataFrame) -> DataFrame:
     return latest_per_key(fetches.drop("html"), ["url"], FETCH_ORDER)
 
 
-def current_pages(fetches: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    """The ``fetch_id``, ``fetched_at`` and ``html`` of each url's page, or only for the urls in ``wanted``.
+def narrowed_to(fetches: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The fetches of the urls in ``wanted`` if those are few enough to broadcast, and else all fetches.
+
+    A short list is thus scraped from a huge log without shuffling the pages of other urls.
+    """
+    urls = wanted.select("url")
+    return fetches.join(F.broadcast(urls), "url", "left_semi") if fits_broadcast(urls) else fetches
+
+
+def current_pages(fetches: DataFrame) -> DataFrame:
+    """The ``fetch_id``, ``fetched_at`` and ``html`` of each url's page.
 
     HTML is shuffled once, after each task has dropped the superseded fetches it can see.
     """
-    pages = latest_per_key(fetches.where(succeeded()).select("url", *FETCH_ORDER, "html"), ["url"], FETCH_ORDER)
-    return pages if wanted is None else pages.join(wanted.select("url").distinct(), "url", "left_semi")
+    return latest_per_key(fetches.where(succeeded()).select("url", *FETCH_ORDER, "html"), ["url"], FETCH_ORDER)
+
+
+def pages_of(wanted: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The distinct rows of ``wanted`` whose ``url`` has a page, each with that page's ``html``."""
+    # Spark might move a semi join below the aggregation, and send all fetches of a hot url to one task.
+    return wanted.distinct().join(current_pages(fetches).select("url", "html"), "url")
 
 
 def attempted_urls(fetches: DataFrame) -> DataFrame:
@@ -48,8 +62,9 @@ def attempted_urls(fetches: DataFrame) -> DataFrame:
 
 def with_pages(entries: DataFrame, fetches: DataFrame) -> DataFrame:
     """Give every row the page of its ``url``, or nulls, and ``n_attempts``, the url's fetches of any status."""
+    fetches = narrowed_to(fetches, entries)
     attempts = fetches.groupBy("url").agg(F.count_distinct("fetch_id").alias("n_attempts"))
-    known = attempts.join(current_pages(fetches, entries), "url", "left")
+    known = attempts.join(current_pages(fetches), "url", "left")
     return lookup(entries, known, ["url"]).fillna({"n_attempts": 0})
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rostrum.functions.extraction import could_match, select_from_html
 from rostrum.functions.lists import all_filled, record_count
 from rostrum.functions.selectors import SUPPORTED, Selector, css, xpath
-from rostrum.operators.pages import attempted_urls, current_pages
+from rostrum.operators.pages import attempted_urls, current_pages, narrowed_to, pages_of
 from rostrum.operators.reshape import explode_recycled
 from rostrum.operators.skew import lookup, number_rows
 
@@ -47,7 +47,8 @@ def current_matches(fetches: DataFrame, selector: Selector, name: str, wanted: D
     Pages that cannot match lose their HTML where they are read, so it is neither shuffled nor parsed.
     """
     thinned = fetches.withColumn("html", F.when(could_match("html", selector), F.col("html")))
-    return with_matches(current_pages(thinned, wanted), {name: selector}).select("url", name)
+    pages = current_pages(thinned) if wanted is None else pages_of(wanted.select("url"), thinned)
+    return with_matches(pages, {name: selector}).select("url", name)
 
 
 def scrape_pages(
@@ -83,9 +84,13 @@ def scrape_urls(urls: DataFrame, fetches: DataFrame, fields: Fields = STATEMENT_
     return scrape_pages(urls.join(pages, "url", "left"), fields).withColumn("status", status).drop("_attempted")
 
 
+def _outcome_per_url(entries: DataFrame, fetches: DataFrame, fields: Fields) -> DataFrame:
+    return scrape_urls(entries.select("url").distinct(), narrowed_to(fetches, entries), fields)
+
+
 def scrape_entries(entries: DataFrame, fetches: DataFrame, fields: Fields = STATEMENT_FIELDS) -> DataFrame:
     """Like :func:`scrape_urls`, for a table that may repeat urls. A page is parsed once, however many rows name it."""
-    return lookup(entries, scrape_urls(entries.select("url").distinct(), fetches, fields), ["url"])
+    return lookup(entries, _outcome_per_url(entries, fetches, fields), ["url"])
 
 
 def to_records(scraped: DataFrame, fields: Fields = STATEMENT_FIELDS) -> DataFrame:
@@ -95,7 +100,7 @@ def to_records(scraped: DataFrame, fields: Fields = STATEMENT_FIELDS) -> DataFra
 
 def entry_records(entries: DataFrame, fetches: DataFrame, fields: Fields = STATEMENT_FIELDS) -> DataFrame:
     """One row per row of ``entries`` and record of the page at its ``url``."""
-    matched = with_matches(current_pages(fetches, entries).select("url", "html"), fields)
+    matched = with_matches(pages_of(entries.select("url"), narrowed_to(fetches, entries)), fields)
     return to_records(lookup(entries, matched.where(record_count(fields) > 0), ["url"], "inner"), fields)
 
 
@@ -105,8 +110,8 @@ def failed_entries(queue: DataFrame, fetches: DataFrame, fields: Fields = STATEM
     The result has all the queue's columns, so it can serve as the queue of the next run.
     """
     entries = queue.drop("link_no", "status")
-    outcomes = scrape_entries(number_rows(entries, ["site_id"], "queue_id", "link_no"), fetches, fields)
-    return outcomes.where(F.col("status") != "ok").select(*entries.columns, "link_no", "status")
+    failures = _outcome_per_url(entries, fetches, fields).where(F.col("status") != "ok").select("url", "status")
+    return lookup(number_rows(entries, ["site_id"], "queue_id", "link_no"), failures, ["url"], "inner")
 
 
 def site_rule_records(queue: DataFrame, sites: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -116,7 +121,7 @@ def site_rule_records(queue: DataFrame, sites: DataFrame, fetches: DataFrame) ->
     """
     columns = list(SITE_SELECTORS.values())
     entries = queue.join(sites.select("site_id", *columns), "site_id", "left")
-    pages = current_pages(fetches).select("url", "html").join(entries.select("url", *columns).distinct(), "url")
+    pages = pages_of(entries.select("url", *columns), narrowed_to(fetches, queue))
     matched = with_matches(pages, STATEMENT_FIELDS, SITE_SELECTORS).where(record_count(STATEMENT_FIELDS) > 0)
     return to_records(lookup(entries, matched, ["url", *columns], "inner").drop(*columns))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostrum.functions.text import total_length
-from rostrum.operators import audits, deliveries, scraping, statements
+from rostrum.operators import audits, deliveries, pages, scraping, statements
 from rostrum.operators.skew import number_rows
 from rostrum.plans.inputs import publish_statement_rows, read_catalog, stored_releases
 from rostrum.schema import CODE_COLUMNS, DEFAULT_VERSION, FULL_FILE, PUBLISHED_COLUMNS, STATEMENT_KEY
@@ -88,8 +88,8 @@ def extend_release_from_pages(
     base = _base_release(store, data_dir, base_version)
 
     queue, sites = read_table(spark, data_dir, "link_queue"), read_table(spark, data_dir, "crawl_sites")
-    wanted = statements.urls_to_add(queue, sites, base)
-    scraped = materialize(scraping.scrape_urls(wanted, read_table(spark, data_dir, "fetched_pages")))
+    fetches = pages.narrowed_to(read_table(spark, data_dir, "fetched_pages"), queue)
+    scraped = materialize(scraping.scrape_urls(statements.urls_to_add(queue, sites, base), fetches))
     _set_aside(scraped.where(F.col("status") != "ok").select(*queue.columns, "status"), folder / "rescrape" / version)
 
     lists = {name: name for name in scraping.STATEMENT_FIELDS}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rostrum.operators.pages import narrowed_to
 from rostrum.operators.scraping import STATEMENT_FIELDS, Fields, scrape_urls, to_records
 from rostrum.schema import ddl
 from rostrum.sources.filesystem import Folder
@@ -55,7 +56,7 @@ class ResumableScrape:
         return self.folder.spark.read.schema(schema).parquet(*(f"{self.folder.path}/{run}/{table}" for run in runs))
 
     def _run(self, number: int, urls: DataFrame, fetches: DataFrame) -> None:
-        scraped = materialize(scrape_urls(urls, fetches, self.fields))
+        scraped = materialize(scrape_urls(urls, narrowed_to(fetches, urls), self.fields))
         with self.folder.staging() as staged:
             write_tables(
                 staged,

@@ -4,12 +4,14 @@ from pathlib import Path
 import pytest
 
 from rostrum import Folder, build_session
+from rostrum.operators import skew, statements
 from tests import awkward_tables
+from tests.support import settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
+    test_settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
@@ -20,7 +22,7 @@ def spark(tmp_path_factory):
         # A zone with an odd offset exposes any result that depends on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", test_settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -51,3 +53,12 @@ def data_dir(request):
 @pytest.fixture
 def folder(spark, tmp_path):
     return Folder(spark, str(tmp_path / "out"))
+
+
+@pytest.fixture
+def nothing_is_small(spark, monkeypatch):
+    """Make every size check fail, so that jobs take the paths meant for large tables."""
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(statements, "MAX_FILTER_VALUES", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

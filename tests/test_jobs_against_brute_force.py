@@ -249,3 +249,10 @@ def test_job_matches_brute_force(spark, data_dir, name):
     assert rows, "an empty result would prove nothing"
     assert result.columns == columns
     assert_rows(result, rows)
+
+
+@pytest.mark.parametrize("name", ["scrape_records", "scrape_static_sites", "extend_release_from_pages"])
+@pytest.mark.usefixtures("nothing_is_small")
+def test_job_matches_brute_force_without_broadcasts(spark, awkward_dir, name):
+    _, make_rows = EXPECTED[name]
+    assert_rows(jobs()[name](spark, awkward_dir), make_rows(Crawl(awkward_dir)))

@@ -3,7 +3,6 @@
 import pytest
 
 from rostrum.cli import jobs
-from rostrum.operators import skew, statements
 from rostrum.plans import (
     auditing_sql,
     crawling_sql,
@@ -14,7 +13,7 @@ from rostrum.plans import (
     scraping_sql,
     streams_sql,
 )
-from tests.support import assert_rows, final_plan, run_sql, settings
+from tests.support import assert_rows, final_plan, run_sql
 
 SQL_MODULES = (
     auditing_sql,
@@ -40,10 +39,8 @@ def test_job_matches_its_sql(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", ["upsert_release", "country_mentions", "serve_load_requests", "preview_head_and_tail"])
-def test_job_gives_the_same_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(statements, "MAX_FILTER_VALUES", 0)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        result = jobs()[name](spark, awkward_dir)
-        assert "Broadcast" not in final_plan(result)
-        assert_rows(result, run_sql(awkward_dir, SQL[name])[1])
+@pytest.mark.usefixtures("nothing_is_small")
+def test_job_matches_its_sql_without_broadcasts(spark, awkward_dir, name):
+    result = jobs()[name](spark, awkward_dir)
+    assert "Broadcast" not in final_plan(result)
+    assert_rows(result, run_sql(awkward_dir, SQL[name])[1])

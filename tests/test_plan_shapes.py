@@ -85,3 +85,12 @@ def test_pages_are_not_shuffled_when_the_fetch_log_is_bucketed_by_url(spark, sam
         plain, bucketed = scrape_urls(urls, fetches), scrape_urls(urls, spark.table("bucketed_fetches"))
         assert (shuffles(final_plan(plain)), shuffles(final_plan(bucketed))) == (2, 1)
     assert_rows(bucketed, plain.collect())
+
+
+def test_expanded_page_ranges_are_never_broadcast(plan):
+    assert "Broadcast" not in plan("harvest_links")
+
+
+@pytest.mark.parametrize("name", ["harvest_links", "scrape_records", "scrape_outcomes", "scrape_with_site_rules"])
+def test_repeated_fetches_are_dropped_before_pages_are_shuffled(plan, name):
+    assert re.search(r"Exchange hashpartitioning\(url.*\n.*Aggregate\(.*partial_max.*html", plan(name))

@@ -1,7 +1,8 @@
-"""Corrections for the misspelt values of made-up loader calls."""
+"""Made-up loader calls against the built-in catalog."""
 
 from rostrum import default_catalog
-from rostrum.operators.requests import suggested_corrections
+from rostrum.operators.requests import selected_files, suggested_corrections
+from rostrum.sources.countries import COUNTRY_FILES, LISTED_ALIASES
 from tests.support import assert_rows, table
 
 
@@ -12,3 +13,11 @@ def test_values_one_edit_from_a_name_are_corrected(spark):
     calls = table(spark, "load_requests", call, call, {"request_id": 2, "languages": ["GERMN"]})
     expected = [("country", value, 1, meant) for value, meant in (corrected | hopeless).items()]
     assert_rows(suggested_corrections(calls, default_catalog(spark)), [*expected, ("language", "germn", 2, "german")])
+
+
+def test_every_name_code_and_alias_selects_exactly_its_own_file(spark):
+    lines = (line.split(",") for line in COUNTRY_FILES.splitlines())
+    named = [(value, file) for file, _, *values in lines for value in values + LISTED_ALIASES.get(file, [])]
+    calls = ({"request_id": number, "countries": [value.swapcase()]} for number, (value, _) in enumerate(named))
+    selected = selected_files(table(spark, "load_requests", *calls), default_catalog(spark))
+    assert_rows(selected.select("request_id", "file_name"), enumerate(file for _, file in named))
