@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,6 +13,9 @@ from functools import cached_property
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+# Jobs of one application take turns between finding a name free and renaming a folder to it.
+_RENAMING = threading.Lock()
+
 
 class Folder:
     """A location that every machine of the cluster can reach. It need not exist yet."""
@@ -77,11 +81,12 @@ class Folder:
 
     def move_to(self, target: Folder) -> None:
         """Rename the folder in one step, or raise ``FileExistsError`` if another writer got there first."""
-        if target.exists():
-            raise FileExistsError(target.path)
-        if not self._fs.rename(self._path, target._path):
-            raise OSError(f"Could not rename {self.path} to {target.path}")
-        # Hadoop moves a folder *into* a target that appeared after the check above.
+        with _RENAMING:
+            if target.exists():
+                raise FileExistsError(target.path)
+            if not self._fs.rename(self._path, target._path):
+                raise OSError(f"Could not rename {self.path} to {target.path}")
+        # Hadoop moves a folder *into* a target that another application made after the check above.
         misplaced = target / self.name
         if misplaced.exists():
             self._fs.rename(misplaced._path, self._path)

@@ -1,6 +1,8 @@
 """Publishing releases, stacking mirrors and working folders."""
 
+from contextlib import suppress
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 from urllib.parse import quote
 
@@ -18,7 +20,7 @@ from rostrum.sources.filesystem import write_table
 from rostrum.sources.mirror import stack_files
 from rostrum.sources.release_store import lies_by_file
 from rostrum.sources.tables import read_version
-from rostrum.sources.workspace import materialize, shared_root
+from rostrum.sources.workspace import concurrently, materialize, shared_root
 from tests import awkward_tables
 from tests.support import assert_rows, settings, table
 
@@ -93,6 +95,24 @@ def test_a_table_is_never_overwritten(spark, folder):
     assert spark.read.parquet(folder.path).count() == 3
 
 
+def test_of_several_jobs_that_finish_the_same_folder_at_once_exactly_one_wins(spark, tmp_path):
+    start = Barrier(8)
+
+    def finish(job):
+        attempt, number = job
+        source = tmp_path / f"{attempt}-{number}" / "version"
+        source.mkdir(parents=True)
+        (source / str(number)).touch()
+        start.wait(timeout=60)
+        with suppress(FileExistsError):
+            Folder(spark, source).move_to(Folder(spark, tmp_path / attempt))
+            return str(number)
+
+    for attempt in "abcde":
+        winners = concurrently(spark, finish, [(attempt, number) for number in range(start.parties)])
+        assert [path.name for path in (tmp_path / attempt).rglob("*")] == [name for name in winners if name]
+
+
 def test_a_file_listed_twice_is_read_once(spark, folder):
     write_table(spark.range(3), folder / "a.parquet")
     assert stack_files(spark, [f"{folder.path}/a.parquet", f"file://{folder.path}//a.parquet/"]).count() == 3
