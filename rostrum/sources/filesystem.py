@@ -7,7 +7,7 @@ import posixpath
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
@@ -74,6 +74,22 @@ class Folder:
         modified_at = self._fs.getFileStatus(self._path).getModificationTime()
         return hashlib.sha256(f"{self.uri} {self.size_in_bytes()} {modified_at}".encode()).hexdigest()[:24]
 
+    def read_bytes(self) -> bytes:
+        """The content of the small file at the path."""
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readAllBytes())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Make a small new file at the path. It appears whole or not at all."""
+        with self.parent.staging() as staged:
+            with closing(self._fs.create(staged._path, False)) as stream:
+                stream.write(bytearray(content))
+            staged.move_to(self)
+
+    def create(self) -> None:
+        """Create the folder unless it exists."""
+        self._fs.mkdirs(self._path)
+
     def create_temporary(self) -> None:
         """Create the folder, to be removed when the application ends. An existing folder is left alone."""
         if not self.exists() and self._fs.mkdirs(self._path):
@@ -95,11 +111,22 @@ class Folder:
     @contextmanager
     def staging(self) -> Iterator[Folder]:
         """A new hidden subfolder to prepare output in. What has not been moved out by the end is discarded."""
-        staged = self / f"_staging-{uuid.uuid4().hex}"
+        staged = OwnFolder(self, "_staging-")
         try:
             yield staged
         finally:
-            self._fs.delete(staged._path, True)
+            staged.remove()
+
+
+class OwnFolder(Folder):
+    """A subfolder under a new random name. Only its maker can have put files there, so it may be removed again."""
+
+    def __init__(self, parent: Folder, prefix: str = ""):
+        super().__init__(parent.spark, f"{parent.path}/{prefix}{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        """Delete the folder with all that was written to it."""
+        self._fs.delete(self._path, True)
 
 
 def write_table(frame: DataFrame, target: Folder) -> DataFrame:

@@ -8,17 +8,23 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rostrum.sources.filesystem import Folder, write_table
+from rostrum.sources.filesystem import Folder, OwnFolder, write_table
 
 log = logging.getLogger(__name__)
 
 MAX_CONCURRENT_JOBS = 8
 
+# Intermediate tables are read a few times at most, so they get the quickest level of a compact codec.
+SCRATCH_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
+_STORED_IN: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -40,11 +46,15 @@ def _application_folder(spark: SparkSession) -> Folder:
     return Folder(spark, f"{shared_root(spark)}/rostrum-{context.applicationId}-{context.startTime}")
 
 
-def scratch_folder(spark: SparkSession, name: str | None = None) -> Folder:
-    """A place for intermediate data that lasts as long as the application; a new one unless it is named."""
+def _scratch_root(spark: SparkSession) -> Folder:
     scratch = _application_folder(spark) / "scratch"
     scratch.create_temporary()
-    return scratch / (name or uuid.uuid4().hex)
+    return scratch
+
+
+def scratch_folder(spark: SparkSession, name: str | None = None) -> Folder:
+    """A place for intermediate data that lasts as long as the application; a new one unless it is named."""
+    return _scratch_root(spark) / name if name else OwnFolder(_scratch_root(spark))
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> Folder:
@@ -61,17 +71,31 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     This cuts lineage in a way that survives the loss of executors, and gives later joins a measured size.
     """
-    path = scratch_folder(frame.sparkSession).path
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    folder = OwnFolder(_scratch_root(frame.sparkSession))
+    frame.write.options(**SCRATCH_OPTIONS).parquet(folder.path)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
+    _STORED_IN[stored] = folder
+    return stored
+
+
+def materialize_observing(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Materialize ``frame`` and, in the same job, compute the named aggregates over its rows."""
+    observation = Observation()
+    stored = materialize(frame.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return stored, observation.get
 
 
 def materialize_counting(frame: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
     """Materialize ``frame`` and, in the same job, count its rows that meet ``condition``."""
-    observation = Observation()
-    count = F.count("*") if condition is None else F.count_if(condition)
-    stored = materialize(frame.observe(observation, count.alias("n")))
-    return stored, observation.get["n"]
+    stored, observed = materialize_observing(frame, n=F.count("*") if condition is None else F.count_if(condition))
+    return stored, observed["n"]
+
+
+def discard(*stored: DataFrame) -> None:
+    """Free tables that ``materialize`` returned and that nothing will read again. Any other frame is left alone."""
+    for frame in stored:
+        if folder := _STORED_IN.pop(frame, None):
+            folder.remove()
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
