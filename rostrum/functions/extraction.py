@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
+from xml.etree.ElementTree import Element
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from rostrum.functions import markup, selectors
 from rostrum.functions.markup import parse_html
 from rostrum.functions.selectors import Selector
-from rostrum.schema import ddl
 
 # The two helpers travel with the function, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(markup)
@@ -33,35 +35,47 @@ def could_match(html: Column | str, selector: Selector) -> Column:
     return reduce(and_, spelt, F.lit(True)) | F.regexp_like(html, F.lit(_ESCAPED_NAME))
 
 
+class Reading(NamedTuple):
+    """Something other than a selector's matches to take from a parsed page, and the Arrow type of the result."""
+
+    read: Callable[[Element], object]
+    type: pa.DataType
+
+
 def select_from_html(
-    html: Column | str, fields: Mapping[str, Selector], overrides: Mapping[str, str] | None = None
+    html: Column | str,
+    fields: Mapping[str, Selector],
+    overrides: Mapping[str, str] | None = None,
+    readings: Mapping[str, Reading] | None = None,
 ) -> Column:
-    """Parse each page once and return a struct with one list of matches per field, and an ``error``.
+    """Parse each page once and return a struct with one list of matches per field, the ``readings`` and an ``error``.
 
     ``overrides`` maps a field to a column whose value, where it is not null, replaces the field's selector for
     that row. Null HTML matches nothing. A page that cannot be read matches nothing and has an ``error``.
     """
     fields, overrides = dict(fields), dict(overrides or {})
-    result_type = pa.struct([*((name, pa.list_(pa.string())) for name in fields), ("error", pa.string())])
+    readers = {name: reading.read for name, reading in (readings or {}).items()}
+    reading_types = {name: reading.type for name, reading in (readings or {}).items()}
+    result_type = pa.struct({**dict.fromkeys(fields, pa.list_(pa.string())), **reading_types, "error": pa.string()})
     nothing = dict.fromkeys(fields, ())
 
     def select(*columns: pa.Array) -> pa.Array:
-        rules: dict[tuple, dict[str, Selector]] = {}
+        rules: dict[tuple, dict[str, Callable[[Element], object]]] = {}
 
         def read(page: str | None, *sources: str | None) -> dict:
             try:
                 if sources not in rules:
                     own = {name: source for name, source in zip(overrides, sources) if source is not None}
-                    rules[sources] = fields | {name: fields[name].with_source(source) for name, source in own.items()}
+                    chosen = fields | {name: fields[name].with_source(source) for name, source in own.items()}
+                    rules[sources] = {name: selector.values for name, selector in chosen.items()} | readers
                 if page is None:
                     return nothing
                 document = parse_html(page)
-                return {name: selector.values(document) for name, selector in rules[sources].items()}
+                return {name: rule(document) for name, rule in rules[sources].items()}
             except Exception as error:
                 return {**nothing, "error": f"{type(error).__name__}: {error}"}
 
         return pa.array(list(map(read, *(column.to_pylist() for column in columns))), result_type)
 
-    returns = ddl({**dict.fromkeys(fields, "array<string>"), "error": "string"})
     # The function is deterministic. Saying otherwise stops the optimizer from copying it into every later filter.
-    return F.arrow_udf(select, returns).asNondeterministic()(html, *overrides.values())
+    return F.arrow_udf(select, from_arrow_type(result_type)).asNondeterministic()(html, *overrides.values())

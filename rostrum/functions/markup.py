@@ -11,7 +11,7 @@ import re
 from collections.abc import Container
 from html import unescape
 from html.entities import html5
-from itertools import pairwise, zip_longest
+from itertools import pairwise
 from xml.etree.ElementTree import Element, SubElement
 
 
@@ -53,39 +53,47 @@ END_SCOPES = {
     "li": SCOPE | {"ol", "ul"},
 }
 
-# As in browsers, elements nested deeper than this become siblings. None is lost.
-MAX_DEPTH = 512
-
-# How many unclosed formatting elements are carried into the next block. This affects no text.
-MAX_CARRIED = 32
-
-_RAW_TEXT = ("script", "style", "title", "textarea", "xmp", "iframe", "noembed", "noframes")
 _INSIDE_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
-_RAW_ELEMENT = "|".join(rf"{tag}(?=[\s/>]){_INSIDE_TAG}>.*?(?=</{tag}[\s/>]|\Z)" for tag in _RAW_TEXT)
 _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE
 _COMMENT = r"!--(?:-?>|.*?(?:--!?>|\Z))|(?:[!?]|/(?=.))[^>]*>?"
-_MARKUP = re.compile(rf"<(/[a-z]++>|{_RAW_ELEMENT}|/?[a-z][^\s/>]*+{_INSIDE_TAG}>?|{_COMMENT})", _FLAGS)
-_TAG = re.compile(rf"(/?)([a-z][^\s/>]*+)({_INSIDE_TAG})>(.*)", _FLAGS)
+_MARKUP = re.compile(rf"<(/[a-z]++>|/?[a-z][^\s/>]*+{_INSIDE_TAG}>?|{_COMMENT})", _FLAGS)
+_TAG = re.compile(rf"(/?)([a-z][^\s/>]*+)({_INSIDE_TAG})>", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
 _ENTITY = re.compile(r"&(#\w+;?|[a-z0-9]+[;=]?)", _FLAGS)
+_LONG_NUMBER = re.compile(r"&#(?=\d{8})0*(\d{1,8})\d*", _FLAGS)
+
+# Inside a script's comment, a nested script hides the next end tag.
+_SCRIPT_END = r"</script[\s/>]"
+_NESTED_SCRIPT = rf"<script[\s/>].*?(?:{_SCRIPT_END}|(?=-->)|\Z)"
+_SCRIPT_COMMENT = rf"<!(?=--)(?:[^<-]++|{_NESTED_SCRIPT}|(?!-->|{_SCRIPT_END}).)*+"
+
+# The elements whose content is not markup, each with the pattern of that content.
+_RAW_TEXT = {
+    name: re.compile(rf"(?:[^<]++|<(?!/{name}[\s/>]))*+", _FLAGS)
+    for name in ("style", "title", "textarea", "xmp", "iframe", "noembed", "noframes")
+} | {"script": re.compile(rf"(?:[^<]++|{_SCRIPT_COMMENT}|(?!{_SCRIPT_END})<)*+", _FLAGS)}
 
 _NOT_SIMPLY_CLOSED = FORMATTING | CELLS | _tags("head body")
 _NOT_SIMPLY_FILLED = TABLE_FRAME | _tags("head pre")
 
 
+def _decode(text: str) -> str:
+    """Replace character references. Eight digits are already out of range, so a longer number is cut to them."""
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
 class _Tag:
     """One piece of markup. Its ``name`` is empty for a comment, a doctype or a tag that was cut off."""
 
     def __init__(self, markup: str):
         match = _TAG.match(markup)
-        closing, name, source, content = match.groups() if match else ("", "", "", "")
+        closing, name, source = match.groups() if match else ("", "", "")
         self.name, self.closing, self.self_closing = name.lower(), bool(closing), source.endswith("/")
         self.childless = self.name in VOID or self.name in _RAW_TEXT
-        self.content = unescape(content) if self.name in ("title", "textarea") else content
         self.attributes: dict[str, str] = {}
         for key, *values in _ATTRIBUTE.findall(source):
             # Unlike in text, "&copy=1" and "&notes" are left alone here: they are usually part of a url.
-            value = _ENTITY.sub(lambda m: unescape(m[0]) if m[1][0] == "#" or m[1] in html5 else m[0], "".join(values))
+            value = _ENTITY.sub(lambda m: _decode(m[0]) if m[1][0] == "#" or m[1] in html5 else m[0], "".join(values))
             self.attributes.setdefault(key.lower(), value)
 
 
@@ -127,7 +135,7 @@ class _TreeBuilder:
         else:
             parent.text = (parent.text or "") + text
 
-    def start(self, tag: _Tag) -> None:
+    def start(self, tag: _Tag, content: str = "") -> None:
         name = tag.name
         if self.open[0].tag == "head" and name not in METADATA and name not in ("html", "head"):
             self.open[:] = [self.frame["body"]]
@@ -151,8 +159,8 @@ class _TreeBuilder:
                 self._end_formatting("a")
             self._reopen_formatting()
         element = self._insert(name, tag.attributes)
-        if tag.childless or (tag.self_closing and self._depth_of(("svg", "math"), ())):
-            element.text = tag.content
+        if tag.childless or self.closes_itself(tag):
+            element.text = content
             self._pop_to(len(self.open) - 1)
         elif name in FORMATTING:
             pending = self.formatting[-1]
@@ -160,7 +168,10 @@ class _TreeBuilder:
             if len(twins) == 3:
                 pending.remove(twins[0])
             pending.append(element)
-            del pending[:-MAX_CARRIED]
+
+    def closes_itself(self, tag: _Tag) -> bool:
+        """Whether a slash at the end of a start tag counts, which it does only in drawings and formulas."""
+        return tag.self_closing and self._depth_of(("svg", "math"), ()) > 0
 
     def end(self, name: str) -> None:
         if self.open[-1].tag == name and name not in _NOT_SIMPLY_CLOSED:
@@ -185,8 +196,6 @@ class _TreeBuilder:
         return current, len(current)
 
     def _insert(self, name: str, attributes: dict[str, str]) -> Element:
-        if len(self.open) >= MAX_DEPTH:
-            self._pop_to(MAX_DEPTH - 1)
         element = Element(name, attributes)
         if self.open[-1].tag in TABLE_FRAME and name not in TABLE_PARTS and name not in METADATA:
             parent, place = self._insertion_point()
@@ -233,9 +242,10 @@ class _TreeBuilder:
 
     def _reopen_formatting(self) -> None:
         pending = self.formatting[-1]
-        for place, element in enumerate(pending):
-            if element not in self.open:
-                pending[place] = self._insert(element.tag, element.attrib)
+        first = len(pending)
+        while first and pending[first - 1] not in reversed(self.open):
+            first -= 1
+        pending[first:] = [self._insert(element.tag, element.attrib) for element in pending[first:]]
 
     def _end_formatting(self, name: str) -> None:
         """End a formatting element. Blocks still open inside it move out, their text so far staying formatted."""
@@ -260,14 +270,20 @@ class _TreeBuilder:
 
 def parse_html(html: str) -> Element:
     """The document node of a page; its one child is ``html``. A page that is cut off keeps what it has."""
-    builder = _TreeBuilder()
-    pieces = _MARKUP.split(html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
-    for text, markup in zip_longest(pieces[::2], pieces[1::2], fillvalue=""):
-        if text:
-            builder.text(unescape(text))
-        tag = _SEEN_TAGS[markup]
+    html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    builder, place = _TreeBuilder(), 0
+    while markup := _MARKUP.search(html, place):
+        start, end = markup.span()
+        if start > place:
+            builder.text(_decode(html[place:start]))
+        tag, place = _SEEN_TAGS[markup[1]], end
         if tag.closing:
             builder.end(tag.name)
+        elif tag.name in _RAW_TEXT and not builder.closes_itself(tag):
+            place = _RAW_TEXT[tag.name].match(html, end).end()
+            builder.start(tag, _decode(html[end:place]) if tag.name in ("title", "textarea") else html[end:place])
         elif tag.name:
             builder.start(tag)
+    if place < len(html):
+        builder.text(_decode(html[place:]))
     return builder.document

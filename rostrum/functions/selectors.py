@@ -15,6 +15,7 @@ NAME = r"-?(?:[A-Za-z_]|[^\x00-\x7f])(?:[A-Za-z0-9_-]|[^\x00-\x7f])*+"
 _TAG = r"(?:\*|[A-Za-z][A-Za-z0-9-]*+)"
 _COMPOUND = rf"(?=[*#.A-Za-z])({_TAG})?+((?:[#.]{NAME})*+)"
 _PATH_STEP = rf"""(//?)({_TAG})(?:\[@id *= *("[^"]*"|'[^']*')\])?(?:\[([1-9][0-9]*)\])?"""
+_CLASS_NAME = re.compile(r"[^ \t\n\f\r]+")
 
 # Python and Java read these alike, so Spark can check a table of selectors without leaving the JVM.
 SUPPORTED = {
@@ -23,6 +24,12 @@ SUPPORTED = {
 }
 
 
+def classes_of(element: Element) -> list[str]:
+    """An element's class names. Only ASCII white space separates them."""
+    names = element.get("class")
+    return _CLASS_NAME.findall(names) if names else []
+
+
 class Step(NamedTuple):
     """One move down the tree, to children or to descendants at any depth, and what they must look like."""
 
@@ -46,7 +53,7 @@ class Step(NamedTuple):
         for name in self.ids:
             elements = [element for element in elements if element.get("id") == name]
         for name in self.classes:
-            elements = [element for element in elements if name in element.get("class", "").split()]
+            elements = [element for element in elements if name in classes_of(element)]
         return elements
 
 

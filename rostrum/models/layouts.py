@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from xml.etree.ElementTree import Element
 
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
@@ -18,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostrum.functions.dates import parse_date
-from rostrum.functions.markup import FORMATTING, HEADINGS, METADATA, STRUCTURAL, parse_html
-from rostrum.functions.selectors import NAME
+from rostrum.functions.extraction import Reading
+from rostrum.functions.markup import FORMATTING, HEADINGS, METADATA, STRUCTURAL
+from rostrum.functions.selectors import NAME, classes_of
 from rostrum.operators.pages import narrowed_to, pages_of
 from rostrum.operators.scraping import SITE_SELECTORS, STATEMENT_FIELDS, with_matches
 from rostrum.operators.skew import lookup, top_per_key
@@ -28,7 +30,7 @@ from rostrum.sources.workspace import materialize_counting
 _SUGGESTION_SCHEMA = "site_id bigint, field string, selector string, confidence double, n_pages bigint, coverage double"
 
 
-def propose_selectors(html: Column | str) -> Column:
+def proposed_selectors() -> Reading:
     """A page's candidate selectors, each with its ``syntax``, its last ``tag`` and the non-blank ``texts`` it finds.
 
     A candidate starts at the nearest ancestor with an id. It is a CSS child path, alone or with one of the
@@ -36,15 +38,15 @@ def propose_selectors(html: Column | str) -> Column:
     """
     entry = pa.struct({**dict.fromkeys(["syntax", "selector", "tag"], pa.string()), "texts": pa.list_(pa.string())})
 
-    def candidates(page: str | None) -> list[tuple]:
+    def candidates(document: Element) -> list[tuple]:
         found = defaultdict(list)
-        pending = [(parse_html(page or "").find("html/body"), "body", "/html/body")]
+        pending = [(document.find("html/body"), "body", "/html/body")]
         while pending:
             element, css, xpath = pending.pop()
             if re.fullmatch(NAME, element.get("id", "")):
                 css, xpath = f"#{element.get('id')}", f'//*[@id="{element.get("id")}"]'
             if not any(child.tag in STRUCTURAL for child in element) and (text := "".join(element.itertext())).strip():
-                classes = {f".{name}" for name in element.get("class", "").split() if re.fullmatch(NAME, name)}
+                classes = {f".{name}" for name in classes_of(element) if re.fullmatch(NAME, name)}
                 for key in [("xpath", xpath), ("css", css), *(("css", css + name) for name in classes)]:
                     found[*key, element.tag].append(text)
             seen, children = Counter(), []
@@ -55,11 +57,7 @@ def propose_selectors(html: Column | str) -> Column:
             pending.extend(reversed(children))
         return [(*key, texts) for key, texts in found.items()]
 
-    def propose(pages: pa.Array) -> pa.Array:
-        return pa.array(map(candidates, pages.to_pylist()), pa.list_(entry))
-
-    returns = "array<struct<syntax: string, selector: string, tag: string, texts: array<string>>>"
-    return F.arrow_udf(propose, returns).asNondeterministic()(html)
+    return Reading(candidates, pa.list_(entry))
 
 
 def _profile_candidates(pages: DataFrame) -> DataFrame:
@@ -67,7 +65,7 @@ def _profile_candidates(pages: DataFrame) -> DataFrame:
 
     The label is the 1-based number of the field whose matches the candidate reproduces, or 0.
     """
-    parsed = with_matches(pages.withColumn("candidates", propose_selectors("html")), STATEMENT_FIELDS, SITE_SELECTORS)
+    parsed = with_matches(pages, STATEMENT_FIELDS, SITE_SELECTORS, {"candidates": proposed_selectors()})
     missing = F.array_compact(F.array(*(F.when(F.array_size(name) == 0, name) for name in STATEMENT_FIELDS)))
 
     def describe(candidate: Column) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.functions.extraction import could_match, select_from_html
+from rostrum.functions.extraction import Reading, could_match, select_from_html
 from rostrum.functions.lists import all_filled, record_count
 from rostrum.functions.selectors import SUPPORTED, Selector, css, xpath
 from rostrum.operators.pages import attempted_urls, current_pages, narrowed_to, pages_of
@@ -27,10 +27,15 @@ STATEMENT_FIELDS = {
 SITE_SELECTORS = {"text": "text_css", "title": "title_xpath", "date": "date_css"}
 
 
-def with_matches(pages: DataFrame, fields: Fields, overrides: Mapping[str, str] | None = None) -> DataFrame:
-    """Replace the ``html`` column by one list of matches per field and an ``error``. Streams work too."""
+def with_matches(
+    pages: DataFrame,
+    fields: Fields,
+    overrides: Mapping[str, str] | None = None,
+    readings: Mapping[str, Reading] | None = None,
+) -> DataFrame:
+    """Replace ``html`` by one list of matches per field, any further ``readings`` and an ``error``."""
     others = [name for name in pages.columns if name != "html"]
-    parsed = pages.select(*others, select_from_html("html", fields, overrides).alias("_matches"))
+    parsed = pages.select(*others, select_from_html("html", fields, overrides, readings).alias("_matches"))
     return parsed.select(*others, "_matches.*")
 
 
@@ -56,12 +61,11 @@ def scrape_pages(
 ) -> DataFrame:
     """Like :func:`with_matches`, adding ``n_records`` and a ``status``, so that a bad page is a row and not a failure.
 
-    The status is ``empty_page``, ``unreadable``, ``missing_field``, ``misaligned`` or ``ok``.
+    The status is ``empty_page``, ``missing_field``, ``misaligned`` or ``ok``. A page with an ``error`` has no fields.
     """
     matched = with_matches(pages.withColumn("_blank", F.coalesce(F.col("html") == "", F.lit(True))), fields, overrides)
     status = (
         F.when(F.col("_blank"), "empty_page")
-        .when(F.col("error").isNotNull(), "unreadable")
         .when(~all_filled(fields), "missing_field")
         .when(F.col("n_records") == 0, "misaligned")
         .otherwise("ok")

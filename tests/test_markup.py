@@ -25,6 +25,9 @@ REPAIRS = {
     "<span><div>a</span>b</div>": "<span><div>ab</div></span>",
     "<div/>a": "<div>a</div>",
     "<svg><path/><path/></svg>a": "<svg><path></path><path></path></svg>a",
+    "<svg><title/></svg><p>a": "<svg><title></title></svg><p>a</p>",
+    "a<script src=x/><p>no</script>b": 'a<script src="x/">&lt;p&gt;no</script>b',
+    "a&#" + "9" * 5_000 + ";&#" + "0" * 5_000 + "98;": "a\ufffdb",
     "<select><option>a<option>b</select>": "<select><option>a</option><option>b</option></select>",
     "<table><td>1<td>2<tr><td>3": "<table><tbody><tr><td>1</td><td>2</td></tr><tr><td>3</td></tr></tbody></table>",
     "<table>x<i>y</i><tr><td>1</table>": "x<i>y</i><table><tbody><tr><td>1</td></tr></tbody></table>",
@@ -49,7 +52,7 @@ PAGE = parse_html(
 )
 
 
-@pytest.mark.parametrize("html", REPAIRS)
+@pytest.mark.parametrize("html", REPAIRS, ids=lambda html: html[:40])
 def test_markup_is_repaired_as_in_browsers(html):
     body = parse_html(html).find("html/body")
     assert tostring(body, encoding="unicode", short_empty_elements=False) == f"<body>{REPAIRS[html]}</body>"
@@ -60,6 +63,25 @@ def test_nothing_is_lost_from_very_deep_or_very_long_pages():
     assert css("article > p").values(parse_html("<article>" + "<p><b>x" * 20_000)) == ["x"] * 20_000
 
 
+def test_deep_nesting_and_many_open_formatting_elements_change_no_match():
+    nested = "<div>" * 5_000 + "</div>" * 5_000
+    assert css("#inner > article > p").values(parse_html(f"<div id=inner>{nested}<article><p>x")) == ["x"]
+    fonts = "".join(f"<font size={size}>" for size in range(200))
+    assert css("a").values(parse_html(f"<p><a href=1>x{fonts}<p>y")) == ["x", "y"]
+
+
+@pytest.mark.parametrize(
+    "script",
+    ["<!--<script>x</script><p>decoy</p>-->", "<!--<script>--><p>decoy", "<!-- <p>decoy", "<!--><script><p>decoy"],
+)
+def test_a_script_ends_where_the_standard_says(script):
+    assert css("p").values(parse_html(f"<script>{script}</script><p>real")) == ["real"]
+
+
+def test_only_ascii_white_space_separates_classes():
+    assert css(".b").values(parse_html("<p class='a\u00a0b'>1<p class='a\tb'>2<p class='a\x1cb'>3")) == ["2"]
+
+
 _TAGS = "a b p div span li ul table tbody tr td caption col select option button h1 br head body".split()
 
 
