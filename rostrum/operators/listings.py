@@ -19,8 +19,16 @@ POLL_ORDER = ("fetched_at", "listing_id")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A decoy is a string that starts like an object and is not a key's value. The search walks the text token by token.
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_DECOY_START = r'"(?:\s|\\[nrt]|\\u00(?:20|0[9aAdD]))*+(?:\{|\\u007[bB])'
+_SOUND_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+_UP_TO_A_DECOY = (
+    rf'\G((?:[^":]++|:\s*+(?:"{_STRING_CONTENT}")?+|(?!{_DECOY_START})"{_STRING_CONTENT}")*+)(?:("){_SOUND_CONTENT}")?'
+)
+
 
-def _whole_json(json: str, kind: str) -> Column:
+def _whole_json(json: Column | str, kind: str) -> Column:
     """Read a text that is exactly one JSON value of type ``kind``, else null.
 
     ``from_json`` ignores whatever follows the first value, so the text is read as the first item of a list.
@@ -29,18 +37,27 @@ def _whole_json(json: str, kind: str) -> Column:
     return F.get(F.transform(F.array(items), lambda parsed: F.when(F.array_size(parsed) == 2, parsed[0])), 0)
 
 
+def _objects_only(json: str) -> Column:
+    """The JSON text with every string emptied that could pass for an object.
+
+    Items are read as text so that an odd one spoils no other, and there a string loses its quotes.
+    """
+    emptied = F.regexp_replace(json, _UP_TO_A_DECOY, "$1$2$2")
+    return F.when(F.regexp_like(json, F.lit(_DECOY_START)), emptied).otherwise(F.col(json))
+
+
 def _text(field: Column) -> Column:
     return F.coalesce(field, F.lit(""))
 
 
 def parse_listings(listings: DataFrame) -> DataFrame:
     """Replace the JSON texts by ``elements``, the array's items as text (null if unreadable), and ``latest_tag``."""
-    tag = F.from_json(_whole_json("latest_json", "string"), "tag_name variant")["tag_name"]
+    tag = F.from_json(_whole_json(_objects_only("latest_json"), "string"), "tag_name variant")["tag_name"]
     return listings.select(
         "listing_id",
         "repo",
         "fetched_at",
-        computed_once(_whole_json("releases_json", "array<string>")).alias("elements"),
+        computed_once(_whole_json(_objects_only("releases_json"), "array<string>")).alias("elements"),
         F.when(F.schema_of_variant(tag) == "STRING", tag.cast("string")).alias("latest_tag"),
     )
 
