@@ -6,40 +6,47 @@ double the length of their jumps in every pass and need about log2 of a chain's
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
-import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostrum.operators.skew import lookup
-from rostrum.sources.workspace import concurrently, materialize, materialize_counting
+from rostrum.sources.workspace import concurrently, discard, materialize, materialize_counting
 
-# Up to this many nodes, a graph has at most a quarter of a million edges and PageRank is solved directly.
-DIRECT_SOLVE_NODES = 500
+# A table that grows in every pass is folded into one when it has this many additions.
+ADDITIONS_PER_FOLD = 6
+
+ITERATIONS_PER_PASS = 8
+
+
+def _stacked(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
 
 
 def follow_to_end(pointers: DataFrame) -> DataFrame:
     """For ``(node, target)`` rows, one per node, the last ``target`` of each node's chain and the ``hops`` to it.
 
-    Both are null where the chain runs into a cycle.
+    Both are null where the chain runs into a cycle. A chain that has ended is not written again.
     """
-    pending = ~F.col("ended")
     first_hops = pointers.select("node", "target", F.lit(1).cast("bigint").alias("hops"), F.lit(False).alias("ended"))
     state, n_pending = materialize_counting(first_hops)
+    ended = []
     while n_pending:
-        onward = state.select(F.col("node").alias("target"), F.struct("target", "hops", "ended").alias("next"))
-        advanced = lookup(state.where(pending), onward, ["target"]).select(
+        onward = _stacked([state, *ended]).select("node", F.struct("target", "hops", "ended")).toDF("target", "next")
+        advanced = lookup(state.where("not ended"), onward, ["target"]).select(
             "node",
             F.coalesce("next.target", "target").alias("target"),
             (F.col("hops") + F.coalesce("next.hops", F.lit(0))).alias("hops"),
             F.coalesce("next.ended", F.lit(True)).alias("ended"),
         )
-        state, n_left = materialize_counting(state.where("ended").unionByName(advanced), pending)
+        ended.append(state.where("ended"))
+        state, n_left = materialize_counting(advanced, ~F.col("ended"))
         # While any open chain has an end, the node nearest to it gets there in the next pass.
         n_pending = n_left if n_left < n_pending else 0
-    return state.select("node", *(F.when(F.col("ended"), F.col(name)).alias(name) for name in ("target", "hops")))
+    chains = _stacked([state, *ended])
+    return chains.select("node", *(F.when(F.col("ended"), F.col(name)).alias(name) for name in ("target", "hops")))
 
 
 def _advance(reached: DataFrame, edges: DataFrame) -> DataFrame:
@@ -73,11 +80,13 @@ def walk(starts: DataFrame, pointers: DataFrame) -> DataFrame:
     jumps = _unit_length(pointers)
     while True:
         grown = visited.unionByName(_advance(visited, jumps)).groupBy("source", "node").agg(F.min("distance"))
-        grown = grown.toDF("source", "node", "distance")
+        grown, superseded = grown.toDF("source", "node", "distance"), (visited, jumps)
         (visited, n_now), (jumps, n_jumps) = concurrently(
             starts.sparkSession, materialize_counting, [grown, _doubled(jumps)]
         )
+        discard(*superseded)
         if n_now == n_visited or not n_jumps:
+            discard(jumps)
             return visited
         n_visited = n_now
 
@@ -94,6 +103,38 @@ def _improvements(reached: DataFrame, known: DataFrame) -> DataFrame:
     return reached.join(earlier, beaten, "left_anti")
 
 
+class _GrowingTable:
+    """Stored rows that every pass adds to and joins on ``node``, with a plan whose size does not grow.
+
+    The bulk is cached in partitions by ``node``, so joins do not shuffle it. A lost executor's share is read again.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self._stored, self._additions = rows, []
+        self._bulk = self._by_node(rows)
+
+    @staticmethod
+    def _by_node(rows: DataFrame) -> DataFrame:
+        return rows.repartition("node").sortWithinPartitions("node").persist(StorageLevel.MEMORY_AND_DISK)
+
+    def parts(self) -> list[DataFrame]:
+        """The bulk and, if there are any, the rows added since it was last folded."""
+        return [self._bulk, _stacked(self._additions)] if self._additions else [self._bulk]
+
+    def add(self, stored: DataFrame) -> None:
+        """Take over a materialized table. It stays readable at least until the next call."""
+        if len(self._additions) == ADDITIONS_PER_FOLD:
+            folded = materialize(_stacked(self.parts()))
+            self.release()
+            self._stored, self._additions, self._bulk = folded, [], self._by_node(folded)
+        self._additions.append(stored)
+
+    def release(self) -> None:
+        """Free the cache and the stored tables."""
+        self._bulk.unpersist()
+        discard(self._stored, *self._additions)
+
+
 def nearest_starts(starts: DataFrame, edges: DataFrame, chains: DataFrame) -> DataFrame:
     """For each reachable ``node``, its ``distance`` from the nearest start and the lowest ``source`` that near.
 
@@ -103,58 +144,62 @@ def nearest_starts(starts: DataFrame, edges: DataFrame, chains: DataFrame) -> Da
     """
     spark = starts.sparkSession
     frontier, jumps = concurrently(spark, materialize, [_nearest(_at_start(starts)), _unit_length(chains)])
-    found, routes = [frontier], [_unit_length(edges)]
-    doubling = True
+    known, routes = _GrowingTable(frontier), _GrowingTable(_unit_length(edges))
+    single_steps, jump_length, doubling = jumps, 1, True
     while True:
-        known = reduce(DataFrame.unionByName, found)
-        reached = _nearest(_advance(frontier, reduce(DataFrame.unionByName, routes)))
-        work = [_improvements(reached, known)] + ([_doubled(jumps)] if doubling else [])
+        reached = _nearest(_stacked([_advance(frontier, part) for part in routes.parts()]))
+        work = [reduce(_improvements, known.parts(), reached)] + ([_doubled(jumps)] if doubling else [])
         (frontier, n_improved), *longer = concurrently(spark, materialize_counting, work)
-        if not n_improved:
-            return _nearest(known)
-        found.append(frontier)
+        known.add(frontier)
         if doubling:
-            jumps, n_jumps = longer[0]
+            (jumps, n_jumps), jump_length = longer[0], 2 * jump_length
             # Only a path with more jumps than a jump is long has room for one of twice the length.
-            doubling = n_jumps > 2 ** len(routes)
-            routes.append(jumps)
+            doubling = n_jumps > jump_length
+            routes.add(jumps)
+        if not n_improved:
+            break
+    nearest = materialize(_nearest(_stacked(known.parts())))
+    known.release()
+    routes.release()
+    discard(single_steps)
+    return nearest
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
-    """The weighted PageRank ``score`` of each ``node``, from ``(node, target, weight)`` edges, one per pair.
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
+    """The weighted PageRank ``score`` of each non-null ``node``, from ``(node, target, weight)`` edges, one per pair.
 
-    Edges that leave or enter unlisted nodes are ignored. A node without edges shares its score evenly.
+    Edges that leave or enter unlisted nodes are ignored. A node without edges shares its score evenly. The iteration
+    ends when a pass moves no score by more than the share ``tolerance``.
     """
-    nodes, n_nodes = materialize_counting(nodes.select("node"))
-    inside = edges.join(nodes, "node", "left_semi").join(nodes.toDF("target"), "target", "left_semi")
-    if n_nodes <= DIRECT_SOLVE_NODES:
-        return _solve_page_rank(nodes, inside, damping)
-
-    inside = materialize(inside)
-    totals = inside.groupBy("node").agg(F.sum("weight").alias("total"))
-    share = F.col("weight") / F.col("total")
-    shares = materialize(lookup(inside, totals, ["node"]).select("node", "target", share.alias("share")))
-    # Solving x = 1 + damping * P'x and scaling x to sum to 1 accounts for both teleports and dead ends.
-    # Each pass adds the next term of the series for x.
-    state = nodes.select("node", F.lit(1.0).alias("score"), F.lit(1.0).alias("term"))
-    for _ in range(math.ceil(math.log(tolerance) / math.log(damping))):
-        passed = damping * F.sum(F.col("term") * F.col("share"))
-        inflow = shares.join(state, "node").groupBy(F.col("target").alias("node")).agg(passed.alias("term"))
-        updated = state.drop("term").join(inflow, "node", "left").fillna({"term": 0.0})
-        updated = updated.withColumn("score", F.col("score") + F.col("term"))
-        state, n_moving = materialize_counting(updated, F.col("term") > tolerance * F.col("score"))
-        if not n_moving:
-            break
-    return state.select("node", (F.col("score") / state.agg(F.sum("score")).scalar()).alias("score"))
-
-
-def _solve_page_rank(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    place = {node: index for index, (node,) in enumerate(nodes.collect())}
-    weights = np.zeros((len(place), len(place)))
-    for node, target, weight in edges.select("node", "target", "weight").collect():
-        weights[place[node], place[target]] = weight
-    totals = weights.sum(axis=1, keepdims=True)
-    shares = np.divide(weights, totals, out=np.zeros_like(weights), where=totals > 0)
-    scores = np.linalg.solve(np.eye(len(place)) - damping * shares.T, np.ones(len(place)))
-    schema = nodes.withColumn("score", F.lit(0.0)).schema
-    return nodes.sparkSession.createDataFrame(list(zip(place, (scores / scores.sum()).tolist())), schema)
+    nodes, n_nodes = materialize_counting(nodes.select("node").dropna())
+    inside = materialize(edges.join(nodes, "node", "left_semi").join(nodes.toDF("target"), "target", "left_semi"))
+    moves = materialize(_moves(nodes, max(n_nodes, 1), inside, damping))
+    state, n_moving = nodes.withColumn("score", F.lit(1.0)), n_nodes
+    while n_moving:
+        scores = state.select("node", "score")
+        for _ in range(ITERATIONS_PER_PASS):
+            passed = lookup(moves, scores, ["node"], "inner").groupBy(F.col("target").alias("node"))
+            scores = passed.agg(F.sum(F.col("score") * F.col("share")).alias("score"))
+        compared = lookup(scores, state.select("node", F.col("score").alias("before")), ["node"])
+        moving = F.abs(F.col("score") - F.col("before")) > tolerance * F.col("score")
+        superseded, (state, n_moving) = state, materialize_counting(compared, moving)
+        discard(superseded)
+    discard(inside, moves)
+    ranked = state.dropna(subset="node")
+    return ranked.select("node", (F.col("score") / ranked.agg(F.sum("score")).scalar()).alias("score"))
+
+
+def _moves(nodes: DataFrame, n_nodes: int, edges: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its score that each ``node`` passes to each ``target``.
+
+    Teleports and dead ends go through a hub, the null node, so that an iteration is one join and one sum. The hub
+    holds some of its score back, without which the scores of a graph of dead ends would swing for ever.
+    """
+    totals = edges.groupBy("node").agg(F.sum("weight").alias("total"))
+    hub, held_back = F.lit(None).cast(nodes.schema["node"].dataType), 1 / 3
+    along = lookup(edges, totals, ["node"]).select("node", "target", damping * F.col("weight") / F.col("total"))
+    leaving = F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping)
+    to_hub = nodes.join(totals, "node", "left").select("node", hub, leaving)
+    from_hub = nodes.select(hub, "node", F.lit((1 - held_back) / n_nodes))
+    staying = nodes.sparkSession.range(1).select(hub, hub, F.lit(held_back))
+    return reduce(DataFrame.union, [along, to_hub, from_hub, staying]).toDF("node", "target", "share")

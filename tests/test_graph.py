@@ -8,6 +8,7 @@ import pytest
 
 from rostrum.operators import graph
 from rostrum.operators.links import click_depths
+from rostrum.sources.workspace import scratch_folder
 from tests.support import assert_rows, at, table
 
 EDGES = "node int, target int"
@@ -82,9 +83,24 @@ def test_long_archives_without_next_links_take_few_passes(spark, passes, name_of
     assert len(passes) < 20
 
 
-@pytest.mark.parametrize("direct_solve_nodes", [graph.DIRECT_SOLVE_NODES, 0])
-def test_page_rank_is_the_fixed_point(spark, monkeypatch, direct_solve_nodes):
-    monkeypatch.setattr(graph, "DIRECT_SOLVE_NODES", direct_solve_nodes)
+def test_a_path_without_shortcuts_keeps_plans_small_and_frees_its_passes(spark, monkeypatch):
+    monkeypatch.setattr(graph, "ADDITIONS_PER_FOLD", 2)
+    scans, store = [], graph.materialize_counting
+
+    def count_scans(frame):
+        scans.append(frame._jdf.queryExecution().optimizedPlan().collectLeaves().size())
+        return store(frame)
+
+    monkeypatch.setattr(graph, "materialize_counting", count_scans)
+    scratch = scratch_folder(spark).parent
+    n_stored = len(scratch.children())
+    edges = spark.createDataFrame([(node, node + 1) for node in range(12)], EDGES)
+    nearest = graph.nearest_starts(spark.createDataFrame([(1, 0)], STARTS), edges, edges.limit(0))
+    assert_rows(nearest, [(1, node, node) for node in range(13)])
+    assert max(scans[6:]) <= max(scans[:6]) and len(scratch.children()) == n_stored + 1
+
+
+def test_page_rank_is_the_fixed_point(spark):
     edges = [(0, 1, 1), (0, 2, 9), (1, 0, 1), (1, 2, 5), (3, 0, 2), (0, 99, 50), (99, 1, 50)]
     shares = np.array([[0, 0.1, 0.9, 0, 0], [1 / 6, 0, 5 / 6, 0, 0], [0.2] * 5, [1, 0, 0, 0, 0], [0.2] * 5])
     nodes = spark.range(5).selectExpr("int(id) AS node")
@@ -92,3 +108,10 @@ def test_page_rank_is_the_fixed_point(spark, monkeypatch, direct_solve_nodes):
     scores = np.array([score for _, score in sorted(ranked.collect())])
     assert scores.sum() == pytest.approx(1)
     assert scores == pytest.approx(0.15 / 5 + 0.85 * scores @ shares, abs=1e-11)
+
+
+@pytest.mark.parametrize("n_nodes", [0, 4])
+def test_page_rank_without_edges_is_even(spark, n_nodes):
+    nodes = spark.range(n_nodes).selectExpr("int(id) AS node")
+    ranked = graph.page_rank(nodes, spark.createDataFrame([], f"{EDGES}, weight bigint"))
+    assert_rows(ranked, [(node, 1 / n_nodes) for node in range(n_nodes)])
