@@ -32,9 +32,9 @@ class RecordScraper(StreamJob):
         self.failures = BatchTable(folder / "failures", "fetch_id bigint, url string, status string")
 
     def prepare(self, fetches: DataFrame) -> DataFrame:
-        pages = fetches.where(succeeded()).select(*FETCH_ORDER, "url", "html")
-        new_pages = first_arrivals(pages, "fetch_id", "fetched_at", self.max_lateness)
-        return scrape_pages(new_pages.drop("fetched_at"), self.fields)
+        # Parsing the few copies costs less than shuffling every page to find them.
+        scraped = scrape_pages(fetches.where(succeeded()).select(*FETCH_ORDER, "url", "html"), self.fields)
+        return first_arrivals(scraped, "fetch_id", "fetched_at", self.max_lateness).drop("fetched_at")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with kept_in_memory(batch):
@@ -46,7 +46,11 @@ class RecordScraper(StreamJob):
 
 
 class PageStore(StreamJob):
-    """Keeps one row per url: its latest fetch and its latest page, by fetch time and never by arrival."""
+    """Keeps one row per url: its latest fetch and its latest page, by fetch time and never by arrival.
+
+    Copies cannot change which fetch is the latest, so only the counting of fetches goes through the state store, and
+    only the count leaves out what comes later than ``max_lateness``. HTML is shuffled once, by url.
+    """
 
     def __init__(self, folder: Folder, max_lateness: str | None = None):
         super().__init__(folder)
@@ -55,7 +59,7 @@ class PageStore(StreamJob):
             "url string, n_fetches bigint, latest struct<fetched_at: timestamp, fetch_id: bigint, status: int>, "
             "page struct<fetched_at: timestamp, fetch_id: bigint, html: string>"
         )
-        self.pages = BatchTable(folder / "pages", schema, self._merge)
+        self.pages = BatchTable(folder / "pages", schema, self._merge, sparse_key="url")
 
     @staticmethod
     def _merge(rows: DataFrame) -> DataFrame:
@@ -64,12 +68,14 @@ class PageStore(StreamJob):
         )
 
     def prepare(self, fetches: DataFrame) -> DataFrame:
-        return first_arrivals(fetches, "fetch_id", "fetched_at", self.max_lateness).select(
+        arrivals = first_arrivals(fetches.select("url", *FETCH_ORDER), "fetch_id", "fetched_at", self.max_lateness)
+        contents = fetches.select(
             "url",
-            F.lit(1).alias("n_fetches"),
+            F.lit(0).alias("n_fetches"),
             F.struct(*FETCH_ORDER, "status").alias("latest"),
             F.when(succeeded(), F.struct(*FETCH_ORDER, "html")).alias("page"),
         )
+        return contents.unionByName(arrivals.select("url", F.lit(1).alias("n_fetches")), allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.pages.write(batch, batch_id)

@@ -6,8 +6,6 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,19 +16,12 @@ def first_arrivals(events: DataFrame, event_id: str, event_time: str, max_latene
     """Drop the copies of each event from a stream.
 
     Without ``max_lateness`` every id stays in Spark's state store, so an event counts however late it comes. With
-    an interval such as ``"7 days"`` the state is bounded, and events that are later than that are dropped.
+    an interval such as ``"7 days"`` the state is bounded, and events that are later than that are dropped. Rows are
+    shuffled by id, so pass only the columns that are needed. The size of a micro-batch bounds a flood of copies.
     """
-
-    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[event_id].to_numpy(), return_index=True)
-            yield batch.take(firsts)
-
-    # The state store takes rows as they come. Thinning them first keeps a flood of copies away from its one task.
-    thinned = events.mapInArrow(without_copies, events.schema)
     if max_lateness is None:
-        return thinned.dropDuplicates([event_id])
-    return thinned.withWatermark(event_time, max_lateness).dropDuplicates([event_id, event_time])
+        return events.dropDuplicates([event_id])
+    return events.withWatermark(event_time, max_lateness).dropDuplicates([event_id, event_time])
 
 
 @contextmanager

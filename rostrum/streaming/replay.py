@@ -9,11 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from rostrum.sources.filesystem import Folder, write_table
 from rostrum.sources.tables import SCHEMAS, read_table, table_folder
 
+BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+
 _BYTES_PER_PIECE = 8 * 1024 * 1024
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, job_folder: Folder, batches: int = 3) -> DataFrame:
-    """Stream a table with its declared schema in about ``batches`` micro-batches.
+def replay_table(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    job_folder: Folder,
+    batches: int = 3,
+    max_batch_bytes: int | None = None,
+) -> DataFrame:
+    """Stream a table with its declared schema in at least about ``batches`` micro-batches.
+
+    No batch of several files exceeds ``max_batch_bytes``, by default ``BATCH_BYTES_PER_CORE`` for every core.
 
     Spark's file source hands over whole files. A table of enough files is read where it lies. One with too few is
     first dealt into more under ``job_folder``, where a restarted job finds them again. If such a table has changed
@@ -27,5 +38,8 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, job_folder: Fold
         source, path = copies / source.stamp(), copies.path
         if not source.exists():
             write_table(read_table(spark, data_dir, name).repartition(n_pieces), source)
-    options = {"maxFilesPerTrigger": max(1, source.file_count() // batches), "recursiveFileLookup": True}
+    # Half a file to spare lets a batch take its share of files although they differ a little in size.
+    share = source.size_in_bytes() * (1 / batches + 0.5 / max(source.file_count(), 1))
+    limit = max_batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    options = {"maxBytesPerTrigger": max(1, min(int(share), limit)), "recursiveFileLookup": True}
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)

@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from rostrum.operators.bloom import KeyFilter
 from rostrum.sources.filesystem import Folder, write_table
 
 
@@ -21,7 +22,8 @@ class BatchTable:
     """A table that grows by one atomically written folder per micro-batch, so a replayed batch changes nothing.
 
     With a ``merge`` function that reduces rows to one per key, writes are upserts: each batch stores only its own
-    merged changes, and reading merges across batches.
+    merged changes, and reading merges across batches. For wide rows that are seldom updated, name their key in
+    ``sparse_key``: reading then shuffles only the rows whose key is in several folders.
 
     Every ``compact_after`` folders of one size are combined into a larger one, in order of ``sort_by`` if given.
     A table of n batches thus has about log n folders, and no row is rewritten more than about log n times.
@@ -34,6 +36,7 @@ class BatchTable:
         merge: Callable[[DataFrame], DataFrame] | None = None,
         compact_after: int = 16,
         sort_by: str | None = None,
+        sparse_key: str | None = None,
     ):
         if compact_after < 2:
             raise ValueError(f"compact_after must be at least 2, not {compact_after}")
@@ -42,6 +45,7 @@ class BatchTable:
         self.merge = merge or (lambda rows: rows)
         self.compact_after = compact_after
         self.sort_by = sort_by
+        self.sparse_key = sparse_key
 
     def write(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows, unless an earlier attempt at the batch already did, and return them as stored."""
@@ -92,4 +96,8 @@ class BatchTable:
 
     def _merged(self, parts: Iterable[_Part]) -> DataFrame:
         stored = self._scan(parts)
-        return self.merge(stored).select(*stored.columns)
+        if self.sparse_key is None:
+            return self.merge(stored).select(*stored.columns)
+        updated = KeyFilter(stored.groupBy(self.sparse_key).count().where("count > 1").drop("count"), stored.count())
+        merged = self.merge(updated.passing(stored, self.sparse_key))
+        return updated.failing(stored, self.sparse_key).unionByName(merged)

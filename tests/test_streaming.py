@@ -14,7 +14,7 @@ from rostrum.streaming.fetches import FetchHealth, PageStore, QueueFulfilment, R
 from rostrum.streaming.replay import replay_table
 from rostrum.streaming.sink import BatchTable
 from tests import awkward_tables
-from tests.support import assert_rows, at, table
+from tests.support import assert_rows, at, final_plan, table
 
 STREAMS = {
     "stream_scrape_records": (RecordScraper, ["fetched_pages"]),
@@ -59,6 +59,20 @@ def test_pages_without_records_and_unusable_deliveries_go_to_side_tables(spark,
     assert_rows(staging.quarantine.read().select("delivery_id"), [(3,), (4,), (7,), (9,), (10,), (11,), (12,)])
 
 
+def test_the_page_store_counts_in_the_jvm_and_shuffles_no_html_to_do_so(spark, awkward_dir, folder):
+    plan = final_plan(PageStore(folder).prepare(read_table(spark, awkward_dir, "fetched_pages")))
+    assert "Python" not in plan and "Arrow" not in plan
+    assert plan.count("Exchange") == 1 and "html" not in plan.partition("Exchange")[2]
+
+
+def test_batches_are_bounded_in_bytes(spark, awkward_dir, folder, tmp_path):
+    fetches = read_table(spark, awkward_dir, "fetched_pages")
+    fetches.repartition(5).write.parquet(str(tmp_path / "fetched_pages.parquet"))
+    health = FetchHealth(folder)
+    health.catch_up(replay_table(spark, str(tmp_path), "fetched_pages", folder, batches=1, max_batch_bytes=1))
+    assert len(health.hours.folder.children()) == 5
+
+
 def test_compaction_keeps_the_merged_table_and_frees_old_batches(spark, folder):
     totals = BatchTable(folder, "id bigint, n bigint", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), 3)
     assert totals.read().isEmpty()
