@@ -4,25 +4,32 @@ The scale is the direction along which their vocabularies differ most; it closel
 model (Lowe, "Understanding Wordscores", 2008). Each file and language has its own scale, with mean 0 and variance
 1 over its words, so positions compare within one scale only. The earliest executive is put on the negative side.
 
-The best documented executives, normally all of them, are the anchors from which each word gets a score. Every
-executive's position is then the mean score of their words.
+A word's score is the mean position of those who use it and an executive's position the mean score of their words.
+Both means are joins and sums over ``(executive, word, count)``, repeated on a block of several directions at once
+until the leading one stands still. Every executive takes part, and none is ever paired with another.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostrum.functions.text import terms, tidy_label
-from rostrum.operators.skew import lookup, top_per_key
-from rostrum.sources.workspace import concurrently, materialize
+from rostrum.models.vectors import random_vector, sum_vectors
+from rostrum.operators.skew import lookup
+from rostrum.sources.workspace import concurrently, discard, materialize, materialize_counting
 
 SCALE = ["file_name", "language"]
 SPEAKER = [*SCALE, "executive"]
+WORD = ["term", *SCALE]
+
+# A scale of up to one executive more than this is solved in a single pass. Larger ones take a few.
+DIRECTIONS = 12
+
+# A direction stands still when a pass would move it by less than this share of its length.
+TOLERANCE = 1e-3
 
 # Statements are dealt into this many random groups, whose disagreement gives the standard error.
 N_FOLDS = 32
@@ -31,67 +38,94 @@ N_FOLDS = 32
 _Z = 1.959964
 
 
-def _word_profiles(counts: DataFrame, min_uses: int) -> DataFrame:
-    """Per scale and word that several executives share, the parallel lists ``executives`` and ``counts``."""
-    totals = counts.groupBy("term", *SPEAKER).agg(F.sum("count").alias("count"))
-    by_word = totals.groupBy("term", *SCALE).agg(
-        F.collect_list(F.struct("executive", "count")).alias("uses"), F.sum("count").alias("total")
-    )
-    shared = by_word.where((F.array_size("uses") > 1) & (F.col("total") >= min_uses))
-    lists = F.col("uses.executive").alias("executives"), F.col("uses.count").alias("counts")
-    return shared.select(*SCALE, "term", *lists).sortWithinPartitions(*SCALE)
-
-
-def _overlaps(profiles: DataFrame) -> DataFrame:
-    """Per scale, the anchor-by-anchor matrix ``N diag(1 / word totals) N'``, summed over batches of words."""
+def _shared_uses(counts: DataFrame, min_uses: int) -> DataFrame:
+    """Each executive's ``count`` of the words that several executives of the scale use, ``min_uses`` times in all."""
+    uses = counts.groupBy("term", *SPEAKER).agg(F.sum("count").alias("count"))
+    totals = uses.groupBy(*WORD).agg(F.count("*").alias("n_users"), F.sum("count").alias("total"))
+    shared = totals.where((F.col("n_users") > 1) & (F.col("total") >= min_uses)).select(*WORD)
+    return lookup(uses, shared, WORD, "inner")
 
-    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for (file_name, language), group in batch.groupby(SCALE):
-                cells = group.explode(["executives", "counts"])
-                table = cells.pivot(columns="executives", values="counts").astype(float).fillna(0.0)
-                product = table.T @ table.div(table.sum(axis=1), axis=0)
-                cells = product.rename_axis(index="executive", columns="other").stack().reset_index(name="overlap")
-                yield cells.assign(file_name=file_name, language=language)
 
-    schema = "executive string, other string, overlap double, file_name string, language string"
-    partial = profiles.select(*SCALE, "executives", "counts").mapInPandas(multiply, schema)
-    return partial.groupBy(*SPEAKER, "other").agg(F.sum("overlap").alias("overlap"))
+def _average_twice(uses: DataFrame, block: DataFrame) -> DataFrame:
+    """Add to each executive's vector ``x`` their ``mass`` and ``y``, the mean over their words of its users' ``x``."""
+    mean = sum_vectors("x", DIRECTIONS, F.col("count"), F.sum("count"))
+    by_word = lookup(uses, block, SPEAKER, "inner").groupBy(*WORD).agg(mean.alias("x"))
+    means = lookup(uses, by_word, WORD, "inner").groupBy(*SPEAKER).agg(mean.alias("y"), F.sum("count").alias("mass"))
+    return means.join(block.select(*SPEAKER, "x"), SPEAKER)
 
 
-def _leading_axis(overlaps: DataFrame) -> DataFrame:
-    """Each anchor's ``position``, and the ``inertia`` (eigenvalue) of the scale."""
+def _best_directions(moments: Column) -> Column:
+    """The Rayleigh-Ritz step for one scale, from the moments of ``(1, x, y)`` over its executives.
 
-    def solve(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
-        matrix = cells.pivot(index="executive", columns="other", values="overlap").fillna(0.0)
-        totals = matrix.sum(axis=1).to_numpy()
-        root_mass = np.sqrt(totals / totals.sum())
-        centred = matrix.to_numpy() / np.sqrt(np.outer(totals, totals)) - np.outer(root_mass, root_mass)
-        values, vectors = np.linalg.eigh(centred)
-        axis = {"executive": matrix.index, "position": vectors[:, -1] / root_mass, "inertia": values[-1]}
-        return pd.DataFrame({**dict(zip(SCALE, key)), **axis})
-
-    schema = "file_name string, language string, executive string, position double, inertia double"
-    return overlaps.groupBy(*SCALE).applyInPandas(solve, schema).where(F.col("inertia") > 1e-12)
-
-
-def _word_scores(counts: DataFrame, anchors: DataFrame, min_uses: int) -> DataFrame:
-    """The ``score`` of each scale's words: the mean position of the anchors who use it, over the inertia."""
-    profiles = materialize(_word_profiles(lookup(counts, anchors, SPEAKER, "left_semi"), min_uses))
-    in_time = Window.partitionBy(*SCALE).orderBy(F.asc_nulls_last("median_date"), "executive")
-    direction = F.when(F.first("position").over(in_time) > 0, -1).otherwise(1)
-    pull = (direction * F.col("position") / F.col("inertia")).alias("pull")
-    pulls = _leading_axis(_overlaps(profiles)).join(anchors, SPEAKER).select(*SPEAKER, pull)
-
-    uses = profiles.select(*SCALE, "term", F.inline(F.arrays_zip("executives", "counts")).alias("executive", "count"))
+    Gives the leading eigenvalue as ``inertia``, whether its direction is still ``moving``, and the ``mixing`` that
+    makes each direction of the next block, best first, from ``(1, x, y)``.
+    """
+    size, tolerance = DIRECTIONS, TOLERANCE
+
+    def solve(cells: list[float]) -> tuple:
+        raw = np.reshape(cells, (2 * size + 1, -1)) / cells[0]
+        spread = (raw - np.outer(raw[0], raw[0]))[1:, 1:]
+        variances, axes = np.linalg.eigh(spread[:size, :size])
+        whitening = axes * np.where(variances > 1e-10, np.maximum(variances, 1e-10) ** -0.5, 0.0)
+        values, vectors = np.linalg.eigh(whitening.T @ spread[:size, size:] @ whitening)
+        values, vectors = values[::-1], whitening @ vectors[:, ::-1]
+        vectors = vectors * np.where(values > 1e-9, 1 / np.maximum(values, 1e-9), 0.0)
+        moving = vectors[:, 0] @ spread[size:, size:] @ vectors[:, 0] - 1 > tolerance**2
+        mixing = np.vstack([-raw[0, size + 1 :] @ vectors, np.zeros((size, size)), vectors])
+        return float(values[0]), bool(moving), mixing.T.tolist()
+
+    def solve_all(scales: pa.Array) -> pa.Array:
+        fields = {"inertia": pa.float64(), "moving": pa.bool_(), "mixing": pa.list_(pa.list_(pa.float64()))}
+        return pa.array(map(solve, scales.to_pylist()), pa.struct(fields))
+
+    returns = "struct<inertia: double, moving: boolean, mixing: array<array<double>>>"
+    return F.arrow_udf(solve_all, returns).asNondeterministic()(moments)
+
+
+def _next_block(averaged: DataFrame) -> DataFrame:
+    """Each executive's improved ``x``, with the scale's ``inertia`` and whether it is still ``moving``."""
+    rows = averaged.withColumn("z", F.concat(F.array(F.lit(1.0)), "x", "y"))
+    products = F.flatten(F.transform("z", lambda a: F.transform("z", lambda b: F.col("mass") * a * b)))
+    cells = rows.select(*SCALE, F.posexplode(products)).groupBy(*SCALE, "pos").agg(F.sum("col").alias("moment"))
+    moments = cells.groupBy(*SCALE).agg(F.sort_array(F.collect_list(F.struct("pos", "moment"))).alias("cells"))
+    solved = moments.select(*SCALE, _best_directions(F.col("cells.moment")).alias("best")).select(*SCALE, "best.*")
+
+    def mix(weights: Column) -> Column:
+        return F.aggregate(F.zip_with("z", weights, lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
+
+    return lookup(rows, solved, SCALE).select(*SPEAKER, F.transform("mixing", mix).alias("x"), "inertia", "moving")
+
+
+def _leading_axis(uses: DataFrame) -> DataFrame:
+    """Each executive's ``position`` and the ``inertia`` of their scale. A scale drops out once it stands still."""
+    block = uses.select(*SPEAKER).distinct().withColumn("x", random_vector(DIRECTIONS, "executive"))
+    state, n_moving = None, 1
+    while n_moving:
+        averaged = materialize(_average_twice(uses, block))
+        improved = _next_block(averaged)
+        superseded = [averaged, state] if state else [averaged]
+        state, n_moving = materialize_counting(
+            improved.union(state.where("not moving")) if state else improved, F.col("moving")
+        )
+        discard(*superseded)
+        block = state.where("moving").select(*SPEAKER, "x")
+    return state.where(F.col("inertia") > 1e-9).select(*SPEAKER, F.col("x")[0].alias("position"), "inertia")
+
+
+def _word_scores(uses: DataFrame, axis: DataFrame, speakers: DataFrame) -> DataFrame:
+    """The ``score`` of each scale's words: the mean position of those who use it, over the inertia."""
+    in_time = F.struct(F.col("median_date").isNull(), "median_date", "executive")
+    earliest = axis.join(speakers, SPEAKER).groupBy(*SCALE).agg(F.min_by("position", in_time).alias("earliest"))
+    pull = F.when(F.col("earliest") > 0, -1).otherwise(1) * F.col("position") / F.col("inertia")
+    pulls = lookup(axis, earliest, SCALE).select(*SPEAKER, pull.alias("pull"))
     score = F.sum(F.col("count") * F.col("pull")) / F.sum("count")
-    return lookup(uses, pulls, SPEAKER, "inner").groupBy("term", *SCALE).agg(score.alias("score"))
+    return lookup(uses, pulls, SPEAKER, "inner").groupBy(*WORD).agg(score.alias("score"))
 
 
 def _mean_scores(counts: DataFrame, scores: DataFrame) -> DataFrame:
     """Each executive's ``position``, with the ``n_words`` and ``n_folds`` behind it and the folds' ``scatter``."""
     folds = (
-        counts.join(scores, ["term", *SCALE])
+        lookup(counts, scores, WORD, "inner")
         .groupBy(*SPEAKER, "fold")
         .agg(F.sum(F.col("count") * F.col("score")).alias("total"), F.sum("count").alias("n"))
     )
@@ -116,14 +150,13 @@ def _with_intervals(placed: DataFrame) -> DataFrame:
     return lookup(placed, pooled, SCALE).withColumns(bounds).drop("scatter", "pooled", "n_folds")
 
 
-def executive_positions(
-    rows: DataFrame, min_statements: int = 3, min_uses: int = 5, max_anchors: int = 200
-) -> DataFrame:
+def executive_positions(rows: DataFrame, min_uses: int = 5) -> DataFrame:
     """One row per file, language and executive, with a ``position``, its standard error and a 95% interval.
 
-    Executives with fewer than ``min_statements`` cannot be placed. Words take part if at least two anchors use
-    them, ``min_uses`` times in all. The standard error treats statements as the independent units and the word
-    scores as given. ``median_date`` puts the executives in order of time. The texts are read once.
+    Words take part if at least two executives use them, ``min_uses`` times in all. An executive with few words gets
+    a wide interval, and one who cannot be placed gets nulls and a ``reason``. The standard error treats statements as
+    the independent units and the word scores as given; it is null where nobody on the scale has two statements.
+    ``median_date`` puts the executives in order of time. The texts are read once.
     """
     labels = [tidy_label(name).alias(name) for name in ("language", "executive")]
     credited = rows.select("file_name", *labels, "url", "date", "text").dropna(subset=[*SPEAKER, "url"])
@@ -133,9 +166,12 @@ def executive_positions(
     )
     fold = F.pmod(F.xxhash64("url"), F.lit(N_FOLDS)).alias("fold")
     spoken = credited.select(*SPEAKER, fold, "text").withColumn("term", F.explode(terms("text")))
-    tables = [speakers.where(F.col("n_statements") >= min_statements), spoken.groupBy("term", *SPEAKER, "fold").count()]
+    tables = [speakers, spoken.groupBy("term", *SPEAKER, "fold").count()]
     speakers, counts = concurrently(rows.sparkSession, materialize, tables)
 
-    anchors = top_per_key(speakers, SCALE, [F.desc("n_statements"), "executive"], max_anchors, "place")
-    scores = materialize(_word_scores(counts, anchors, min_uses))
-    return _with_intervals(materialize(speakers.join(_mean_scores(counts, scores), SPEAKER)))
+    uses = materialize(_shared_uses(counts, min_uses))
+    placed = _with_intervals(materialize(_mean_scores(counts, _word_scores(uses, _leading_axis(uses), speakers))))
+    company = speakers.groupBy(*SCALE).agg(F.count("*").alias("n_executives"))
+    reason = F.when(F.col("n_executives") == 1, "only_executive").otherwise("no_telling_words")
+    everyone = lookup(speakers, company, SCALE).join(placed, SPEAKER, "left")
+    return everyone.withColumn("reason", F.when(F.col("position").isNull(), reason)).drop("n_executives")

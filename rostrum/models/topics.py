@@ -2,6 +2,9 @@
 
 K-means on its own tends to give two subjects one centre and waste another on a few odd statements. It is therefore
 run with more clusters than there are topics, and the most alike clusters are merged.
+
+Clustering sees every word through a hash, which bounds the centres that it broadcasts. The topics' centres are then
+summed word by word and kept as a table, so the vocabulary has no bound and colliding words are told apart again.
 """
 
 from __future__ import annotations
@@ -9,22 +12,23 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.feature import IDF, CountVectorizer, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostrum.functions.text import words
-from rostrum.operators.skew import top_per_key
+from rostrum.operators.skew import lookup, top_per_key
 from rostrum.schema import STATEMENT_KEY
 from rostrum.sources.filesystem import Folder, write_table
-from rostrum.sources.workspace import materialize
+from rostrum.sources.workspace import discard, materialize, materialize_observing
 
 CLUSTERS_PER_TOPIC = 4
 
+HASHED_FEATURES = 2**15
+
 _MODEL_SCHEMA = "word string, idf double, centres array<double>"
 
 
@@ -38,35 +42,48 @@ def _damped_count() -> Column:
     return (F.floor(F.log2("count")) + 1).cast("int")
 
 
-def _unit_vectors(counts: DataFrame, vocabulary: list[str], idf: np.ndarray) -> DataFrame:
-    """The TF-IDF ``features`` of each statement that has a word of the ``vocabulary``."""
-    listed = counts.sparkSession.createDataFrame(pa.table({"word": vocabulary}))
+def _clusters(counts: DataFrame, n_clusters: int, seed: int) -> tuple[DataFrame, np.ndarray]:
+    """Each statement's ``cluster``, and each cluster's centre times its size, from hashed TF-IDF vectors."""
+    # Counting by bucket first bounds the bag of even the longest statement.
+    bucket = F.pmod(F.xxhash64("word"), F.lit(HASHED_FEATURES)).cast("string").alias("bucket")
     bags = (
-        counts.join(F.broadcast(listed), "word")
+        counts.groupBy(*STATEMENT_KEY, bucket)
+        .agg(F.sum("count").alias("count"))
         .groupBy(*STATEMENT_KEY)
-        .agg(F.flatten(F.collect_list(F.array_repeat("word", _damped_count()))).alias("words"))
+        .agg(F.flatten(F.collect_list(F.array_repeat("bucket", _damped_count()))).alias("buckets"))
     )
+    bags = materialize(bags)
+    used_buckets = CountVectorizer(inputCol="buckets", outputCol="counts", vocabSize=HASHED_FEATURES).fit(bags)
+    counted = used_buckets.transform(bags)
+    spread = IDF(inputCol="counts").fit(counted)
+    idf = np.log((spread.numDocs + 1) / np.array(spread.docFreq))
     # Seeding the centres measures plain distances, so the vectors need unit length although the fit uses angles.
     stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts"),
         ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features"),
     ]
-    return PipelineModel(stages).transform(bags).select("features")
+    vectors = PipelineModel(stages).transform(counted)
+    model = KMeans(k=n_clusters, distanceMeasure="cosine", predictionCol="cluster", seed=seed).fit(vectors)
+    sums = [centre * size for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes)]
+    clusters = materialize(model.transform(vectors).select(*STATEMENT_KEY, "cluster"))
+    discard(bags)
+    return clusters, np.array(sums)
 
 
-def _merged_centres(sums: np.ndarray, n_topics: int) -> np.ndarray:
+def _topics_of_clusters(sums: np.ndarray, n_topics: int) -> list[int]:
     """Merge clusters, given as centre times size, each time the two whose sum loses the least of their lengths."""
-    while len(sums) > n_topics:
+    topics = np.arange(len(sums))
+    while len(sums) > min(n_topics, sums.any(axis=1).sum()):
         products = sums @ sums.T
         squares = products.diagonal()
         lengths = np.sqrt(squares)
         loss = np.add.outer(lengths, lengths) - np.sqrt(np.add.outer(squares, squares) + 2 * products)
         np.fill_diagonal(loss, np.inf)
-        kept, absorbed = np.unravel_index(loss.argmin(), loss.shape)
+        kept, absorbed = sorted(np.unravel_index(loss.argmin(), loss.shape))
         sums[kept] += sums[absorbed]
         sums = np.delete(sums, absorbed, axis=0)
-    return sums / np.linalg.norm(sums, axis=1, keepdims=True)
+        topics = np.where(topics == absorbed, kept, topics - (topics > absorbed))
+    return topics.tolist()
 
 
 @dataclass(frozen=True)
@@ -76,25 +93,28 @@ class TopicModel:
     vocabulary: DataFrame
 
     @classmethod
-    def fit(cls, counts: DataFrame, n_topics: int = 12, vocabulary_size: int = 20_000, seed: int = 0) -> TopicModel:
-        """Learn from all statements in :func:`word_counts`, described by the words that most of them use.
-
-        ``vocabulary_size`` bounds the model, and with it the vector of even the longest statement.
-        """
-        spark = counts.sparkSession
+    def fit(cls, counts: DataFrame, n_topics: int = 12, seed: int = 0) -> TopicModel:
+        """Learn from all statements and all words in :func:`word_counts`."""
         n_statements = counts.select(*STATEMENT_KEY).distinct().count()
-        spread = counts.groupBy("word").agg(F.count("*").alias("n_having"))
-        chosen = spread.orderBy(F.desc("n_having"), "word").limit(vocabulary_size).collect()
-        vocabulary = [row.word for row in chosen]
-        idf = np.log((n_statements + 1) / np.array([row.n_having for row in chosen]))
-        if not vocabulary:
-            return cls(spark.createDataFrame([], _MODEL_SCHEMA))
-
-        k_means = KMeans(k=CLUSTERS_PER_TOPIC * n_topics, distanceMeasure="cosine", seed=seed)
-        clusters = k_means.fit(materialize(_unit_vectors(counts, vocabulary, idf)))
-        sums = [centre * size for centre, size in zip(clusters.clusterCenters(), clusters.summary.clusterSizes) if size]
-        centres = _merged_centres(np.array(sums), n_topics)
-        return cls(spark.createDataFrame(pa.table({"word": vocabulary, "idf": idf, "centres": centres.T.tolist()})))
+        if not n_statements:
+            return cls(counts.sparkSession.createDataFrame([], _MODEL_SCHEMA))
+        clusters, sums = _clusters(counts, CLUSTERS_PER_TOPIC * n_topics, seed)
+        topic_of = _topics_of_clusters(sums, n_topics)
+        topics = range(max(topic_of) + 1)
+
+        idf = counts.groupBy("word").agg(F.log((n_statements + 1) / F.count("*")).alias("idf"))
+        cells = lookup(counts, idf, ["word"]).withColumn("weight", _damped_count() * F.col("idf"))
+        lengths = cells.groupBy(*STATEMENT_KEY).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+        statements = lengths.join(clusters, list(STATEMENT_KEY)).withColumn("topic", F.lit(topic_of)[F.col("cluster")])
+        share = F.col("weight") / F.col("length")
+        totals = F.array(*(F.sum(F.when(F.col("topic") == topic, share).otherwise(0.0)) for topic in topics))
+        words, norms = materialize_observing(
+            lookup(cells, statements, STATEMENT_KEY).groupBy("word", "idf").agg(totals.alias("totals")),
+            **{str(topic): F.sqrt(F.sum(F.col("totals")[topic] ** 2)) for topic in topics},
+        )
+        discard(clusters)
+        centres = F.array(*(F.col("totals")[topic] / norms[str(topic)] for topic in topics))
+        return cls(words.select("word", "idf", centres.alias("centres")))
 
     def save(self, folder: Folder) -> None:
         """Write the model as one table."""

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostrum.models import labelling, layouts, positions
 from rostrum.models.topics import TopicModel, word_counts
+from rostrum.models.word_vectors import WordVectors
 from rostrum.schema import DEFAULT_VERSION
 from rostrum.sources.tables import read_table, read_version
-from rostrum.sources.workspace import materialize, output_folder, write_tables
+from rostrum.sources.workspace import discard, materialize, output_folder, write_tables
 
 
 def classify_statement_type(
@@ -50,6 +53,24 @@ def statement_topics(
     return model.assign(counts)
 
 
+def expand_issue_keywords(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    keywords: Sequence[str] = ("energy", "security", "trade", "health", "climate"),
+    n: int = 10,
+    language: str = "English",
+    version: str = DEFAULT_VERSION,
+) -> DataFrame:
+    """The words nearest to each keyword, to grow it into a dictionary of its issue. Writes the ``word_vectors``."""
+    folder = output_folder(spark, output_dir, "expand_issue_keywords") / "word_vectors"
+    rows = read_version(spark, data_dir, version, spread=True).where(F.lower("language") == language.lower())
+    counts = materialize(word_counts(rows))
+    WordVectors.fit(counts).save(folder)
+    discard(counts)
+    return WordVectors.load(folder).nearest(keywords, n)
+
+
 def scale_executive_positions(spark: SparkSession, data_dir: str, version: str = DEFAULT_VERSION) -> DataFrame:
     """Each country's executives on a scale learned from their word use, with 95% intervals."""
     return positions.executive_positions(read_version(spark, data_dir, version, spread=True))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from rostrum.models import labelling, layouts, positions
 from rostrum.models.topics import TopicModel, word_counts
-from rostrum.operators.scraping import SITE_SELECTORS, STATEMENT_FIELDS
+from rostrum.models.word_vectors import WordVectors
+from rostrum.operators.scraping import SITE_SELECTORS, STATEMENT_FIELDS, scrape_entries
 from rostrum.plans import learning
 from rostrum.sources.tables import read_table
 from tests.brute_force import Crawl, texts
@@ -75,11 +76,15 @@ def test_statements_are_only_credited_to_executives_of_their_own_file(spark, fol
     assert_rows(predictions.select("file_name", "predicted"), [("a", "ann"), ("b", "bo"), ("c", None)])
 
 
-def test_topics_are_balanced_and_tell_much_about_the_words(spark, large_dir, folder):
+def english_bags(data_dir):
     sql = """SELECT file_name, url, string_agg(text, ' ') FROM statement_rows
              WHERE version = '1.0.0' AND lower(language) = 'english' AND url || text IS NOT NULL GROUP BY ALL"""
     word = regex.compile(r"[\p{L}\p{M}\p{Nd}]+")
-    bags = {row[:2]: Counter(word.findall(row[2].lower())) for row in run_sql(large_dir, sql)[1]}
+    return {row[:2]: Counter(word.findall(row[2].lower())) for row in run_sql(data_dir, sql)[1]}
+
+
+def test_topics_are_balanced_and_tell_much_about_the_words(spark, large_dir, folder):
+    bags = english_bags(large_dir)
     found = learning.statement_topics(spark, large_dir, folder.path).collect()
     assert {row[:2]: row.n_words for row in found} == {key: bag.total() for key, bag in bags.items() if bag}
 
@@ -108,6 +113,16 @@ def test_every_planted_subject_gets_a_topic_of_its_own(spark):
     assert len(matches) == len({topic for _, topic in matches}) == 12
 
 
+def test_subjects_written_in_the_rarest_words_of_a_large_vocabulary_are_told_apart(spark):
+    draw = random.Random(0)
+    lexicon = " ".join(f"common{word}" for word in range(21_000))
+    written = [" ".join(f"s{number % 2}w{word}" for word in draw.sample(range(300), 25)) for number in range(100)]
+    counts = word_counts(statement_rows(spark, "text", *zip(written + [lexicon] * 14)))
+    found = {int(row.url[1:]): row.topic for row in TopicModel.fit(counts, n_topics=3).assign(counts).collect()}
+    assert len({found[0], found[1], found[100]}) == 3
+    assert sum(found[number] == found[number % 2] for number in range(100)) >= 90
+
+
 def test_a_stored_topic_model_places_later_statements(spark, folder):
     earlier = statement_rows(spark, "text", *[("rain flood",), ("flood river",), ("tax budget",), ("budget debt",)] * 3)
     TopicModel.fit(word_counts(earlier), n_topics=2).save(folder)
@@ -123,8 +138,7 @@ def test_topics_cope_with_fewer_statements_than_topics(spark, statements):
     assert [row.topic for row in TopicModel.fit(counts).assign(counts).collect()] == [0] * len(statements)
 
 
-@pytest.mark.parametrize("options", [{}, {"max_anchors": 3}])
-def test_planted_positions_are_recovered_with_honest_uncertainty(spark, options):
+def test_planted_positions_are_recovered_with_honest_uncertainty(spark):
     draw = np.random.default_rng(0)
     planted = {"ann": (-1.5, 60), "bo": (1.2, 60), "cy": (-0.4, 60), "di": (0.6, 60), "ed": (0.1, 5), "rare": (0.0, 2)}
     slants, rows = draw.normal(0, 0.4, 100), []
@@ -135,14 +149,64 @@ def test_planted_positions_are_recovered_with_honest_uncertainty(spark, options)
     rows += [("alone", "solo", None, "nobody to compare with")] * 9
     rows += [("a", None, None, "w1"), ("a", "ann", None, None)]
 
-    found = positions.executive_positions(statement_rows(spark, "file_name executive date text", *rows), **options)
+    found = positions.executive_positions(statement_rows(spark, "file_name executive date text", *rows))
     placed = {row.executive: row for row in found.collect()}
+    solo, rare = placed.pop("solo"), placed.pop("rare")
+    assert (solo.position, solo.reason) == (None, "only_executive") and rare.std_error > placed["ed"].std_error
     assert sorted(placed) == ["ann", "bo", "cy", "di", "ed"]
     assert np.corrcoef([(row.position, planted[name][0]) for name, row in placed.items()], rowvar=False)[0, 1] > 0.995
     assert placed["ann"].upper < placed["cy"].lower < placed["cy"].upper < placed["di"].lower
     assert placed["ed"].std_error > 1.5 * placed["di"].std_error > 0
 
 
+def test_a_scale_of_three_hundred_executives_is_the_exact_leading_axis_of_them_all(spark):
+    draw = np.random.default_rng(1)
+    counts = draw.poisson(2 * np.exp(np.outer(draw.normal(0, 1, 300), draw.normal(0, 0.3, 60))))
+    rows = [(f"e{i:03d}", " ".join(f"w{word}" for word in np.repeat(range(60), row))) for i, row in enumerate(counts)]
+    found = positions.executive_positions(statement_rows(spark, "executive text", *rows)).orderBy("executive").collect()
+    mass = counts.sum(axis=1) / counts.sum()
+    exact = np.linalg.svd(counts / np.sqrt(np.outer(mass, counts.sum(axis=0))))[0][:, 1] / np.sqrt(mass)
+    assert [row.position for row in found] == pytest.approx(-np.sign(exact[0]) * exact, abs=2e-3)
+
+
+def test_every_executive_of_the_sample_gets_a_position_or_a_reason(spark, sample_dir):
+    sql = """SELECT DISTINCT file_name, lower(trim(language, ' ')) AS l, lower(trim(executive, ' ')) AS e
+             FROM statement_rows WHERE version = '1.0.0' AND url IS NOT NULL AND l <> '' AND e <> ''"""
+    found = learning.scale_executive_positions(spark, sample_dir).collect()
+    assert sorted((row.file_name, row.language, row.executive) for row in found) == sorted(run_sql(sample_dir, sql)[1])
+    assert all((row.position is None) != (row.reason is None) for row in found)
+
+
+def test_the_words_nearest_to_a_keyword_go_with_it_in_the_statements(spark, large_dir, folder):
+    bags = list(english_bags(large_dir).values())
+    found = learning.expand_issue_keywords(spark, large_dir, folder.path).collect()
+
+    def rate(keyword, among):
+        return sum(keyword in bag for bag in among) / len(among)
+
+    lifts = [rate(row.keyword, [bag for bag in bags if row.word in bag]) / rate(row.keyword, bags) for row in found]
+    assert len(found) == 50 and sum(lift >= 3 for lift in lifts) >= 45
+    uses = Counter(word for bag in bags for word in bag.elements())
+    stored = {row.word: row for row in WordVectors.load(folder / "word_vectors").words.collect()}
+    assert {word: row.n_uses for word, row in stored.items()} == {word: n for word, n in uses.items() if n >= 5}
+    cosines = sorted((-np.dot(row.vector, stored["trade"].vector), word) for word, row in stored.items())
+    assert [row.word for row in sorted(found) if row.keyword == "trade"] == [word for _, word in cosines[1:11]]
+
+
+@pytest.mark.parametrize("statements, expected", [([], []), ([("tax debt rare",), ("tax debt " * 4,)], ["debt"])])
+def test_keywords_without_a_vector_or_with_few_neighbours_give_fewer_rows(spark, statements, expected):
+    vectors = WordVectors.fit(word_counts(statement_rows(spark, "text", *statements)), n_iterations=1)
+    assert [row.word for row in vectors.nearest(["Tax", "rare", "absent"]).collect()] == expected
+
+
+def test_a_page_with_an_endless_character_reference_stops_no_job(spark, awkward_dir):
+    queue, sites, fetches = crawl_tables(spark, awkward_dir)
+    spoilt = fetches.withColumn("html", F.regexp_replace("html", r"(?s)\A(.)", f"<meta name=&#{'9' * 5_000};>$1"))
+    assert layouts.suggest_selectors(queue, sites, spoilt).count() > 0
+    outcomes = (scrape_entries(queue, log).select("queue_id", "status") for log in (spoilt, fetches))
+    assert_rows(next(outcomes), next(outcomes).collect())
+
+
 def test_withheld_selectors_are_recovered(spark, large_dir):
     queue, sites, fetches = crawl_tables(spark, large_dir)
     withheld = sites.withColumns({column: F.lit(None).cast("string") for column in SITE_SELECTORS.values()})
