@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.operators.skew import fits_broadcast, latest_per_key, lookup, minute_block, previous_value
+from rostrum.operators.bloom import KeyFilter
+from rostrum.operators.skew import latest_per_key, lookup, minute_block, previous_value, sort_prefix
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
@@ -32,12 +33,17 @@ def latest_fetches(fetches: DataFrame) -> DataFrame:
 
 
 def narrowed_to(fetches: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The fetches of the urls in ``wanted`` if those are few enough to broadcast, and else all fetches.
+    """For each url in ``wanted``, its page's fetch or else its latest one, and hardly any other fetch.
 
-    A short list is thus scraped from a huge log without shuffling the pages of other urls.
+    Those fetches are chosen on narrow columns. A Bloom filter of their ids then drops the pages of other urls and
+    the superseded ones where they are read, however long the list is. What else passes changes no url's page.
     """
-    urls = wanted.select("url")
-    return fetches.join(F.broadcast(urls), "url", "left_semi") if fits_broadcast(urls) else fetches
+    precedence = F.struct(succeeded().eqNullSafe(True), *FETCH_ORDER)
+    logged = fetches.select("url", precedence.alias("precedence"))
+    both = logged.unionByName(wanted.select("url", F.lit(True).alias("wanted")), allowMissingColumns=True)
+    by_url = both.groupBy(sort_prefix("url"), "url")
+    best = by_url.agg(F.max("precedence").alias("best"), F.max("wanted").alias("wanted")).where("wanted")
+    return KeyFilter(best.select("best.fetch_id"), wanted.count()).passing(fetches, "fetch_id")
 
 
 def current_pages(fetches: DataFrame) -> DataFrame:
@@ -62,9 +68,8 @@ def attempted_urls(fetches: DataFrame) -> DataFrame:
 
 def with_pages(entries: DataFrame, fetches: DataFrame) -> DataFrame:
     """Give every row the page of its ``url``, or nulls, and ``n_attempts``, the url's fetches of any status."""
-    fetches = narrowed_to(fetches, entries)
     attempts = fetches.groupBy("url").agg(F.count_distinct("fetch_id").alias("n_attempts"))
-    known = attempts.join(current_pages(fetches), "url", "left")
+    known = attempts.join(current_pages(narrowed_to(fetches, entries)), "url", "left")
     return lookup(entries, known, ["url"]).fillna({"n_attempts": 0})
 
 
