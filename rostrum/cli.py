@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -49,10 +49,10 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
             command.add_argument(flag)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="rostrum", description="Run a job over a folder of Parquet tables.")
+def _parser(offered: Mapping[str, Callable[..., DataFrame]], program: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run a job over a folder of Parquet tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -62,10 +62,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and show or store its result."""
-    options = vars(_parser().parse_args(argv))
-    job, output_dir = jobs()[options.pop("job")], options["output_dir"]
+def main(
+    argv: Sequence[str] | None = None,
+    offered: Mapping[str, Callable[..., DataFrame]] | None = None,
+    program: str = "rostrum",
+) -> None:
+    """Run the job that the arguments name, by default one of :func:`jobs`, and show or store its result."""
+    offered = offered or jobs()
+    options = vars(_parser(offered, program).parse_args(argv))
+    job, output_dir = offered[options.pop("job")], options["output_dir"]
     if "output_dir" not in inspect.signature(job).parameters:
         del options["output_dir"]
     logging.basicConfig(format="%(message)s")

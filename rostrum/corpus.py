@@ -13,6 +13,7 @@ from rostrum.schema import DEFAULT_VERSION
 from rostrum.sources.countries import default_catalog
 from rostrum.sources.mirror import FlatMirror
 from rostrum.sources.release_store import ReleaseStore
+from rostrum.sources.workspace import materialize
 
 Values = str | Collection[str] | None
 
@@ -97,10 +98,13 @@ class Corpus:
     ) -> DataFrame:
         """Like :meth:`lazy_load`, but read the rows now and keep them on the executors until :meth:`clear_cache`.
 
-        Releases never change, so what is kept does not expire. With ``cache=False`` nothing is kept.
+        Releases never change, so what is kept does not expire. With ``cache=False`` the rows are read now all the
+        same, into a copy in the application's scratch space that no later call shares.
         """
         rows = self.lazy_load(country, language, full, version, cache, exact_language)
-        if cache and not rows.is_cached:
+        if not cache:
+            return materialize(rows)
+        if not rows.is_cached:
             rows.persist().count()
         return rows
 

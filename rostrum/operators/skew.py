@@ -118,6 +118,12 @@ def _sums_before(totals: DataFrame) -> DataFrame:
     return carried.withColumn("before", _plus_carry("before"))
 
 
+def rows_before_blocks(rows: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:
+    """The ``keys`` and number of each ``block`` that is not its key's first, with how many rows lie ``before`` it."""
+    blocks = _sums_before(_in_blocks(rows, keys, block).groupBy(*_BLOCK).agg(F.count("*").alias("total")))
+    return blocks.where(F.col("before").isNotNull()).select("_key.*", F.col("_block").alias("block"), "before")
+
+
 def running_count(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, condition: Column, name: str
 ) -> DataFrame:

@@ -6,12 +6,12 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostrum.functions.dates import parse_date
 from rostrum.operators.reshape import explode_recycled
-from rostrum.operators.skew import fits_broadcast, id_block, lookup, top_per_key
+from rostrum.operators.skew import fits_broadcast, id_block, lookup, rows_before_blocks, top_per_key
 from rostrum.schema import CODE_COLUMNS, PUBLISHED_COLUMNS, STATEMENT_KEY, STORED_COLUMNS, require_columns
 from rostrum.sources.workspace import materialize_counting
 
@@ -79,19 +79,37 @@ def append_statements(release: DataFrame, new_rows: DataFrame) -> DataFrame:
     return release.unionByName(_by_file(new_rows), allowMissingColumns=True)
 
 
+def with_paragraph_numbers(rows: DataFrame, layout: Sequence[str] = ("file_name",)) -> DataFrame:
+    """Add ``para_no``, each row's place from 1 in its statement. Rows without a url count as one statement per file.
+
+    Texts are shuffled once, into blocks of consecutive ids of one file, so each task of the result holds few files
+    and no statement or country is too large. A statement that began in an earlier block is continued by a stand-in
+    row that weighs as much as all its rows there.
+    """
+    statement = [*layout, "url"]
+    stand_ins = rows_before_blocks(rows, statement, id_block("row_id"))
+    blocks = rows.withColumn("block", id_block("row_id")).unionByName(stand_ins, allowMissingColumns=True)
+    so_far = Window.partitionBy(*statement, "block").orderBy("row_id").rowsBetween(Window.unboundedPreceding, 0)
+    para_no = F.sum(F.coalesce("before", F.lit(1))).over(so_far).cast("int")
+    numbered = blocks.repartition(*layout, "block").withColumn("para_no", para_no)
+    return numbered.where(F.col("before").isNull()).drop("block", "before")
+
+
 def replace_statements(release: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Merge whole statements into a stored release. Each row's ``origin`` is ``kept``, ``updated`` or ``inserted``.
 
-    Each task of the result holds few files. The release is shuffled only if the new keys are too many to broadcast.
+    ``new_rows`` has all columns of ``release``. Each task of the result holds few files. Unless the new keys are too
+    many to broadcast, nothing of the release is shuffled but the keys that they replace.
     """
-    keys = new_rows.select(*STATEMENT_KEY).distinct()
+    keys, old_keys = new_rows.select(*STATEMENT_KEY).distinct(), release.select(*STATEMENT_KEY)
     if fits_broadcast(keys):
         kept = release.join(F.broadcast(keys), list(STATEMENT_KEY), "left_anti")
+        old_keys = old_keys.join(F.broadcast(keys), list(STATEMENT_KEY), "left_semi")
     else:
         kept = _by_file(lookup(release, keys, STATEMENT_KEY, "left_anti"))
-    known = release.select(*STATEMENT_KEY).distinct().withColumn("origin", F.lit("updated"))
-    incoming = lookup(new_rows.select(*STORED_COLUMNS), known, STATEMENT_KEY).fillna({"origin": "inserted"})
-    return append_statements(kept.select(*STORED_COLUMNS, F.lit("kept").alias("origin")), incoming)
+    known = old_keys.distinct().withColumn("origin", F.lit("updated"))
+    incoming = lookup(new_rows.select(*release.columns), known, STATEMENT_KEY).fillna({"origin": "inserted"})
+    return append_statements(kept.select(*release.columns, F.lit("kept").alias("origin")), incoming)
 
 
 def _joined_in_order(text: str) -> Column:
@@ -99,7 +117,8 @@ def _joined_in_order(text: str) -> Column:
     return F.when(F.array_size(pieces) > 0, F.array_join(pieces[text], "\n")).alias(text)
 
 
-def _first_known(name: str) -> Column:
+def first_known(name: str) -> Column:
+    """The aggregate that gives a column's first non-null value in order of ``row_id``."""
     return F.min_by(name, F.when(F.col(name).isNotNull(), F.col("row_id"))).alias(name)
 
 
@@ -112,7 +131,7 @@ def statement_parts(rows: DataFrame) -> DataFrame:
         rows.where(F.col("url").isNotNull())
         .groupBy(*STATEMENT_KEY, id_block("row_id").alias("block"))
         .agg(
-            *map(_first_known, METADATA),
+            *map(first_known, METADATA),
             F.count("*").alias("n_fragments"),
             _joined_in_order("text"),
             F.min("row_id").alias("row_id"),
@@ -124,7 +143,7 @@ def statement_parts(rows: DataFrame) -> DataFrame:
 def whole_statements(rows: DataFrame) -> DataFrame:
     """One row per statement: its fragments joined by line feeds, and the first known value of its metadata."""
     whole = statement_parts(rows).groupBy(*STATEMENT_KEY).agg(
-        *map(_first_known, METADATA), F.sum("n_fragments").alias("n_fragments"), _joined_in_order("text")
+        *map(first_known, METADATA), F.sum("n_fragments").alias("n_fragments"), _joined_in_order("text")
     )
     return whole.fillna({"text": ""})
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from rostrum.corpus import Corpus
 from rostrum.operators.catalog import Catalog
+from rostrum.operators.statements import with_paragraph_numbers
 from rostrum.schema import DEFAULT_VERSION
 from rostrum.sources.release_store import ReleaseStore, lies_by_file
-from rostrum.sources.tables import is_small, read_table, table_folder
+from rostrum.sources.tables import is_small, read_table, require_stored_statement_columns, table_folder
 from rostrum.sources.workspace import scratch_folder
 
 
@@ -21,14 +22,19 @@ def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
 def publish_statement_rows(store: ReleaseStore, data_dir: str, version: str | None = None) -> None:
     """Publish one version of the ``statement_rows`` table, or all, unless the store has it already.
 
-    A large table that is stored in order of version and file goes from scan to file without a shuffle.
+    The stored files' own columns are checked first. The shuffle that gathers each country's rows also numbers the
+    paragraphs. A large table that is stored in order of version and file needs no shuffle, and is numbered by the
+    first job that asks for it.
     """
     if version in store.versions():
         return
+    require_stored_statement_columns(store.spark, data_dir)
     rows = read_table(store.spark, data_dir, "statement_rows")
     if version is not None:
         rows = rows.where(F.col("version") == version)
-    store.publish_missing(rows, clustered=not is_small(store.spark, data_dir, "statement_rows") and lies_by_file(rows))
+    if is_small(store.spark, data_dir, "statement_rows") or not lies_by_file(rows):
+        rows = with_paragraph_numbers(rows, ["version", "file_name"])
+    store.publish_missing(rows, clustered=True)
 
 
 def stored_releases(spark: SparkSession, data_dir: str, version: str | None = None) -> ReleaseStore:

@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostrum.corpus import Values
+from rostrum.corpus import Corpus, Values
 from rostrum.operators import coverage, requests
+from rostrum.operators.reshape import union_strict
 from rostrum.plans.inputs import open_corpus, read_catalog
+from rostrum.sources.mirror import FlatMirror
 from rostrum.sources.tables import read_table
 from rostrum.sources.workspace import materialize, output_folder, write_tables
 
@@ -69,6 +71,19 @@ def load_pinned_version(
     return rows.select("row_id", F.lit(version).alias("version"), *rows.drop("row_id").columns)
 
 
+def load_flat_download(
+    spark: SparkSession, data_dir: str, countries: Values = ("Velmora", "mcv"), download_dir: str | None = None
+) -> DataFrame:
+    """Load from an unmodified download both ways: all of it lazily, and some countries eagerly without the cache.
+
+    The download holds ``<version>/<asset>.parquet`` and lies at ``download_dir``, or else at ``download`` in
+    ``data_dir``. The column ``load_name`` says which of the two loads a row comes from.
+    """
+    corpus = Corpus(FlatMirror(spark, download_dir or f"{data_dir}/download"), read_catalog(spark, data_dir))
+    loads = {"full": corpus.lazy_load(full=True), "countries": corpus.load(country=countries, cache=False)}
+    return union_strict([rows.select(F.lit(name).alias("load_name"), "*") for name, rows in loads.items()])
+
+
 def load_cached_selection(
     spark: SparkSession,
     data_dir: str,

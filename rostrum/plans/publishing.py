@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostrum.functions.text import total_length
-from rostrum.operators import audits, deliveries, pages, scraping, statements
-from rostrum.operators.skew import number_rows
+from rostrum.operators import audits, corrections, deliveries, pages, scraping, statements
 from rostrum.plans.inputs import publish_statement_rows, read_catalog, stored_releases
 from rostrum.schema import CODE_COLUMNS, DEFAULT_VERSION, FULL_FILE, PUBLISHED_COLUMNS, STATEMENT_KEY
-from rostrum.sources.filesystem import Folder, write_table
 from rostrum.sources.mirror import SUFFIX, FlatMirror
 from rostrum.sources.release_store import ReleaseStore
-from rostrum.sources.tables import read_table, read_version
-from rostrum.sources.workspace import materialize, output_folder, write_tables
+from rostrum.sources.tables import read_table, read_version, require_stored_statement_columns
+from rostrum.sources.workspace import discard, materialize, output_folder, write_tables
 
 NEXT_VERSION = "1.1.0"
+PATCH_VERSION = "1.0.1"
 
 
 def publish_release(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -37,9 +36,10 @@ def export_flat_release(
     The assets are one ``<file_name>.parquet`` per country and ``full.parquet`` with all of their rows.
     """
     mirror = FlatMirror(spark, (output_folder(spark, output_dir, "export_flat_release") / "mirror").path)
+    require_stored_statement_columns(spark, data_dir)
     mirror.publish(read_version(spark, data_dir, version), version)
     countries = mirror.statement_rows(version).select("file_name", "text")
-    full = mirror.read(version).select(F.lit(mirror.full_file).alias("file_name"), "text")
+    full = mirror.read(version).select(F.lit(FULL_FILE).alias("file_name"), "text")
     assets = countries.unionByName(full).groupBy(F.concat("file_name", F.lit(SUFFIX)).alias("asset"))
     return assets.agg(F.count("*").alias("n_rows"), total_length("text").alias("n_chars"))
 
@@ -49,26 +49,28 @@ def import_flat_mirror(
     data_dir: str,
     output_dir: str | None = None,
     version: str = DEFAULT_VERSION,
-    full_file: str = FULL_FILE,
+    full_file: str | None = None,
 ) -> DataFrame:
     """Publish a downloaded release under ``releases``, ready to be loaded and extended, and return its manifest.
 
-    Here ``data_dir`` is the mirror: it holds ``<version>/<country file>.parquet``, and perhaps a ``full_file``.
+    Here ``data_dir`` is the mirror: it holds ``<version>/<country file>.parquet``, and perhaps a full file,
+    which needs naming in ``full_file`` only if it is not called ``full`` or ``full_<anything>``.
     """
     store = ReleaseStore(spark, (output_folder(spark, output_dir, "import_flat_mirror") / "releases").path)
     store.publish(FlatMirror(spark, data_dir, full_file).statement_rows(version), version, clustered=True)
     return audits.manifest(store.read(version).withColumn("version", F.lit(version)))
 
 
-def _base_release(store: ReleaseStore, data_dir: str, version: str) -> DataFrame:
-    """The release to build on: from the store that is being published to if it is there, else from the inputs."""
-    return (store if version in store.versions() else stored_releases(store.spark, data_dir, version)).read(version)
+def _store_with(store: ReleaseStore, data_dir: str, version: str) -> ReleaseStore:
+    """Where the release to build on is: in the store that is being published to, or else made from the inputs."""
+    return store if version in store.versions() else stored_releases(store.spark, data_dir, version)
 
 
-def _set_aside(rejects: DataFrame, target: Folder) -> None:
-    """Store what a new version leaves out, ahead of the version itself. A restarted job finds it there already."""
-    if not target.exists():
-        write_table(rejects, target)
+def _numbered_release(store: ReleaseStore, version: str) -> DataFrame:
+    """A release with ``para_no``: as stored or, if it was published without, worked out now."""
+    if store.has_column(version, "para_no"):
+        return store.read(version, extra_columns={"para_no": "int"})
+    return statements.with_paragraph_numbers(store.read(version))
 
 
 def extend_release_from_pages(
@@ -80,21 +82,20 @@ def extend_release_from_pages(
 ) -> DataFrame:
     """Scrape the queued urls that a release lacks, publish old and new rows together, and return the new ones.
 
-    Writes the new version under ``releases`` and the urls that gave no record to ``rescrape/<version>``.
+    Writes the new version under ``releases``, with the urls that gave no record as its side table ``rescrape``.
     """
-    folder = output_folder(spark, output_dir, "extend_release_from_pages")
-    store = ReleaseStore(spark, (folder / "releases").path)
+    store = ReleaseStore(spark, (output_folder(spark, output_dir, "extend_release_from_pages") / "releases").path)
     store.require_unpublished(version)
-    base = _base_release(store, data_dir, base_version)
+    base = _store_with(store, data_dir, base_version).read(base_version)
 
     queue, sites = read_table(spark, data_dir, "link_queue"), read_table(spark, data_dir, "crawl_sites")
     fetches = pages.narrowed_to(read_table(spark, data_dir, "fetched_pages"), queue)
     scraped = materialize(scraping.scrape_urls(statements.urls_to_add(queue, sites, base), fetches))
-    _set_aside(scraped.where(F.col("status") != "ok").select(*queue.columns, "status"), folder / "rescrape" / version)
+    failed = scraped.where(F.col("status") != "ok").select(*queue.columns, "status")
 
     lists = {name: name for name in scraping.STATEMENT_FIELDS}
     added = statements.as_new_rows(scraped, lists, read_table(spark, data_dir, "country_codes"), base)
-    store.publish(statements.append_statements(base, added), version, clustered=True)
+    store.publish(statements.append_statements(base, added), version, clustered=True, rescrape=failed)
     stored = store.read(version, extra_columns={"record_no": "int"})
     return stored.where(F.col("record_no").isNotNull()).select("file_name", "record_no", *PUBLISHED_COLUMNS)
 
@@ -108,23 +109,45 @@ def upsert_release(
 ) -> DataFrame:
     """Publish a release in which each statement's latest usable delivery replaces or joins the old statements.
 
-    Returns the new version's rows with their ``origin``. Writes it under ``releases``, and the unusable
-    deliveries to ``quarantine/<version>`` with the reason.
+    Returns the new version's rows with their ``origin``. Writes it under ``releases``, with the unusable deliveries
+    and their reasons as its side table ``quarantine``.
     """
-    folder = output_folder(spark, output_dir, "upsert_release")
-    store = ReleaseStore(spark, (folder / "releases").path)
+    store = ReleaseStore(spark, (output_folder(spark, output_dir, "upsert_release") / "releases").path)
     store.require_unpublished(version)
-    base = _base_release(store, data_dir, base_version)
+    base = _numbered_release(_store_with(store, data_dir, base_version), base_version)
 
     delivered = read_table(spark, data_dir, "scrape_deliveries")
-    _set_aside(deliveries.unusable(delivered), folder / "quarantine" / version)
     newest, codes = materialize(deliveries.newest_usable(delivered)), read_table(spark, data_dir, "country_codes")
     new_rows = statements.as_new_rows(newest, deliveries.DELIVERED_LISTS, codes, base)
-    store.publish(statements.replace_statements(base, new_rows), version, clustered=True)
+    merged = statements.replace_statements(base, new_rows.withColumnRenamed("record_no", "para_no"))
+    store.publish(merged, version, clustered=True, quarantine=deliveries.unusable(delivered))
+    discard(newest)
 
-    stored = store.read(version, extra_columns={"origin": "string"})
-    numbered = number_rows(stored, STATEMENT_KEY, "row_id", "para_no")
-    return numbered.select("file_name", F.col("para_no").cast("int"), "origin", *PUBLISHED_COLUMNS)
+    stored = store.read(version, extra_columns={"para_no": "int", "origin": "string"})
+    return stored.select("file_name", "para_no", "origin", *PUBLISHED_COLUMNS)
+
+
+def publish_corrected_release(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    base_version: str = DEFAULT_VERSION,
+    version: str = PATCH_VERSION,
+) -> DataFrame:
+    """Publish a patch of a release with mended country names, codes, label spellings and years.
+
+    Returns its rows, each with its ``n_changes``. Writes it under ``releases``, with every changed value in its side
+    table ``changes``.
+    """
+    store = ReleaseStore(spark, (output_folder(spark, output_dir, "publish_corrected_release") / "releases").path)
+    store.require_unpublished(version)
+    source = _store_with(store, data_dir, base_version)
+    numbers = {"para_no": "int"} if source.has_column(base_version, "para_no") else {}
+    base = source.read(base_version, extra_columns=numbers)
+
+    corrected = corrections.correct(base, read_catalog(spark, data_dir), read_table(spark, data_dir, "country_codes"))
+    store.publish(corrected.rows, version, clustered=True, changes=corrected.changes)
+    return store.read(version, extra_columns={"n_changes": "int"})
 
 
 def accept_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

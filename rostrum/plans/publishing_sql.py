@@ -60,3 +60,26 @@ SELECT delivery_id, record_no, {PUBLISHED} FROM dated LEFT JOIN (FROM country_co
 ATTACH_COUNTRY_CODES = f"""
 SELECT DISTINCT delivery_id, url, d.country, c.country IS NOT NULL AS matched, {CODES}
 FROM scrape_deliveries d LEFT JOIN country_codes c ON d.country = c.country"""
+
+_USUAL_SPELLINGS = """(
+    SELECT file_name, spelling,
+           first(spelling) OVER (PARTITION BY file_name, lower(spelling) ORDER BY count(*) DESC, spelling) AS usual
+    FROM (SELECT file_name, trim({0}, ' ') AS spelling FROM release) GROUP BY file_name, spelling) {0}s
+  ON {0}s.file_name = r.file_name AND {0}s.spelling = trim(r.{0}, ' ')"""
+
+_MENDED_CODES = ", ".join(f"if(book.country IS NULL, r.{name}, book.{name}) AS {name}" for name in CODES.split(", "))
+_N_CHANGES = " + ".join(f"(m.{name} IS DISTINCT FROM r.{name})::INT" for name in PUBLISHED.split(", "))
+
+PUBLISH_CORRECTED_RELEASE = f"""WITH {RELEASE},
+names AS (
+    SELECT file_name, min(name_in_dataset) AS name FROM country_catalog
+    GROUP BY ALL HAVING count(DISTINCT name_in_dataset) = 1),
+mended AS (
+    SELECT r.row_id, r.file_name, coalesce(name, r.country) AS country, url, text, date, title,
+           executives.usual AS executive, types.usual AS type, language, file, {_MENDED_CODES},
+           year(date)::INT AS year_of_statement
+    FROM release r LEFT JOIN names ON names.file_name = r.file_name
+    LEFT JOIN country_codes book ON book.country = coalesce(name, r.country)
+    LEFT JOIN {_USUAL_SPELLINGS.format("executive")}
+    LEFT JOIN {_USUAL_SPELLINGS.format("type")})
+SELECT m.*, {_N_CHANGES} AS n_changes FROM mended m JOIN release r ON m.row_id = r.row_id"""

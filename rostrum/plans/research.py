@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostrum.operators import coverage, estimates, mentions, statements, wording
+from rostrum.operators import coverage, estimates, matrices, mentions, statements, wording
 from rostrum.plans.inputs import read_catalog
 from rostrum.schema import DEFAULT_VERSION
 from rostrum.sources.tables import read_table, read_version
+from rostrum.sources.workspace import output_folder, write_tables
 
 
 def country_year_panel(spark: SparkSession, data_dir: str, version: str = DEFAULT_VERSION) -> DataFrame:
@@ -74,6 +75,30 @@ def search_statements(
     return wording.search(read_version(spark, data_dir, version, spread=True), phrases, n)
 
 
+def export_document_term_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, version: str = DEFAULT_VERSION
+) -> DataFrame:
+    """The sparse TF-IDF matrix of statements by words, for researchers' own text models.
+
+    Writes ``matrix`` (a folder per language), ``vocabulary`` and ``statements`` under ``document_terms``, all or none.
+    """
+    folder = output_folder(spark, output_dir, "export_document_term_matrix") / "document_terms"
+    if folder.exists():
+        raise FileExistsError(folder.path)
+    terms = matrices.document_terms(read_version(spark, data_dir, version, spread=True))
+    with folder.parent.staging() as staged:
+        write_tables(staged, vocabulary=terms.vocabulary, statements=terms.statements)
+        terms.matrix.hint("rebalance", "language").write.partitionBy("language").parquet((staged / "matrix").path)
+        staged.move_to(folder)
+    stored = spark.read.schema(terms.matrix.schema).parquet((folder / "matrix").path)
+    return stored.fillna({"language": ""}).select(*terms.matrix.columns)
+
+
+def country_pair_similarity(spark: SparkSession, data_dir: str, version: str = DEFAULT_VERSION) -> DataFrame:
+    """How alike every two governments speak in a shared language, year by year."""
+    return matrices.profile_similarities(read_version(spark, data_dir, version, spread=True))
+
+
 def country_mentions(spark: SparkSession, data_dir: str, version: str = DEFAULT_VERSION) -> DataFrame:
     """How often each government names each other country per year, by any of its catalogued names."""
     return mentions.yearly_mentions(read_version(spark, data_dir, version, spread=True), read_catalog(spark, data_dir))

@@ -112,3 +112,42 @@ SELECT file_name, mentioned_file, year(date)::INT AS year, count(DISTINCT row_id
 FROM candidates
 WHERE regexp_matches(text, '(^|[^\pL\pM\p{{Nd}}])' || regexp_escape(name) || '($|[^\pL\pM\p{{Nd}}])')
 GROUP BY ALL"""
+
+EXPORT_DOCUMENT_TERM_MATRIX = f"""WITH {_WORDED},
+statements AS (
+    SELECT file_name, url, coalesce(lower(arg_min(language, row_id)), '') AS language
+    FROM release WHERE url IS NOT NULL GROUP BY ALL),
+cells AS (
+    SELECT file_name, url, language, word, count(*) AS n_uses
+    FROM (SELECT file_name, url, unnest(words) AS word FROM worded) JOIN statements USING (file_name, url)
+    GROUP BY ALL),
+vocabulary AS (
+    SELECT language, word, count(*) AS d, row_number() OVER (PARTITION BY language ORDER BY d DESC, word) AS term_no
+    FROM cells GROUP BY language, word),
+weighted AS (
+    SELECT *, n_uses * ln(n / d) AS raw
+    FROM cells JOIN vocabulary USING (language, word)
+    JOIN (SELECT language, count(*) AS n FROM statements GROUP BY ALL) USING (language))
+SELECT file_name, url, language, word, term_no, n_uses,
+       coalesce(raw / nullif(sqrt(sum(raw * raw) OVER (PARTITION BY file_name, url)), 0), 0) AS weight
+FROM weighted"""
+
+COUNTRY_PAIR_SIMILARITY = f"""WITH {_WORDED},
+counts AS (
+    SELECT language, year, file_name, word, count(*) AS n
+    FROM (SELECT lower(language) AS language, year(date)::INT AS year, file_name, unnest(words) AS word FROM worded)
+    WHERE language IS NOT NULL AND year IS NOT NULL GROUP BY ALL),
+weights AS (
+    SELECT *, n * ln(count(DISTINCT (year, file_name)) OVER (PARTITION BY language)
+                     / count(*) OVER (PARTITION BY language, word)) AS weight
+    FROM counts),
+profiles AS (SELECT language, year, file_name, sqrt(sum(weight * weight)) AS norm FROM weights GROUP BY ALL),
+pairs AS (
+    SELECT language, year, a.file_name AS file_a, b.file_name AS file_b, a.norm * b.norm AS norms
+    FROM profiles a JOIN profiles b USING (language, year) WHERE a.file_name < b.file_name),
+shared AS (
+    SELECT language, year, a.file_name AS file_a, b.file_name AS file_b, count(*) AS n, sum(a.weight * b.weight) AS dot
+    FROM weights a JOIN weights b USING (language, year, word) GROUP BY ALL)
+SELECT language, year, file_a, file_b, coalesce(n, 0) AS n_shared_words,
+       coalesce(dot / nullif(norms, 0), 0) AS similarity
+FROM pairs LEFT JOIN shared USING (language, year, file_a, file_b)"""

@@ -26,6 +26,7 @@ from rostrum.schema import (
     require_exact_columns,
 )
 from rostrum.sources.filesystem import Folder
+from rostrum.sources.footers import distinct_layouts
 from rostrum.sources.release_store import version_folder
 from rostrum.sources.workspace import concurrently
 
@@ -46,16 +47,19 @@ def stack_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     """Read Parquet files as one table, each once, provided they agree in column names, order and types.
 
     Left to itself Spark would take one file's schema and quietly fill or drop the columns of the others. Here
-    the first file that differs from the first one given raises ``SchemaMismatch``.
+    the first file that differs from the first one given, or has a part that does, raises ``SchemaMismatch``.
     """
     distinct = list(dict.fromkeys(Folder(spark, path).uri for path in paths))
     if not distinct:
         raise ValueError("There are no files to stack")
-    files = concurrently(spark, lambda path: spark.read.parquet(path), distinct)
-    expected = dict(files[0].dtypes)
-    for path, file in zip(distinct, files):
-        require_exact_columns(file, expected, path)
-    return spark.read.schema(files[0].schema).parquet(*distinct)
+    files = dict(zip(distinct, concurrently(spark, lambda path: spark.read.parquet(path), distinct)))
+    in_parts = [path for path, file in files.items() if len(file.inputFiles()) > 1]
+    layouts = distinct_layouts(spark, in_parts) if in_parts else {}
+    first = files[distinct[0]]
+    for path, file in files.items():
+        for part in [file, *(part for source, part in layouts.items() if source.startswith(f"{path}/"))]:
+            require_exact_columns(part, dict(first.dtypes), path)
+    return spark.read.schema(first.schema).parquet(*distinct)
 
 
 def write_country_files(rows: DataFrame, folder: Folder) -> None:
@@ -72,23 +76,24 @@ def write_country_files(rows: DataFrame, folder: Folder) -> None:
 class FlatMirror:
     """Releases as they are distributed. A ``Corpus`` can load from one instead of from a ``ReleaseStore``.
 
-    ``full_file`` names the file that repeats all the others, so that it is not taken for a country.
+    The file that repeats all the others is never taken for a country. It is called ``full`` or ``full_<anything>``,
+    unless ``full_file`` names it, and a version with several such files is refused.
     """
 
-    def __init__(self, spark: SparkSession, root: str, full_file: str = FULL_FILE):
+    def __init__(self, spark: SparkSession, root: str, full_file: str | None = None):
         self.spark = spark
         self.root = Folder(spark, root)
         self.full_file = full_file
 
     def country_files(self, version: str) -> list[str]:
         """The names of a version's country files, without their suffix, in code point order."""
-        return [name for name in self._paths(version) if name != self.full_file]
+        return [name for name in self._paths(version) if not self._is_full(name)]
 
     def read(self, version: str, files: Collection[str] | None = None) -> DataFrame:
         """Scan a version lazily, or only some of its country files. Files it lacks add nothing."""
         present = self._paths(version)
-        if files is None:
-            files = [self.full_file] if self.full_file in present else present
+        full = set(filter(self._is_full, present))
+        files = (full or present) if files is None else set(files) - full
         paths = [path for name, path in present.items() if name in files]
         return stack_files(self.spark, paths) if paths else self.spark.createDataFrame([], ddl(PUBLISHED_COLUMNS))
 
@@ -124,9 +129,11 @@ class FlatMirror:
             raise FileExistsError(f"Version {version!r} is already published under {self.root.path}")
         with self.root.staging() as staged:
             write_country_files(rows.orderBy("file_name", "row_id").select("file_name", *PUBLISHED_COLUMNS), staged)
+            if clashing := [name for name in map(_file_name, staged.children()) if self._is_full(name)]:
+                raise ValueError(f"The country files {clashing} would be taken for the full file")
             paths = [f"{staged.path}/{name}" for name in staged.children()]
             everything = self.spark.read.schema(ddl(PUBLISHED_COLUMNS)).parquet(*paths)
-            everything.write.parquet(f"{staged.path}/{self.full_file}{SUFFIX}")
+            everything.write.parquet(f"{staged.path}/{self.full_file or FULL_FILE}{SUFFIX}")
             staged.move_to(target)
 
     def check(self, version: str) -> DataFrame:
@@ -146,7 +153,13 @@ class FlatMirror:
             F.lit(bad_column).cast("string").alias("bad_column"),
         )
 
+    def _is_full(self, name: str) -> bool:
+        return name == self.full_file if self.full_file else name.partition("_")[0] == FULL_FILE
+
     def _paths(self, version: str) -> dict[str, str]:
         folder = version_folder(self.root, version)
         entries = (entry for entry in folder.children() if entry.endswith(SUFFIX))
-        return dict(sorted((_file_name(entry), f"{folder.path}/{entry}") for entry in entries))
+        paths = dict(sorted((_file_name(entry), f"{folder.path}/{entry}") for entry in entries))
+        if len(full := list(filter(self._is_full, paths))) > 1:
+            raise ValueError(f"Version {version!r} has several full files: {full}")
+        return paths

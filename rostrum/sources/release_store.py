@@ -15,6 +15,9 @@ from rostrum.sources.filesystem import Folder
 
 _LAYOUT = ("version", "file_name")
 
+# Scans of a version skip a folder whose name starts with an underscore.
+_SIDE_TABLES = "_side_tables"
+
 
 def version_folder(root: Folder, version: str) -> Folder:
     """The folder of a version, compared as exact text. An unknown version is refused with a list of the known."""
@@ -67,6 +70,15 @@ class ReleaseStore:
         rows = reader.parquet(*paths).fillna({"file_name": ""}).select(*columns)
         return rows if files is None else rows.where(F.col("file_name").isin(list(files)))
 
+    def has_column(self, version: str, name: str) -> bool:
+        """Whether a version was published with the extra column ``name``."""
+        folder = version_folder(self.root, version)
+        return name in self.spark.read.parquet((folder / folder.children()[0]).path).columns
+
+    def side_table(self, version: str, name: str) -> DataFrame:
+        """A table that was published together with a version."""
+        return self.spark.read.parquet((version_folder(self.root, version) / _SIDE_TABLES / name).path)
+
     def read_all(self) -> DataFrame:
         """Every published version, stacked, with a ``version`` column."""
         releases = [self.read(version).withColumn("version", F.lit(version)) for version in self.versions()]
@@ -79,17 +91,20 @@ class ReleaseStore:
         if version in self.versions():
             raise FileExistsError(f"Version {version!r} is already published under {self.root.path}")
 
-    def publish(self, rows: DataFrame, version: str, clustered: bool = False) -> None:
+    def publish(self, rows: DataFrame, version: str, clustered: bool = False, **side_tables: DataFrame) -> None:
         """Publish ``rows`` as a new version. A published version is never overwritten.
 
         ``clustered`` says that each task already holds rows of few country files, as after :meth:`read`, so that
-        no shuffle is needed to avoid small files.
+        no shuffle is needed to avoid small files. ``side_tables``, such as a change log, are stored inside the
+        version and appear in the same step, so they can never disagree with it.
         """
         self.require_unpublished(version)
         with self._staged(rows.withColumn("version", F.lit(version)), clustered) as staged:
             if not staged:
                 raise ValueError(f"Version {version!r} has no rows to publish")
             for name, folder in staged.items():
+                for table_name, table in side_tables.items():
+                    table.write.parquet((folder / _SIDE_TABLES / table_name).path)
                 folder.move_to(self.root / name)
 
     def publish_missing(self, rows: DataFrame, clustered: bool = False) -> None:

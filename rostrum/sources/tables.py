@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostrum.schema import CODE_COLUMNS, DEFAULT_VERSION, STORED_COLUMNS, ddl
+from rostrum.schema import CODE_COLUMNS, DEFAULT_VERSION, STORED_COLUMNS, ddl, require_columns
 from rostrum.sources.filesystem import Folder
+from rostrum.sources.footers import distinct_layouts
 
 SCHEMAS = {
     "statement_rows": ddl({"version": "string", **STORED_COLUMNS}),
@@ -65,6 +66,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     return table
 
 
+def require_stored_statement_columns(spark: SparkSession, data_dir: str) -> None:
+    """Raise ``SchemaMismatch`` unless every file of ``statement_rows`` itself has all columns, with their types."""
+    path = table_folder(spark, data_dir, "statement_rows").path
+    expected = {"version": "string", **STORED_COLUMNS}
+    table = spark.read.parquet(path)
+    for source, part in ({path: table} if len(table.inputFiles()) == 1 else distinct_layouts(spark, [path])).items():
+        # A column that the table is partitioned by lies in the folders' names.
+        in_folders = {name for name in expected if any(f"/{name}=" in file for file in part.inputFiles())}
+        require_columns(part, {name: kind for name, kind in expected.items() if name not in in_folders}, source)
+
+
 def read_version(spark: SparkSession, data_dir: str, version: str = DEFAULT_VERSION, spread: bool = False) -> DataFrame:
     """The rows of one version in the ``statement_rows`` table."""
     return read_table(spark, data_dir, "statement_rows", spread).where(F.col("version") == version).drop("version")

@@ -1,5 +1,6 @@
 """The loader, over the built-in catalog of real countries. The statements are made up."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,6 +114,18 @@ def test_the_cache_flag_changes_no_summary(spark, sample_dir):
     assert_rows(load_cached_selection(spark, sample_dir, cache=False), cached)
 
 
+def test_a_damaged_asset_fails_an_eager_load_at_the_call_even_without_the_cache(spark, store, tmp_path):
+    asset = tmp_path / "1.0.0" / "india.parquet"
+    asset.parent.mkdir()
+    pq.write_table(store.read("1.0.0").select(*PUBLISHED_COLUMNS).toArrow(), asset)
+    # The first page is overwritten on purpose; the footer stays sound.
+    asset.write_bytes(b"PAR1" + b"\xff" * 30 + asset.read_bytes()[34:])
+    corpus = Corpus(FlatMirror(spark, str(tmp_path)))
+    corpus.lazy_load(country="India", cache=False)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        corpus.load(country="India", cache=False)
+
+
 def test_a_flat_mirror_loads_like_a_store(spark, store, tmp_path):
     rows = store.read("1.0.0")
     rows.select(*PUBLISHED_COLUMNS).write.parquet(str(tmp_path / "1.0.0" / "everything.parquet"))

@@ -38,7 +38,10 @@ def test_job_matches_its_sql(spark, data_dir, name):
     assert_rows(result, rows)
 
 
-@pytest.mark.parametrize("name", ["upsert_release", "country_mentions", "serve_load_requests", "preview_head_and_tail"])
+@pytest.mark.parametrize(
+    "name",
+    ["upsert_release", "publish_corrected_release", "country_mentions", "serve_load_requests", "preview_head_and_tail"],
+)
 @pytest.mark.usefixtures("nothing_is_small")
 def test_job_matches_its_sql_without_broadcasts(spark, awkward_dir, name):
     result = jobs()[name](spark, awkward_dir)

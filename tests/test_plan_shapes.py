@@ -5,7 +5,10 @@ import re
 import pytest
 
 from rostrum.cli import jobs
+from rostrum.operators.pages import narrowed_to
 from rostrum.operators.scraping import scrape_urls
+from rostrum.operators.statements import replace_statements
+from rostrum.plans.inputs import stored_releases
 from rostrum.sources.tables import read_table
 from tests.support import assert_rows, final_plan, settings
 
@@ -87,6 +90,29 @@ def test_pages_are_not_shuffled_when_the_fetch_log_is_bucketed_by_url(spark, sam
     assert_rows(bucketed, plain.collect())
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_unwanted_and_superseded_pages_are_dropped_before_the_first_shuffle(spark):
+    fetches = spark.range(30_000).selectExpr(
+        "id AS fetch_id",
+        "concat('u', if(id % 3 = 0, 0, id)) AS url",
+        "timestamp_seconds(id) AS fetched_at",
+        "if(id < 20000, 200, 500) AS status",
+        "'page' AS html",
+    )
+    narrowed = narrowed_to(fetches, spark.range(3_000).selectExpr("concat('u', id) AS url"))
+    assert shuffles(final_plan(narrowed)) == 0
+    passed, deciding = {row.fetch_id for row in narrowed.collect()}, {19_998, *(i for i in range(3_000) if i % 3)}
+    assert deciding <= passed and len(passed - deciding) < 100
+
+
+def test_a_merge_shuffles_no_text_of_the_rows_it_keeps(spark, sample_dir, plan):
+    release = stored_releases(spark, sample_dir).read("1.0.0", extra_columns={"para_no": "int"})
+    assert release.where("para_no IS NULL").isEmpty()
+    merged = replace_statements(release, spark.createDataFrame(release.dropna(subset="url").take(3), release.schema))
+    assert shuffles(final_plan(merged.where("origin = 'kept'")).partition("FileScan")[0]) == 0
+    assert shuffles(plan("upsert_release")) == 0
+
+
 def test_expanded_page_ranges_are_never_broadcast(plan):
     assert "Broadcast" not in plan("harvest_links")
 

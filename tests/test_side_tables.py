@@ -5,12 +5,13 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from rostrum import ReleaseStore, SchemaMismatch, css
+from rostrum import Folder, ReleaseStore, SchemaMismatch, css
 from rostrum.operators import audits, scraping, statements
-from rostrum.plans import loading, publishing, releases
+from rostrum.plans import loading, publishing, releases, research
 from rostrum.plans import scraping as scraping_jobs
 from rostrum.resumable import ResumableScrape
-from rostrum.sources.tables import read_table
+from rostrum.sources.tables import read_table, read_version
+from tests import awkward_tables
 from tests.awkward_tables import SITE
 from tests.support import assert_rows, table
 
@@ -49,7 +50,7 @@ def test_publishing_twice_gives_the_same_manifest(run):
     assert_rows(run(publishing.publish_release), run(publishing.publish_release).collect())
 
 
-def test_an_extended_release_holds_old_and_new_rows_and_leaves_its_base_alone(spark, run, stored, folder):
+def test_an_extended_release_holds_old_and_new_rows_and_leaves_its_base_alone(spark, run, folder):
     run(publishing.publish_release)
     store = ReleaseStore(spark, (folder / "releases").path)
     before = store.read("1.0.0").collect()
@@ -62,19 +63,19 @@ def test_an_extended_release_holds_old_and_new_rows_and_leaves_its_base_alone(sp
     failures = {"bad": "misaligned", "odd": "missing_field", "own": "missing_field", "empty": "empty_page"}
     failures |= {"down": "fetch_failed", "nowhere": "not_fetched"}
     expected = [(SITE + name, status) for name, status in failures.items()]
-    assert_rows(stored("rescrape/1.1.0").select("url", "status"), expected)
+    assert_rows(store.side_table("1.1.0", "rescrape").select("url", "status"), expected)
 
 
-def test_merging_the_same_deliveries_again_changes_no_statement(spark, run, stored, folder):
+def test_merging_the_same_deliveries_again_changes_no_statement(spark, run, folder):
+    store = ReleaseStore(spark, (folder / "releases").path)
     first = run(publishing.upsert_release).collect()
     reasons = {3: "failed", 4: "misaligned", 7: "no_url", 9: "unknown_file"}
     reasons |= {10: "empty_field", 11: "empty_field", 12: "failed"}
-    assert_rows(stored("quarantine/1.1.0").select("delivery_id", "reason"), reasons.items())
+    assert_rows(store.side_table("1.1.0", "quarantine").select("delivery_id", "reason"), reasons.items())
     with pytest.raises(FileExistsError):
         run(publishing.upsert_release)
 
     assert run(publishing.upsert_release, base_version="1.1.0", version="1.2.0").count() == len(first)
-    store = ReleaseStore(spark, (folder / "releases").path)
     assert audits.changed_statements(store.read("1.1.0"), store.read("1.2.0")).isEmpty()
 
 
@@ -86,6 +87,62 @@ def test_a_job_stopped_while_publishing_shows_nothing_and_can_be_run_again(spark
     assert_rows(run(job), job(spark, awkward_dir).collect())
 
 
+@pytest.mark.parametrize(
+    "job, log, side_table, n_rows",
+    [
+        (publishing.upsert_release, "scrape_deliveries", "quarantine", 7),
+        (publishing.extend_release_from_pages, "link_queue", "rescrape", 6),
+    ],
+)
+def test_side_tables_include_what_arrived_after_a_stop(spark, tmp_path, folder, job, log, side_table, n_rows):
+    whole = awkward_tables.tables()
+    awkward_tables.write(tmp_path, whole | {log: whole[log][:4]})
+    move_to = Folder.move_to
+
+    def stop_at_the_last_step(source, target):
+        if target.name == "1.1.0":
+            raise InterruptedError
+        move_to(source, target)
+
+    with patch.object(Folder, "move_to", stop_at_the_last_step), pytest.raises(InterruptedError):
+        job(spark, str(tmp_path), folder.path)
+    awkward_tables.write(tmp_path, whole)
+    job(spark, str(tmp_path), folder.path)
+    assert ReleaseStore(spark, (folder / "releases").path).side_table("1.1.0", side_table).count() == n_rows
+
+
+def test_a_correction_logs_every_change_and_a_second_one_finds_none(spark, run, folder):
+    run(publishing.publish_release)
+    store = ReleaseStore(spark, (folder / "releases").path)
+    before = {row.row_id: row for row in store.read("1.0.0").collect()}
+    changes = [
+        (row.row_id, name, *(None if value is None else str(value) for value in (old, row[name])))
+        for row in run(publishing.publish_corrected_release).collect()
+        for name, old in before[row.row_id].asDict().items()
+        if row[name] != old
+    ]
+    assert changes
+    assert_rows(store.side_table("1.0.1", "changes"), changes)
+    assert_rows(store.read("1.0.0"), before.values())
+    run(publishing.publish_corrected_release, base_version="1.0.1", version="1.0.2")
+    assert store.side_table("1.0.2", "changes").isEmpty()
+
+
+def test_a_release_that_was_published_without_paragraph_numbers_can_be_merged_into(spark, awkward_dir, run, folder):
+    ReleaseStore(spark, (folder / "releases").path).publish(read_version(spark, awkward_dir), "1.0.0")
+    assert_rows(run(publishing.upsert_release), publishing.upsert_release(spark, awkward_dir).collect())
+
+
+def test_the_term_matrix_has_a_folder_per_language_and_describes_wordless_statements(spark, awkward_dir, run, stored):
+    matrix = run(research.export_document_term_matrix)
+    english = stored("document_terms/matrix/language=english")
+    assert 0 < english.count() == matrix.where("language = 'english'").count()
+    spread = matrix.groupBy("language", "term_no", "word").count()
+    assert_rows(stored("document_terms/vocabulary").drop("idf"), spread.collect())
+    everything = read_version(spark, awkward_dir).select("file_name", "url").dropna().distinct()
+    assert_rows(stored("document_terms/statements").select("file_name", "url"), everything.collect())
+
+
 def test_the_static_scraper_stores_records_failures_and_permissions(run, stored):
     records = run(scraping_jobs.scrape_static_sites).collect()
     assert_rows(stored("records"), records)

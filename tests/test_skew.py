@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rostrum.operators import skew
+from rostrum.operators import skew, statements
 from tests.support import assert_rows, final_plan, settings
 
 TINY_PARTITIONS = {
@@ -30,6 +30,12 @@ def test_numbering_across_blocks_equals_one_window(rows, id_spacing):
     assert_rows(skew.number_rows(rows, ["key"], "id", "n"), expected.collect())
 
 
+def test_paragraphs_are_numbered_across_blocks_as_by_one_window(rows):
+    rows = rows.selectExpr("id AS row_id", "string(pmod(id, 2)) AS file_name", "string(key) AS url")
+    expected = rows.withColumn("n", F.row_number().over(Window.partitionBy("file_name", "url").orderBy("row_id")))
+    assert_rows(statements.with_paragraph_numbers(rows), expected.collect())
+
+
 def test_values_are_carried_across_blocks_that_have_none(spark, rows):
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     expected = rows.withColumn("last", F.last("value", ignorenulls=True).over(earlier)).collect()

@@ -20,7 +20,7 @@ from rostrum.sources.filesystem import write_table
 from rostrum.sources.mirror import stack_files
 from rostrum.sources.release_store import lies_by_file
 from rostrum.sources.tables import read_version
-from rostrum.sources.workspace import concurrently, materialize, shared_root
+from rostrum.sources.workspace import concurrently, discard, materialize, shared_root
 from tests import awkward_tables
 from tests.support import assert_rows, settings, table
 
@@ -137,6 +137,51 @@ def test_one_odd_file_condemns_a_mirror(spark, folder, columns, bad_column):
         mirror.read("1")
 
 
+@pytest.mark.parametrize("odd_part", [{"n": [3]}, {"n": ["3"], "text": ["c"]}, {"text": ["c"], "n": [3]}])
+def test_one_odd_part_file_condemns_a_mirror(spark, tmp_path, odd_part):
+    sound = {"n": [1], "text": ["a"]}
+    for name, parts in {"a": [sound, sound], "b": [sound, odd_part, sound]}.items():
+        (tmp_path / "1" / f"{name}.parquet").mkdir(parents=True)
+        for number, part in enumerate(parts):
+            pq.write_table(pa.table(part), tmp_path / "1" / f"{name}.parquet" / f"part-{number}.parquet")
+    assert_rows(FlatMirror(spark, str(tmp_path)).check("1").select("accepted", "bad_file"), [(False, "b")])
+
+
+def test_a_full_file_of_a_longer_name_is_never_taken_for_a_country(spark, tmp_path):
+    (tmp_path / "1").mkdir()
+    for name, texts in {"a": ["x"], "fullerland": ["y"], "full_corpus": list("xyz")}.items():
+        pq.write_table(pa.table({"text": texts}), tmp_path / "1" / f"{name}.parquet")
+    mirror = FlatMirror(spark, str(tmp_path))
+    assert_rows(mirror.read("1"), zip("xyz"))
+    assert_rows(mirror.statement_rows("1").drop("row_id"), [("a", "x"), ("fullerland", "y")])
+    pq.write_table(pa.table({"text": ["x"]}), tmp_path / "1" / "full.parquet")
+    with pytest.raises(ValueError, match="several full files"):
+        mirror.read("1", ["a"])
+
+
+@pytest.mark.parametrize("job", [publishing.publish_release, publishing.export_flat_release])
+@pytest.mark.parametrize("damage", ["missing", "renamed", "retyped"])
+@pytest.mark.parametrize("in_one_part", [False, True])
+def test_a_source_with_an_unfit_column_is_not_published(spark, rows, tmp_path, folder, job, damage, in_one_part):
+    damaged = {
+        "missing": rows.drop("text"),
+        "renamed": rows.withColumnRenamed("text", "body"),
+        "retyped": rows.withColumn("text", F.col("row_id")),
+    }
+    (tmp_path / "statement_rows.parquet").mkdir()
+    for number, part in enumerate([rows] * in_one_part + [damaged[damage]]):
+        pq.write_table(part.toArrow(), tmp_path / "statement_rows.parquet" / f"part-{number}.parquet")
+    with pytest.raises(SchemaMismatch, match="'text'"):
+        job(spark, str(tmp_path), folder.path)
+    assert not list(Path(folder.path).rglob("*.parquet"))
+
+
+def test_a_source_that_is_partitioned_by_version_is_published(spark, rows, tmp_path, folder):
+    rows.write.partitionBy("version").parquet(str(tmp_path / "statement_rows.parquet"))
+    publishing.publish_release(spark, str(tmp_path), folder.path)
+    assert_rows(ReleaseStore(spark, f"{folder.path}/releases").read_all().select(*rows.columns), rows.collect())
+
+
 def test_a_release_survives_export_and_import(spark, data_dir, tmp_path):
     folder = f"{tmp_path}/a 100% odd folder"
     publishing.export_flat_release(spark, data_dir, folder)
@@ -176,6 +221,13 @@ def test_intermediate_data_goes_to_the_shared_checkpoint_folder(spark):
     assert all(root.path in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_tables_that_were_materialized_can_be_discarded(spark, folder):
+    stored, given = materialize(spark.range(3)), write_table(spark.range(3), folder)
+    path = Folder(spark, stored.inputFiles()[0])
+    discard(stored, given)
+    assert not path.exists() and given.count() == 3
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
