@@ -1,6 +1,6 @@
 """Pack documents into as few training sequences as possible, by the minimum-bin-slack rule.
 
-Each sequence is opened with the longest piece left. A subset-sum table, kept as a bitset, finds the fullest way to
+Each sequence is opened with one piece. A subset-sum table, kept as a bitset, then finds the fullest way there is to
 fill the rest from the lengths still available, and those pieces are removed. Pieces of equal length are
 interchangeable, so the rule runs on the histogram of lengths, which has at most ``capacity`` entries however large
 the corpus is, and a combination is repeated for as long as its lengths last. The whole corpus is thus one packing
@@ -12,7 +12,7 @@ Spark counts the lengths, numbers the pieces of each length and joins each piece
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from math import isqrt
 
 import pyarrow as pa
@@ -127,15 +127,30 @@ def fullest_fill(available: Mapping[int, int], room: int) -> Counter[int]:
     return chosen
 
 
-def combinations(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter[int], int]]:
-    """Each combination of lengths that fills a sequence, with the number of sequences that are filled this way."""
+def combinations(counts: Mapping[int, int], capacity: int) -> list[tuple[Counter[int], int]]:
+    """Each combination of lengths that fills a sequence, with the number of sequences that are filled this way.
+
+    Opening each sequence with the longest piece is usually best. Where one length abounds, it is better to open with
+    that one while there are still others to fill it up with. Both plans are made and the shorter is taken.
+    """
+
+    def bulkiest(available: Mapping[int, int]) -> int:
+        return max(available, key=lambda length: length * available[length])
+
+    plans = (list(_fill_sequences(counts, capacity, opener)) for opener in (max, bulkiest))
+    return min(plans, key=lambda plan: sum(repeats for _, repeats in plan))
+
+
+def _fill_sequences(
+    counts: Mapping[int, int], capacity: int, opener: Callable[[Mapping[int, int]], int]
+) -> Iterator[tuple[Counter[int], int]]:
     available = dict(sorted(counts.items(), reverse=True))
     while available:
-        longest = next(iter(available))
-        available[longest] -= 1
-        combination = fullest_fill(available, capacity - longest)
-        available[longest] += 1
-        combination[longest] += 1
+        first = opener(available)
+        available[first] -= 1
+        combination = fullest_fill(available, capacity - first)
+        available[first] += 1
+        combination[first] += 1
         repeats = min(available[length] // used for length, used in combination.items())
         for length, used in combination.items():
             available[length] -= used * repeats
