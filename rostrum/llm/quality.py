@@ -39,7 +39,7 @@ MARKERS_PER_DEFECT = 192
 
 # A ridge penalty on the standardized style measures, and a lasso penalty that drops the markers others explain.
 STYLE_PENALTY = 1.0
-MARKER_PENALTY = 0.5
+MARKER_PENALTY = 0.3
 NEWTON_STEPS = 25
 
 # A prior is worth between this few and this many documents.
@@ -232,9 +232,9 @@ def _fit_classifiers(
 
 
 def _telling_markers(tallied: DataFrame, flag: str, base_rate: float) -> np.ndarray:
-    """The markers, in ascending order, that cover most flagged examples among those that mostly mean the flag."""
+    """The markers, in ascending order, that cover most flagged examples among those that often mean the flag."""
     hits, n = F.col(f"{flag}.hits"), F.col(f"{flag}.n")
-    telling = tallied.where((hits >= MIN_EXAMPLES) & (hits >= n * (2 + base_rate) / 3))
+    telling = tallied.where((hits >= MIN_EXAMPLES) & (hits >= n * (1 + 2 * base_rate) / 3))
     best = telling.orderBy(F.desc(hits * hits / n), "marker").limit(MARKERS_PER_DEFECT)
     return np.sort(np.array([row.marker for row in best.select("marker").collect()], np.int64))
 

@@ -29,8 +29,8 @@ BYTES_PER_PLAIN_WORD = 5
 
 MARKER_BUCKETS = 2**22
 
-# Beside the whole word, its first bytes are a marker too, so that inflected forms are recognized.
-STEM_BYTES = 5
+# Beside the whole word, its first few bytes are markers too, so that inflected forms are recognized.
+STEM_BYTES = (4, 7)
 
 
 class Features(NamedTuple):
@@ -71,8 +71,8 @@ def measure(texts: pa.Array) -> Features:
     )
 
     terms = find_words(letter, offsets)
-    term_text, stemmed = owners(terms.offsets), np.flatnonzero(terms.lengths > STEM_BYTES)
-    starts = np.concatenate([terms.starts, terms.starts[stemmed]])
-    lengths = np.concatenate([terms.lengths, np.full(len(stemmed), STEM_BYTES)])
-    markers = (hash_spans(lowered, starts, lengths) & np.uint64(MARKER_BUCKETS - 1)).view(np.int64)
-    return Features(n_words > 0, np.minimum(style, 1), np.concatenate([term_text, term_text[stemmed]]), markers)
+    stemmed = [np.flatnonzero(terms.lengths > n_bytes) for n_bytes in STEM_BYTES]
+    term = np.concatenate([np.arange(len(terms.starts)), *stemmed])
+    lengths = np.concatenate([terms.lengths, np.repeat(STEM_BYTES, list(map(len, stemmed)))])
+    markers = (hash_spans(lowered, terms.starts[term], lengths) & np.uint64(MARKER_BUCKETS - 1)).view(np.int64)
+    return Features(n_words > 0, np.minimum(style, 1), owners(terms.offsets)[term], markers)
