@@ -25,7 +25,7 @@ from rostrum.llm import shingles
 from rostrum.llm.arrays import binary_rows, flat_bytes
 from rostrum.llm.components import connected_components
 from rostrum.llm.copies import later_copies, text_digest
-from rostrum.llm.tasks import map_batches, map_column, map_columns, map_shards, parts_for, shard_of, slices
+from rostrum.llm.tasks import map_batches, map_column, map_columns, map_shards, parts_for, slices
 from rostrum.operators.bloom import KeyFilter, sparse_anti_join
 from rostrum.operators.skew import lookup
 from rostrum.sources.workspace import discard, materialize, materialize_counting
@@ -216,7 +216,9 @@ class JaccardJoin:
         )
         can_link, needed = self._filters()
         met = seekers.join(sought, ["key", "cell"]).where((F.col("other_root") < F.col("root")) & can_link)
-        counted = met.groupBy("node", "other", needed.alias("needed")).count()
+        # Which text of a pair does the seeking differs from shingle to shingle.
+        pair = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
+        counted = met.groupBy(*pair, needed.alias("needed")).count()
         return counted.where("count >= needed").select("node", "other")
 
     def _verify(self, candidates: DataFrame) -> tuple[DataFrame, int]:
