@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rostrum.functions.dates import parse_date
 from rostrum.operators.reshape import explode_recycled
 from rostrum.operators.skew import fits_broadcast, id_block, lookup, rows_before_blocks, top_per_key
-from rostrum.schema import CODE_COLUMNS, PUBLISHED_COLUMNS, STATEMENT_KEY, STORED_COLUMNS, require_columns
+from rostrum.schema import CODE_COLUMNS, PUBLISHED_COLUMNS, STATEMENT_KEY, require_columns
 from rostrum.sources.workspace import materialize_counting
 
 METADATA = ("date", "title", "executive", "type", "language")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rostrum.functions.text import total_length
 from rostrum.operators import audits, corrections, deliveries, pages, scraping, statements
 from rostrum.plans.inputs import publish_statement_rows, read_catalog, stored_releases
-from rostrum.schema import CODE_COLUMNS, DEFAULT_VERSION, FULL_FILE, PUBLISHED_COLUMNS, STATEMENT_KEY
+from rostrum.schema import CODE_COLUMNS, DEFAULT_VERSION, FULL_FILE, PUBLISHED_COLUMNS
 from rostrum.sources.mirror import SUFFIX, FlatMirror
 from rostrum.sources.release_store import ReleaseStore
 from rostrum.sources.tables import read_table, read_version, require_stored_statement_columns
