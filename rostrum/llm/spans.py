@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from rostrum.llm.suffix_arrays import repeated_windows
 from rostrum.llm.tasks import arrow_schema, map_batches, map_columns, map_shards, parts_for, shard_of, slices
-from rostrum.operators.bloom import KeyFilter
-from rostrum.sources.workspace import discard, materialize
+from rostrum.operators import skew
+from rostrum.operators.bloom import KeyFilter, sparse_left_join
+from rostrum.sources.workspace import discard, materialize, materialize_observing
 
 # About this many bytes of segments are compared by one task.
 SEGMENT_BYTES_PER_SHARD = 12 * 1024 * 1024
@@ -26,6 +27,9 @@ MAX_MATCHES_PER_PREFIX = 20_000
 # Equal segments are combined before the shuffle among this many.
 SEGMENTS_PER_COMBINE = 50_000
 
+# What a broadcast hash table takes for a text's entry and for each of its spans.
+_BYTES_PER_TEXT, _BYTES_PER_SPAN = 128, 32
+
 _SEGMENT_SCHEMA = "node bigint, start int, count int, lead int, key bigint, bytes binary"
 
 
@@ -58,7 +62,19 @@ def extend_matches(matches: DataFrame, texts: DataFrame, min_length: int) -> Dat
     return stored
 
 
-def merge_spans(spans: DataFrame) -> DataFrame:
+def with_merged_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    """Give each row the merged ``spans`` of its ``node``, or null.
+
+    Spans are far smaller than texts and are broadcast if they fit. Beyond that, only rows with spans are shuffled.
+    """
+    n_bytes = F.coalesce(F.sum(_BYTES_PER_TEXT + _BYTES_PER_SPAN * F.size("spans").cast("bigint")), F.lit(0))
+    merged, size = materialize_observing(_merge_spans(spans), n_rows=F.count("*"), n_bytes=n_bytes)
+    if size["n_bytes"] <= skew.MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(merged), "node", "left")
+    return sparse_left_join(rows, merged, "node", size["n_rows"])
+
+
+def _merge_spans(spans: DataFrame) -> DataFrame:
     """From ``(node, start, stop)`` rows, each node's sorted ``spans``, with those that touch or overlap joined."""
     in_order = Window.partitionBy("node").orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

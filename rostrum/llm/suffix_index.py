@@ -28,11 +28,11 @@ from rostrum.llm import suffix_arrays as arrays
 from rostrum.llm.arrays import binary_column, flat_bytes, mix, run_starts
 from rostrum.llm.copies import later_copies, text_digest
 from rostrum.llm.files import new_file, open_file
-from rostrum.llm.spans import extend_matches, merge_spans
+from rostrum.llm.spans import extend_matches, with_merged_spans
 from rostrum.llm.tasks import map_batches, map_shards, parts_for, slices
-from rostrum.operators.bloom import sparse_anti_join, sparse_left_join
+from rostrum.operators.bloom import sparse_anti_join
 from rostrum.sources.filesystem import Folder, OwnFolder
-from rostrum.sources.workspace import SCRATCH_OPTIONS, discard, materialize_counting, scratch_folder
+from rostrum.sources.workspace import SCRATCH_OPTIONS, discard, scratch_folder
 
 DEFAULT_MIN_LENGTH = 200
 DEFAULT_BATCHES = 4
@@ -42,7 +42,7 @@ ENTRIES_PER_SHARD = 400_000
 
 _SAMPLE_SLICE_BYTES = 16 * 1024 * 1024
 _MATCH_SCHEMA = "node bigint, start int, count int, lead int, key bigint, periodic boolean"
-_ENTRY_SCHEMA = "shard bigint, entries binary"
+_ENTRY_SCHEMA = "shard int, entries binary"
 _COPY_SCHEMA = "node bigint, other bigint"
 
 
@@ -136,9 +136,8 @@ class SuffixIndex:
         whole = stored.join(copied, "node").select("node", F.lit(0).alias("start"), F.col("n_bytes").alias("stop"))
         matches = self._read("matches", _MATCH_SCHEMA)
         extended = extend_matches(matches, stored.select("node", "row.text"), self._min_length)
-        spans, n_marked = materialize_counting(merge_spans(extended.unionByName(whole)))
+        marked = with_merged_spans(stored.select("node", "row"), extended.unionByName(whole))
         discard(extended)
-        marked = sparse_left_join(stored.select("node", "row"), spans, "node", n_marked)
         passed = (F.col("row").getField(name).alias(name) for name in stored.select("row.*").drop("spans").columns)
         return marked.select(*passed, F.coalesce("spans", F.array()).alias("spans"))
 
@@ -161,9 +160,9 @@ class SuffixIndex:
         sources = [((self._folder / level.name).uri, level.n_shards, level not in kept) for level in reversed(levels)]
         entries = map_batches(texts, partial(_deal_suffixes, self._min_length, n_shards), _ENTRY_SCHEMA)
         # Even a shard that gets no new suffix has to carry its part of the merged levels over.
-        every_shard = self._spark.range(0, n_shards, 1, 1).select("id", F.lit(b""))
-        # A shard costs more than its new rows suggest, so adaptive execution must not merge many into one task.
-        entries = entries.union(every_shard).repartition(n_shards, "shard")
+        every_shard = self._spark.range(0, n_shards, 1, 1).select(F.col("id").cast("int"), F.lit(b""))
+        # A shard costs more than its new rows suggest, so each gets a task of its own.
+        entries = entries.union(every_shard).repartitionById(n_shards, "shard")
         matches = map_shards(entries, partial(_add_shard, sources, target.uri, n_shards), _MATCH_SCHEMA)
         self._write(matches, "matches", state)
         self._remove({level.name for level in levels if level not in kept and level not in self.levels})
@@ -219,7 +218,7 @@ def _deal_suffixes(min_length: int, n_shards: int, batches: Iterator[pa.RecordBa
         array, extra = arrays.build_suffix_array(sampled[~periodic])
         passing = np.concatenate([extra, sampled[periodic]])
         anywhere = mix(mix(passing["node"].astype(np.uint64)) + passing["start"].astype(np.uint64)).view(np.int64)
-        shards = np.concatenate([arrays.prefix_hashes(array), anywhere]) % n_shards
+        shards = (np.concatenate([arrays.prefix_hashes(array), anywhere]) % n_shards).astype(np.int32)
         order = np.argsort(shards, kind="stable")
         starts = np.flatnonzero(run_starts(shards[order]))
         packed = np.concatenate([array, passing])[order].view(np.uint8)
