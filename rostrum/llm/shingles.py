@@ -24,6 +24,11 @@ BITMAP_WORDS = 8
 # A shingle's key is the class of its frequency above this many bits of its hash, so that rare shingles sort first.
 HASH_BITS = 57
 
+# The hash's own first three bits fall with the shingle's mean word length. Long words are rare ones, so this orders
+# the shingles that are too rare for the counters to see, and far fewer prefix shingles are shared by chance.
+_BREVITY_BITS = 3
+_LONG_WORD_BYTES = 9
+
 PROFILE_TYPE = (
     "struct<size: bigint, prefix_length: bigint, commonness: float, prefix: array<bigint>, bitmap: array<bigint>>"
 )
@@ -41,14 +46,18 @@ def shingle_hashes(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarra
     counts = np.diff(words.offsets)
     # Blanks follow each text's words, so that one with too few gives its whole sequence as a single shingle.
     firsts = offsets_of(counts + n_words)
-    padded = np.zeros(firsts[-1] + n_words, np.uint64)
-    padded[ranges(firsts[:-1], counts)] = hash_spans(lower_ascii(data), words.starts, words.lengths)
-    combined = np.zeros(firsts[-1], np.uint64)
+    padded, lengths = np.zeros(firsts[-1] + n_words, np.uint64), np.zeros(firsts[-1], np.int64)
+    places = ranges(firsts[:-1], counts)
+    padded[places], lengths[places] = hash_spans(lower_ascii(data), words.starts, words.lengths), words.lengths
+    combined, bytes_before = np.zeros(firsts[-1], np.uint64), offsets_of(lengths)
     for skip in range(n_words):
         combined = combined * GOLDEN + padded[skip : skip + firsts[-1]]
 
     n_shingles = np.maximum(counts - n_words + 1, counts > 0)
-    hashes = (mix(combined[ranges(firsts[:-1], n_shingles)]) >> np.uint64(64 - HASH_BITS)).view(np.int64)
+    starts, random_bits = ranges(firsts[:-1], n_shingles), HASH_BITS - _BREVITY_BITS
+    mean_lengths = (bytes_before[starts + n_words] - bytes_before[starts]) // n_words
+    brevity = np.clip(_LONG_WORD_BYTES - mean_lengths, 0, 2**_BREVITY_BITS - 1)
+    hashes = brevity << random_bits | (mix(combined[starts]) >> np.uint64(64 - random_bits)).view(np.int64)
     offsets = offsets_of(n_shingles)
     _sort_rows(hashes, offsets)
     distinct = run_starts(hashes)
