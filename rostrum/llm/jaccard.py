@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -72,28 +72,25 @@ class JaccardJoin:
         self._profiles = materialize(self._profile(sketch_bits))
         copies = later_copies(self._profiles.where("size > 0"), F.struct(F.col("doc_id").isNull(), "doc_id", "node"))
         self._copies, self._n_copies = materialize_counting(self._narrow(copies))
-        self._originals = sparse_anti_join(self._profiles, self._copies, "node", self._n_copies)
-        self._postings, self._n_postings = materialize_counting(self._shared_postings())
+        self._postings = materialize(self._shared_postings())
+        self._stored = [self._profiles, self._copies, self._postings]
 
     def components(self) -> DataFrame:
         """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that its links reach."""
-        roots, _ = self._roots()
-        members = self._members(roots)
+        members = self._members(self._roots)
         ids = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
         return lookup(members, ids, ["root"]).select("doc_id", F.col("size").alias("n_shingles"), "component_id")
 
     def survivors(self) -> DataFrame:
         """The input without its near duplicates: of each component, the one row with the least ``doc_id``.
 
-        The index is freed, so this is the last call.
+        The result reads only the stored documents, so it outlives ``release(keep_documents=True)``.
         """
-        roots, _ = self._roots()
-        members = self._members(roots)
+        members = self._members(self._roots)
         order = F.struct(F.col("doc_id").isNull(), "doc_id", "digest", "node")
         kept = members.groupBy("root").agg(F.min_by("node", order).alias("kept"))
         dropped = lookup(members, kept, ["root"]).where(F.col("node") != F.col("kept")).select("node")
         dropped, n_dropped = materialize_counting(self._narrow(dropped))
-        discard(roots, self._profiles, self._copies, self._postings)
         return sparse_anti_join(self._docs, dropped, "node", n_dropped).select("row.*")
 
     def classes(self) -> DataFrame:
@@ -108,19 +105,23 @@ class JaccardJoin:
         Unlike ``components`` this is quadratic in the size of a group of near copies, because its result is.
         """
         ids = self._profiles.select("node", "doc_id")
-        named = self._all_links().join(ids, "node").join(ids.toDF("other", "other_id"), "other")
+        named = self._all_links.join(ids, "node").join(ids.toDF("other", "other_id"), "other")
         return named.select("doc_id", "other_id", "n_shared", "n_union")
 
     def link_counts(self) -> DataFrame:
         """Each ``doc_id`` with ``n_links``, the number of other documents that it links with, copies included."""
         members = self._members(self._copies.toDF("node", "root"))
         weights = members.groupBy("root").agg(F.count("*").alias("weight"))
-        links = self._all_links().select("node", "other")
+        links = self._all_links.select("node", "other")
         ends = links.union(links.select("other", "node")).toDF("linked", "root")
         outside = lookup(ends, weights, ["root"]).select(F.col("linked").alias("root"), "weight")
         totals = outside.union(weights).groupBy("root").agg((F.sum("weight") - 1).alias("n_links"))
         return lookup(members, totals, ["root"]).select("doc_id", "n_links")
 
+    def release(self, keep_documents: bool = False) -> None:
+        """Free the stored tables, once the results have been stored themselves. This is the last call."""
+        discard(*self._stored, *([] if keep_documents else [self._docs]))
+
     def _narrow(self, rows: DataFrame) -> DataFrame:
         """Let no more tasks compute a table with at most a narrow row per document than it can keep busy."""
         cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -137,27 +138,33 @@ class JaccardJoin:
 
     def _shared_postings(self) -> DataFrame:
         """``(key, node, commonness)`` for the prefix shingles that more than one text may have. Most are dropped."""
-        postings = self._originals.select("node", "commonness", F.explode("prefix").alias("key"))
+        originals = sparse_anti_join(self._profiles, self._copies, "node", self._n_copies)
+        postings = originals.select("node", "commonness", F.explode("prefix").alias("key"))
         n_cells = F.expr(f"shiftleft(1L, cast(shiftright(key, {shingles.HASH_BITS}) as int)) div {TEXTS_PER_CELL} + 1")
         in_cell = F.count("*").over(Window.partitionBy(F.col("key") + F.pmod(F.xxhash64("node"), n_cells)))
         return postings.withColumn("n", in_cell).where((F.col("n") > 1) | (n_cells > 1)).drop("n")
 
-    def _roots(self) -> tuple[DataFrame, int]:
-        """``(node, root)`` for every document that is not the root of its component, and how many there are."""
+    @cached_property
+    def _roots(self) -> DataFrame:
+        """``(node, root)`` for every document that is not the root of its component."""
         pivot_links, n_pivot_links = self._verify(self._pivot_candidates())
         gathered, n_gathered = connected_components(pivot_links, n_pivot_links)
         other_links, n_other_links = self._verify(self._all_candidates(gathered))
         edges = gathered.toDF("node", "other").union(other_links.select("node", "other")).union(self._copies)
-        roots = connected_components(edges, n_gathered + n_other_links + self._n_copies)
+        roots, _ = connected_components(edges, n_gathered + n_other_links + self._n_copies)
         discard(pivot_links, gathered, other_links)
+        self._stored.append(roots)
         return roots
 
     def _members(self, roots: DataFrame) -> DataFrame:
         members = self._profiles.select("node", "doc_id", "digest", "size").join(roots, "node", "left")
         return members.withColumn("root", F.coalesce("root", "node"))
 
+    @cached_property
     def _all_links(self) -> DataFrame:
-        return self._verify(self._all_candidates(self._copies.limit(0).toDF("node", "root")))[0]
+        links, _ = self._verify(self._all_candidates(self._copies.limit(0).toDF("node", "root")))
+        self._stored.append(links)
+        return links
 
     def _outlines(self) -> DataFrame:
         """What the filters need to know of each text: its size, what its prefix leaves out, and its bitmap."""

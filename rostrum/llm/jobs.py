@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostrum.llm import bpe, packing, token_files, tokens, top_k, warc
+from rostrum.llm.fingerprints import with_fingerprints
 from rostrum.llm.jaccard import JaccardJoin
 from rostrum.llm.language import LanguageModel
 from rostrum.llm.quality import QualityModel
 from rostrum.llm.spans import bytes_outside
 from rostrum.llm.suffix_index import DEFAULT_MIN_LENGTH, with_repeated_spans
 from rostrum.sources.tables import is_small, table_folder
-from rostrum.sources.workspace import output_folder
+from rostrum.sources.workspace import materialize, output_folder
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -62,6 +63,11 @@ def nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 20, query_ev
     return top_k.top_k(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
 
 
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document a fingerprint that tells equal texts and measures how much two texts share."""
+    return with_fingerprints(read_table(spark, data_dir, "documents", spread=True)).select("doc_id", "fingerprint")
+
+
 def pack_documents(
     spark: SparkSession, data_dir: str, capacity: int = packing.DEFAULT_CAPACITY, tokenizer_path: str | None = None
 ) -> DataFrame:
@@ -74,7 +80,18 @@ def near_duplicate_components(
 ) -> DataFrame:
     """Give every document the least id that it reaches through links of high Jaccard similarity."""
     docs = read_table(spark, data_dir, "documents", spread=True).select("doc_id", "text")
-    return JaccardJoin(docs, shingle_words, threshold).components()
+    join = JaccardJoin(docs, shingle_words, threshold)
+    components = materialize(join.components())
+    join.release()
+    return components
+
+
+def near_duplicate_link_counts(
+    spark: SparkSession, data_dir: str, shingle_words: int = 4, threshold: float = 0.85
+) -> DataFrame:
+    """Count every document's links of high Jaccard similarity. This verifies all pairs of a group of near copies."""
+    docs = read_table(spark, data_dir, "documents", spread=True).select("doc_id", "text")
+    return JaccardJoin(docs, shingle_words, threshold).link_counts()
 
 
 def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
@@ -137,3 +154,18 @@ def archive_pages(
         "record_type",
         F.col("refers_to_page_id").alias("refers_to"),
     )
+
+
+JOBS = (
+    classify_quality,
+    identify_languages,
+    fingerprint_documents,
+    near_duplicate_components,
+    near_duplicate_link_counts,
+    remove_repeated_passages,
+    nearest_neighbours,
+    encode_and_decode,
+    pack_documents,
+    export_token_files,
+    archive_pages,
+)
