@@ -39,7 +39,10 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group linked by a similarity of 0.8 on five-word shingles."""
-    return JaccardJoin(docs).survivors()
+    join = JaccardJoin(docs)
+    survivors = join.survivors()
+    join.release(keep_documents=True)
+    return survivors
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
