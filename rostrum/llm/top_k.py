@@ -1,11 +1,11 @@
 """Exact top-k search by inner product, through distributed histogram selection.
 
 Queries and candidates are cut into blocks, and a task scores one block of each. Scores are never shuffled. In each
-round the tasks report only how many scores fall into each bin of a query's current range; the summed histogram shows
-the bin that holds the k-th highest score, and that bin is the next round's range. Once every range is a single value,
+pass the tasks report only how many scores fall into each bin of a query's current range; the summed histogram shows
+the bin that holds the k-th highest score, and that bin is the next pass's range. Once every range is a single value,
 a last pass lets through the scores above it and just enough of those equal to it.
 
-Integer scores make this exact, and with 256 bins a range of 2**16 values takes two rounds.
+Integer scores make this exact, and with 256 bins a range of 2**16 values takes two passes.
 """
 
 from __future__ import annotations
