@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from rostrum.llm.arrays import list_column, offsets_of, owners
 from rostrum.llm.tasks import map_column, map_shards
-from rostrum.operators.skew import top_per_key
+from rostrum.operators.skew import lookup, top_per_key
 from rostrum.sources.workspace import discard, materialize_counting
 
 UNDETERMINED = "und"
@@ -77,8 +77,7 @@ class LanguageModel:
         """
         usable = labelled.select(F.col("lang").cast("string"), "text").where(F.col("lang").isNotNull())
         usable = usable.where(F.col("text").rlike(r"\p{L}")).withColumn("digest", F.xxhash64("text"))
-        distinct = usable.select("lang", "digest").distinct()
-        chosen = top_per_key(distinct, ["lang"], ["digest"], max_examples_per_language, "n")
+        chosen = _lowest_digests(usable.select("lang", "digest").distinct(), max_examples_per_language)
         chosen, n_languages = materialize_counting(chosen, F.col("n") == 1)
         if n_languages * centroids_per_language > MAX_CENTROIDS:
             raise ValueError(f"{n_languages} languages need more than {MAX_CENTROIDS} centroids")
@@ -136,6 +135,17 @@ class LanguageModel:
         return pa.StructArray.from_arrays([names, score, score < least], fields=list(_PREDICTION))
 
 
+def _lowest_digests(texts: DataFrame, limit: int) -> DataFrame:
+    """Each language's ``limit`` lowest digests, numbered from 1 in ``n``.
+
+    Digests are spread evenly, so a language's count tells how low they must be. Only about three times ``limit`` rows
+    of even the commonest language then meet in one task.
+    """
+    sized = lookup(texts, texts.groupBy("lang").count(), ["lang"])
+    expected_rank = (F.col("digest") / 2.0**64 + 0.5) * F.col("count")
+    return top_per_key(sized.where(expected_rank <= 3 * limit + 30).drop("count"), ["lang"], ["digest"], limit, "n")
+
+
 @cache
 def _letter_codes() -> np.ndarray:
     """For each code point, twice that of its lower case, plus one if it is a letter; 0 unless a letter or a mark."""
