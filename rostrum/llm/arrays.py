@@ -23,6 +23,12 @@ def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def as_strings(values: pa.Array) -> list[str]:
+    """A string column as Python strings. Null is empty, and bytes that are not UTF-8, as Spark allows, are replaced."""
+    raw = values.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
+    return [value.decode(errors="replace") for value in raw]
+
+
 def binary_column(flat: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """A binary column whose rows are the raw bytes of the rows of a ragged array."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64) * flat.itemsize), pa.py_buffer(np.ascontiguousarray(flat))]

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from rostrum.llm.arrays import binary_column, list_column, offsets_of, ranges, row_sums
+from rostrum.llm.arrays import as_strings, binary_column, list_column, offsets_of, ranges, row_sums
 from rostrum.llm.tasks import map_column
 from rostrum.llm.tokens import ID_TYPE, TEXT_SLICE_BYTES, TextEncoder, flat_ids, is_wordwise, read_tokenizer
 
@@ -174,7 +174,7 @@ class Codec:
 
     def _encode(self, texts: pa.Array) -> pa.Array:
         words, word_offsets = [], [0]
-        for text in texts.to_pylist():
+        for text in as_strings(texts):
             words.extend(self._words(text))
             word_offsets.append(len(words))
         added = {place: word for place, word in enumerate(words) if isinstance(word, int)}

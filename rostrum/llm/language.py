@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.llm.arrays import list_column, offsets_of, owners
+from rostrum.llm.arrays import as_strings, list_column, offsets_of, owners
 from rostrum.llm.tasks import map_column, map_shards
 from rostrum.operators.skew import lookup, top_per_key
 from rostrum.sources.workspace import discard, materialize_counting
@@ -49,6 +49,9 @@ _MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35, 0x27D4EB2F], np.uin
 # A text's dense counts weigh about as much as this many bytes of text.
 _ROW_BYTES = 8 * 1024
 
+# N-grams are hashed for this many characters at a time, so that a very long text needs no more memory for it.
+_BLOCK = 2**19
+
 _SPARSE_VECTOR = "struct<features: array<int>, counts: array<int>>"
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
 
@@ -158,17 +161,19 @@ def _letter_codes() -> np.ndarray:
 
 def _count_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A row of n-gram counts per text, and whether it has a letter. All that is not part of a word is a space."""
-    padded = [_PADDING + unicodedata.normalize("NFC", text or "") for text in texts.to_pylist()]
+    padded = [_PADDING + unicodedata.normalize("NFC", text) for text in as_strings(texts)]
     offsets = offsets_of(np.array(list(map(len, padded))))
     codes = _letter_codes().take(np.frombuffer("".join([*padded, _PADDING]).encode("utf-32-le"), "<u4"))
     row_starts = np.repeat(np.arange(len(texts), dtype=np.uint32) << FEATURE_BITS, np.diff(offsets))
 
-    cells = np.empty((LONGEST_NGRAM, offsets[-1]), np.int64)
-    hashes = np.zeros(offsets[-1], np.uint32)
-    for skip in range(LONGEST_NGRAM):
-        hashes = (hashes + codes[skip : skip + offsets[-1]]) * _MULTIPLIERS[skip]
-        cells[skip] = row_starts + (hashes >> 32 - FEATURE_BITS)
-    counts = np.bincount(cells.ravel(), minlength=len(texts) * FEATURES).astype(np.float32).reshape(-1, FEATURES)
+    counts = np.zeros((len(texts), FEATURES), np.float32)
+    for start in range(0, offsets[-1], _BLOCK):
+        rows = row_starts[start : start + _BLOCK]
+        cells, hashes = np.empty((LONGEST_NGRAM, len(rows)), np.int64), np.zeros(len(rows), np.uint32)
+        for skip in range(LONGEST_NGRAM):
+            hashes = (hashes + codes[start + skip :][: len(rows)]) * _MULTIPLIERS[skip]
+            cells[skip] = rows + (hashes >> 32 - FEATURE_BITS)
+        counts += np.bincount(cells.ravel(), minlength=counts.size).reshape(counts.shape).astype(np.float32)
     # N-grams of nothing but spaces hash to 0.
     counts[:, 0] = 0
     return counts, np.bitwise_or.reduceat(codes, offsets[:-1]) & 1 == 1

@@ -21,7 +21,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rostrum.llm.arrays import binary_column, flat_bytes, list_column, offsets_of
+from rostrum.llm.arrays import as_strings, binary_column, flat_bytes, list_column, offsets_of
 from rostrum.llm.tasks import map_column, slices
 from rostrum.llm.words import between, lower_ascii
 
@@ -104,7 +104,7 @@ class TextEncoder:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         if not self._wordwise:
-            return self._in_slices(texts.fill_null(""))
+            return self._in_slices(texts)
         words, word_offsets = _split_words(texts)
         words = words.dictionary_encode()
         data, id_offsets = flat_bytes(self._look_up(words.dictionary).take(words.indices))
@@ -141,7 +141,7 @@ def library_encoder(definition: str) -> TextEncoder:
 
     def encode(texts: pa.Array) -> pa.Array:
         # The items of a pre-tokenized input are encoded apart from each other, at a third of the cost of a batch.
-        encoding = tokenizer.encode(texts.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+        encoding = tokenizer.encode(as_strings(texts), is_pretokenized=True, add_special_tokens=False)
         lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(texts))
         return binary_column(np.array(encoding.ids, ID_TYPE), offsets_of(lengths))
 

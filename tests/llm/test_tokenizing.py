@@ -40,6 +40,13 @@ def test_very_long_words_and_equal_ranks_merge_from_the_left():
     assert encoders()[1](pa.array(texts)).to_pylist() == [packed(library_ids(text)) for text in texts]
 
 
+def test_bytes_that_are_not_utf8_count_as_replacement_characters():
+    # The text is corrupted on purpose.
+    corrupted = pa.array([b"caf\xe9 open"]).view(pa.string())
+    for encode in encoders():
+        assert encode(corrupted).to_pylist() == [packed(library_ids("caf\ufffd open"))]
+
+
 def test_forgetting_words_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokens, "MAX_CACHE_BYTES", 2000)
     for seed in range(5):
