@@ -82,6 +82,8 @@ def _statement_rows():
         ("0.10", "teshkara", "Teshkara", f"{SITE}a", "gone", later, "Di", "Decree", "English"),
         ("0.10", "montclave", "Montclave", f"{SITE}known", None, None, None, None, "French"),
         ("0.1", "velmora", "Velmora", "u1", "oldest", day, "Ann", "Speech", "English"),
+        ("1.0.0", "a/b c=d", "Elsewhere", "u8", "Hola hola flood", later, "Ed", "Speech", "SPANISH"),
+        ("1.0.0", "velmora", "Velmora", "u9", "harvest", later, "BO", "Letter", "English"),
     )
     # Ids far apart, some of them negative, spread every statement over several blocks.
     for index, row in enumerate(rows):
