@@ -61,16 +61,13 @@ def import_flat_mirror(
     return audits.manifest(store.read(version).withColumn("version", F.lit(version)))
 
 
-def _store_with(store: ReleaseStore, data_dir: str, version: str) -> ReleaseStore:
-    """Where the release to build on is: in the store that is being published to, or else made from the inputs."""
-    return store if version in store.versions() else stored_releases(store.spark, data_dir, version)
+def _base_release(store: ReleaseStore, data_dir: str, version: str) -> DataFrame:
+    """The release to build on, with ``para_no`` if that was stored.
 
-
-def _numbered_release(store: ReleaseStore, version: str) -> DataFrame:
-    """A release with ``para_no``: as stored or, if it was published without, worked out now."""
-    if store.has_column(version, "para_no"):
-        return store.read(version, extra_columns={"para_no": "int"})
-    return statements.with_paragraph_numbers(store.read(version))
+    It comes from the store that is being published to if it is there, and else from the inputs.
+    """
+    source = store if version in store.versions() else stored_releases(store.spark, data_dir, version)
+    return source.read(version, extra_columns={"para_no": "int"} if source.has_column(version, "para_no") else None)
 
 
 def extend_release_from_pages(
@@ -86,7 +83,7 @@ def extend_release_from_pages(
     """
     store = ReleaseStore(spark, (output_folder(spark, output_dir, "extend_release_from_pages") / "releases").path)
     store.require_unpublished(version)
-    base = _store_with(store, data_dir, base_version).read(base_version)
+    base = _base_release(store, data_dir, base_version)
 
     queue, sites = read_table(spark, data_dir, "link_queue"), read_table(spark, data_dir, "crawl_sites")
     fetches = pages.narrowed_to(read_table(spark, data_dir, "fetched_pages"), queue)
@@ -95,6 +92,8 @@ def extend_release_from_pages(
 
     lists = {name: name for name in scraping.STATEMENT_FIELDS}
     added = statements.as_new_rows(scraped, lists, read_table(spark, data_dir, "country_codes"), base)
+    if "para_no" in base.columns:
+        added = added.withColumn("para_no", F.col("record_no"))
     store.publish(statements.append_statements(base, added), version, clustered=True, rescrape=failed)
     stored = store.read(version, extra_columns={"record_no": "int"})
     return stored.where(F.col("record_no").isNotNull()).select("file_name", "record_no", *PUBLISHED_COLUMNS)
@@ -114,7 +113,9 @@ def upsert_release(
     """
     store = ReleaseStore(spark, (output_folder(spark, output_dir, "upsert_release") / "releases").path)
     store.require_unpublished(version)
-    base = _numbered_release(_store_with(store, data_dir, base_version), base_version)
+    base = _base_release(store, data_dir, base_version)
+    if "para_no" not in base.columns:
+        base = statements.with_paragraph_numbers(base)
 
     delivered = read_table(spark, data_dir, "scrape_deliveries")
     newest, codes = materialize(deliveries.newest_usable(delivered)), read_table(spark, data_dir, "country_codes")
@@ -141,9 +142,7 @@ def publish_corrected_release(
     """
     store = ReleaseStore(spark, (output_folder(spark, output_dir, "publish_corrected_release") / "releases").path)
     store.require_unpublished(version)
-    source = _store_with(store, data_dir, base_version)
-    numbers = {"para_no": "int"} if source.has_column(base_version, "para_no") else {}
-    base = source.read(base_version, extra_columns=numbers)
+    base = _base_release(store, data_dir, base_version)
 
     corrected = corrections.correct(base, read_catalog(spark, data_dir), read_table(spark, data_dir, "country_codes"))
     store.publish(corrected.rows, version, clustered=True, changes=corrected.changes)

@@ -60,6 +60,8 @@ def test_an_extended_release_holds_old_and_new_rows_and_leaves_its_base_alone(sp
     extended = store.read("1.1.0").collect()
     assert set(before) < set(extended)
     assert len({row.row_id for row in extended}) == len(extended) == len(before) + n_added
+    numbered = statements.with_paragraph_numbers(store.read("1.1.0"))
+    assert_rows(store.read("1.1.0", extra_columns={"para_no": "int"}), numbered.collect())
     failures = {"bad": "misaligned", "odd": "missing_field", "own": "missing_field", "empty": "empty_page"}
     failures |= {"down": "fetch_failed", "nowhere": "not_fetched"}
     expected = [(SITE + name, status) for name, status in failures.items()]
