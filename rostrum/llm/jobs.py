@@ -21,7 +21,7 @@ from rostrum.sources.workspace import materialize, output_folder
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
+    "labels": "doc_id bigint, quality bigint, toxic bigint",
     "embeddings": "vec_id bigint, embedding array<double>",
     "pages": "page_id bigint, url string, html string",
 }

@@ -128,6 +128,8 @@ class SuffixIndex:
         crosses the end of a text. A span is a ``start`` and an exclusive ``stop``. Null, empty and short texts have no
         spans. Every row is a document whatever its other columns hold, so a repeated row is wholly repeated. A
         column named ``spans`` is replaced. An empty table gives an empty result.
+
+        A new document can add spans to an old one, so each call extends the matches of all batches.
         """
         if not self._state["documents"]:
             raise ValueError(f"Nothing has been added to the index at {self._folder.path}")
