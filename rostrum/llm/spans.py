@@ -52,8 +52,8 @@ def extend_matches(matches: DataFrame, texts: DataFrame, min_length: int) -> Dat
     seeded = KeyFilter(seeds.select("node"), n_texts).passing(texts, "node")
     seeded = seeded.join(by_text.agg(F.collect_list(seed).alias("seeds")), "node")
     segments = map_batches(seeded, partial(_cut_segments, min_length), _SEGMENT_SCHEMA)
-    shard = shard_of(n_shards, F.coalesce("key", F.xxhash64("node", "start")))
-    sharded = segments.withColumn("shard", shard).drop("key")
+    shard = shard_of(n_shards, F.coalesce("key", F.xxhash64("node", "start"))).cast("int")
+    sharded = segments.withColumn("shard", shard).drop("key").repartitionById(n_shards, "shard")
     spans = map_shards(sharded, partial(_compare_segments, min_length), "node bigint, start int, stop int")
 
     stop = (F.col("start") + F.col("count") + min_length - 1).alias("stop")
