@@ -6,14 +6,13 @@ one block. It is built by an aggregation and applied by a broadcast join, so it
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostrum.sources.workspace import materialize
 
+WORDS_PER_BLOCK = 8
+
 # At 16 bits a key, about one unwanted row in a thousand passes.
 KEYS_PER_BLOCK = 32
 
@@ -22,8 +21,6 @@ MAX_BLOCKS = 2**20
 
 BLOCKS_PER_TASK = 2**14
 
-_WORDS = [f"_bloom_word_{index}" for index in range(8)]
-
 
 class KeyFilter:
     """A test that is true for every value in the one column of ``keys``, and for few others.
@@ -33,33 +30,32 @@ class KeyFilter:
 
     def __init__(self, keys: DataFrame, n_keys: int):
         self._n_blocks = min(n_keys // KEYS_PER_BLOCK + 1, MAX_BLOCKS)
-        key = keys[0]
-        words = (F.bit_or(bit).alias(word) for word, bit in zip(_WORDS, _bits(key)))
-        blocks = keys.groupBy(self._block(key).alias("_bloom_block")).agg(*words)
+        words = (F.expr(f"bit_or({bit}) AS {word}") for word, bit in _bits("key").items())
+        blocks = keys.toDF("key").groupBy(F.expr(f"{self._block('key')} AS _bloom_block")).agg(*words)
         self._blocks = materialize(blocks.coalesce(self._n_blocks // BLOCKS_PER_TASK + 1))
 
-    def _block(self, key: Column | str) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(self._n_blocks))
+    def _block(self, key: str) -> str:
+        return f"pmod(xxhash64(`{key}`), {self._n_blocks})"
 
-    def _join(self, rows: DataFrame, key: Column | str, how: str) -> DataFrame:
-        is_set = (F.col(word).bitwiseAND(bit) != 0 for word, bit in zip(_WORDS, _bits(key)))
-        condition = reduce(and_, is_set, self._block(key) == F.col("_bloom_block"))
-        return rows.join(F.broadcast(self._blocks), condition, how)
+    def _join(self, rows: DataFrame, key: str, how: str) -> DataFrame:
+        all_set = " AND ".join(f"({word} & {bit}) != 0" for word, bit in _bits(key).items())
+        return rows.join(F.broadcast(self._blocks), F.expr(f"{self._block(key)} = _bloom_block AND {all_set}"), how)
 
-    def passing(self, rows: DataFrame, key: Column | str) -> DataFrame:
-        """The rows whose ``key`` may be among the keys."""
+    def passing(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows whose column ``key`` may be among the keys."""
         return self._join(rows, key, "left_semi")
 
-    def failing(self, rows: DataFrame, key: Column | str) -> DataFrame:
-        """The rows whose ``key`` is certainly not among the keys."""
+    def failing(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows whose column ``key`` is certainly not among the keys."""
         return self._join(rows, key, "left_anti")
 
 
-def _bits(key: Column | str) -> list[Column]:
-    """For each word of a block, the one bit that stands for ``key``."""
-    digest = F.xxhash64(key, F.lit("bits"))
-    places = (F.shiftrightunsigned(digest, 6 * index).bitwiseAND(63).cast("int") for index in range(len(_WORDS)))
-    return [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
+def _bits(key: str) -> dict[str, str]:
+    """For each word of a block, the SQL of the one bit that stands for the column ``key``."""
+    return {
+        f"_bloom_word_{index}": f"shiftleft(1L, int(shiftright(xxhash64(`{key}`, 'bits'), {6 * index}) & 63))"
+        for index in range(WORDS_PER_BLOCK)
+    }
 
 
 def sparse_left_join(rows: DataFrame, table: DataFrame, key: str, n_keys: int) -> DataFrame:
