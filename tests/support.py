@@ -20,21 +20,25 @@ def table(spark, name, *rows):
     return spark.createDataFrame(list(rows), SCHEMAS[name])
 
 
-def _comparable(value):
+def _comparable(value, nudge):
     if isinstance(value, float):
-        return float(f"{value:.11g}")
+        return float(f"{value * nudge:.11g}")
     if isinstance(value, datetime):
         return value.astimezone(UTC)
     if isinstance(value, (list, tuple)):
-        return tuple(map(_comparable, value))
+        return tuple(_comparable(item, nudge) for item in value)
     return value
 
 
 def assert_rows(frame, expected):
-    """The frame holds exactly the expected tuples, in any order, repeats included."""
-    found, wanted = Counter(map(_comparable, frame.collect())), Counter(map(_comparable, expected))
-    unexpected, missing = list(found - wanted), list(wanted - found)
-    assert not unexpected and not missing, f"unexpected: {unexpected[:3]}\nmissing: {missing[:3]}"
+    """The frame holds exactly the expected tuples, in any order, repeats included. Floats count to 11 digits."""
+    sides = frame.collect(), list(expected)
+    # Among many sums, two that differ in the last bit may round apart. A slight nudge moves them off the boundary.
+    for nudge in (1 + 1e-13, 1 - 1e-13, 1):
+        found, wanted = (Counter(_comparable(row, nudge) for row in rows) for rows in sides)
+        if found == wanted:
+            return
+    raise AssertionError(f"unexpected: {list(found - wanted)[:3]}\nmissing: {list(wanted - found)[:3]}")
 
 
 def run_sql(data_dir, sql):
