@@ -66,6 +66,10 @@ def sparse_left_join(rows: DataFrame, table: DataFrame, key: str, n_keys: int) -
 
 
 def sparse_anti_join(rows: DataFrame, table: DataFrame, key: str, n_keys: int) -> DataFrame:
-    """The rows whose key is not in a stored ``table`` of about ``n_keys`` keys. Nearly all skip the shuffle."""
+    """The rows whose key is not in a stored ``table`` of about ``n_keys`` keys. Nearly all skip the shuffle.
+
+    The others are sorted by key, so stored rows with unique keys come in the same order when a task is repeated.
+    """
     unwanted = KeyFilter(table.select(key), n_keys)
-    return unwanted.failing(rows, key).unionByName(unwanted.passing(rows, key).join(table, key, "left_anti"))
+    cleared = unwanted.passing(rows, key).join(table, key, "left_anti").sortWithinPartitions(key)
+    return unwanted.failing(rows, key).unionByName(cleared)

@@ -21,3 +21,10 @@ def test_sparse_joins_equal_plain_joins(spark, monkeypatch, n_keys, max_blocks):
     table = spark.range(n_keys).selectExpr("nullif(id * 2, 4) AS key", "id AS value")
     assert_rows(bloom.sparse_left_join(rows, table, "key", n_keys), rows.join(table, "key", "left").collect())
     assert_rows(bloom.sparse_anti_join(rows, table, "key", n_keys), rows.join(table, "key", "left_anti").collect())
+
+
+def test_the_rows_that_an_anti_join_had_to_look_up_come_in_order_of_key(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "MAX_BLOCKS", 1)
+    descending, fills_the_filter = spark.range(100, 0, -1, 1), spark.range(1_000, 6_000)
+    kept = bloom.sparse_anti_join(descending, fills_the_filter, "id", 5_000)
+    assert [row.id for row in kept.collect()] == list(range(1, 101))
