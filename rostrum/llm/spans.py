@@ -46,11 +46,8 @@ def extend_matches(matches: DataFrame, texts: DataFrame, min_length: int) -> Dat
     n_shards = max(n_shards, 8 * spark.sparkContext.defaultParallelism)
     crowded = materialize(crowded.coalesce(n_shards // 8))
 
-    seed = F.struct("start", "count", "lead", "key", F.coalesce("crowded", F.lit(False)))
-    # A text's matches are scattered over all tasks, so gathering them before the shuffle would gain nothing.
-    by_text = seeds.join(crowded, "key", "left").repartition("node").groupBy("node")
-    seeded = KeyFilter(seeds.select("node"), n_texts).passing(texts, "node")
-    seeded = seeded.join(by_text.agg(F.collect_list(seed).alias("seeds")), "node")
+    matched = KeyFilter(seeds.select("node"), n_texts).passing(texts, "node")
+    seeded = _with_seeds(matched, seeds.join(crowded, "key", "left"))
     segments = map_batches(seeded, partial(_cut_segments, min_length), _SEGMENT_SCHEMA)
     shard = shard_of(n_shards, F.coalesce("key", F.xxhash64("node", "start"))).cast("int")
     sharded = segments.withColumn("shard", shard).drop("key").repartitionById(n_shards, "shard")
@@ -62,6 +59,18 @@ def extend_matches(matches: DataFrame, texts: DataFrame, min_length: int) -> Dat
     return stored
 
 
+def _with_seeds(texts: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each text that has matches, with the list of them, and both in a fixed order.
+
+    Which segments get combined, and so which shard hears of them, depends on that order. A task that is repeated
+    after the loss of an executor must deal them out as before, since some shards have already read its first output.
+    """
+    seed = F.struct("start", "count", "lead", "key", F.coalesce("crowded", F.lit(False)))
+    # A text's matches are scattered over all tasks, so gathering them before the shuffle would gain nothing.
+    by_text = seeds.repartition("node").groupBy("node").agg(F.sort_array(F.collect_list(seed)).alias("seeds"))
+    return texts.join(by_text, "node").sortWithinPartitions("node")
+
+
 def with_merged_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
     """Give each row the merged ``spans`` of its ``node``, or null.
 

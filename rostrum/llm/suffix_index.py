@@ -213,7 +213,10 @@ def _batches(stored: DataFrame, n_batches: int) -> list[tuple[int, int, int]]:
 
 
 def _deal_suffixes(min_length: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sample and sort the suffixes of some texts, and pack them by shard. What needs no lookup is spread evenly."""
+    """Sample and sort the suffixes of some texts, and pack them by shard. What needs no lookup is spread evenly.
+
+    Where a suffix goes depends on the texts beside it, so a repeated task must get them in the same order.
+    """
     for part in (batch[part] for batch in batches for part in slices(batch["text"], _SAMPLE_SLICE_BYTES)):
         sampled = arrays.sample_suffixes(part["node"].to_numpy(), part["text"], min_length)
         periodic = sampled["state"] == arrays.PERIODIC

@@ -63,6 +63,18 @@ def test_a_line_in_most_documents_is_compared_window_by_window(spark, monkeypatc
     assert_rows(marked.select("doc_id", "spans"), enumerate(repeated_spans(texts, 200)))
 
 
+def test_a_repeated_task_cuts_the_same_segments_in_whatever_order_its_rows_arrive(spark):
+    texts = [(node, prose(5, node)) for node in range(20)]
+    seeds = [(node, start, 1, 0, start, None) for node in range(20) for start in range(6)]
+    seed_schema = "node bigint, start int, count int, lead int, key bigint, crowded boolean"
+
+    def seeded(step):
+        arriving = spark.createDataFrame(texts[::step], "node bigint, text string").coalesce(1)
+        return spans._with_seeds(arriving, spark.createDataFrame(seeds[::step], seed_schema).coalesce(1)).collect()
+
+    assert seeded(1) == seeded(-1)
+
+
 def test_odd_and_very_long_rows(spark):
     passage, long = prose(60, 0, "жи"), prose(60_000, 1)
     rows = [*enumerate(ODD_TEXTS), (None, "а" + passage + "б"), (None, "ѐ" + passage + "в"), (20, "x" * 200)]
