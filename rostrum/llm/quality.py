@@ -6,8 +6,9 @@ hierarchy: each host's rate is shrunk toward the corpus's, and each path's towar
 estimated from how much hosts and paths really differ, so a site with few documents stays near the rate above it.
 A document's prior leaves out the document itself, and its posterior odds are its prior odds times its ratio.
 
-Only the regression is fitted on a sample. Sites are summed within each task before the shuffle, and joined back in a
-way that lets adaptive execution split a host that holds much of the corpus.
+Only the regression is fitted on a sample. Sites are summed within each task before the shuffle, and broadcast if their
+measured size allows. Beyond that they are joined in a way that lets adaptive execution split a host that holds much of
+the corpus, and after the texts have been weighed, so that a text is shuffled only if the caller keeps it.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from rostrum.llm.arrays import list_column, owners
 from rostrum.llm.quality_features import MARKER_BUCKETS, STYLE_MEASURES, measure
 from rostrum.llm.tasks import map_column
+from rostrum.operators import skew
 from rostrum.operators.skew import lookup
 from rostrum.sources.workspace import discard, materialize, materialize_observing
 
@@ -47,6 +49,9 @@ MIN_STRENGTH, MAX_STRENGTH = 2.0, 1e6
 
 _LEAST_RATE = 1e-6
 
+# What a broadcast hash table takes for a site beside its names, and for its sums of each defect.
+_BYTES_PER_SITE, _BYTES_PER_DEFECT = 192, 16
+
 
 class Classifier(NamedTuple):
     """The regression for one defect. Its intercept leaves out ``base_rate``, the defect's share among the examples."""
@@ -115,8 +120,8 @@ class QualityModel:
         the corpus's rate as its prior. Repeated rows get equal results. Other columns pass through, and any that
         has the name of a result is replaced.
         """
-        rows = lookup(docs.select(F.struct("*").alias("row"), *self.site), self.sites, ["host", "path"])
-        rows = rows.withColumn("evidence", _evidence(self.classifiers, "row.text"))
+        weighed = docs.select(F.struct("*").alias("row"), *self.site, _evidence(self.classifiers).alias("evidence"))
+        rows = lookup(weighed, self.sites, ["host", "path"])
         results = {}
         for index, (name, classifier) in enumerate(self.classifiers.items()):
             evidence = F.col("evidence")[index]
@@ -169,10 +174,14 @@ def _rate_sites(scored: DataFrame, classifiers: Mapping[str, Classifier]) -> tup
         terms[f"sum_{i}"], terms[f"squares_{i}"] = F.col(f"path_sum_{i}"), F.col(f"squares_{i}")
         terms[f"path_squares_{i}"] = F.col(f"path_sum_{i}") ** 2 / n
         terms[f"host_squares_{i}"] = (F.col(f"host_sum_{i}") / host_n) ** 2 * n
+    # A hash table holds a site's names twice, in the key and in the row.
+    names = F.octet_length(F.concat_ws("", "host", "path"))
+    terms["bytes"] = 2 * names + _BYTES_PER_SITE + _BYTES_PER_DEFECT * len(classifiers)
     sums = {name: F.coalesce(F.sum(term), F.lit(0.0)) for name, term in terms.items()}
     sites, totals = materialize_observing(lookup(paths, hosts, ["host"]), **sums)
     discard(paths)
-    return sites, {name: _estimate_prior(totals, i, each) for i, (name, each) in enumerate(classifiers.items())}
+    priors = {name: _estimate_prior(totals, i, each) for i, (name, each) in enumerate(classifiers.items())}
+    return F.broadcast(sites) if totals["bytes"] <= skew.MAX_BROADCAST_BYTES else sites, priors
 
 
 def _estimate_prior(totals: Mapping[str, float], index: int, classifier: Classifier) -> Prior:
@@ -280,9 +289,9 @@ def _describe(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([style, markers], ["style", "markers"], mask=pa.array(~features.has_words))
 
 
-def _evidence(classifiers: Mapping[str, Classifier], text: str = "text") -> Column:
+def _evidence(classifiers: Mapping[str, Classifier]) -> Column:
     """A text's log likelihood ratio for each defect; null if it has no words."""
-    return map_column(text, partial(_weigh, list(classifiers.values())), "array<double>")
+    return map_column("text", partial(_weigh, list(classifiers.values())), "array<double>")
 
 
 def _weigh(classifiers: list[Classifier], texts: pa.Array) -> pa.Array:

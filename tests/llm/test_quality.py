@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rostrum.llm import jobs, quality
 from rostrum.llm.quality import QualityModel
 from tests.llm.corpora import ODD_TEXTS, prose, with_clashing_columns, words
-from tests.support import assert_rows
+from tests.support import assert_rows, shuffled_bytes
 
 DOCS = "doc_id bigint, text string, url string"
 LABELS = "doc_id bigint, good int"
@@ -64,6 +64,15 @@ def test_odd_rows_have_defined_results_and_whole_texts_are_read(spark, planted):
     assert all(row.junk_score == row.junk_prior for row in result if not row.text)
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_verdicts_need_no_shuffle_of_texts_when_the_sites_are_too_many_to_broadcast(spark):
+    rows = [(i, prose(2_000, i), f"https://host{i % 7}.example/a/") for i in range(40)]
+    docs = spark.createDataFrame(rows, DOCS)
+    verdicts = fit(docs, spark.createDataFrame([], LABELS)).classify(docs).select("doc_id", "junk_score", "keep")
+    assert 0 < shuffled_bytes(verdicts) < sum(len(text) for _, text, _ in rows) / 20
+    assert_rows(verdicts.select("doc_id", "keep"), [(i, True) for i in range(40)])
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1), (0, 1), (1, None), (None, 0), (77, 0)]])
 def test_without_examples_of_a_defect_every_worded_document_is_kept(spark, labels):
     docs = spark.createDataFrame([(0, prose(20, 0), None), (1, junk(1), None), (2, None, None)], DOCS)
