@@ -109,14 +109,18 @@ class Archive:
             n_bytes *= 8
         return None
 
-    def _member(self, offset: int) -> tuple[bytes, int] | None:
-        """The content of the gzip member at ``offset`` and where it ends, if it is sound and starts like a record."""
-        inflater, parts = zlib.decompressobj(wbits=31), []
+    def _member(self, offset: int) -> tuple[bytearray, int] | None:
+        """The content of the gzip member at ``offset`` and where it ends, if it is sound and starts like a record.
+
+        Any other member, such as a compressed download inside a payload, is given up after its first bytes.
+        """
+        inflater, content = zlib.decompressobj(wbits=31), bytearray()
         try:
             while not inflater.eof and (data := self._read(offset, _INFLATE_BYTES)):
-                parts.append(inflater.decompress(data))
+                content += inflater.decompress(data)
                 offset += len(data)
+                if len(content) >= _LONGEST_MAGIC and not _PLAIN_MAGIC.match(content):
+                    return None
         except zlib.error:
             return None
-        content = b"".join(parts)
         return (content, offset - len(inflater.unused_data)) if inflater.eof and _PLAIN_MAGIC.match(content) else None

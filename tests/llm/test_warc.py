@@ -2,8 +2,11 @@
 
 import gzip
 import hashlib
+import tracemalloc
+import zlib
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from rostrum.llm import warc, warc_records
@@ -81,3 +84,17 @@ def test_an_empty_table_gives_an_empty_folder_that_is_never_overwritten(spark, f
     assert warc.read_archives(folder).count() == 0
     with pytest.raises(FileExistsError):
         warc.write_archives(spark.createDataFrame([], PAGES), folder)
+
+
+def test_a_gzip_member_that_is_no_record_is_not_inflated():
+    # Made up for the test: a download of 200 MB of zeros.
+    packer = zlib.compressobj(1, wbits=31)
+    download = b"".join(packer.compress(bytes(10**6)) for _ in range(200)) + packer.flush()
+    first = warc_records.format_record({"WARC-Type": "resource"}, b"small", compress=True)
+    archive = warc_records.Archive(pa.BufferReader(first + download))
+    tracemalloc.start()
+    try:
+        found, peak = list(archive.candidates(0, len(first + download))), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == [(0, len(first))] and peak < 50 * 10**6
