@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works on all that
 the stage before it kept. All but the last return the columns that they were given, extra ones included. Every stage
-takes an empty table, and treats each row as a document even if its id is null or repeated.
+gives an empty result for an empty table, reads texts of any length whole, and treats each row as a document even if its
+id is null or repeated. A null in any column but ``text`` never costs a document its place.
 """
 
 from __future__ import annotations
@@ -32,13 +33,17 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are far from every language that the corpus is labelled with, or have no letter.
 
-    A document is judged by its text alone, so one with a null ``lang`` can stay.
+    A document is judged by its text alone, so one with a null ``lang`` can stay, and one with a null text goes. If no
+    document has a ``lang``, no language is known and all go.
     """
     return LanguageModel.fit(docs).identify(_wrapped(docs, "text")).where("not rejected").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group linked by a similarity of 0.8 on five-word shingles."""
+    """Keep the document with the least id of each group linked by a similarity of 0.8 on five-word shingles.
+
+    A null id counts as the greatest, and of repeated rows one stays. Null and blank texts link with nothing and stay.
+    """
     join = JaccardJoin(docs)
     survivors = join.survivors()
     join.release(keep_documents=True)
@@ -46,7 +51,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 200 bytes that occurs twice, recount ``n_chars``, and drop what is cut to nothing."""
+    """Cut out every passage of 200 bytes that occurs twice, recount ``n_chars``, and drop what is cut to nothing.
+
+    All occurrences go, and so do both of two repeated rows that are long enough. Null, blank and short texts stay.
+    """
     others = docs.select(F.struct("*").withField("text", F.lit("")).alias("document"), "text")
     marked = with_repeated_spans(others)
     cut = marked.select("document", text_outside("text", "spans").alias("text"), (F.size("spans") > 0).alias("was_cut"))

@@ -1,11 +1,13 @@
 """Each stage of the pipeline removes what was planted for it, and nothing else. Junk and insults are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rostrum.llm import jobs
 from rostrum.sources.workspace import materialize
 from tests.llm.corpora import CLASHING_NAMES, library_ids, prose, with_clashing_columns, words, write_tables
+from tests.support import assert_rows
 
 PASSAGE = prose(60, "passage")
 
@@ -42,6 +44,44 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, planted_dir):
     assert sum(piece.length for piece in pieces) == sum(len(library_ids(text)) + 1 for text in expected.values())
 
 
+ODD_ROWS = {
+    "null text": (900, None, "ta", "s0", None),
+    "empty": (901, "", "ta", "s0", 0),
+    "all null": (None, None, None, None, None),
+    "only a text": (None, prose(50, "alone"), None, None, None),
+    "repeated": (902, prose(50, "twice"), "ta", "s0", 1),
+    "repeated again": (902, prose(50, "twice"), "ta", "s0", 1),
+    "same id": (902, prose(50, "other"), "ta", "s0", 1),
+}
+
+
+@pytest.fixture
+def odd_docs(spark):
+    return with_clashing_columns(spark.createDataFrame(list(ODD_ROWS.values()), jobs.SCHEMAS["documents"]).coalesce(2))
+
+
+@pytest.mark.parametrize(
+    "stage, dropped",
+    [
+        (corpus_pipeline.filter_by_quality, {"null text", "empty", "all null"}),
+        (corpus_pipeline.filter_by_language, {"null text", "empty", "all null"}),
+        (corpus_pipeline.drop_near_duplicates, {"repeated again"}),
+        (corpus_pipeline.cut_repeated_passages, {"repeated", "repeated again"}),
+    ],
+)
+def test_each_filter_takes_odd_rows_that_no_earlier_stage_has_removed(spark, planted_dir, odd_docs, stage, dropped):
+    docs = odd_docs.withColumns(dict.fromkeys(["document", "keep", "rejected", "was_cut", "a.b"], F.lit("mine")))
+    kept = stage(spark, docs, planted_dir)
+    assert kept.dtypes == docs.dtypes
+    extra = ("mine",) * (len(docs.columns) - 5)
+    assert_rows(kept.drop("n_chars"), [row[:4] + extra for case, row in ODD_ROWS.items() if case not in dropped])
+
+
+def test_packing_gives_every_odd_row_a_place(spark, planted_dir, odd_docs):
+    pieces = corpus_pipeline.pack_sequences(spark, odd_docs, planted_dir).select("doc_id", "length")
+    assert_rows(pieces, [(doc_id, len(library_ids(text)) + 1) for doc_id, text, *_ in ODD_ROWS.values()])
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents=[], labels=[]))
     assert result.count() == 0 and "sequence_id" in result.columns
