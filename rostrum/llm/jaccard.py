@@ -8,6 +8,10 @@ Groups of copies never turn into all their pairs. Equal texts are indexed once.
 first tried against one pivot, the most typical text under its prefix shingles, which gathers a group of near copies
 with one verification per member. The complete join then runs only between texts that are still in different
 components, so no link that could change a component is missed. A frequent shingle's texts are cut into cells.
+
+Texts that share a passage but have too many shingles of their own to link with each other are never paired.
+Shingles that occur in much the same texts are joined as one bundle, with a bit for each, so that long relatives do
+not meet again under every shingle that they share.
 """
 
 from __future__ import annotations
@@ -42,6 +46,12 @@ _SKETCHES_PER_GROUP = 128
 # About this many texts of one frequent shingle meet in a task.
 TEXTS_PER_CELL = 1024
 
+# As many as a long has bits.
+_KEYS_PER_BUNDLE = 64
+
+# Stand-ins for a root, below every node: for texts that cannot link with each other, and for a largest group.
+_LONERS, _LARGEST = -1, -2
+
 # Narrow tables are written by as many tasks as their size needs.
 _ROWS_PER_TASK = 100_000
 
@@ -199,34 +209,46 @@ class JaccardJoin:
         likely = outlined.where(can_link & (F.col("matches") >= needed))
         return self._narrow(likely.groupBy("node").agg(F.max_by("other", F.struct("matches", "other")).alias("other")))
 
+    def _groups(self, roots: DataFrame) -> DataFrame:
+        """Each ``node`` with postings, its outline and a ``root`` that it shares only with texts it need not meet.
+
+        No text shares more than its ``reach``: its postings and what its prefix leaves out. A loner's reach is too
+        short for a partner of its own size or larger, so no two loners link and they count as one component.
+        """
+        posted = self._postings.groupBy("node").count().join(self._outlines(), "node").join(roots, "node", "left")
+        size, reach = F.col("ours.size"), F.col("count") + F.col("ours.omitted")
+        root = F.coalesce("root", F.when(reach < self._least_shared(size, size), _LONERS), "node")
+        return posted.select("node", root.alias("root"), F.col("ours").withField("reach", reach).alias("ours"))
+
     def _all_candidates(self, roots: DataFrame) -> DataFrame:
         """All pairs from different components whose prefixes share enough shingles.
 
         Under each shingle, only texts outside its largest component look for partners.
         """
-        postings = self._postings.drop("commonness").join(roots, "node", "left")
-        postings = postings.withColumn("root", F.coalesce("root", "node"))
-        largest = F.max_by("root", F.struct("count", "root")).alias("largest")
-        n_cells = F.expr(f"sum(count) div {TEXTS_PER_CELL} + 1").alias("n_cells")
-        tallies = postings.groupBy("key", "root").count()
-        keys = tallies.groupBy("key").agg(largest, n_cells, F.count("*").alias("n_roots"))
-        contested = lookup(postings, keys.where("n_roots > 1"), ["key"], "inner").join(self._outlines(), "node")
+        groups = materialize(self._groups(roots))
+        self._stored.append(groups)
+        postings = self._postings.select("key", "node").join(groups.select("node", "root"), "node")
+        contested = _contested_bundles(postings).join(groups, "node")
 
         cells = F.explode(F.sequence(F.lit(0), F.col("n_cells") - 1)).alias("cell")
-        seekers = contested.where("root != largest").select("key", cells, "node", "root", "ours")
+        seekers = contested.where("root != largest").select("bundle", cells, "node", "root", "ours", "keys")
         sought = contested.select(
-            "key",
+            "bundle",
             F.pmod(F.xxhash64("node"), "n_cells").alias("cell"),
             F.col("node").alias("other"),
-            F.when(F.col("root") != F.col("largest"), F.col("root")).otherwise(-1).alias("other_root"),
+            F.when(F.col("root") != F.col("largest"), F.col("root")).otherwise(_LARGEST).alias("other_root"),
             F.col("ours").alias("theirs"),
+            F.col("keys").alias("other_keys"),
         )
         can_link, needed = self._filters()
-        met = seekers.join(sought, ["key", "cell"]).where((F.col("other_root") < F.col("root")) & can_link)
-        # Which text of a pair does the seeking differs from shingle to shingle.
+        least_shared = self._least_shared(F.col("ours.size"), F.col("theirs.size"))
+        can_link &= F.least("ours.reach", "theirs.reach") >= least_shared
+        matches = F.expr("bit_count(keys & other_keys)")
+        met = seekers.join(sought, ["bundle", "cell"]).where(F.expr("other_root < root") & (matches > 0) & can_link)
+        # Which text of a pair does the seeking differs from bundle to bundle.
         pair = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
-        counted = met.groupBy(*pair, needed.alias("needed")).count()
-        return counted.where("count >= needed").select("node", "other")
+        counted = met.groupBy(*pair, needed.alias("needed")).agg(F.sum(matches).alias("matches"))
+        return counted.where("matches >= needed").select("node", "other")
 
     def _verify(self, candidates: DataFrame) -> tuple[DataFrame, int]:
         """Store the candidates that do link, with ``n_shared`` and ``n_union``, and count them."""
@@ -243,6 +265,28 @@ class JaccardJoin:
         return links
 
 
+def _contested_bundles(postings: DataFrame) -> DataFrame:
+    """From ``(key, node, root)``, a row per ``bundle`` and ``node`` with a bit in ``keys`` for each key that it has.
+
+    Every key that occurs under several roots is in one bundle. A bundle's keys agree in their ``largest`` root, their
+    ``n_cells`` and the first of their texts in a random order, which is the likelier the more texts they share.
+    """
+    tallies = postings.groupBy("key", "root").agg(F.count("*").alias("n"), F.min(F.xxhash64("node")).alias("first"))
+    keys = tallies.groupBy("key").agg(
+        F.min("first").alias("first"),
+        F.max_by("root", F.struct("n", "root")).alias("largest"),
+        F.expr(f"sum(n) div {TEXTS_PER_CELL} + 1").alias("n_cells"),
+        F.count("*").alias("n_roots"),
+    )
+    alike = "first", "largest", "n_cells"
+    place = F.row_number().over(Window.partitionBy(*alike).orderBy("key")) - 1
+    placed = keys.where("n_roots > 1").withColumn("place", place)
+    bundle = F.min("key").over(Window.partitionBy(*alike, F.expr(f"place div {_KEYS_PER_BUNDLE}"))).alias("bundle")
+    bit = F.expr(f"shiftleft(1L, place % {_KEYS_PER_BUNDLE})").alias("bit")
+    bundled = lookup(postings.drop("root"), placed.select("key", bundle, bit, "largest", "n_cells"), ["key"], "inner")
+    return bundled.groupBy("bundle", "largest", "n_cells", "node").agg(F.bit_or("bit").alias("keys"))
+
+
 def _count_shingles(texts: DataFrame, n_words: int, n_counters: int) -> np.ndarray:
     """Count in how many texts each shingle occurs, in a fixed number of counters that shingles share by hash.
 

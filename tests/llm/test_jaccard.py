@@ -11,7 +11,7 @@ import pytest
 from rostrum.llm import components, jaccard, shingles
 from rostrum.llm.jaccard import JaccardJoin
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns, words
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, joined_rows, settings
 
 
 def shingle_set(text, n):
@@ -117,6 +117,34 @@ def test_a_large_group_of_near_copies_is_verified_about_once_per_member(spark, m
     assert sum(verified) < 2 * len(texts)
 
 
+def long_relatives(n_texts, edit_rates):
+    """Versions of one long text, each with a share of its words replaced."""
+    rng, original = random.Random(0), words(3_000, 0)
+    rates = (rng.uniform(*edit_rates) for _ in range(n_texts))
+    return [" ".join(str(rng.random()) if rng.random() < rate else word for word in original) for rate in rates]
+
+
+def joined_rows_per_posting(spark, join):
+    candidates = join._all_candidates(spark.createDataFrame([], "node bigint, root bigint"))
+    # Adaptive execution would drop joins, and their counts with them, from a plan whose result is empty.
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        return joined_rows(candidates) / join._postings.count()
+
+
+def test_texts_that_share_a_passage_which_the_counters_miss_are_not_paired(spark):
+    texts = [" ".join(words(2_000, number) + words(700, "passage")) for number in range(80)]
+    assert joined_rows_per_posting(spark, JaccardJoin(documents(spark, texts), sketch_bits=4)) <= 2
+
+
+def test_long_relatives_do_not_meet_under_every_shingle_and_keep_all_their_links(spark):
+    texts = long_relatives(60, (0.002, 0.025))
+    join = JaccardJoin(documents(spark, texts), 4, 0.85, sketch_bits=4)
+    assert joined_rows_per_posting(spark, join) < 5
+    links = all_links(texts, 4, Fraction(85, 100))
+    assert sorted(tuple(sorted(pair[:2])) for pair in join.pairs().collect()) == links != []
+    assert_rows(join.components().drop("n_shingles"), least_reached(range(len(texts)), links).items())
+
+
 def test_components_of_chains_and_a_hub_across_many_shards(spark, monkeypatch):
     monkeypatch.setattr(components, "EDGES_PER_SHARD", 100)
     nodes = random.Random(0).sample(range(10_000), 700)

@@ -56,8 +56,8 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def shuffled_bytes(frame):
-    """The uncompressed size of the rows that go through shuffles when the frame is computed."""
+def _metric_total(frame, operator, metric):
+    """Compute the frame, and add up a metric over the plan's nodes whose class name ends in ``operator``."""
 
     def below(node):
         kind = node.getClass().getSimpleName()
@@ -65,13 +65,23 @@ def shuffled_bytes(frame):
             return below(node.executedPlan())
         if kind.endswith("QueryStageExec"):
             return below(node.plan())
-        own = node.metrics().apply("dataSize").value() if kind == "ShuffleExchangeExec" else 0
+        own = node.metrics().apply(metric).value() if kind.endswith(operator) else 0
         return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
 
     frame.collect()
     return below(frame._jdf.queryExecution().executedPlan())
 
 
+def shuffled_bytes(frame):
+    """The uncompressed size of the rows that go through shuffles when the frame is computed."""
+    return _metric_total(frame, "ShuffleExchangeExec", "dataSize")
+
+
+def joined_rows(frame):
+    """How many rows all joins together put out when the frame is computed."""
+    return _metric_total(frame, "JoinExec", "numOutputRows")
+
+
 @contextmanager
 def settings(spark, values):
     """Change some session settings for the length of a block."""
