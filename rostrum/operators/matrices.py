@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostrum.functions.text import words
-from rostrum.operators.skew import lookup, running_count, with_range_blocks
+from rostrum.operators.bags import statement, word_bags
+from rostrum.operators.skew import fits_broadcast, lookup, running_count, tasks_for, with_range_blocks
 from rostrum.operators.statements import METADATA, first_known
 from rostrum.schema import STATEMENT_KEY
-from rostrum.sources.workspace import concurrently, materialize
+from rostrum.sources.workspace import materialize, materialize_observing
 
 PROFILE = ("language", "year", "file_name")
 
+CELLS_PER_TASK = 2**20
+
 
 class DocumentTerms(NamedTuple):
     """A sparse matrix with a row per statement and word, and the tables that describe its two axes."""
@@ -32,16 +35,17 @@ def document_terms(rows: DataFrame) -> DocumentTerms:
     """Each statement's words with their ``n_uses`` and a TF-IDF ``weight``, scaled to unit length per statement.
 
     A statement's language is its first known one in lower case, or empty. Each language has its own vocabulary, in
-    which ``term_no`` counts from the word that most statements use. No step holds a whole language, word or
-    statement in one task.
+    which ``term_no`` counts from the word that most statements use. No step holds a whole language, word or very
+    long statement in one task. The matrix comes in ranges of languages, ready to be written without a shuffle.
     """
     rows = rows.where(F.col("url").isNotNull())
     described = rows.groupBy(*STATEMENT_KEY).agg(*map(first_known, METADATA), F.count("*").alias("n_fragments"))
     described = described.withColumn("language", F.coalesce(F.lower("language"), F.lit("")))
-    spoken = rows.select(*STATEMENT_KEY, F.explode(words("text")).alias("word"))
-    counts = spoken.groupBy(*STATEMENT_KEY, "word").agg(F.count("*").alias("n_uses"))
-    statements, counts = concurrently(rows.sparkSession, materialize, [described, counts])
-    cells = lookup(counts, statements.select(*STATEMENT_KEY, "language"), STATEMENT_KEY, "inner")
+    statements = materialize(described)
+    bags = word_bags(rows).join(statements.select(statement(), "language"), "statement")
+    bags = bags.withColumn("bag", F.monotonically_increasing_id())
+    bags, measured = materialize_observing(bags, n_cells=F.sum(F.size("words")))
+    cells = bags.select("language", F.explode("words").alias("word"))
 
     spread = cells.groupBy("language", "word").agg((-F.count("*")).alias("rarity"))
     in_order = ["language"], ["rarity", "word"]
@@ -52,12 +56,43 @@ def document_terms(rows: DataFrame) -> DocumentTerms:
     idf = F.log(F.col("count") / F.col("n_statements")).alias("idf")
     vocabulary = materialize(sized.select("language", "term_no", "word", "n_statements", idf))
 
-    weighted = lookup(cells, vocabulary, ["language", "word"], "inner").withColumn("weight", F.expr("n_uses * idf"))
-    norms = weighted.groupBy(*STATEMENT_KEY).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    weight = _scaled(F.col("weight"), F.col("norm")).alias("weight")
-    matrix = lookup(weighted, norms, STATEMENT_KEY)
-    matrix = matrix.select(*STATEMENT_KEY, "language", "word", "term_no", "n_uses", weight)
-    return DocumentTerms(matrix, vocabulary, statements)
+    n_tasks = tasks_for(rows.sparkSession, measured["n_cells"] or 0, CELLS_PER_TASK)
+    return DocumentTerms(_unit_weights(bags, vocabulary, n_tasks), vocabulary, statements)
+
+
+def _cells(bags: DataFrame) -> DataFrame:
+    """A row per bag and ``word``, with its ``place`` in the bag, its ``n_uses`` and the bag's other columns."""
+    cells = bags.select("*", F.posexplode("words").alias("place", "word"))
+    return cells.withColumn("n_uses", F.get("counts", F.col("place"))).drop("words", "counts")
+
+
+def _unit_weights(bags: DataFrame, vocabulary: DataFrame, n_tasks: int) -> DataFrame:
+    """Unpack numbered bags into the matrix. Single cells are shuffled only for a vocabulary too large to broadcast."""
+    is_small = fits_broadcast(vocabulary.select("language", "word"))
+    terms = F.broadcast(vocabulary) if is_small else vocabulary
+
+    def weighted(cells: DataFrame) -> DataFrame:
+        return lookup(cells, terms, ["language", "word"], "inner").withColumn("weight", F.expr("n_uses * idf"))
+
+    def in_ranges(rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(n_tasks, "language", "bag")
+
+    squares = F.sum(F.col("weight") ** 2)
+    divided = weighted(_cells(bags.where("NOT whole"))).groupBy("statement").agg(squares.alias("squares"))
+    divided = materialize(divided)
+    if fits_broadcast(divided.select("statement.*")):
+        divided = F.broadcast(divided)
+    bags = bags.join(divided, "statement", "left")
+    cells = _cells(in_ranges(bags) if is_small else bags)
+    # Only a bag's first cell carries the long name of its statement through sorts and shuffles.
+    cells = weighted(cells.withColumn("statement", F.when(F.col("place") == 0, F.col("statement"))))
+    bag = Window.partitionBy("language", "bag")
+    completed = {
+        "statement": F.first("statement", ignorenulls=True).over(bag),
+        "weight": _scaled(F.col("weight"), F.sqrt(F.coalesce("squares", squares.over(bag)))),
+    }
+    matrix = (cells if is_small else in_ranges(cells)).withColumns(completed)
+    return matrix.select("statement.*", "language", "word", "term_no", "n_uses", "weight")
 
 
 def profile_similarities(rows: DataFrame) -> DataFrame:

@@ -88,7 +88,7 @@ def export_document_term_matrix(
     terms = matrices.document_terms(read_version(spark, data_dir, version, spread=True))
     with folder.parent.staging() as staged:
         write_tables(staged, vocabulary=terms.vocabulary, statements=terms.statements)
-        terms.matrix.hint("rebalance", "language").write.partitionBy("language").parquet((staged / "matrix").path)
+        terms.matrix.write.partitionBy("language").parquet((staged / "matrix").path)
         staged.move_to(folder)
     stored = spark.read.schema(terms.matrix.schema).parquet((folder / "matrix").path)
     return stored.fillna({"language": ""}).select(*terms.matrix.columns)
