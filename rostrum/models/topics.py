@@ -5,6 +5,8 @@ run with more clusters than there are topics, and the most alike clusters are me
 
 Clustering sees every word through a hash, which bounds the centres that it broadcasts. The topics' centres are then
 summed word by word and kept as a table, so the vocabulary has no bound and colliding words are told apart again.
+
+Steps that gather words by statement run in as many tasks as the words need, whatever the session's partitions.
 """
 
 from __future__ import annotations
@@ -19,8 +21,8 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.functions.text import words
-from rostrum.operators.skew import lookup, top_per_key
+from rostrum.operators.bags import word_bags
+from rostrum.operators.skew import fits_broadcast, lookup, tasks_for, top_per_key
 from rostrum.schema import STATEMENT_KEY
 from rostrum.sources.filesystem import Folder, write_table
 from rostrum.sources.workspace import discard, materialize, materialize_observing
@@ -29,25 +31,34 @@ CLUSTERS_PER_TOPIC = 4
 
 HASHED_FEATURES = 2**15
 
+COUNTS_PER_TASK = 2**19
+
 _MODEL_SCHEMA = "word string, idf double, centres array<double>"
 
 
 def word_counts(rows: DataFrame) -> DataFrame:
     """One row per statement and ``word``, with its ``count``."""
-    spoken = rows.where(F.col("url").isNotNull()).select(*STATEMENT_KEY, F.explode(words("text")).alias("word"))
-    return spoken.groupBy(*STATEMENT_KEY, "word").count()
+    return word_bags(rows).select("statement.*", F.inline(F.arrays_zip("words", "counts")).alias("word", "count"))
 
 
 def _damped_count() -> Column:
     return (F.floor(F.log2("count")) + 1).cast("int")
 
 
-def _clusters(counts: DataFrame, n_clusters: int, seed: int) -> tuple[DataFrame, np.ndarray]:
+def _with_vocabulary(counts: DataFrame, vocabulary: DataFrame, n_tasks: int) -> DataFrame:
+    """Add what ``vocabulary`` holds on each word, and deal the statements to ``n_tasks``. No count is sorted."""
+    if fits_broadcast(vocabulary.select(*(F.col(name).cast("string") for name in vocabulary.columns))):
+        return counts.repartition(n_tasks, *STATEMENT_KEY).join(F.broadcast(vocabulary), "word", "left")
+    return lookup(counts, vocabulary.hint("shuffle_hash"), ["word"]).repartition(n_tasks, *STATEMENT_KEY)
+
+
+def _clusters(counts: DataFrame, n_clusters: int, seed: int, n_tasks: int) -> tuple[DataFrame, np.ndarray]:
     """Each statement's ``cluster``, and each cluster's centre times its size, from hashed TF-IDF vectors."""
     # Counting by bucket first bounds the bag of even the longest statement.
     bucket = F.pmod(F.xxhash64("word"), F.lit(HASHED_FEATURES)).cast("string").alias("bucket")
     bags = (
-        counts.groupBy(*STATEMENT_KEY, bucket)
+        counts.repartition(n_tasks, *STATEMENT_KEY)
+        .groupBy(*STATEMENT_KEY, bucket)
         .agg(F.sum("count").alias("count"))
         .groupBy(*STATEMENT_KEY)
         .agg(F.flatten(F.collect_list(F.array_repeat("bucket", _damped_count()))).alias("buckets"))
@@ -95,24 +106,26 @@ class TopicModel:
     @classmethod
     def fit(cls, counts: DataFrame, n_topics: int = 12, seed: int = 0) -> TopicModel:
         """Learn from all statements and all words in :func:`word_counts`."""
-        n_statements = counts.select(*STATEMENT_KEY).distinct().count()
+        n_statements, n_counts = counts.groupBy(*STATEMENT_KEY).count().agg(F.count("*"), F.sum("count")).first()
         if not n_statements:
             return cls(counts.sparkSession.createDataFrame([], _MODEL_SCHEMA))
-        clusters, sums = _clusters(counts, CLUSTERS_PER_TOPIC * n_topics, seed)
+        n_tasks = tasks_for(counts.sparkSession, n_counts, COUNTS_PER_TASK)
+        clusters, sums = _clusters(counts, CLUSTERS_PER_TOPIC * n_topics, seed, n_tasks)
         topic_of = _topics_of_clusters(sums, n_topics)
         topics = range(max(topic_of) + 1)
 
-        idf = counts.groupBy("word").agg(F.log((n_statements + 1) / F.count("*")).alias("idf"))
-        cells = lookup(counts, idf, ["word"]).withColumn("weight", _damped_count() * F.col("idf"))
+        idf = materialize(counts.groupBy("word").agg(F.log((n_statements + 1) / F.count("*")).alias("idf")))
+        cells = _with_vocabulary(counts, idf, n_tasks).withColumn("weight", _damped_count() * F.col("idf"))
         lengths = cells.groupBy(*STATEMENT_KEY).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
         statements = lengths.join(clusters, list(STATEMENT_KEY)).withColumn("topic", F.lit(topic_of)[F.col("cluster")])
+        placed = cells.join(statements.hint("shuffle_hash"), list(STATEMENT_KEY), "left")
         share = F.col("weight") / F.col("length")
         totals = F.array(*(F.sum(F.when(F.col("topic") == topic, share).otherwise(0.0)) for topic in topics))
         words, norms = materialize_observing(
-            lookup(cells, statements, STATEMENT_KEY).groupBy("word", "idf").agg(totals.alias("totals")),
+            placed.groupBy("word", "idf").agg(totals.alias("totals")),
             **{str(topic): F.sqrt(F.sum(F.col("totals")[topic] ** 2)) for topic in topics},
         )
-        discard(clusters)
+        discard(clusters, idf)
         centres = F.array(*(F.col("totals")[topic] / norms[str(topic)] for topic in topics))
         return cls(words.select("word", "idf", centres.alias("centres")))
 
@@ -135,8 +148,9 @@ class TopicModel:
         """Each statement's ``n_words`` and nearest ``topic``, for the :func:`word_counts` of any release."""
         n_topics = self.vocabulary.agg(F.max(F.array_size("centres"))).first()[0] or 1
         similarities = (F.sum(_damped_count() * F.col("idf") * F.get("centres", topic)) for topic in range(n_topics))
+        n_tasks = tasks_for(counts.sparkSession, counts.count(), COUNTS_PER_TASK)
         statements = (
-            counts.join(self.vocabulary, "word", "left")
+            _with_vocabulary(counts, self.vocabulary, n_tasks)
             .groupBy(*STATEMENT_KEY)
             .agg(F.sum("count").alias("n_words"), F.array(*similarities).alias("similarities"))
         )

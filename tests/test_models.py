@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from rostrum.models import labelling, layouts, positions
 from rostrum.models.topics import TopicModel, word_counts
 from rostrum.models.word_vectors import WordVectors
+from rostrum.operators import skew
 from rostrum.operators.scraping import SITE_SELECTORS, STATEMENT_FIELDS, scrape_entries
 from rostrum.plans import learning
 from rostrum.sources.tables import read_table
+from rostrum.sources.workspace import materialize, materialize_observing
 from tests.brute_force import Crawl, texts
-from tests.support import assert_rows, run_sql, table
+from tests.support import assert_rows, final_plan, run_sql, settings, table
 
 TRAINING_DAY, HELD_OUT_DAY = date(2001, 1, 1), date(2001, 1, 5)
 
@@ -138,6 +140,31 @@ def test_topics_cope_with_fewer_statements_than_topics(spark, statements):
     assert [row.topic for row in TopicModel.fit(counts).assign(counts).collect()] == [0] * len(statements)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, 0])
+def test_topics_neither_sort_nor_gather_all_word_counts_in_the_sessions_partitions(spark, monkeypatch, broadcast_bytes):
+    def largest_task(statements):
+        return max(row["count"] for row in statements.groupBy(F.spark_partition_id()).count().collect())
+
+    def storing(frame):
+        assert "buckets" not in frame.columns or largest_task(frame) < 200
+        return materialize(frame)
+
+    def observing(frame, **aggregates):
+        assert not regex.search(r"SortMergeJoin.*LeftOuter", final_plan(frame))
+        return materialize_observing(frame, **aggregates)
+
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr("rostrum.models.topics.materialize", storing)
+    monkeypatch.setattr("rostrum.models.topics.materialize_observing", observing)
+    written = [" ".join(f"s{number % 2}w{word}" for word in range(300)) for number in range(400)]
+    with settings(spark, {"spark.sql.shuffle.partitions": "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        counts = materialize(word_counts(statement_rows(spark, "text", *zip(written))))
+        placed = TopicModel.fit(counts, n_topics=2).assign(counts)
+        assert largest_task(placed) < 200 and "Sort" not in final_plan(placed)
+        found = {(int(row.url[1:]) % 2, row.n_words, row.topic) for row in placed.collect()}
+    assert found in ({(0, 300, 0), (1, 300, 1)}, {(0, 300, 1), (1, 300, 0)})
+
+
 def test_planted_positions_are_recovered_with_honest_uncertainty(spark):
     draw = np.random.default_rng(0)
     planted = {"ann": (-1.5, 60), "bo": (1.2, 60), "cy": (-0.4, 60), "di": (0.6, 60), "ed": (0.1, 5), "rare": (0.0, 2)}
