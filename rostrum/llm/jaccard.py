@@ -9,7 +9,7 @@ first tried against one pivot, the most typical text under its prefix shingles,
 with one verification per member. The complete join then runs only between texts that are still in different
 components, so no link that could change a component is missed. A frequent shingle's texts are cut into cells.
 
-Texts that share a passage but have too many shingles of their own to link with each other are never paired.
+Texts of like size that share a passage but have too many shingles of their own to link are never paired.
 Shingles that occur in much the same texts are joined as one bundle, with a bit for each, so that long relatives do
 not meet again under every shingle that they share.
 """
@@ -49,8 +49,11 @@ TEXTS_PER_CELL = 1024
 # As many as a long has bits.
 _KEYS_PER_BUNDLE = 64
 
-# Stand-ins for a root, below every node: for texts that cannot link with each other, and for a largest group.
-_LONERS, _LARGEST = -1, -2
+# Sizes that agree in this many leading bits form a band.
+_BAND_BITS = 4
+
+# Stands for the root of a shingle's largest group, and is below every other root.
+_LARGEST = -(2**62)
 
 # Narrow tables are written by as many tasks as their size needs.
 _ROWS_PER_TASK = 100_000
@@ -212,12 +215,14 @@ class JaccardJoin:
     def _groups(self, roots: DataFrame) -> DataFrame:
         """Each ``node`` with postings, its outline and a ``root`` that it shares only with texts it need not meet.
 
-        No text shares more than its ``reach``: its postings and what its prefix leaves out. A loner's reach is too
-        short for a partner of its own size or larger, so no two loners link and they count as one component.
+        A text's ``reach`` is its postings and what its prefix leaves out. Two texts share at most the reach of the one
+        whose prefix ends first. So the texts of a band of sizes whose reach is too short for any partner in the band
+        do not link with each other. They count as one component, with a negative root.
         """
         posted = self._postings.groupBy("node").count().join(self._outlines(), "node").join(roots, "node", "left")
         size, reach = F.col("ours.size"), F.col("count") + F.col("ours.omitted")
-        root = F.coalesce("root", F.when(reach < self._least_shared(size, size), _LONERS), "node")
+        band_start = size - size % F.expr(f"shiftleft(1L, greatest(length(bin(ours.size)) - {_BAND_BITS}, 0))")
+        root = F.coalesce("root", F.when(reach < self._least_shared(size, band_start), -band_start), "node")
         return posted.select("node", root.alias("root"), F.col("ours").withField("reach", reach).alias("ours"))
 
     def _all_candidates(self, roots: DataFrame) -> DataFrame:
@@ -242,7 +247,7 @@ class JaccardJoin:
         )
         can_link, needed = self._filters()
         least_shared = self._least_shared(F.col("ours.size"), F.col("theirs.size"))
-        can_link &= F.least("ours.reach", "theirs.reach") >= least_shared
+        can_link &= F.greatest("ours.reach", "theirs.reach") >= least_shared
         matches = F.expr("bit_count(keys & other_keys)")
         met = seekers.join(sought, ["bundle", "cell"]).where(F.expr("other_root < root") & (matches > 0) & can_link)
         # Which text of a pair does the seeking differs from bundle to bundle.
