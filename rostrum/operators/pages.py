Stop reshuffling ordinary urls in stream_queue_fulfilment

Symptom: stream_queue_fulfilment shuffled 3.5 times the size of its input, although it keeps only a url, a time and an id per event.
Evidence: On 0.03 GB it wrote 104 MB and read 117 MB of shuffle. Each batch took 12 exchanges, because every event was joined back to its own batch and every url went through the block scan that only hot urls need.
Fix: A batch gathers its touched events once, joining only the earlier ones. first_fetch_within matches ordinary urls in one window and keeps the block scan for hot urls, of which it names at most four per shuffle partition.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 336 -> 290 s, shuffle 1.03 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.34 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 106 -> 70 MB; at 6 GB of input CPU 718 -> 521 s, shuffle 6.01 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.95 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 214 -> 122 MB; with hot keys, at 1 GB of input CPU 360 -> 318 s, shuffle 1.13 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.37 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 106 -> 70 MB.

@@ -5,11 +5,11 @@ A url's page is its latest fetch with status 200. Urls compare exactly and redir
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostrum.operators.bloom import KeyFilter
-from rostrum.operators.skew import latest_per_key, lookup, minute_block, previous_value, sort_prefix
+from rostrum.operators.skew import hot_key_test, latest_per_key, lookup, minute_block, previous_value, sort_prefix
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
@@ -73,20 +73,37 @@ def with_pages(entries: DataFrame, fetches: DataFrame) -> DataFrame:
     return lookup(entries, known, ["url"]).fillna({"n_attempts": 0})
 
 
+def _timed_fetch() -> Column:
+    return F.when(F.col("fetch_id").isNotNull(), F.struct("micros", "fetch_id"))
+
+
+def _next_fetch_by_url(events: DataFrame) -> DataFrame:
+    """Each entry with its ``next`` fetch. A url's events meet in one task, which takes a single shuffle."""
+    from_now_on = Window.partitionBy("url").orderBy(F.desc("micros"))
+    scanned = events.select("queue_id", "url", "micros", F.min(_timed_fetch()).over(from_now_on).alias("next"))
+    return scanned.where(F.col("queue_id").isNotNull())
+
+
+def _next_fetch_in_blocks(events: DataFrame) -> DataFrame:
+    """Each entry with its ``next`` fetch. A url's events are spread over many tasks, which takes several shuffles."""
+    instants = events.groupBy("micros", "url").agg(F.min("fetch_id").alias("fetch_id"))
+    timeline = instants.withColumns({"fetch": _timed_fetch(), "ago": -F.col("micros")})
+    scanned = previous_value(timeline, ["url"], ["ago"], minute_block("ago"), "fetch", "later")
+    upcoming = scanned.select("url", "micros", F.coalesce("fetch", "later").alias("next"))
+    entries = events.where(F.col("queue_id").isNotNull()).select("queue_id", "url", "micros")
+    return lookup(entries, upcoming, ["url", "micros"])
+
+
 def first_fetch_within(events: DataFrame, deadline_micros: int) -> DataFrame:
     """Join each queue entry to the first fetch of its url at or after its own time, if that comes by the deadline.
 
     ``events`` has a ``url``, a time in ``micros``, and either a ``queue_id`` or a ``fetch_id``. The result has one
     row per entry, whose ``served`` is null or holds the ``wait_micros`` and the ``fetch_id``. Each url's instants
-    are scanned once, latest first, so entries and fetches are never paired up.
+    are scanned once, latest first, so entries and fetches are never paired up. Only hot urls are cut into blocks
+    for that. ``events`` is read several times, so pass a stored table.
     """
-    instants = events.groupBy("micros", "url").agg(F.min("fetch_id").alias("fetch_id"))
-    timeline = instants.withColumns(
-        {"fetch": F.when(F.col("fetch_id").isNotNull(), F.struct("micros", "fetch_id")), "ago": -F.col("micros")}
-    )
-    scanned = previous_value(timeline, ["url"], ["ago"], minute_block("ago"), "fetch", "later")
-    upcoming = scanned.select("url", "micros", F.coalesce("fetch", "later").alias("next"))
+    hot = hot_key_test(events, ["url"])
+    entries = _next_fetch_by_url(events.where(~hot)).unionByName(_next_fetch_in_blocks(events.where(hot)))
     wait = (F.col("next.micros") - F.col("micros")).alias("wait_micros")
     served = F.when(wait <= deadline_micros, F.struct(wait, "next.fetch_id")).alias("served")
-    entries = events.where(F.col("queue_id").isNotNull()).select("queue_id", "url", "micros")
-    return lookup(entries, upcoming, ["url", "micros"]).select("queue_id", "url", served)
+    return entries.select("queue_id", "url", served)

@@ -30,6 +30,12 @@ _BYTES_PER_ENTRY = 96
 # Idle cores get a share of a small job as long as that is at least this part of a full task.
 _LEAST_TASK_LOAD = 1 / 16
 
+# A key is hot once it would fill this part of an evenly filled shuffle partition.
+_HOT_TASK_LOAD = 1 / 4
+
+# The smallest share of the rows that Spark's ``freqItems`` can look for.
+_LEAST_HOT_SHARE = 1e-4
+
 # The working columns that name a key, one of its blocks and one of its spans during a scan.
 _KEY = ("_prefix", "_key")
 _BLOCK = (*_KEY, "_block")
@@ -56,6 +62,17 @@ def sort_prefix(*keys: Column | str) -> Column:
     return F.xxhash64(*keys)
 
 
+def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Scan ``rows`` and return a test that is true for every key too frequent for a plain window, and for few others.
+
+    It names at most four keys per shuffle partition and 10,000 in all, however many rows there are. It is never null.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = max(_HOT_TASK_LOAD / partitions, _LEAST_HOT_SHARE)
+    key = sort_prefix(*keys)
+    return key.isin(rows.select(key.alias("key")).freqItems(["key"], share).first()[0])
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add to ``rows`` the other columns of ``table``, matching on ``keys``; null matches null.
 

@@ -16,6 +16,7 @@ from rostrum.operators.scraping import STATEMENT_FIELDS, Fields, scrape_pages, t
 from rostrum.operators.skew import lookup
 from rostrum.schema import ddl
 from rostrum.sources.filesystem import Folder
+from rostrum.sources.workspace import discard, materialize
 from rostrum.streaming.job import StreamJob, first_arrivals, kept_in_memory
 from rostrum.streaming.sink import BatchTable
 
@@ -149,13 +150,18 @@ class QueueFulfilment(StreamJob):
         return entries.unionByName(pages, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # A replayed batch finds its own events among the earlier ones. Copies change no entry's first fetch.
+        earlier = self.events.read()
         arrived = self.events.write(batch, batch_id)
         earliest, latest = arrived.agg(F.min("micros"), F.max("micros")).first()
         if earliest is None:
             return
         in_reach = F.col("micros").between(earliest - self.deadline_micros, latest + self.deadline_micros)
-        touched = lookup(self.events.read().where(in_reach), arrived.select("url").distinct(), ["url"], "left_semi")
+        related = lookup(earlier, arrived.select("url").distinct(), ["url"], "left_semi")
+        events = arrived.unionByName(related) if batch_id > 0 else arrived
+        touched = materialize(events.where(in_reach))
         self.entries.write(first_fetch_within(touched, self.deadline_micros), batch_id)
+        discard(touched)
 
     def result(self) -> DataFrame:
         wait = (F.col("served.wait_micros") / MICROS_PER_SECOND).alias("wait_s")

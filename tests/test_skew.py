@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rostrum.operators import skew, statements
-from tests.support import assert_rows, final_plan, settings
+from rostrum.operators import pages, skew, statements
+from tests.support import assert_rows, final_plan, settings, shuffled_bytes
 
 TINY_PARTITIONS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -73,3 +73,46 @@ def test_a_lookup_matches_null_with_null(spark):
 def test_top_rows_are_cut_before_the_shuffle(rows):
     plan = final_plan(skew.top_per_key(rows, ["key"], ["id"], 3, "place"))
     assert plan.index("Exchange") < plan.index("row_number(), 3, Partial")
+
+
+def test_the_hot_key_test_holds_for_all_frequent_keys_and_few_others(spark):
+    rows = spark.range(50_000).selectExpr("CASE id % 20 WHEN 0 THEN null WHEN 1 THEN 0 ELSE id END AS key")
+    hot = skew.hot_key_test(rows, ["key"])
+    found = {row.key for row in rows.where(hot).distinct().collect()}
+    assert {None, 0} <= found and len(found) <= 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert rows.where(hot.isNull()).isEmpty()
+    assert rows.where(skew.hot_key_test(rows.limit(0), ["key"])).isEmpty()
+
+
+def queue_events(spark, n, url, micros):
+    """Entries with the even ids and fetches with the odd ones."""
+    ids = "if(id % 2 = 0, id, null) AS queue_id", "if(id % 2 = 1, id, null) AS fetch_id"
+    return spark.range(n, numPartitions=8).selectExpr(f"{url} AS url", f"{micros} AS micros", *ids)
+
+
+def test_hot_rare_and_null_urls_get_the_fetch_that_pairing_would_give(spark):
+    minute = 60_000_000
+    url = "CASE id % 5 WHEN 0 THEN 'hot' WHEN 1 THEN null ELSE string(id div 20) END"
+    events = queue_events(spark, 4_000, url, f"pmod(hash(id), if(id % 5 < 2, 400, 8)) * {minute}L")
+    events = events.union(events.where("queue_id % 7 = 0 OR fetch_id % 7 = 0"))
+    rows = events.collect()
+
+    def served(entry):
+        fetches = ((row.micros - entry.micros, row.fetch_id) for row in rows if row.fetch_id and row.url == entry.url)
+        return min((fetch for fetch in fetches if 0 <= fetch[0] <= 2 * minute), default=None)
+
+    expected = [(row.queue_id, row.url, served(row)) for row in rows if row.queue_id is not None]
+    assert_rows(pages.first_fetch_within(events, 2 * minute), expected)
+
+
+def test_the_events_of_ordinary_urls_are_shuffled_once(spark):
+    events = queue_events(spark, 20_000, "concat('https://example.org/', id div 2)", "id")
+    assert shuffled_bytes(pages.first_fetch_within(events, 10)) < 1.2 * shuffled_bytes(events.repartition("url"))
+
+
+def test_the_events_of_a_hot_url_are_matched_by_many_tasks(spark):
+    with settings(spark, TINY_PARTITIONS):
+        matched = pages.first_fetch_within(queue_events(spark, 40_000, "'hot'", "id * 1000000"), 10**6)
+        tasks = matched.groupBy(F.spark_partition_id()).agg(F.count("served").alias("rows")).collect()
+    assert sum(task.rows for task in tasks) == 20_000
+    assert max(task.rows for task in tasks) < 20_000 / 3

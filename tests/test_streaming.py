@@ -112,6 +112,20 @@ def test_a_resumed_job_picks_up_rows_that_were_added_to_its_table(spark, awkward
     assert_rows(result, jobs()[name](spark, awkward_dir).collect())
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
+def test_queue_entries_meet_their_fetches_across_odd_and_replayed_batches(spark, folder, order):
+    day = 86_400
+    entries = [(1, "a", at()), (1, "a", at()), (2, None, at()), (3, "b", at()), (4, "c", at()), (5, "a", None)]
+    fetches = [(9, "a", at(5)), (8, "a", at(5)), (8, "a", at(5)), (7, "b", at(day)), (6, "c", at(day + 1))]
+    queue = table(spark, "link_queue", *(dict(zip(("queue_id", "url", "queued_at"), row)) for row in entries))
+    log = table(spark, "fetched_pages", *(dict(zip(("fetch_id", "url", "fetched_at"), row)) for row in fetches))
+    log, job = log.withColumn("status", F.lit(200)), QueueFulfilment(folder)
+    batches = [(queue, log.limit(0)), (queue.limit(0), log.limit(0)), (queue.limit(0), log)]
+    for batch_id in (0, 0, 1, 2, 2):
+        job.write_batch(job.prepare(*batches[order[batch_id]]), batch_id)
+    assert_rows(job.result(), [(1, "a", 8, 5.0), (2, None, None, None), (3, "b", 7, 86_400.0), (4, "c", None, None)])
+
+
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward_dir, folder, tmp_path):
     fetches = read_table(spark, awkward_dir, "fetched_pages")
     fetches.repartition(6).write.parquet(str(tmp_path / "fetched_pages.parquet"))
