Rule out sound statements first in statement_conflicts

Symptom: statement_conflicts shuffled more than the size of its whole input, although it reads only metadata and reports few statements.
Evidence: On 0.05 GB it wrote and read 76 MB of shuffle. 56 MB came from the four distinct counts, which expand every statement to five rows and shuffle them twice, sound or not.
Fix: A first pass compares each url's files and metadata exactly and finds the urls that may have a problem. A Bloom filter of at most 64 MiB drops the other rows at the scan, and the counting runs unchanged on the rest.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 273 -> 212 s, shuffle 1.01 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.16 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 285 -> 73 MB; at 6 GB of input CPU 664 -> 418 s, shuffle 6.26 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.97 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 1007 -> 268 MB; with hot keys, at 1 GB of input CPU 283 -> 315 s, shuffle 1.28 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.17 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 310 -> 206 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostrum.functions.text import fingerprint, tidy_label
+from rostrum.operators.bloom import fitted_filter
 from rostrum.operators.catalog import Catalog
 from rostrum.operators.pages import GONE_STATUSES, latest_fetches, redirected, succeeded
 from rostrum.operators.skew import lookup, number_rows
@@ -99,20 +100,32 @@ def column_profile(rows: DataFrame) -> DataFrame:
     )
 
 
+def _suspect_rows(rows: DataFrame, wrong_year: Column) -> DataFrame:
+    """All rows of each version's urls that have a wrong year or differ in file or metadata, and few others.
+
+    Values are compared exactly. Urls that share a hash, or pass the Bloom filter by chance, only add suspects.
+    """
+    hashed = rows.withColumn("url_hash", F.xxhash64("version", "url"))
+    variants = hashed.groupBy("url_hash", "file_name", *SINGLE_VALUED).agg(F.bool_or(wrong_year).alias("wrong_year"))
+    urls = variants.groupBy("url_hash").agg(((F.count("*") > 1) | F.bool_or("wrong_year")).alias("suspect"))
+    return fitted_filter(urls.where("suspect").drop("suspect")).passing(hashed, "url_hash").drop("url_hash")
+
+
 def conflicts(rows: DataFrame) -> DataFrame:
     """One row per statement and ``problem``, with the number ``n`` of values, rows or files involved.
 
     A problem is a column that should have one value but has several, a ``year`` that does not fit the date, or
-    a ``shared_url`` that sits in several files.
+    a ``shared_url`` that sits in several files. Counting distinct values shuffles a statement several times over,
+    so the urls whose rows all agree are ruled out first.
     """
     key = ["version", *STATEMENT_KEY]
     wrong_year = ~F.col("year_of_statement").eqNullSafe(F.year("date"))
-    with_url = rows.where(F.col("url").isNotNull())
-    variants = with_url.groupBy(*key, *SINGLE_VALUED).agg(F.count_if(wrong_year).alias("year"))
+    suspects = _suspect_rows(rows.where(F.col("url").isNotNull()), wrong_year)
+    variants = suspects.groupBy(*key, *SINGLE_VALUED).agg(F.count_if(wrong_year).alias("year"))
     statements = variants.groupBy(*key).agg(
         *(F.count_distinct(name).alias(name) for name in SINGLE_VALUED), F.sum("year").alias("year")
     )
-    homes = with_url.groupBy("version", "url").agg(F.count_distinct("file_name").alias("shared_url"))
+    homes = suspects.groupBy("version", "url").agg(F.count_distinct("file_name").alias("shared_url"))
     counted = lookup(statements, homes.where(F.col("shared_url") > 1), ["version", "url"])
     counts = counted.unpivot(key, [*SINGLE_VALUED, "year", "shared_url"], "problem", "n")
     return counts.where(F.col("n") > F.when(F.col("problem") == "year", 0).otherwise(1))
